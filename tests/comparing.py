@@ -10,8 +10,10 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tests.by_hand import Books
 from tillroll.definitions import definition
 from tillroll.sources.schemas import COLUMNS
+from tillroll.sources.shop import Shop
 
 
 def _hashable(value):
@@ -41,7 +43,14 @@ def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> No
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        expected = database.execute(definition(name)).to_arrow_table()
+        expected = database.sql(definition(name)).to_arrow_table()
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert_same_rows(actual, expected.to_pylist())
+
+
+def assert_same_books(shop: Shop, books: Books) -> None:
+    """Assert that the orders, the log and the register hold exactly the expected rows."""
+    assert_same_rows(shop.orders, books.orders.values())
+    assert_same_rows(shop.history, books.history)
+    assert_same_rows(shop.register, books.register.values())

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import columns_as_text
 from tillroll.functions.markup import element, escape
 from tillroll.functions.money import money_text
-from tillroll.functions.text import or_empty
-from tillroll.functions.times import time_text
 from tillroll.operators.items import ITEM_FIELDS, printable_lines
 from tillroll.operators.totals import DISPLAY_ORDER
 from tillroll.settings import Settings
@@ -79,16 +78,6 @@ def debug_xml(orders: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def columns_as_text(rows: DataFrame) -> dict[str, Column]:
-    """Every column of a table as text, in table order, with '' for null."""
-    texts = {}
-    for name, kind in rows.dtypes:
-        column = F.col("`{}`".format(name.replace("`", "``")))
-        text = time_text(column) if kind.startswith("timestamp") else column.cast("string")
-        texts[name] = or_empty(text)
-    return texts
-
-
 def joined_markup(*order: str) -> Column:
     """An aggregate that concatenates the `markup` column in the given order."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "markup")))["markup"], "")

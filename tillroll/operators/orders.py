@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import column_named
 from tillroll.operators.selection import is_eligible
 from tillroll.settings import Settings
 
@@ -20,15 +21,16 @@ def mark_dispatched(orders: DataFrame, settings: Settings) -> DataFrame:
 
 def apply_result_status(orders: DataFrame, outcomes: DataFrame, how: str = "left") -> DataFrame:
     """Give orders their `new_status`. With how='inner', only those that have one are returned."""
+    statuses = outcomes.select("orders_id", F.col("new_status").alias("_status"))
     return (
-        orders.join(outcomes.select("orders_id", "new_status"), "orders_id", how)
-        .withColumn("orders_status", F.coalesce("new_status", "orders_status"))
+        orders.join(statuses, "orders_id", how)
+        .withColumn("orders_status", F.coalesce("_status", "orders_status"))
         .to(orders.schema)
     )
 
 
 def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders after each one's last change, with that `change_id` and the `action` taken.
+    """Each `order`, as a struct, after its last change, with that `change_id` and the `action`.
 
     A change sets all of its fields, nulls included. Orders known only from the feed are
     inserted with nulls in the other columns.
@@ -41,10 +43,14 @@ def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
         .when(changed & ~fields.eqNullSafe(F.struct(*FEED_FIELDS)), "updated")
         .otherwise("unchanged")
     )
-    merged = {name: F.when(changed, fields[name]).otherwise(F.col(name)) for name in FEED_FIELDS}
+    merged = (
+        F.when(changed, fields[name]).otherwise(F.col(name)).alias(name)
+        if name in FEED_FIELDS
+        else column_named(name)
+        for name in orders.columns
+    )
     return (
         orders.withColumn("_known", F.lit(True))
         .join(latest, "orders_id", "full")
-        .withColumns({**merged, "change_id": F.col("_change.change_id"), "action": action})
-        .drop("_known", "_change")
+        .select(F.struct(*merged).alias("order"), "_change.change_id", action.alias("action"))
     )

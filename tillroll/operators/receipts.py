@@ -14,7 +14,8 @@ from tillroll.settings import Settings
 from tillroll.sources.shop import Shop
 from tillroll.sources.workspace import materialize
 
-_ORDER_FIELDS = ("orders_id", "orders_status", "customers_nip", "payment_method")
+# The columns of an order that its receipt is built from.
+ORDER_FIELDS = ("orders_id", "orders_status", "customers_nip", "payment_method")
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Receipts:
         """The receipts of these orders, whatever their status."""
         batch = OrderFilter.of(orders)
         narrowed = batch.narrow(shop)
-        priced = price_orders(orders.select(*_ORDER_FIELDS), narrowed, settings)
+        priced = price_orders(orders.select(*ORDER_FIELDS), narrowed, settings)
         return cls(narrowed, priced, batch.size, settings)
 
     @classmethod

@@ -16,7 +16,7 @@ def merge_order_changes(
 ) -> DataFrame:
     """Write the next orders snapshot from the change feed, and say what happened to each order."""
     batch = open_state(spark, source, state_dir, attach=[ORDERS]).begin("merge_order_changes")
-    before = batch.base.read(ORDERS)
-    merged = orders.merge_order_changes(before, Shop.open(spark, source).changes)
-    batch.write({ORDERS: Replace(merged.to(before.schema))}).publish()
-    return merged.select("orders_id", *orders.FEED_FIELDS, "change_id", "action")
+    merged = orders.merge_order_changes(batch.base.read(ORDERS), Shop.open(spark, source).changes)
+    batch.write({ORDERS: Replace(merged.select("order.*"))}).publish()
+    shown = (f"order.{name}" for name in ("orders_id", *orders.FEED_FIELDS))
+    return merged.select(*shown, "change_id", "action")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import history, orders
 from tillroll.operators.pricing import HEADER_COLUMNS
-from tillroll.operators.receipts import Receipts
+from tillroll.operators.receipts import ORDER_FIELDS, Receipts
 from tillroll.operators.results import ARRIVAL, is_decisive, is_error, is_printed, latest_result
 from tillroll.operators.selection import eligible_orders, wants_receipt
 from tillroll.plans.receipts import WITH_REPRINTS
@@ -90,7 +90,7 @@ def retry(store: Store, results: DataFrame, settings: Settings) -> DataFrame:
     failures = batch.base.not_yet_in(RETRIED_FAILURES, failed_prints(results), *ARRIVAL)
     waiting = shop.orders.where((F.col("orders_status") == settings.sent_status) & wants_receipt())
     with scratch_scope(store.spark):
-        failed = materialize(waiting.join(failures, "orders_id"))
+        failed = materialize(waiting.select(*ORDER_FIELDS).join(failures, "orders_id"))
         receipts = Receipts.of(failed, shop, settings).settled()
         reset = history.status_history(
             failed, settings.ready_status, settings.retry_comment, settings

@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import columns_as_text
 from tillroll.operators import documents
 from tillroll.operators.groups import Groups
 from tillroll.operators.receipts import Receipts
@@ -64,7 +65,7 @@ def order_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Every column of the requested orders, declared or not, as name and text pairs."""
     shop = Shop.open(spark, source)
     orders = requested_orders(shop.requests, shop.orders)
-    pairs = [(F.lit(name), text) for name, text in documents.columns_as_text(orders).items()]
+    pairs = [(F.lit(name), text) for name, text in columns_as_text(orders).items()]
     stacked = F.stack(F.lit(len(pairs)), *chain.from_iterable(pairs))
     return orders.select("orders_id", stacked.alias("name", "value"))
 

@@ -134,9 +134,11 @@ class Version:
         """A table with these rows added; just the rows if the table doesn't exist yet."""
         return rows.unionByName(self.read(table)) if table in self else rows
 
-    def shop(self) -> Shop:
-        """This version as a source for any job."""
-        return Shop(self.read)
+    def shop(self, fallback: Shop | None = None) -> Shop:
+        """This version as a source for any job, with the tables it lacks from `fallback`."""
+        if fallback is None:
+            return Shop(self.read)
+        return Shop(lambda table: self.read(table) if table in self else fallback.table(table))
 
     def has_reached(self, writer: str, sequence: int) -> bool:
         """Whether a writer has published this sequence number or a later one."""
