@@ -5,7 +5,9 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.comparing import physical_plan
 from tests.shops import awkward_shop, write_shop
 from tillroll.operators.groups import HOT_ROWS_SETTING
 from tillroll.operators.selection import BROADCAST_IDS_SETTING
@@ -16,7 +18,6 @@ from tillroll.session import build_session
 def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         # A zone with daylight saving shows up any dependence of zone-less times on the session.
         "spark.sql.session.timeZone": "Europe/Warsaw",
     }
@@ -91,7 +92,7 @@ def configured(spark):
 
 @pytest.fixture
 def as_if_large(configured):
-    """Send small data down the paths for large data: hot keys are split, nothing fits a broadcast."""
+    """Send small data down the paths for large data: hot keys are split, little is broadcast."""
     options = {
         HOT_ROWS_SETTING: "4",
         BROADCAST_IDS_SETTING: "0",
@@ -99,3 +100,16 @@ def as_if_large(configured):
     }
     with configured(options):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all tables written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

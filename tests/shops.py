@@ -105,15 +105,15 @@ def _result_element(attributes: dict) -> str:
 
 TEXTS = [
     None, "", " ", "0", "Kubek", "kubek ", "ż" * 25, "a" * 39 + "ł", "a" * 38 + "🌿x", "a" * 40,
-    "a" * 41, 'A & "B" <C>', "tab\tline\nreturn\r", "bell\x07 nul\x00 ￿", "～", "🌿",
-    "é", "it's \\1 $1 %s {x}", "next\x85line ",
+    "a" * 41, 'A & "B" <C>', "tab\tline\nreturn\r", "bell\x07 nul\x00 \uffff", "～", "🌿",
+    "e\u0301", "it's \\1 $1 %s {x}", "next\x85line\u2028",
 ]
 TAX_IDS = [
     None, None, "", "0", "00", " ", "-", "brak", "0000000017", "PL0000000017", "pl 000-000-00-17",
     "PLPL0000000017", "0000000018", "0000000030", "0000000023", "0000000023\n", "０000000017",
     "1 & <2>",
 ]
-METHODS = [None, "", "blik", "BLIK", " blik", "payu ", "card", "cash", "\tcard", "bliK"]
+METHODS = [None, "", "blik", "BLIK", " blik", "payu ", "card", "cash", "\tcard", "bli\u212a"]
 TYPED_NUMBERS = [
     "{}", "{}", "{}", " {}", "\t\n{}abc", "+{}", "{}.9", "{}.", "{}e0", "{}0e-1", "00{}", "-{}",
     "{},5", "{}e", "E{}", ".{}e1", "", "0", "１２", "{}e999", "9223372036854775808", "- {}", None,
@@ -131,13 +131,14 @@ ODD_NUMBERS = [
 ODD_BODIES = [
     None, "", "0", "00", " \n", "timeout", "<root>", '<root><receipt id="1" status="2"/>',
     '<root><receipt id="1" errorstr="a & b"/></root>', '<root><receipt id="1" id="2"/></root>',
-    '<root><receipt id="2" status="2"/></root>junk', '<root><receipt id="2" status="2"/></root><root/>',
+    '<root><receipt id="2" status="2"/></root>junk',
+    '<root><receipt id="2" status="2"/></root><root/>',
     ' <?xml version="1.0"?><root/>', "<root/>", "<root>text</root>", '<receipt id="3" status="2"/>',
     '<root><receipts><receipt id="3" status="2"/></receipts></root>', "<root><receipt/></root>",
     '<root><RECEIPT id="3" status="2"/><receipt ID="4" status="2"/></root>',
     '<root><!-- <receipt id="3" status="2"/> --><![CDATA[<receipt id="3"/>]]></root>',
     "<a><receipt id='5' status='2' nodoc='&#322;&amp;'>x<receipt id='6' status='2'/></receipt></a>",
-    '﻿<?xml version="1.0" encoding="utf-8"?>\n<r><receipt id="6" errorcode="-1"/></r>\n<!-- c -->',
+    '\ufeff<?xml version="1.0" encoding="utf-8"?>\n<r><receipt errorcode="-1"/></r>\n<!-- c -->',
     '<!DOCTYPE r [<!ENTITY n "7">]><r><receipt id="&n;" status="2" errorcode="9e9"/></r>',
 ]
 
@@ -192,6 +193,7 @@ def awkward_shop(seed: int, n_orders: int = 60) -> dict[str, list[dict]]:
     ]
 
     nets = ["16.5", "1.5", "8.13", "100", "0", "-16.5", "0.0041", "-0.004", "99999999.9999"]
+    quantities = ["1", "2", "0.5", "2.0004", "-0.0004", "-1.0005"]
     products = [
         line(
             line_id,
@@ -200,7 +202,7 @@ def awkward_shop(seed: int, n_orders: int = 60) -> dict[str, list[dict]]:
             maybe(pick(["23", "23", "8", "5.5", "5", "0", "-0.5", "-100", "999.9999"])),
             products_name=pick(TEXTS),
             products_price=amount(maybe(pick(nets))),
-            products_quantity=amount(maybe(pick(["1", "2", "0.5", "2.0004", "-0.0004", "-1.0005"]))),
+            products_quantity=amount(maybe(pick(quantities))),
             products_id=maybe(pick([1] * 7 + list(range(15)))),
         )
         for line_id in rng.sample(range(-50, 5000), n_orders * 3)
@@ -211,7 +213,8 @@ def awkward_shop(seed: int, n_orders: int = 60) -> dict[str, list[dict]]:
         goods = sum(
             row["final_price"] * (100 + row["products_tax"]) / 100
             for row in products
-            if row["orders_id"] == orders_id and None not in (row["final_price"], row["products_tax"])
+            if row["orders_id"] == orders_id
+            if None not in (row["final_price"], row["products_tax"])
         )
         shipping = pick(["14.99", "14.995", "0", "0.004", "-5"])
         gap = pick(["0", "0.01", "-0.05", "0.05", "0.0549", "0.055", "-0.005", "0.0049", "3"])

@@ -1,4 +1,5 @@
 from datetime import datetime
+from xml.etree import ElementTree
 
 import pytest
 
@@ -6,8 +7,6 @@ from tests.comparing import assert_same_rows
 from tests.shops import entry, line, order, post, total
 from tillroll.catalog import JOBS
 from tillroll.cli import main
-from tillroll.plans.dispatch import SENT_ITEMS
-from tillroll.sources.store import Store
 
 
 def test_load_dispatch_apply_and_report(spark, make_shop, state_dir, tmp_path):
@@ -24,6 +23,8 @@ def test_load_dispatch_apply_and_report(spark, make_shop, state_dir, tmp_path):
         f"load --source {shop}",
         f"dispatch --allow-reprint --shipping-vat zw --output {tmp_path}/sent",
         f"results --inbox {shop}",
+        "compact",
+        f"responses --output {tmp_path}/responses",
         f"run daily_takings --source {shop} --output {tmp_path}/takings",
     ):
         main(f"{command} {common}".split(), spark)
@@ -31,8 +32,8 @@ def test_load_dispatch_apply_and_report(spark, make_shop, state_dir, tmp_path):
     sent, takings = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("sent", "takings"))
     assert_same_rows(sent.select("orders_id", "step", "card"), [(1, 1, 133)])
     assert_same_rows(takings, [(datetime(2024, 3, 1).date(), 1, 133, 133, 0, 133)])
-    items = Store(spark, state_dir).latest().read(SENT_ITEMS)
-    assert_same_rows(items.select("vatrate"), [("23",), ("zw",)])
+    document = ElementTree.fromstring(spark.read.parquet(f"{tmp_path}/responses").first().document)
+    assert [item.get("vatrate") for item in document.iter("item")] == ["23", "zw"]
 
 
 def test_job_arguments(spark, small_dir, tmp_path):

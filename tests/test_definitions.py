@@ -1,8 +1,8 @@
-"""Every job that SQL can state gives exactly what its SQL gives."""
+"""Every job that SQL can state gives exactly what its SQL gives, by a plan that can scale."""
 
 import pytest
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, assert_scalable, physical_plan
 from tillroll.catalog import JOBS
 from tillroll.definitions import has_definition
 
@@ -15,9 +15,12 @@ def test_on_the_sample_shop(spark, medium_dir, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, written_plans, name):
+    answer = JOBS[name](spark, awkward_dir)
+    assert_scalable(physical_plan(answer), *written_plans)
+    if has_definition(name):
+        assert_matches_definition(answer, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)

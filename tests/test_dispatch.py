@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -20,8 +21,9 @@ from tillroll.plans.dispatch import (
     resume_dispatch,
     retry_failed_prints,
 )
-from tillroll.plans.receipts import receipt_lines
-from tillroll.plans.state import load_shop_snapshot
+from tillroll.plans.receipts import export_receipts_xml, receipt_lines
+from tillroll.plans.responses import dispatch_responses, printer_responses
+from tillroll.plans.state import compact, load_shop_snapshot
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.schemas import COLUMNS, ORDERS, PRODUCTS, SHOP_TABLES, SchemaError
 from tillroll.sources.shop import Shop
@@ -47,6 +49,21 @@ def test_dispatch_publishes_everything_once(spark, awkward_dir, state_dir):
     assert Store(spark, state_dir).latest().number == state.number
 
 
+def test_responses_wrap_the_receipts_and_can_be_served_again(spark, awkward_dir, state_dir):
+    exported = sorted(export_receipts_xml(spark, awkward_dir).collect())
+    envelope = '<?xml version="1.0" encoding="utf-8"?><root><receipts>{}</receipts></root>'
+
+    def pages(size):
+        for page, rows in groupby(exported, lambda row: row.orders_id // size * size):
+            elements = [row.xml for row in rows]
+            yield 2, page, len(elements), envelope.format("".join(elements))
+
+    assert_same_rows(dispatch_responses(spark, awkward_dir, state_dir=state_dir), pages(1000))
+    assert dispatch_responses(spark, awkward_dir, state_dir=state_dir).isEmpty()
+    state = Store(spark, state_dir).latest()
+    assert_same_rows(printer_responses(state, REPEATABLE, page_ids=10), pages(10))
+
+
 def test_the_real_clock_stamps_a_dispatch_without_a_run_time(spark, make_shop, state_dir):
     start = datetime.now().replace(microsecond=0)
     dispatch_receipts(spark, make_shop(shop_orders=[order(1)]), Settings(), state_dir)
@@ -98,7 +115,7 @@ def test_a_failure_is_retried_once_and_a_new_failure_again(spark, make_shop, sta
     assert_same_rows(retried, [(1, 11, 3, 123, None, 123)])
 
 
-def test_the_cycle_equals_a_replay(spark, data_dir, state_dir):
+def test_the_cycle_equals_a_replay_before_and_after_compaction(spark, data_dir, state_dir):
     books = Books.open(data_dir)
     before = {n: row["orders_status"] for n, row in books.orders.items()}
     sent = books.dispatch()
@@ -112,6 +129,10 @@ def test_the_cycle_equals_a_replay(spark, data_dir, state_dir):
     assert_same_rows(print_cycle(spark, data_dir, state_dir=state_dir), expected)
     assert_same_books(Store(spark, state_dir).latest().shop(), books)
 
+    compacted = compact(Store(spark, state_dir))
+    assert not any(table.increments for table in compacted.tables.values())
+    assert_same_books(compacted.shop(), books)
+
 
 def test_an_unknown_command_writes_nothing(spark, state_dir):
     with pytest.raises(ValueError, match="unknown command"):

@@ -16,7 +16,7 @@ def data_dir(request):
 
 
 def test_quantiles_are_charges_of_nearly_the_right_rank(spark, data_dir):
-    charged = dict(order_header_totals(spark, data_dir).select("orders_id", "order_total").collect())
+    charged = dict(row[:2] for row in order_header_totals(spark, data_dir).collect())
     charges = defaultdict(list)
     for row in read_table(data_dir, "shop_orders"):
         if row["invoice_dokument"] == 0 and charged[row["orders_id"]] is not None:
@@ -34,7 +34,8 @@ def test_quantiles_are_charges_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_buyers_are_counted_within_two_percent(spark, data_dir):
-    customers = {row["orders_id"]: row["customers_id"] for row in read_table(data_dir, "shop_orders")}
+    orders = read_table(data_dir, "shop_orders")
+    customers = {row["orders_id"]: row["customers_id"] for row in orders}
     buyers = defaultdict(list)
     for row in read_table(data_dir, "shop_receipts"):
         sold, customer = row["receipts_date_sell"], customers.get(row["orders_id"])

@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from xml.etree import ElementTree
 
 from hypothesis import given, settings
@@ -68,7 +69,7 @@ def test_leading_integer(spark):
         "0e5": 0,
         "E5": 0,
         "１２": 0,
-        " 12": 0,
+        "\u00a012": 0,
         ".": 0,
         "": 0,
         None: 0,
@@ -83,7 +84,7 @@ def test_leading_integer_agrees_with_exact_fractions(spark, texts):
 
 
 @few_columns
-@given(st.lists(st.text("aż€🌿́ ", min_size=8, max_size=45), min_size=50, max_size=50))
+@given(st.lists(st.text("aż€🌿\u0301 ", min_size=8, max_size=45), min_size=50, max_size=50))
 def test_cut_keeps_the_longest_whole_prefix(spark, names):
     expected = [name.encode()[:40].decode(errors="ignore") for name in names]
     assert evaluate(spark, lambda name: text.cut_to_bytes(name, 40), names) == expected
@@ -92,12 +93,12 @@ def test_cut_keeps_the_longest_whole_prefix(spark, names):
 @few_columns
 @given(st.lists(st.text("a&<>\"'\t\n\r;#ż🌿 \x85"), min_size=50, max_size=50))
 def test_escaped_attributes_read_back_unchanged(spark, values):
-    elements = evaluate(spark, lambda value: markup.element("a", {"v": markup.escape(value)}), values)
+    elements = evaluate(spark, lambda raw: markup.element("a", {"v": markup.escape(raw)}), values)
     assert [ElementTree.fromstring(element).get("v") for element in elements] == values
 
 
 def test_characters_that_xml_forbids_are_dropped(spark):
-    assert_maps(spark, markup.escape, {"a\x00\x0b\x1f￾￿b\x7f": "ab\x7f"})
+    assert_maps(spark, markup.escape, {"a\x00\x0b\x1f\ufffe\uffffb\x7f": "ab\x7f"})
 
 
 def test_elements_omit_null_attributes_and_close_themselves(spark):
@@ -118,7 +119,7 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark):
     in_gap = datetime(2023, 3, 26, 2, 30, 0, 900_000)
     start = times.time_literal(datetime(2023, 3, 26, 1, 30))
     assert_maps(spark, times.time_text, {in_gap: "2023-03-26 02:30:00"}, "timestamp_ntz")
-    assert_maps(spark, lambda end: times.seconds_between(start, end), {in_gap: 3600}, "timestamp_ntz")
+    assert_maps(spark, partial(times.seconds_between, start), {in_gap: 3600}, "timestamp_ntz")
 
 
 def test_tax_id_faults(spark):

@@ -17,7 +17,7 @@ from tillroll.operators.selection import BROADCAST_IDS_SETTING, OrderFilter
 def events(spark):
     """Two hot keys among many small ones, with null keys and null values."""
     return spark.range(3000).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 5 = 0 THEN -2 WHEN id % 7 > 0 THEN id % 400 END AS k",
+        "IF(id % 3 = 0, -1, IF(id % 5 = 0, -2, IF(id % 7 = 0, NULL, id % 400))) AS k",
         "hash(id) AS at",
         "IF(id % 4 = 0, NULL, pmod(hash(id, 1), 1000)) AS v",
     )
@@ -100,5 +100,5 @@ def test_linked_groups_equal_a_flood_fill(spark, configured, monkeypatch, links_
     monkeypatch.setattr(components, "_BATCHES_PER_CHUNK", 1)
     options = {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_chunk}
     with configured({**options, HOT_ROWS_SETTING: "100"}):
-        groups = components.linked_groups(spark.createDataFrame(holdings, "member long, value string"))
-        assert_same_rows(groups, flood_fill(holdings))
+        held = spark.createDataFrame(holdings, "member long, value string")
+        assert_same_rows(components.linked_groups(held), flood_fill(holdings))

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise
-from statistics import mean
+from statistics import mean, multimode
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from tillroll.sources.shop import Shop
 
 def ranking_quality(scored):
     """The share of (failed, printed) pairs in which the failed order has the higher risk."""
-    failed, printed = (sorted(r.risk for r in scored if r.failed is label) for label in (True, False))
+    failed = [row.risk for row in scored if row.failed]
+    printed = sorted(row.risk for row in scored if row.failed is False)
     wins = sum(bisect_left(printed, risk) + bisect_right(printed, risk) for risk in failed) / 2
     return wins / (len(failed) * len(printed))
 
@@ -80,10 +81,7 @@ def test_usual_names_and_rates(spark, awkward_dir):
         if row["products_name"] and None not in (row["products_id"], row["products_tax"]):
             names[row["products_id"]].append(row["products_name"])
             rates[row["products_id"]].append(row["products_tax"])
-    expected = [
-        (n, max(sorted(names[n]), key=names[n].count), max(sorted(rates[n])[::-1], key=rates[n].count))
-        for n in names
-    ]
+    expected = [(n, min(multimode(names[n])), max(multimode(rates[n]))) for n in names]
     products = vat_rate_model(spark, awkward_dir).collect()
     assert_same_rows([row[:3] for row in products], expected)
     assert {row.predicted_rate for row in products} <= {row.usual_rate for row in products}
@@ -91,7 +89,7 @@ def test_usual_names_and_rates(spark, awkward_dir):
 
 @pytest.mark.parametrize("own_rate", ["0", "5", "23"])
 def test_a_products_own_rate_has_no_say(spark, make_shop, own_rate):
-    catalogue = [("MIÓD gryczany", own_rate), ("Miód lipowy", "5"), ("Miód leśny", "5")]
+    catalogue = [("MIÓD gryczany", own_rate), ("Miód lipowy", "5"), ("Mio\u0301d leśny", "5")]
     catalogue += [(f"Kubek {size}", "23") for size in ("mały", "duży", "XL")]
     lines = [
         line(n, 1, "1", rate, products_id=n, products_name=name)

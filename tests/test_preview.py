@@ -64,7 +64,8 @@ def test_preview_ignores_reprints_and_publishes_nothing(spark, awkward_dir, stat
 
 def test_attributes_cover_whatever_columns_the_orders_have(spark, make_shop):
     requests = [{"request_id": 1, "order_id": "5"}, {"request_id": 2, "order_id": "5x"}]
-    export = Shop.open(spark, make_shop(shop_orders=[order(5), order(6)], preview_requests=requests))
+    folder = make_shop(shop_orders=[order(5), order(6)], preview_requests=requests)
+    export = Shop.open(spark, folder)
     orders = export.orders.withColumns({"gift.wrap": F.lit(True), "name": F.lit(None).cast("int")})
     shop = Shop.of(shop_orders=orders, preview_requests=export.requests)
     values = order_attributes(spark, shop).select("name", "value").collect()

@@ -157,10 +157,11 @@ def test_stranded_orders(spark, data_dir):
     heard = defaultdict(list)
     for row in [*read_table(data_dir, "printer_results"), *(r._asdict() for r in parsed)]:
         cause = "printed" if row["status"] == 2 else "failed" if row["errorcode"] else "in_progress"
-        heard[row["orders_id"]].append(cause)
+        heard[row["orders_id"] or 0].append(cause)
     expected = []
     for n in (n for n, row in books.orders.items() if row["orders_status"] == 18):
         cause = min(heard[n], key=["printed", "failed", "in_progress"].index, default="unanswered")
         last = max((row[2] for row in books.history if row[:2] == (n, 18) and row[2]), default=None)
-        expected.append((n, cause, len(heard[n]), last, last and (NOW - last) // timedelta(hours=1)))
+        waiting_hours = last and (NOW - last) // timedelta(hours=1)
+        expected.append((n, cause, len(heard[n]), last, waiting_hours))
     assert_same_rows(stranded_orders(spark, data_dir), expected)

@@ -131,7 +131,8 @@ def test_streamed_dispatch_ignores_redelivered_changes(spark, tmp_path, awkward_
     landing = Landing(spark, tmp_path, awkward_dir, "stream_dispatch", [CHANGES])
     sent = landing.run_bumpily(parts, monkeypatch)
     assert_matches_definition(sent, "stream_dispatch", awkward_dir)
-    logged = [(row.orders_id, 18, NOW, 0, "Wysłano do drukarki fiskalnej") for row in sent.collect()]
+    comment = "Wysłano do drukarki fiskalnej"
+    logged = [(row.orders_id, 18, NOW, 0, comment) for row in sent.collect()]
     expected = [*read_table(awkward_dir, HISTORY), *logged]
     assert_same_rows(landing.store.latest().read(HISTORY), expected)
 

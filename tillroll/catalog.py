@@ -7,11 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.models import completion, outliers, print_failures, vat_rates, volume
-from tillroll.plans import changes, commands, dispatch, preview, receipts, results, state, steps
+from tillroll.plans import (
+    changes,
+    commands,
+    dispatch,
+    preview,
+    receipts,
+    responses,
+    results,
+    state,
+    steps,
+)
 from tillroll.reports import (
     amounts,
     buyers,
     estimates,
+    fiscal,
     integrity,
     lifecycle,
     printers,
@@ -30,6 +41,7 @@ SECTIONS: dict[str, list[Job]] = {
         state.load_shop_snapshot,
         changes.merge_order_changes,
         dispatch.dispatch_receipts,
+        responses.dispatch_responses,
         results.apply_results,
         dispatch.retry_failed_prints,
         commands.print_cycle,
@@ -91,6 +103,7 @@ SECTIONS: dict[str, list[Job]] = {
         amounts.rounding_gap_report,
         amounts.totals_balance,
         amounts.line_amount_mismatches,
+        products.repeated_order_lines,
         buyers.invalid_tax_ids,
         products.printed_name_collisions,
         products.vat_rate_changes,
@@ -104,12 +117,16 @@ SECTIONS: dict[str, list[Job]] = {
         register.double_printed_orders,
         register.receipt_conflict_groups,
         register.audit_sample,
+        fiscal.printer_daily_reports,
+        fiscal.receipt_sequence_breaks,
+        fiscal.recording_delays,
     ],
     "Printers and order flow": [
         printers.stranded_orders,
         printers.resent_payloads,
         printers.print_error_summary,
         printers.print_latency,
+        printers.printer_clock_offsets,
         lifecycle.status_intervals,
         lifecycle.status_transitions,
         lifecycle.daily_backlog,

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import JOBS, SECTIONS
 from tillroll.plans.commands import COMMANDS, run_command
-from tillroll.plans.state import control_totals, load
+from tillroll.plans.responses import printer_responses
+from tillroll.plans.state import compact, control_totals, load
 from tillroll.plans.sync import sync_database
 from tillroll.session import build_session
 from tillroll.settings import Settings
@@ -78,6 +79,9 @@ def _parser() -> argparse.ArgumentParser:
         command = on_state(name, _COMMAND_HELP[name], _command)
         if name != "dispatch":
             command.add_argument("--inbox", required=True, help="the folder of the feed tables")
+    responses = on_state("responses", "render the receipts sent as printer documents", _responses)
+    responses.add_argument("--after", type=int, default=0, help="the last version already served")
+    on_state("compact", "merge each table's increments and cluster it by order", _compact)
     sync = on_state("sync", "run the print cycle against the live database", _sync)
     sync.add_argument("--database", type=Path, required=True, help="a TOML file: url, properties")
     sync.add_argument("--inbox", help="a folder with printer posts to apply")
@@ -125,6 +129,15 @@ def _command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_command(args.command, Store(spark, args.state), inbox, _settings(args))
 
 
+def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return printer_responses(Store(spark, args.state).latest(), _settings(args), args.after)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    tables = [(name,) for name in compact(Store(spark, args.state)).tables]
+    return spark.createDataFrame(tables, "table_name string")
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = ShopDatabase(**tomllib.loads(args.database.read_text()))
     posts = Shop.open(spark, args.inbox).payloads if args.inbox else None

@@ -20,4 +20,5 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """A job's definition as one query over the shop's tables."""
     template = Template(_FILES[name].read_text(encoding="utf-8").strip())
-    return template.substitute({used: f"({definition(used)})" for used in template.get_identifiers()})
+    subqueries = {used: f"({definition(used)})" for used in template.get_identifiers()}
+    return template.substitute(subqueries)

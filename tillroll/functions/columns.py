@@ -1,7 +1,10 @@
-"""Working with columns that the library doesn't know, such as a shop's own order fields."""
+"""Helpers for columns of any name and type, such as a shop's own order fields."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,16 @@ def column_named(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
+def as_rows(*rows: Sequence[Column | str]) -> Column:
+    """Turn each input row into several, one for each of these tuples of columns."""
+    return F.stack(F.lit(len(rows)), *chain.from_iterable(rows))
+
+
+def computed_once(value: Column) -> Column:
+    """Select a costly value so that a later filter uses it rather than a copy per mention."""
+    return F.explode(F.array(value))
+
+
 def columns_as_text(rows: DataFrame) -> dict[str, Column]:
     """Every column of a table as text, in table order, with '' for null."""
     texts = {}

@@ -24,12 +24,12 @@ def tax_id_digits(typed: Column) -> Column:
 
 def clean_tax_id(typed: Column) -> Column:
     """The ID without the decoration a printer tolerates: spaces, hyphens and a country prefix."""
-    return F.regexp_replace(F.translate(typed, " -", ""), "^[Pp][Ll]", "")
+    return F.regexp_replace(typed, "^[ -]*[Pp][ -]*[Ll]|[ -]+", "")
 
 
 def tax_id_fault(cleaned: Column) -> Column:
     """'format' or 'checksum' for an invalid cleaned ID; null for a valid or null one."""
-    *digits, check_digit = (F.substring(cleaned, n, 1).try_cast("int") for n in range(1, 11))
+    *digits, check_digit = (F.ascii(F.substring(cleaned, n, 1)) - ord("0") for n in range(1, 11))
     weighted = sum(digit * weight for digit, weight in zip(digits, CHECK_WEIGHTS, strict=True))
     return F.when(~cleaned.rlike(r"^\d{10}\z"), "format").when(
         weighted % 11 != check_digit, "checksum"

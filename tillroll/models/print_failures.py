@@ -14,7 +14,7 @@ from tillroll.functions.tax_ids import clean_tax_id, printed_tax_id, tax_id_faul
 from tillroll.functions.text import or_empty
 from tillroll.functions.times import time_literal
 from tillroll.operators.pricing import price_orders, printer_checks
-from tillroll.operators.results import ARRIVAL, is_decisive, is_success
+from tillroll.operators.results import ARRIVAL, is_decisive, is_error
 from tillroll.operators.totals import discount_rows
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
@@ -46,16 +46,17 @@ def print_failure_model(
 
 def first_outcomes(results: DataFrame) -> DataFrame:
     """Whether each order's first finished attempt `failed`."""
-    first = F.min(F.struct(*ARRIVAL, is_success().eqNullSafe(True).alias("printed")))
-    return results.where(is_decisive()).groupBy("orders_id").agg((~first["printed"]).alias("failed"))
+    first = F.min(F.struct(*ARRIVAL, is_error().eqNullSafe(True).alias("failed")))
+    return results.where(is_decisive()).groupBy("orders_id").agg(first["failed"].alias("failed"))
 
 
 def warning_signs(shop: Shop, settings: Settings) -> DataFrame:
     """One 0/1 column per thing a printer may object to, all known before the order is sent."""
-    quantity, name = F.col("products_quantity"), or_empty("products_name")
+    rate, quantity = F.col("products_tax"), F.col("products_quantity")
+    name = or_empty("products_name")
     on_any_line = {
-        "fractional_rate": F.col("products_tax") % 1 != 0,
-        "fractional_quantity": quantity % 1 != 0,
+        "fractional_rate": rate != rate.cast("int"),
+        "fractional_quantity": quantity != quantity.cast("long"),
         "no_quantity": or_zero(quantity) <= 0,
         "no_amount": or_zero("final_price") <= 0,
         "no_name": name == "",

@@ -2,7 +2,7 @@
 
 The method is the alternating large-star and small-star of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). It never has more links than it started with and needs a number
-of passes that is polylogarithmic in a group's size. Between passes each task also contracts the
+of passes that is polylogarithmic in a group's size. Between passes each task also collapses the
 links it holds, which settles the usual short chains of neighbouring IDs at once.
 
 A link is a row (`high`, `low`) with high > low.
@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import as_rows
 from tillroll.operators.groups import Groups, lookup
 from tillroll.sources.workspace import materialize
 
-# Arrow batches contracted at a time. This bounds a task's memory whatever its partition holds.
+# Arrow batches collapsed at a time. This bounds a task's memory whatever its partition holds.
 _BATCHES_PER_CHUNK = 200
 
 
@@ -54,15 +55,14 @@ def linked_groups(holdings: DataFrame, min_size: int = 1) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Link every ID but the smallest of its component straight to that smallest one."""
-    links = _contract(materialize(links.toDF("high", "low")))
+    links = _collapse(materialize(links.toDF("high", "low")))
     while not _is_settled(links):
-        links = _contract(_small_star(_large_star(links)))
+        links = _collapse(_small_star(_large_star(links)))
     return links
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "high", "low", "low", "high")
-    return links.select(ends.alias("node", "neighbour"))
+    return links.select(as_rows(("high", "low"), ("low", "high")).alias("node", "neighbour"))
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -86,7 +86,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return materialize(around.select(mover, "smallest").toDF("high", "low").distinct())
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame) -> DataFrame:
     """Replace the links within each range of IDs by links to the smallest ID they reach."""
 
     # Nested functions travel by value, so executors don't need this package installed.
@@ -104,9 +104,9 @@ def _contract(links: DataFrame) -> DataFrame:
         moved = ids != ids[root]
         return pa.record_batch({"high": ids[moved], "low": ids[root[moved]]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             yield stars(pa.Table.from_batches(chunk))
 
     ranges = links.repartitionByRange("high", "low")
-    return materialize(ranges.mapInArrow(contract, "high long, low long"))
+    return materialize(ranges.mapInArrow(collapse, "high long, low long"))

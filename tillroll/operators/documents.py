@@ -1,11 +1,13 @@
 """Receipts as whole documents: nested records, and the XML that the printer reads.
 
-A document is one value, so this is the only place where an order's items are gathered. Nothing
-larger than one order ever is, and everything else works on the flat `receipt_lines`.
+A document is one value, so an order's items have to be gathered here, and must fit Spark's 2 GB
+per value. Everything else, dispatch included, works on the flat `receipt_lines`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ def nest_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return nested.withColumn("items", F.coalesce("items", F.array()))
 
 
-def receipts_xml(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    """Each receipt as one line of XML. An `orders_status` column shows right after the ID."""
+def receipts_xml(
+    headers: DataFrame, lines: DataFrame, settings: Settings, key: Sequence[str] = ("orders_id",)
+) -> DataFrame:
+    """Add each receipt as one line of `xml`. An `orders_status` column shows after the ID."""
     item = element(
         "item",
         {
@@ -39,8 +43,8 @@ def receipts_xml(headers: DataFrame, lines: DataFrame, settings: Settings) -> Da
     )
     items = (
         printable_lines(lines, settings)
-        .select("orders_id", "line_no", item.alias("markup"))
-        .groupBy("orders_id")
+        .select(*key, "line_no", item.alias("markup"))
+        .groupBy(*key)
         .agg(joined_markup("line_no").alias("items"))
     )
     identity = {"id": F.col("orders_id").cast("string")}
@@ -57,9 +61,14 @@ def receipts_xml(headers: DataFrame, lines: DataFrame, settings: Settings) -> Da
         "discountname": escape(F.col("discountname")),
         "discountvalue": money_text(F.col("discountvalue")),
     }
-    return headers.join(items, "orders_id", "left").select(
-        "orders_id", element("receipt", attributes, F.col("items")).alias("xml")
-    )
+    xml = element("receipt", attributes, F.col("items"))
+    return headers.join(items, list(key), "left").withColumn("xml", xml).drop("items")
+
+
+def response_document(receipts: Column) -> Column:
+    """Concatenated `receipt` elements as the complete document that answers a printer's poll."""
+    root = element("root", {}, element("receipts", {}, receipts))
+    return F.concat(F.lit('<?xml version="1.0" encoding="utf-8"?>'), root)
 
 
 def debug_xml(orders: DataFrame, totals: DataFrame) -> DataFrame:

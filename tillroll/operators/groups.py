@@ -46,36 +46,32 @@ class Groups:
     order: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Groups:
+    def of(cls, rows: DataFrame, key: str, sizes: DataFrame | None = None) -> Groups:
         """Group rows by a column; those with a null in it belong to no group and are left out.
 
-        This runs one job over the key column, so `rows` should be a scan or materialized. It
-        picks at most one key per shuffle partition: any further key holds less than one
-        partition's fair share.
+        `sizes` holds (key, number of rows) where that is known already. Otherwise one job samples
+        the key column, so `rows` should be a scan or materialized. At most one key per shuffle
+        partition is taken as hot, since any further key holds less than a partition's fair share.
         """
         conf = rows.sparkSession.conf
         hot_rows = int(conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         rows = rows.where(F.col(key).isNotNull())
-        sampled = dict(
-            rows.select(key)
-            .sample(fraction, seed=0)
-            .groupBy(key)
-            .count()
-            .where(F.col("count") >= hot_rows * fraction)
-            .orderBy(F.desc("count"))
-            .take(partitions)
-        )
-        if not sampled:
+        if sizes is None:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+            sample = rows.select(key).sample(fraction, seed=0)
+            sizes = sample.groupBy(key).agg(F.count("*") / fraction)
+        large = sizes.toDF("key", "size").where(F.col("size") >= hot_rows)
+        hot_sizes = dict(large.orderBy(F.desc("size")).take(partitions))
+        if not hot_sizes:
             return cls(key, rows)
-        tasks = min(partitions, math.ceil(sum(sampled.values()) / fraction / hot_rows))
-        is_hot = F.col(key).isin(*sampled)
+        tasks = min(partitions, math.ceil(sum(hot_sizes.values()) / hot_rows))
+        is_hot = F.col(key).isin(*hot_sizes)
         return cls(
             key,
             regular=rows.where(~is_hot),
             hot=rows.where(is_hot),
-            hot_keys=tuple(sampled),
+            hot_keys=tuple(hot_sizes),
             n_slices=tasks * _SLICES_PER_PARTITION,
         )
 

@@ -58,7 +58,7 @@ def shipping_lines(priced: DataFrame, settings: Settings, *carried: str) -> Data
 def sequence_lines(priced: DataFrame, lines: DataFrame) -> DataFrame:
     """The product lines of the priced orders, with their `line_no` and the order's correction."""
     return (
-        Groups.of(lines, "orders_id")
+        Groups.of(lines, "orders_id", sizes=priced.select("orders_id", "n_lines"))
         .lookup(priced.select(*_CORRECTION))
         .ordered_by("orders_products_id")
         .numbered("line_no")
@@ -103,15 +103,14 @@ def rate_subtotals(
 
 
 def printable_lines(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Items as the printer takes them: names cut to size and numbers as text."""
+    """Items as the printer takes them: numbers as text, names cut to size and `truncated`."""
     name = F.col("name")
-    return lines.select(
-        "orders_id",
-        "line_no",
-        cut_to_bytes(name, settings.name_bytes).alias("name"),
-        (F.octet_length(name) > settings.name_bytes).alias("truncated"),
-        money_text(F.col("price")).alias("price"),
-        quantity_text(F.col("quantity")).alias("quantity"),
-        "vatrate",
-        money_text(F.col("total")).alias("total"),
+    return lines.withColumns(
+        {
+            "truncated": F.octet_length(name) > settings.name_bytes,
+            "name": cut_to_bytes(name, settings.name_bytes),
+            "price": money_text(F.col("price")),
+            "quantity": quantity_text(F.col("quantity")),
+            "total": money_text(F.col("total")),
+        }
     )

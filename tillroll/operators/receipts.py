@@ -20,35 +20,41 @@ ORDER_FIELDS = ("orders_id", "orders_status", "customers_nip", "payment_method")
 
 @dataclass(frozen=True)
 class Receipts:
-    """The receipts of some orders. `shop` is narrowed to them and `priced` has their amounts."""
+    """The receipts of a `batch` of the shop's orders. `priced` holds their amounts."""
 
-    shop: Shop
     priced: DataFrame
-    size: int
+    batch: OrderFilter
+    shop: Shop
     settings: Settings
 
     @classmethod
     def of(cls, orders: DataFrame, shop: Shop, settings: Settings) -> Receipts:
         """The receipts of these orders, whatever their status."""
         batch = OrderFilter.of(orders)
-        narrowed = batch.narrow(shop)
-        priced = price_orders(orders.select(*ORDER_FIELDS), narrowed, settings)
-        return cls(narrowed, priced, batch.size, settings)
+        priced = price_orders(orders.select(*ORDER_FIELDS), batch.narrow(shop), settings)
+        return cls(priced, batch, shop, settings)
 
     @classmethod
     def pending(cls, shop: Shop, settings: Settings) -> Receipts:
         """The receipts of all orders that are ready to print."""
         return cls.of(eligible_orders(shop.orders, settings), shop, settings)
 
+    @property
+    def tables(self) -> Shop:
+        """The shop, narrowed to the batch."""
+        return self.batch.narrow(self.shop)
+
     def settled(self) -> Receipts:
         """The same receipts with their amounts computed once, for more than the headers."""
-        return replace(self, priced=materialize(self.priced))
+        priced = materialize(self.priced)
+        batch = replace(self.batch, ids=priced.select("orders_id"))
+        return replace(self, priced=priced, batch=batch)
 
     def headers(self, *carried: str) -> DataFrame:
         """One row per receipt, with any `carried` columns of `priced` in front."""
-        attempts = reprint_steps(self.priced, self.shop, self.settings)
+        attempts = reprint_steps(self.priced, self.tables, self.settings)
         return receipt_headers(attempts, self.settings, *carried)
 
     def lines(self) -> DataFrame:
         """One row per item."""
-        return receipt_lines(self.priced, self.shop.products, self.settings)
+        return receipt_lines(self.priced, self.tables.products, self.settings)

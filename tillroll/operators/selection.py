@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.settings import Settings
 from tillroll.sources.shop import Shop
 
-# The session setting for the most order IDs that may be broadcast, and its default (16 MB).
+# The session setting for the most order IDs that may be broadcast, and its default.
 BROADCAST_IDS_SETTING = "spark.tillroll.broadcastOrderIds"
 BROADCAST_IDS = 2_000_000
 
@@ -57,13 +57,9 @@ class OrderFilter:
         # Bands on a logarithmic scale: about two thousand cover every 64-bit ID.
         magnitude = F.log2(F.abs(order_id.cast("double")) + 1)
         band = F.floor(F.signum(order_id) * magnitude * _BANDS_PER_DOUBLING)
-        bands = (
-            ids.groupBy(band)
-            .agg(F.min(order_id).alias("low"), F.max(order_id).alias("high"), F.count("*").alias("n"))
-            .collect()
-        )
-        spans = sorted((band.low, band.high) for band in bands)
-        return cls(ids, sum(band.n for band in bands), _bridge_narrow_gaps(spans))
+        bands = ids.groupBy(band).agg(F.min(order_id), F.max(order_id), F.count("*")).collect()
+        spans = sorted((low, high) for _, low, high, _ in bands)
+        return cls(ids, sum(size for *_, size in bands), _bridge_narrow_gaps(spans))
 
     def restrict_to_batch(self, rows: DataFrame) -> DataFrame:
         """Drop rows of other orders as far as that takes no shuffle."""

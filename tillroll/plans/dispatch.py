@@ -23,7 +23,7 @@ from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.schemas import HISTORY, ORDERS, PRODUCTS, TOTALS
 from tillroll.sources.shop import Shop, Source
 from tillroll.sources.store import Append, Change, Replace, Store, Upsert
-from tillroll.sources.workspace import materialize, scratch_scope
+from tillroll.sources.workspace import materialize, no_rows, scratch_scope
 
 # Everything ever handed over. Headers and items belong together by `version` and `orders_id`.
 SENT_RECEIPTS = "sent_receipts"
@@ -58,15 +58,15 @@ def dispatch_changes(batch: DataFrame, receipts: Receipts, version: int) -> dict
 def dispatch(store: Store, settings: Settings) -> DataFrame:
     """Send every order that is ready to print and return the stored headers.
 
-    With nothing to send, only the orders are read and nothing is written.
+    With nothing to send, only the orders are read and nothing is published.
     """
     batch = store.begin("dispatch")
     shop = batch.base.shop()
-    pending = eligible_orders(shop.orders, settings)
-    receipts = Receipts.of(pending, shop, settings)
-    if not receipts.size:
-        return receipts.headers().limit(0)
     with scratch_scope(store.spark):
+        pending = materialize(eligible_orders(shop.orders, settings))
+        receipts = Receipts.of(pending, shop, settings)
+        if not receipts.batch.size:
+            return no_rows(store.spark, receipts.headers().schema)
         published = batch.write(dispatch_changes(pending, receipts, batch.number)).publish()
     return published.read_written(SENT_RECEIPTS).select(*HEADER_COLUMNS)
 

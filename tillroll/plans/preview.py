@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import columns_as_text
+from tillroll.functions.columns import as_rows, columns_as_text
 from tillroll.operators import documents
 from tillroll.operators.groups import Groups
-from tillroll.operators.receipts import Receipts
+from tillroll.operators.receipts import ORDER_FIELDS, Receipts
 from tillroll.operators.requests import requested_orders, resolve_requests
 from tillroll.operators.selection import OrderFilter
 from tillroll.operators.totals import DISPLAY_ORDER
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
+from tillroll.sources.workspace import materialize
 
 
 def preview(shop: Shop, requests: DataFrame, settings: Settings) -> DataFrame:
     """Answer each request with its order's receipt header, or say why there is none."""
-    receipts = _first_attempts(requested_orders(requests, shop.orders), shop, settings)
+    orders = materialize(requested_orders(requests, shop.orders.select(*ORDER_FIELDS)))
+    receipts = _first_attempts(orders, shop, settings)
     n_items = F.col("n_lines") + (F.col("shipping_total") > 0).cast("long")
     answers = receipts.headers("orders_status", "n_lines", "shipping_total")
     answers = answers.withColumn("n_items", n_items)
@@ -41,17 +42,17 @@ def export_preview_xml(
 ) -> DataFrame:
     """Each requested order's receipt as XML, beside the raw rows it was computed from."""
     shop = Shop.open(spark, source)
-    orders = requested_orders(shop.requests, shop.orders)
-    receipts = _first_attempts(orders, shop, settings).settled()
+    orders = materialize(requested_orders(shop.requests, shop.orders))
+    receipts = _first_attempts(orders, shop, settings)
     rendered = documents.receipts_xml(receipts.headers("orders_status"), receipts.lines(), settings)
-    totals = _totals_of(receipts.priced, receipts.shop).rows()
-    return rendered.join(documents.debug_xml(orders, totals), "orders_id")
+    raw = documents.debug_xml(orders, _totals_of(orders, receipts.tables).rows())
+    return rendered.select("orders_id", "xml").join(raw, "orders_id")
 
 
 def totals_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Every totals row of the requested orders, numbered in display order."""
     shop = Shop.open(spark, source)
-    orders = requested_orders(shop.requests, shop.orders)
+    orders = materialize(requested_orders(shop.requests, shop.orders.select("orders_id")))
     return (
         _totals_of(orders, OrderFilter.of(orders).narrow(shop))
         .ordered_by(*DISPLAY_ORDER)
@@ -66,12 +67,11 @@ def order_attributes(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop.open(spark, source)
     orders = requested_orders(shop.requests, shop.orders)
     pairs = [(F.lit(name), text) for name, text in columns_as_text(orders).items()]
-    stacked = F.stack(F.lit(len(pairs)), *chain.from_iterable(pairs))
-    return orders.select("orders_id", stacked.alias("name", "value"))
+    return orders.select("orders_id", as_rows(*pairs).alias("name", "value"))
 
 
 def _first_attempts(orders: DataFrame, shop: Shop, settings: Settings) -> Receipts:
-    return Receipts.of(orders, shop, replace(settings, allow_reprint=False))
+    return Receipts.of(orders, shop, replace(settings, allow_reprint=False)).settled()
 
 
 def _totals_of(orders: DataFrame, shop: Shop) -> Groups:

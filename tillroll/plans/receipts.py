@@ -104,7 +104,9 @@ def printable_lines(
     spark: SparkSession, source: Source, settings: Settings = REPEATABLE
 ) -> DataFrame:
     """The items of all pending receipts as the text that the printer gets."""
-    return items.printable_lines(receipt_lines(spark, source, settings), settings)
+    return items.printable_lines(receipt_lines(spark, source, settings), settings).select(
+        "orders_id", "line_no", "name", "truncated", "price", "quantity", "vatrate", "total"
+    )
 
 
 def receipt_documents(

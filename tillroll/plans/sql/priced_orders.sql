@@ -1,6 +1,8 @@
--- The receipt amounts of every order in the snapshot or the change feed.
+-- The receipt amounts of every order in the snapshot, the change feed or the register.
 WITH ids AS (
-    SELECT orders_id FROM shop_orders UNION SELECT orders_id FROM order_changes
+    SELECT orders_id FROM shop_orders
+    UNION SELECT orders_id FROM order_changes
+    UNION SELECT orders_id FROM shop_receipts
 ), firsts AS (
     SELECT * FROM shop_totals
     QUALIFY row_number() OVER (

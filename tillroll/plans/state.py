@@ -49,6 +49,18 @@ def open_state(
     return store
 
 
+def compact(store: Store) -> Version:
+    """Rewrite the tables that have increments, without changing a row.
+
+    Reads then need no merge, and since the rows are clustered by order, a batch's ID ranges
+    skip most of the files.
+    """
+    batch = store.begin("compact")
+    split_up = [name for name, table in batch.base.tables.items() if table.increments]
+    batch.write({name: Replace(_clustered(batch.base.read(name))) for name in split_up})
+    return batch.publish()
+
+
 def control_totals(shop: Shop) -> DataFrame:
     """Row counts and amount sums of the five shop tables, to compare one copy with another."""
     return reduce(DataFrame.unionByName, (_control_row(shop, name) for name in SHOP_TABLES))
@@ -61,6 +73,18 @@ def load_shop_snapshot(
     return control_totals(load(Store(spark, state_dir), Shop.open(spark, source)).shop())
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    if "orders_id" not in rows.columns:
+        return rows.hint("rebalance")
+    # The input partition as a second key lets one order's rows span several files.
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange("orders_id", "_origin")
+        .sortWithinPartitions("orders_id")
+        .drop("_origin")
+    )
+
+
 def _control_row(shop: Shop, table: str) -> DataFrame:
     amount = _CONTROL_AMOUNTS.get(table)
     return shop.table(table).agg(

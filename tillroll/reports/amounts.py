@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import as_rows
 from tillroll.functions.money import AMOUNT_SUM, CENT, MONEY_SUM, or_zero, to_money
 from tillroll.functions.times import month_of
 from tillroll.operators.items import rate_subtotals
@@ -33,13 +34,10 @@ def printer_check_failures(
     spark: SparkSession, source: Source, settings: Settings = REPEATABLE
 ) -> DataFrame:
     """The pending receipts that would fail one of the printer's two arithmetic checks."""
-    checks = [
-        F.struct(F.lit(name).alias("check_name"), expected.alias("expected"), actual.alias("actual"))
-        for name, (expected, actual) in printer_checks().items()
-    ]
+    checks = [(F.lit(name), *amounts) for name, amounts in printer_checks().items()]
     return (
         Receipts.pending(Shop.open(spark, source), settings)
-        .priced.select("orders_id", F.inline(F.array(*checks)))
+        .priced.select("orders_id", as_rows(*checks).alias("check_name", "expected", "actual"))
         .withColumn("gap", to_money(F.col("actual") - F.col("expected")))
         .where(F.col("gap") != 0)
     )
@@ -64,7 +62,7 @@ def discount_by_vat_rate(
     left_over = F.col("cents") - F.sum("floor_cents").over(order)
     share_cents = F.col("floor_cents") + (F.row_number().over(by_claim) <= left_over).cast("long")
     return (
-        rate_subtotals(discounted, receipts.shop.products, settings, "cents")
+        rate_subtotals(discounted, receipts.tables.products, settings, "cents")
         .groupBy("orders_id", "cents", "vatrate")
         .agg(to_money(F.sum("total")).alias("gross"))
         .where(F.col("gross") > 0)

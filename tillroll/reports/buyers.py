@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import computed_once
 from tillroll.functions.tax_ids import clean_tax_id, tax_id_digits, tax_id_fault
 from tillroll.functions.text import is_unset
 from tillroll.operators.components import linked_groups
@@ -18,7 +19,7 @@ def invalid_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
     return (
         Shop.open(spark, source)
         .orders.where(wants_receipt() & ~is_unset(typed))
-        .select("orders_id", typed, clean_tax_id(typed).alias("cleaned"))
+        .select("orders_id", typed, computed_once(clean_tax_id(typed)).alias("cleaned"))
         .withColumn("reason", tax_id_fault(F.col("cleaned")))
         .where(F.col("reason").isNotNull())
     )

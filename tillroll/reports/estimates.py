@@ -47,7 +47,7 @@ def approx_distinct_buyers(spark: SparkSession, source: Source, precision: int =
     for the longer periods. The default has a standard error of about 0.4%.
     """
     shop = Shop.open(spark, source)
-    buyers = shop.orders.where(F.col("customers_id").isNotNull()).select("orders_id", "customers_id")
+    buyers = shop.orders.select("orders_id", "customers_id").where("customers_id IS NOT NULL")
     day = F.col("day")
     periods = F.array(day.cast("string"), month_of(day), F.lit(OVERALL))
     return (

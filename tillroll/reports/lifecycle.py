@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import as_rows
 from tillroll.functions.money import or_zero
 from tillroll.functions.times import seconds_between
 from tillroll.operators.groups import Groups
@@ -71,7 +72,7 @@ def daily_backlog(
     entries = log_entries(Shop.open(spark, source).history)
     last_day = entries.select(F.to_date(F.max("at"))).scalar()
     order_days = Window.partitionBy("orders_id").orderBy("day")
-    enter_and_leave = F.stack(F.lit(2), "status", F.lit(1), "status_before", F.lit(-1))
+    enter_and_leave = as_rows(("status", F.lit(1)), ("status_before", F.lit(-1)))
     net_entries = (
         entries.groupBy("orders_id", F.to_date("at").alias("day"))
         .agg(F.max(F.struct("at", "status"))["status"].alias("status"))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero
 from tillroll.functions.text import is_unset, or_empty
-from tillroll.functions.times import periods_between, seconds_between, time_literal
+from tillroll.functions.times import parse_time, periods_between, seconds_between, time_literal
 from tillroll.operators.groups import Groups
 from tillroll.operators.history import first_prints, log_entries, sent_entries
 from tillroll.operators.payloads import parse_results
+from tillroll.operators.percentiles import percentile, ranked
+from tillroll.operators.register import with_series
 from tillroll.operators.results import ARRIVAL, is_error, is_printed, is_success
 from tillroll.operators.selection import OrderFilter
 from tillroll.settings import REPEATABLE, Settings
@@ -33,7 +34,7 @@ def stranded_orders(
         .otherwise("in_progress")
     )
     reports = (
-        batch.restrict_to_batch(results)
+        batch.restrict_to_batch(results.fillna(0))
         .groupBy("orders_id")
         .agg(cause.alias("cause"), F.count("*").alias("n_reports"))
     )
@@ -112,35 +113,46 @@ def print_error_summary(spark: SparkSession, source: Source) -> DataFrame:
 def print_latency(
     spark: SparkSession, source: Source, settings: Settings = REPEATABLE
 ) -> DataFrame:
-    """Per day: the exact median, 95th percentile and longest time from first dispatch to print.
-
-    The percentiles are read off a histogram of whole seconds, whose size depends on how long
-    orders wait and not on how many there are.
-    """
-    latency = F.col("latency")
-    histogram = (
-        first_prints(log_entries(Shop.open(spark, source).history), settings)
-        .groupBy(
-            F.to_date("sent_at").alias("sent_day"),
-            seconds_between(F.col("sent_at"), F.col("printed_at")).alias("latency"),
+    """Per day: the exact median, 95th percentile and longest time from dispatch to print."""
+    latencies = first_prints(log_entries(Shop.open(spark, source).history), settings).select(
+        F.to_date("sent_at").alias("sent_day"),
+        seconds_between(F.col("sent_at"), F.col("printed_at")).alias("latency"),
+    )
+    return (
+        ranked(latencies, "latency", "sent_day")
+        .groupBy("sent_day")
+        .agg(
+            F.sum("n_rows").alias("n_sent"),
+            F.sum("n_values").alias("n_printed"),
+            percentile("latency", 50).alias("p50_seconds"),
+            percentile("latency", 95).alias("p95_seconds"),
+            F.max("latency").alias("max_seconds"),
         )
-        .agg(F.count("*").alias("n_sent"), F.count("printed_at").alias("n_printed"))
     )
-    day = Window.partitionBy("sent_day")
 
-    def percentile(percent: int) -> Column:
-        reached = F.col("last_rank") * 100 >= F.col("day_printed") * percent
-        return F.min(F.when(reached, latency)).alias(f"p{percent}_seconds")
 
+def printer_clock_offsets(
+    spark: SparkSession, source: Source, tolerance_seconds: int = 900
+) -> DataFrame:
+    """Per printer and day: how far its clock, which dates the sales, is from the arrival time.
+
+    A report always takes a moment to arrive, so a right clock shows a small negative offset.
+    The median is judged, because single posts can be days late.
+    """
+    prints = with_series(Shop.open(spark, source).results.where(is_printed()), "nodoc")
+    offsets = prints.select(
+        "series",
+        F.to_date("received_at").alias("received_day"),
+        seconds_between(F.col("received_at"), parse_time(F.col("date"))).alias("offset"),
+    )
+    median = percentile("offset", 50)
     return (
-        histogram.withColumn("last_rank", F.sum("n_printed").over(day.orderBy(latency)))
-        .withColumn("day_printed", F.sum("n_printed").over(day))
-        .groupBy("sent_day")
+        ranked(offsets, "offset", "series", "received_day")
+        .groupBy("series", "received_day")
         .agg(
-            F.sum("n_sent").alias("n_sent"),
-            F.sum("n_printed").alias("n_printed"),
-            percentile(50),
-            percentile(95),
-            F.max(latency).alias("max_seconds"),
+            F.sum("n_rows").alias("n_prints"),
+            F.sum("n_values").alias("n_dated"),
+            median.alias("median_offset_seconds"),
+            (F.abs(median) > tolerance_seconds).alias("clock_off"),
         )
     )

@@ -1,13 +1,14 @@
-"""Product names and rates that get in the way of printing."""
+"""Product names, rates and lines that get in the way of a correct receipt."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import printed_rate
+from tillroll.functions.money import MONEY_SUM, or_zero, printed_rate
 from tillroll.functions.text import cut_to_bytes, or_empty
 from tillroll.operators.groups import lookup
+from tillroll.operators.pricing import gross_lines
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
 
@@ -61,3 +62,22 @@ def vat_rate_changes(spark: SparkSession, source: Source) -> DataFrame:
         .select("products_id", "change_day", "old_rate", "usual.new_rate", "usual.n_lines")
         .where(F.col("old_rate") != F.col("new_rate"))
     )
+
+
+def repeated_order_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Lines entered more than once on an order, and what the copies add to its receipt."""
+    amounts = ("products_price", "products_quantity", "products_tax", "final_price")
+    repeated = (
+        Shop.open(spark, source)
+        .products.where("orders_id IS NOT NULL AND products_id IS NOT NULL")
+        .groupBy("orders_id", "products_id", *amounts)
+        .agg(
+            F.min("orders_products_id").alias("first_line_id"),
+            (F.count("*") - 1).alias("n_copies"),
+        )
+        .where(F.col("n_copies") > 0)
+    )
+    surplus = (or_zero("item_total") * F.col("n_copies")).cast(MONEY_SUM)
+    return gross_lines(repeated).select(
+        "first_line_id", "orders_id", "products_id", "n_copies", surplus.alias("surplus_gross")
+    )

@@ -1,6 +1,7 @@
 WITH printed AS (
     SELECT orders_id, customers_nip,
-        regexp_replace(replace(replace(customers_nip, ' ', ''), '-', ''), '^[Pp][Ll]', '') AS cleaned
+        regexp_replace(replace(replace(customers_nip, ' ', ''), '-', ''), '^[Pp][Ll]', '')
+            AS cleaned
     FROM shop_orders
     WHERE invoice_dokument = 0 AND customers_nip NOT IN ('', '0')
 )

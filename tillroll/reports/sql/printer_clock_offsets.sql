@@ -1,0 +1,13 @@
+WITH prints AS (
+    SELECT *, try_strptime(date, '%Y-%m-%d %H:%M:%S') AS reported,
+        if(strftime(reported, '%Y-%m-%d %H:%M:%S') = date AND year(reported) > 0,
+            date_sub('second', received_at, reported), NULL) AS seconds
+    FROM printer_results
+    WHERE status = 2 AND regexp_full_match(nodoc, '[^/]+/[0-9]{1,18}')
+)
+SELECT split_part(nodoc, '/', 1) AS series, received_at::DATE AS received_day,
+    count(*) AS n_prints, count(seconds) AS n_dated,
+    quantile_disc(seconds, 0.5) AS median_offset_seconds,
+    abs(median_offset_seconds) > 900 AS clock_off
+FROM prints
+GROUP BY series, received_day

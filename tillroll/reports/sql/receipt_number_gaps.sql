@@ -1,11 +1,5 @@
-WITH numbers AS (
-    SELECT DISTINCT split_part(receipts_nr, '/', 1) AS series,
-        try_cast(split_part(receipts_nr, '/', 2) AS BIGINT) AS counter
-    FROM shop_receipts
-    WHERE regexp_full_match(receipts_nr, '[^/]+/[0-9]{1,18}')
-)
 SELECT series, counter + 1 AS gap_from,
     lead(counter) OVER (PARTITION BY series ORDER BY counter) - 1 AS gap_to,
     gap_to - counter AS n_missing
-FROM numbers
+FROM (SELECT DISTINCT series, counter FROM $numbered_receipts)
 QUALIFY n_missing > 0

@@ -5,7 +5,8 @@ WITH entries AS (
         lag(status) OVER (PARTITION BY orders_id ORDER BY date_added, status) AS opens
     FROM entries
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY orders_id ORDER BY date_added, status) AS seq
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY orders_id ORDER BY date_added, status) AS seq
     FROM marked
 )
 SELECT orders_id, seq, status AS orders_status, min(date_added) AS valid_from,

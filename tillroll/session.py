@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,12 +17,27 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the tasks are small, and Spark's defaults spend their time on allocating memory.
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m"
+    ),
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs all tasks in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, leaving the master and all sizing to spark-submit unless given."""
-    builder = SparkSession.builder.appName("tillroll")
+    """Start a session. Without a master, that and all sizing are left to spark-submit."""
+    builder = SparkSession.builder.appName("tillroll").config(map=SESSION_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if is_local(master) else {})
+    return builder.config(map=dict(options or {})).getOrCreate()

@@ -108,7 +108,7 @@ class Version:
     action: str = "create"
     batch_id: str = ""
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
-    # The folder that this version's batch wrote, for each table it changed.
+    # The folder of the rows that this version appended or upserted, by table.
     written: Mapping[str, str] = field(default_factory=dict)
     # The last sequence number published by each writer that must not repeat itself.
     progress: Mapping[str, int] = field(default_factory=dict)
@@ -123,7 +123,7 @@ class Version:
         return self.tables[table].read(self.spark)
 
     def read_written(self, table: str) -> DataFrame:
-        """Only the rows that this version added to a table or changed in it."""
+        """Only the rows that this version appended to a table or upserted into it."""
         return self.tables[table].scan(self.spark, self.written[table])
 
     def not_yet_in(self, table: str, rows: DataFrame, *key: str) -> DataFrame:
@@ -186,6 +186,7 @@ class Batch:
         self._action = action
         self._id = uuid4().hex
         self._tables = dict(self.base.tables)
+        self._changed: set[str] = set()
         self._written: dict[str, str] = {}
 
     def attach(self, table: str, path: str, schema: StructType) -> Batch:
@@ -197,8 +198,9 @@ class Batch:
 
     def write(self, changes: Mapping[str, Change]) -> Batch:
         """Write changes to several tables as concurrent Spark jobs."""
-        if repeated := self._written.keys() & changes.keys():
+        if repeated := self._changed & changes.keys():
             raise ValueError(f"this batch has already changed {', '.join(sorted(repeated))}")
+        self._changed |= changes.keys()
         spark = self._store.spark
         with ThreadPoolExecutor() as pool:
             writes = [
@@ -241,7 +243,8 @@ class Batch:
             entry = replace(current, increments=[*earlier, folder], key=key)
         change.rows.write.parquet(folder)
         self._tables[table] = entry
-        self._written[table] = folder
+        if not isinstance(change, Replace):
+            self._written[table] = folder
 
     def _folded_increments(self, current: TableFiles, folder: str) -> Sequence[str]:
         if len(current.increments) < MAX_INCREMENTS:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,7 +10,10 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillroll.session import is_local
 from tillroll.sources import files
 
 logger = logging.getLogger(__name__)
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -38,25 +40,39 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder to fill. It lasts as long as its `scratch_scope`, or else the application."""
+    folder = _new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        scope = _scope_folders.get()
+        if scope is None:
+            system, located = files.locate(spark, folder)
+            system.deleteOnExit(located)
+        else:
+            scope.append(folder)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back, in `spark` if given.
 
     This cuts the lineage in a way that outlives any executor, and unlike a checkpoint it gives
-    the planner the true size and lets each reader prune columns. The table is removed when the
-    enclosing `scratch_scope` ends, or else when the application does.
+    the planner the true size and lets each reader prune columns.
     """
     spark = spark or rows.sparkSession
-    folder = _new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    scope = _scope_folders.get()
-    if scope is None:
-        system, located = files.locate(spark, folder)
-        system.deleteOnExit(located)
-    else:
-        scope.append(folder)
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that depends on no file."""
+    columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*columns)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block, so that long runs don't pile them up."""

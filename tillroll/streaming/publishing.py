@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.store import Change, Store, Upsert, Version
-from tillroll.sources.workspace import scratch_scope
+from tillroll.sources.workspace import no_rows, scratch_scope
 
 # State that grows with the orders belongs on disk. These apply unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -60,7 +60,7 @@ class Feed:
         if state.has_reached(str(query.id), 0):
             return state
         # Nothing has ever arrived. An empty batch creates the tables, so that they can be read.
-        nothing = store.spark.createDataFrame([], self.stream.schema)
+        nothing = no_rows(store.spark, self.stream.schema)
         with scratch_scope(store.spark):
             return store.begin(self.name).write(self.changes(state, nothing)).publish()
 

@@ -5,7 +5,7 @@ WITH placed AS (
     FROM printer_results
     WHERE errorcode <> 0 OR status = 2
 )
-SELECT window_start, count(*) FILTER (failed) AS n_errors, count(*) FILTER (NOT failed) AS n_printed,
-    n_errors / count(*) AS error_rate
+SELECT window_start, count(*) FILTER (failed) AS n_errors,
+    count(*) FILTER (NOT failed) AS n_printed, n_errors / count(*) AS error_rate
 FROM placed
 GROUP BY window_start

@@ -64,7 +64,9 @@ def _takings_changes(
     takings = (
         state.extended(DAILY_TAKINGS, postings)
         .groupBy("print_day", "tender_type")
-        .agg(F.sum("n_receipts").alias("n_receipts"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+        .agg(
+            F.sum("n_receipts").alias("n_receipts"), F.sum("amount").cast(MONEY_SUM).alias("amount")
+        )
         .where(F.col("n_receipts") > 0)
     )
     return {COUNTED_ORDERS: Upsert(counted), DAILY_TAKINGS: Replace(takings)}
