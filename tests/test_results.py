@@ -1,7 +1,9 @@
 """Parsing and applying printer posts, against hand-worked cases and a row-by-row replay."""
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
+from statistics import median_low
 
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tillroll.plans.results import (
     result_history,
     upsert_receipts,
 )
-from tillroll.reports.printers import stranded_orders
+from tillroll.reports.printers import printer_clock_offsets, stranded_orders
 from tillroll.reports.register import register_drift
 from tillroll.sources.store import Store
 
@@ -165,3 +167,21 @@ def test_stranded_orders(spark, data_dir):
         waiting_hours = last and (NOW - last) // timedelta(hours=1)
         expected.append((n, cause, len(heard[n]), last, waiting_hours))
     assert_same_rows(stranded_orders(spark, data_dir), expected)
+
+
+def test_clock_offsets(spark, data_dir):
+    posts = read_table(data_dir, "printer_payloads")
+    parsed = [row | report._asdict() for row in posts for report in by_hand.reports([row])]
+    days = defaultdict(list)
+    for row in [*read_table(data_dir, "printer_results"), *parsed]:
+        number = re.fullmatch("([^/]+)/[0-9]{1,18}", row["nodoc"] or "")
+        if row["status"] == 2 and number:
+            clock = by_hand.exact_time(row["date"] or "")
+            offset = clock and int((clock - row["received_at"]).total_seconds())
+            days[number[1], row["received_at"].date()].append(offset)
+    expected = []
+    for day, offsets in days.items():
+        known = [offset for offset in offsets if offset is not None]
+        verdict = (median_low(known), abs(median_low(known)) > 900) if known else (None, None)
+        expected.append((*day, len(offsets), len(known), *verdict))
+    assert_same_rows(printer_clock_offsets(spark, data_dir), expected)

@@ -31,6 +31,15 @@ def gross(net: Column, vat_percent: Column) -> Column:
     return to_money(net * (vat_percent + 100) * F.lit(CENT))
 
 
+def gross_sum(net: Column, vat_percent: Column) -> Column:
+    """An aggregate for the sum of `gross` over one order's lines, 0 if all are null.
+
+    It adds whole cents, because a sum of wide decimals takes nearly twice as long.
+    """
+    cents = (net * (vat_percent + 100)).cast("decimal(18,0)").cast("long")
+    return to_money(or_zero(F.sum(cents)) * F.lit(CENT))
+
+
 def printed_rate(vat_percent: Column | str) -> Column:
     """The rate a receipt shows: whole percent, so 5.5 prints as 5, and 0 for null."""
     return or_zero(vat_percent).cast("int")

@@ -26,27 +26,26 @@ from tillroll.sources.workspace import materialize
 _BATCHES_PER_CHUNK = 200
 
 
-def linked_groups(holdings: DataFrame, min_size: int = 1) -> DataFrame:
+def linked_groups(holdings: DataFrame, with_loners: bool = True) -> DataFrame:
     """Group the `member` IDs that hold a common `value`, directly or through other members.
 
-    Returns one row per member of a group with at least `min_size` members: `group_id`, which is
-    its smallest member, `n_members` and `n_values`. Rows with a null are ignored.
+    Returns one row per member: `group_id`, which is the group's smallest member, `n_members` and
+    `n_values`. Loners are members linked to nobody. Rows with a null are ignored.
     """
     held = materialize(holdings.select("member", "value").dropna().distinct())
     # Linking each holder to the first one connects them all without listing pairs.
     holders = Groups.of(held, "value").with_aggregate("first_holder", F.min("member")).rows()
     is_first = F.col("member") == F.col("first_holder")
-    roots = connected_components(holders.where(~is_first).select("member", "first_holder"))
+    stars = connected_components(holders.where(~is_first).select("member", "first_holder"))
+    roots = stars.union(stars.select("low", "low").distinct()).toDF("member", "root")
     members = materialize(
         holders.groupBy("member")
         .agg(F.count_if(is_first).alias("n_values"))
-        .join(roots.toDF("member", "root"), "member", "left")
+        .join(roots, "member", "left" if with_loners else "inner")
         .select("member", F.coalesce("root", "member").alias("group_id"), "n_values")
     )
-    groups = (
-        members.groupBy("group_id")
-        .agg(F.count("*").alias("n_members"), F.sum("n_values").alias("n_values"))
-        .where(F.col("n_members") >= min_size)
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("n_members"), F.sum("n_values").alias("n_values")
     )
     return lookup(members.drop("n_values"), groups, "group_id").select(
         "member", "group_id", "n_members", "n_values"

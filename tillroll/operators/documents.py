@@ -1,12 +1,13 @@
 """Receipts as whole documents: nested records, and the XML that the printer reads.
 
-A document is one value, so an order's items have to be gathered here, and must fit Spark's 2 GB
-per value. Everything else, dispatch included, works on the flat `receipt_lines`.
+A document is one value, which Spark limits to 2 GB. Its items are sorted and rendered in chunks
+spread over the cluster, and only the finished chunks meet in one task. Everything else, dispatch
+included, works on the flat `receipt_lines` and has no such limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,16 @@ from tillroll.functions.markup import element, escape
 from tillroll.functions.money import money_text
 from tillroll.functions.text import or_empty
 from tillroll.operators.items import ITEM_FIELDS, printable_lines
-from tillroll.operators.totals import DISPLAY_ORDER
 from tillroll.settings import Settings
 
+_CHUNK_ROWS = 1000
+
 
 def nest_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each receipt's `items` as a list in print order, empty if it has none."""
-    items = F.sort_array(F.collect_list(F.struct("line_no", *ITEM_FIELDS)))
-    nested = headers.join(lines.groupBy("orders_id").agg(items.alias("items")), "orders_id", "left")
+    singles = lines.withColumn("items", F.array(F.struct("line_no", *ITEM_FIELDS)))
+    items = _concatenate(singles, "items", ["orders_id"], "line_no", F.flatten)
+    nested = headers.join(items, "orders_id", "left")
     return nested.withColumn("items", F.coalesce("items", F.array()))
 
 
@@ -41,12 +44,8 @@ def receipts_xml(
             "total": F.col("total"),
         },
     )
-    items = (
-        printable_lines(lines, settings)
-        .select(*key, "line_no", item.alias("markup"))
-        .groupBy(*key)
-        .agg(joined_markup("line_no").alias("items"))
-    )
+    rendered = printable_lines(lines, settings).withColumn("items", item)
+    items = _concatenate(rendered, "items", key, "line_no", _as_one_text)
     identity = {"id": F.col("orders_id").cast("string")}
     if "orders_status" in headers.columns:
         identity["orders_status"] = or_empty(F.col("orders_status").cast("string"))
@@ -66,19 +65,16 @@ def receipts_xml(
 
 
 def response_document(receipts: Column) -> Column:
-    """Concatenated `receipt` elements as the complete document that answers a printer's poll."""
-    root = element("root", {}, element("receipts", {}, receipts))
+    """An array of `receipt` elements as the complete document that answers a printer's poll."""
+    root = element("root", {}, element("receipts", {}, _as_one_text(receipts)))
     return F.concat(F.lit('<?xml version="1.0" encoding="utf-8"?>'), root)
 
 
 def debug_xml(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each order's raw columns and totals rows as one line of XML."""
-    fields = columns_as_text(totals.select("class", "title", "value"))
-    rows = (
-        totals.withColumn("markup", element("row", _escaped(fields)))
-        .groupBy("orders_id")
-        .agg(joined_markup(*DISPLAY_ORDER).alias("totals_rows"))
-    )
+    """Each order's raw columns and its totals rows, which have a `pos`, as one line of XML."""
+    row = element("row", _escaped(columns_as_text(totals.select("class", "title", "value"))))
+    rendered = totals.withColumn("totals_rows", row)
+    rows = _concatenate(rendered, "totals_rows", ["orders_id"], "pos", _as_one_text)
     order_row = element("orders_row", _escaped(columns_as_text(orders)))
     children = F.concat("order_row", element("orders_total", {}, F.col("totals_rows")))
     return (
@@ -88,9 +84,29 @@ def debug_xml(orders: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def joined_markup(*order: str) -> Column:
-    """An aggregate that concatenates the `markup` column in the given order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "markup")))["markup"], "")
+def in_order(column: str, position: str) -> Column:
+    """An aggregate for a column's values as an array, ordered by another column."""
+    return F.sort_array(F.collect_list(F.struct(position, column)))[column]
+
+
+def _concatenate(
+    rows: DataFrame,
+    column: str,
+    key: Sequence[str],
+    position: str,
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """One value of `column` per key, from rows numbered by `position`. `merge` joins an array."""
+    return (
+        rows.groupBy(*key, F.floor(F.col(position) / _CHUNK_ROWS).alias("chunk"))
+        .agg(merge(in_order(column, position)).alias(column))
+        .groupBy(*key)
+        .agg(merge(in_order(column, "chunk")).alias(column))
+    )
+
+
+def _as_one_text(texts: Column) -> Column:
+    return F.concat_ws("", texts)
 
 
 def _escaped(texts: dict[str, Column]) -> dict[str, Column]:

@@ -19,7 +19,7 @@ from tillroll.functions.money import (
 )
 from tillroll.functions.text import cut_to_bytes, or_empty
 from tillroll.operators.groups import Groups
-from tillroll.operators.pricing import gross_lines
+from tillroll.operators.pricing import gross_lines, line_sums
 from tillroll.settings import Settings
 
 ITEM_FIELDS = ("name", "price", "quantity", "vatrate", "total")
@@ -87,14 +87,12 @@ def rate_subtotals(
 
     Every row also gets the `carried` columns of its priced order.
     """
-    by_rate = (
-        product_lines(products)
-        .groupBy("orders_id", "vatrate")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.sum("total").alias("total"),
-            F.max("orders_products_id").alias("orders_products_id"),
-        )
+    by_rate = line_sums(products, printed_rate("products_tax").alias("rate")).select(
+        "orders_id",
+        F.col("rate").cast("string").alias("vatrate"),
+        F.col("n_lines").alias("n_items"),
+        F.col("line_sum").alias("total"),
+        F.col("last_line_id").alias("orders_products_id"),
     )
     goods = adjust_last_line(by_rate.join(priced.select(*_CORRECTION, *carried), "orders_id"))
     shipping = shipping_lines(priced, settings, *carried).withColumn("n_items", F.lit(1))

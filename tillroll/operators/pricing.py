@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import gross, or_zero, to_money
+from tillroll.functions.money import gross, gross_sum, to_money
 from tillroll.functions.tax_ids import printed_tax_id
 from tillroll.operators.totals import attach_totals
 from tillroll.settings import DISCOUNT_BY_AMOUNT, Settings
@@ -38,11 +38,11 @@ def gross_lines(products: DataFrame) -> DataFrame:
     )
 
 
-def line_sums(lines: DataFrame) -> DataFrame:
-    """Per order: the number of gross lines, the sum of their rounded totals and the last line."""
-    return lines.groupBy("orders_id").agg(
+def line_sums(products: DataFrame, *also_by: Column) -> DataFrame:
+    """Per order: the number of lines, the sum of their rounded gross totals and the last line."""
+    return products.groupBy("orders_id", *also_by).agg(
         F.count("*").alias("n_lines"),
-        to_money(or_zero(F.sum("item_total"))).alias("line_sum"),
+        gross_sum(F.col("final_price"), F.col("products_tax")).alias("line_sum"),
         F.max("orders_products_id").alias("last_line_id"),
     )
 
@@ -51,7 +51,7 @@ def order_amounts(orders: DataFrame, shop: Shop, settings: Settings) -> DataFram
     """Add each order's totals, line sum and `items_total`, with 0 for whatever is missing."""
     return (
         attach_totals(orders, shop.totals, settings)
-        .join(line_sums(gross_lines(shop.products)), "orders_id", "left")
+        .join(line_sums(shop.products), "orders_id", "left")
         .fillna(0, ["order_total", "shipping_total", "discount_amount", "n_lines", "line_sum"])
         .withColumn("items_total", to_money(F.col("line_sum") + F.col("shipping_total")))
     )

@@ -69,6 +69,7 @@ def attach_charge(orders: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _of_first_row(column: str, *classes: str) -> Column:
-    # Sort columns after the wanted one cannot change it, so titles are only read when asked for.
-    deciding = DISPLAY_ORDER[: DISPLAY_ORDER.index(column) + 1]
+    # Only what can decide the wanted column is compared, so titles are read only when asked for.
+    needless = {"class": len(classes) == 1, "title": True}
+    deciding = [name for name in DISPLAY_ORDER if name == column or not needless.get(name)]
     return F.min(F.when(has_class(*classes), F.struct(*deciding)))[column]

@@ -45,7 +45,7 @@ def export_preview_xml(
     orders = materialize(requested_orders(shop.requests, shop.orders))
     receipts = _first_attempts(orders, shop, settings)
     rendered = documents.receipts_xml(receipts.headers("orders_status"), receipts.lines(), settings)
-    raw = documents.debug_xml(orders, _totals_of(orders, receipts.tables).rows())
+    raw = documents.debug_xml(orders, _numbered_totals(orders, receipts.tables))
     return rendered.select("orders_id", "xml").join(raw, "orders_id")
 
 
@@ -53,13 +53,7 @@ def totals_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Every totals row of the requested orders, numbered in display order."""
     shop = Shop.open(spark, source)
     orders = materialize(requested_orders(shop.requests, shop.orders.select("orders_id")))
-    return (
-        _totals_of(orders, OrderFilter.of(orders).narrow(shop))
-        .ordered_by(*DISPLAY_ORDER)
-        .numbered("pos")
-        .rows()
-        .select("orders_id", F.col("pos").cast("int"), "class", "title", "value")
-    )
+    return _numbered_totals(orders, OrderFilter.of(orders).narrow(shop))
 
 
 def order_attributes(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,5 +68,12 @@ def _first_attempts(orders: DataFrame, shop: Shop, settings: Settings) -> Receip
     return Receipts.of(orders, shop, replace(settings, allow_reprint=False)).settled()
 
 
-def _totals_of(orders: DataFrame, shop: Shop) -> Groups:
-    return Groups.of(shop.totals, "orders_id").lookup(orders.select("orders_id"), "left_semi")
+def _numbered_totals(orders: DataFrame, shop: Shop) -> DataFrame:
+    return (
+        Groups.of(shop.totals, "orders_id")
+        .lookup(orders.select("orders_id"), "left_semi")
+        .ordered_by(*DISPLAY_ORDER)
+        .numbered("pos")
+        .rows()
+        .select("orders_id", F.col("pos").cast("int"), "class", "title", "value")
+    )

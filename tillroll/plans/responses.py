@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.documents import joined_markup, receipts_xml, response_document
+from tillroll.operators.documents import in_order, receipts_xml, response_document
 from tillroll.plans.dispatch import DISPATCH_INPUTS, SENT_ITEMS, SENT_RECEIPTS, dispatch
 from tillroll.plans.state import open_state
 from tillroll.settings import REPEATABLE, Settings
@@ -39,9 +39,9 @@ def printer_responses(
     page = place - F.pmod(place, page_ids)
     return (
         receipts_xml(headers, lines, settings, key=("version", "orders_id"))
-        .withColumns({"page": page, "place": place, "markup": F.col("xml")})
+        .withColumns({"page": page, "place": place})
         .groupBy("version", "page")
-        .agg(F.count("*").alias("n_receipts"), joined_markup("place").alias("document"))
+        .agg(F.count("*").alias("n_receipts"), in_order("xml", "place").alias("document"))
         .withColumn("document", response_document(F.col("document")))
     )
 

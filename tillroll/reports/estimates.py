@@ -40,11 +40,11 @@ def approx_receipt_quantiles(
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, source: Source, precision: int = 16) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source, precision: int = 14) -> DataFrame:
     """How many different customers got a receipt per day, per month and overall.
 
     One HyperLogLog sketch with 2**`precision` registers is built per day, and those are merged
-    for the longer periods. The default has a standard error of about 0.4%.
+    for the longer periods. The default has a standard error of about 0.8%.
     """
     shop = Shop.open(spark, source)
     buyers = shop.orders.select("orders_id", "customers_id").where("customers_id IS NOT NULL")

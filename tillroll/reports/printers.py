@@ -9,7 +9,7 @@ from tillroll.functions.text import is_unset, or_empty
 from tillroll.functions.times import parse_time, periods_between, seconds_between, time_literal
 from tillroll.operators.groups import Groups
 from tillroll.operators.history import first_prints, log_entries, sent_entries
-from tillroll.operators.payloads import parse_results
+from tillroll.operators.payloads import parse_posts
 from tillroll.operators.percentiles import percentile, ranked
 from tillroll.operators.register import with_series
 from tillroll.operators.results import ARRIVAL, is_error, is_printed, is_success
@@ -26,15 +26,14 @@ def stranded_orders(
     shop = Shop.open(spark, source)
     stuck = shop.orders.where(F.col("orders_status") == settings.sent_status).select("orders_id")
     batch = OrderFilter.of(stuck)
-    fields = ("orders_id", "status", "errorcode")
-    results = shop.results.select(*fields).unionByName(parse_results(shop.payloads).select(*fields))
+    results = _all_results(shop, "orders_id", "status", "errorcode").fillna(0)
     cause = (
         F.when(F.bool_or(is_printed()), "printed")
         .when(F.bool_or(is_error()), "failed")
         .otherwise("in_progress")
     )
     reports = (
-        batch.restrict_to_batch(results.fillna(0))
+        batch.restrict_to_batch(results)
         .groupBy("orders_id")
         .agg(cause.alias("cause"), F.count("*").alias("n_reports"))
     )
@@ -139,8 +138,8 @@ def printer_clock_offsets(
     A report always takes a moment to arrive, so a right clock shows a small negative offset.
     The median is judged, because single posts can be days late.
     """
-    prints = with_series(Shop.open(spark, source).results.where(is_printed()), "nodoc")
-    offsets = prints.select(
+    results = _all_results(Shop.open(spark, source), "status", "nodoc", "date", "received_at")
+    offsets = with_series(results.where(is_printed()), "nodoc").select(
         "series",
         F.to_date("received_at").alias("received_day"),
         seconds_between(F.col("received_at"), parse_time(F.col("date"))).alias("offset"),
@@ -156,3 +155,9 @@ def printer_clock_offsets(
             (F.abs(median) > tolerance_seconds).alias("clock_off"),
         )
     )
+
+
+def _all_results(shop: Shop, *columns: str) -> DataFrame:
+    """The results of all printers, whether they post them split or as raw XML."""
+    parsed = parse_posts(shop.payloads).where(F.col("pos").isNotNull())
+    return shop.results.select(*columns).unionByName(parsed.select(*columns))

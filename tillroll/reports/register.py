@@ -15,6 +15,7 @@ from tillroll.operators.register import numbered_prints, printed_receipts, with_
 from tillroll.operators.results import ARRIVAL
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
+from tillroll.sources.workspace import materialize
 
 # Hex digits of a digest that make its bucket. Three split every stratum into 4096 even parts.
 _BUCKET_DIGITS = 3
@@ -108,7 +109,7 @@ def receipt_conflict_groups(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop.open(spark, source)
     registered = shop.register.where(F.col("receipts_nr") != "").select("orders_id", "receipts_nr")
     reported = numbered_prints(shop.results).select("orders_id", "nodoc")
-    tangles = linked_groups(registered.union(reported).toDF("member", "value"), min_size=2)
+    tangles = linked_groups(registered.union(reported).toDF("member", "value"), with_loners=False)
     return tangles.toDF("orders_id", "group_id", "n_orders", "n_numbers")
 
 
@@ -139,7 +140,7 @@ def audit_sample(
     whole_stratum = Window.partitionBy(*stratum)
     quota = F.expr(f"(stratum_size + {one_in - 1}) DIV {one_in}")
     taken_before = F.sum("count").over(whole_stratum.orderBy("prefix")) - F.col("count")
-    open_buckets = (
+    open_buckets = materialize(
         receipts.groupBy(*bucket)
         .count()
         .withColumn("stratum_size", F.sum("count").over(whole_stratum))

@@ -20,6 +20,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The modification time and size of a file; None for a folder or a missing path."""
+    system, located = locate(spark, path)
+    if not system.isFile(located):
+        return None
+    status = system.getFileStatus(located)
+    return status.getModificationTime(), status.getLen()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, located = locate(spark, pattern)

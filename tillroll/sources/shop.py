@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillroll.sources import schemas
+from tillroll.sources import files, schemas
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -17,7 +18,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 def scan_shop_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of an export, checked against its declared schema."""
-    return schemas.checked(table, spark.read.parquet(table_path(data_dir, table)))
+    path = table_path(data_dir, table)
+    stamp = files.file_stamp(spark, path)
+    reader = spark.read.schema(_file_schema(spark, path, stamp)) if stamp else spark.read
+    return schemas.checked(table, reader.parquet(path))
+
+
+@lru_cache(maxsize=64)
+def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a footer takes a Spark job, so it is done once for as long as a file is unchanged."""
+    return spark.read.parquet(path).schema
 
 
 def stream_shop_table(

@@ -127,8 +127,14 @@ class Version:
         return self.tables[table].scan(self.spark, self.written[table])
 
     def not_yet_in(self, table: str, rows: DataFrame, *key: str) -> DataFrame:
-        """The rows whose key a table lacks; all of them if the table doesn't exist yet."""
-        return rows.join(self.read(table), list(key), "left_anti") if table in self else rows
+        """The rows whose key a table lacks; all of them if the table doesn't exist yet.
+
+        Keys mostly grow, so the table is read only from the smallest key among the rows upward.
+        """
+        if table not in self:
+            return rows
+        recent = self.read(table).where(F.col(key[0]) >= rows.select(F.min(key[0])).scalar())
+        return rows.join(recent, list(key), "left_anti")
 
     def extended(self, table: str, rows: DataFrame) -> DataFrame:
         """A table with these rows added; just the rows if the table doesn't exist yet."""

@@ -61,6 +61,7 @@ def _burst_changes(state: Version, errors: DataFrame, pause: int) -> dict[str, C
     grown = bursts.where(F.col("n_orders").isNull()).select(*_BURST, F.explode(slots).alias("slot"))
     recounted = (
         state.extended(ERROR_ORDERS, new_orders)
+        .where(F.col("slot") >= grown.select(F.min("slot")).scalar())
         .join(grown, ["errorcode", "slot"])
         .groupBy(*_BURST)
         .agg(F.count_distinct("orders_id").alias("recount"))

@@ -50,33 +50,42 @@ def stream_overdue_prints(
 def _alert_changes(
     state: Version, rows: DataFrame, settings: Settings, allowed: int
 ) -> dict[str, Change]:
-    arrived = materialize(rows, state.spark)
-    news = arrived.where(F.col("status").isin(settings.sent_status, settings.printed_status))
-    clock = state.extended(LOG_CLOCK, arrived.select("at")).agg(F.max("at").alias("at"))
-    entries = news
+    arrived = materialize(_condensed(rows, settings), state.spark)
+    news = arrived.where(F.col("orders_id").isNotNull()).drop("now")
+    clock = state.extended(LOG_CLOCK, arrived.select("now")).agg(F.max("now").alias("now"))
+    deadline = F.col("sent_at") + duration(allowed)
+    in_time = (F.col("printed_at") <= deadline).eqNullSafe(True)
+    standing = (deadline < clock.scalar()) & ~in_time
+
     if PRINT_ENTRIES in state:
         stored = state.read(PRINT_ENTRIES)
-        ran_out = (F.col("at") + duration(allowed)).between(
-            state.read(LOG_CLOCK).scalar(), clock.scalar()
+        bounds = (
+            reading.select(F.col("now") - duration(allowed)).scalar()
+            for reading in (state.read(LOG_CLOCK), clock)
         )
-        expired = stored.where((F.col("status") == settings.sent_status) & ran_out)
-        judged = materialize(news.unionByName(expired).select("orders_id").distinct())
-        entries = news.unionByName(OrderFilter.of(judged).restrict_to_batch(stored))
-
-    deadline = F.col("sent_at") + duration(allowed)
-    in_time = (F.col("printed_at") <= deadline).eqNullSafe(True)
-    verdicts = first_prints(entries, settings).withColumn(
-        "standing", (deadline < clock.scalar()) & ~in_time
-    )
-    return {
-        PRINT_ENTRIES: Append(news),
-        LOG_CLOCK: Replace(clock),
-        OVERDUE_ALERTS: Upsert(_raised_or_withdrawn(state, verdicts)),
-    }
+        ran_out = (F.col("status") == settings.sent_status) & F.col("at").between(*bounds)
+        due = news.unionByName(stored.where(ran_out)).select("orders_id").distinct()
+        judged = OrderFilter.of(materialize(due))
+        stood = judged.restrict_to_batch(state.read(OVERDUE_ALERTS)).select("orders_id", "standing")
+        alerts = (
+            first_prints(news.unionByName(judged.restrict_to_batch(stored)), settings)
+            .withColumn("standing", standing)
+            .join(stood.toDF("orders_id", "stood"), "orders_id", "left")
+            .where("standing OR stood")
+            .drop("stood")
+        )
+    else:
+        alerts = first_prints(news, settings).withColumn("standing", standing).where("standing")
+    return {PRINT_ENTRIES: Append(news), LOG_CLOCK: Replace(clock), OVERDUE_ALERTS: Upsert(alerts)}
 
 
-def _raised_or_withdrawn(state: Version, verdicts: DataFrame) -> DataFrame:
-    if OVERDUE_ALERTS not in state:
-        return verdicts.where("standing")
-    before = state.read(OVERDUE_ALERTS).select("orders_id", F.col("standing").alias("stood"))
-    return verdicts.join(before, "orders_id", "left").where("standing OR stood").drop("stood")
+def _condensed(entries: DataFrame, settings: Settings) -> DataFrame:
+    """Each order's earliest sent entry and distinct printed ones. The rest only move `now`."""
+    status, at = F.col("status"), F.col("at")
+    order = F.when(status.isin(settings.sent_status, settings.printed_status), F.col("orders_id"))
+    print_time = F.when(status == settings.printed_status, at)
+    return (
+        entries.groupBy(order.alias("orders_id"), status, print_time.alias("print_time"))
+        .agg(F.min(at).alias("at"), F.max(at).alias("now"))
+        .drop("print_time")
+    )
