@@ -61,12 +61,14 @@ def test_one_of_several_racing_writers_wins(store, rows):
 
 
 def test_increments_are_folded_without_changing_the_rows(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_INCREMENTS", 2)
-    for n in range(6):
+    monkeypatch.setattr(store_module, "MAX_INCREMENTS", 3)
+    sizes = []
+    for n in range(8):
         state = publish(store, log=Append(rows(0, 1, n)), keyed=Upsert(rows(n, n + 2, n)))
-        assert all(len(table.increments) <= 2 for table in state.tables.values())
-    assert_same_rows(state.read("log"), [(0, n) for n in range(6)])
-    assert_same_rows(state.read("keyed"), [(n, min(n, 5)) for n in range(7)])
+        sizes.append(list(state.tables["log"].increments.values()))
+        assert_same_rows(state.read("log"), [(0, label) for label in range(n + 1)])
+        assert_same_rows(state.read("keyed"), [(key, min(key, n)) for key in range(n + 2)])
+    assert sizes[3:] == [[1, 1, 1], [3, 1], [3, 1, 1], [3, 2, 1], [6, 1]]
 
 
 def test_increments_must_fit_their_table(store, rows):

@@ -3,9 +3,11 @@
 import random
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from operator import itemgetter
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,13 +15,17 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand
 from tests.by_hand import NOW, Books
 from tests.comparing import assert_matches_definition, assert_same_books, assert_same_rows
-from tests.shops import entry, line, order, read_table, result, write_table
+from tests.shops import entry, line, order, post, read_table, result, write_table
 from tillroll.catalog import JOBS
-from tillroll.plans.dispatch import SENT_ITEMS, SENT_RECEIPTS
-from tillroll.sources.schemas import CHANGES, COLUMNS, HISTORY, PAYLOADS, RESULTS
+from tillroll.plans.dispatch import SENT_ITEMS, SENT_RECEIPTS, dispatch
+from tillroll.plans.state import open_state
+from tillroll.settings import REPEATABLE
+from tillroll.sources.schemas import CHANGES, COLUMNS, HISTORY, PAYLOADS, RESULTS, SHOP_TABLES
 from tillroll.sources.shop import stream_shop_table
 from tillroll.sources.store import Batch, Store
+from tillroll.streaming.dispatch import dispatch_feed
 from tillroll.streaming.monitors import ERROR_RATES, error_rates_feed
+from tillroll.streaming.results import results_feed
 
 ANY_ORDER = {
     "stream_order_status": [RESULTS],
@@ -93,13 +99,13 @@ def test_any_order_and_any_stop(spark, tmp_path, awkward_dir, monkeypatch, job):
 def test_payload_health_counts_every_post_once(spark, tmp_path, data_dir, monkeypatch):
     posts = shuffled(data_dir, PAYLOADS)
     n_posts, n_results, n_bytes = Counter(), Counter(), Counter()
-    for post in posts:
-        results = by_hand.reports([post])
-        kind = by_hand.rejection(post["body"]) or ("ok" if results else "no_results")
-        key = post["received_at"].date(), kind
+    for row in posts:
+        results = by_hand.reports([row])
+        kind = by_hand.rejection(row["body"]) or ("ok" if results else "no_results")
+        key = row["received_at"].date(), kind
         n_posts[key] += 1
         n_results[key] += len(results)
-        n_bytes[key] += len((post["body"] or "").encode())
+        n_bytes[key] += len((row["body"] or "").encode())
     landing = Landing(spark, tmp_path, data_dir, "stream_payload_health", [PAYLOADS])
     assert_same_rows(
         landing.run_bumpily(thirds(printer_payloads=posts), monkeypatch),
@@ -153,6 +159,39 @@ def test_each_streamed_receipt_finds_its_items(spark, tmp_path, make_shop):
     )
 
 
+def test_both_streams_can_share_one_store(spark, make_shop, state_dir):
+    shop = make_shop(
+        shop_orders=[order(1, customers_note="kept"), order(2, 18)],
+        order_changes=[{"change_id": 1, **order(1)}, {"change_id": 2, **order(3, 2)}],
+        printer_payloads=[post(1, {"id": 2, "status": 2})],
+    )
+    store = open_state(spark, shop, state_dir, attach=SHOP_TABLES)
+    both_begun, begun = Barrier(2, timeout=120), set()
+
+    def racing(feed):
+        def changes(state, rows):
+            if feed.name not in begun:
+                begun.add(feed.name)
+                both_begun.wait()
+            return feed.changes(state, rows)
+
+        return replace(feed, changes=changes).start(store)
+
+    queries = [
+        racing(dispatch_feed(stream_shop_table(spark, shop, CHANGES), REPEATABLE)),
+        racing(results_feed(stream_shop_table(spark, shop, PAYLOADS), REPEATABLE)),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    stored = store.latest().shop()
+    assert_same_rows(stored.history.select("orders_id", "orders_status_id"), [(1, 18), (2, 19)])
+    assert_same_rows(
+        stored.orders.select("orders_id", "orders_status", "customers_note"),
+        [(1, 18, "kept"), (2, 19, None), (3, 2, None)],
+    )
+    assert dispatch(store, REPEATABLE).isEmpty()
+
+
 def test_a_late_error_joins_two_bursts(spark, tmp_path, empty_dir):
     def error(n, orders_id, time):
         return result(n, orders_id, 1, f"2024-01-05 {time}", errorcode=21)

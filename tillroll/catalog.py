@@ -79,6 +79,7 @@ SECTIONS: dict[str, list[Job]] = {
         steps.order_amounts,
         receipts.reconcile_totals,
         steps.tender_split,
+        steps.adjust_last_line,
         steps.shipping_lines,
         results.parse_results,
         steps.classify_results,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import items, pricing, register, requests, results, selection, totals
 from tillroll.settings import REPEATABLE, Settings
@@ -52,6 +53,20 @@ def tender_split(spark: SparkSession, source: Source, settings: Settings = REPEA
     return split.select("orders_id", "payment_method", "card", "cash")
 
 
+def adjust_last_line(
+    spark: SparkSession, source: Source, settings: Settings = REPEATABLE
+) -> DataFrame:
+    """The lines that absorb their order's rounding gap, with their total before and after."""
+    shop = Shop.open(spark, source)
+    priced = pricing.price_orders(shop.orders.select("orders_id"), shop, settings)
+    corrections = priced.where("adjustment <> 0").select("last_line_id", "adjustment")
+    lines = items.product_lines(shop.products).withColumn("computed_total", F.col("total"))
+    last_lines = lines.join(corrections, F.col("orders_products_id") == F.col("last_line_id"))
+    return items.adjust_last_line(last_lines).select(
+        "orders_id", "orders_products_id", "computed_total", "adjustment", "total"
+    )
+
+
 def shipping_lines(
     spark: SparkSession, source: Source, settings: Settings = REPEATABLE
 ) -> DataFrame:

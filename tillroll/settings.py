@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from datetime import datetime
 from decimal import Decimal
@@ -63,6 +64,8 @@ class Settings:
             raise ValueError("rounding_tolerance must not be negative")
         if self.name_bytes < 4:
             raise ValueError("name_bytes must leave room for any one character")
+        if not (isinstance(self.shipping_vat, str) and re.fullmatch(r"[\w.]+", self.shipping_vat)):
+            raise ValueError("shipping_vat must be a text such as '23' or 'zw'")
         if self.run_time is not None and self.run_time.tzinfo is not None:
             raise ValueError("run_time is shop-local time and takes no zone")
 

@@ -29,11 +29,10 @@ def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return status.getModificationTime(), status.getLen()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    system, located = locate(spark, pattern)
-    matches = system.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, located = locate(spark, path)
+    return system.exists(located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

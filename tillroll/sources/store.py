@@ -11,6 +11,7 @@ A batch therefore writes only what it changes, however large the table is.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
@@ -27,9 +28,11 @@ from tillroll.sources.schemas import SchemaError
 from tillroll.sources.shop import Shop
 from tillroll.sources.workspace import output_folder
 
-# A table's increments are folded into one when there are this many, to keep reads simple.
+# A table's newest increments are folded into one when there are this many, to keep reads simple.
 MAX_INCREMENTS = 16
 
+_MANIFEST = "manifest.json"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -66,7 +69,8 @@ class TableFiles:
 
     schema: dict
     base: str
-    increments: Sequence[str] = ()
+    # The folders of the increments, oldest first, and how many batches each one holds.
+    increments: Mapping[str, int] = field(default_factory=dict)
     key: Sequence[str] = ()
 
     def scan(self, spark: SparkSession, *folders: str) -> DataFrame:
@@ -89,6 +93,21 @@ class TableFiles:
             .drop("_layer")
         )
 
+    def folded(self, spark: SparkSession, folder: str) -> TableFiles:
+        """The same table with its newest increments rewritten as one.
+
+        An older increment is only taken along once the newer ones hold as many batches, so a
+        long-running stream does not keep rewriting its whole past.
+        """
+        kept = dict(self.increments)
+        newest = [kept.popitem(), kept.popitem()]
+        while kept and next(reversed(kept.values())) <= sum(size for _, size in newest):
+            newest.append(kept.popitem())
+        merged = dict(reversed(newest))
+        rows = replace(self, increments=merged).net_increment(spark)
+        rows.hint("rebalance").write.parquet(folder)
+        return replace(self, increments={**kept, folder: sum(merged.values())})
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
         base = self.scan(spark, self.base)
@@ -159,22 +178,28 @@ class Store:
         self.root = files.qualified(spark, root or output_folder(spark, "state"))
 
     def latest(self) -> Version:
-        """The last published version, or the empty version 0."""
-        folder = files.last_match(self.spark, f"{self.root}/versions/[0-9]*")
-        return self.version(int(folder.rsplit("/", 1)[1]) if folder else 0)
+        """The last published version, or the empty version 0. It is found without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.version_folder(number)}/{_MANIFEST}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self.version(bisect_left(range(1, beyond), True, key=is_missing))
 
     def version(self, number: int) -> Version:
         """A published version by its number."""
         if number == 0:
             return Version(self.spark)
         manifest = json.loads(
-            files.read_text(self.spark, f"{self.version_folder(number)}/manifest.json")
+            files.read_text(self.spark, f"{self.version_folder(number)}/{_MANIFEST}")
         )
         tables = {name: TableFiles(**entry) for name, entry in manifest.pop("tables").items()}
         return Version(self.spark, number, tables=tables, **manifest)
 
     def version_folder(self, number: int) -> str:
-        """Where a version's manifest is kept. The names sort in version order."""
+        """Where a version's manifest is kept. Versions are numbered from 1 without gaps."""
         return f"{self.root}/versions/{number:012d}"
 
     def begin(self, action: str) -> Batch:
@@ -228,7 +253,7 @@ class Batch:
             "progress": {**self.base.progress, **(progress or {})},
         }
         draft = f"{store.root}/versions/_{self._id}"
-        files.write_text(spark, f"{draft}/manifest.json", json.dumps(manifest))
+        files.write_text(spark, f"{draft}/{_MANIFEST}", json.dumps(manifest))
         # Renaming a folder never overwrites another's content, so of two racing writers one
         # finds its own manifest in place and the other does not.
         if files.rename(spark, draft, store.version_folder(self.number)):
@@ -245,19 +270,14 @@ class Batch:
         else:
             key = list(change.key) if isinstance(change, Upsert) else []
             _check_increment(table, current, change.rows, key)
-            earlier = self._folded_increments(current, f"{folder}-folded")
-            entry = replace(current, increments=[*earlier, folder], key=key)
+            if len(current.increments) >= MAX_INCREMENTS:
+                current = current.folded(self._store.spark, f"{folder}-folded")
+            entry = replace(current, increments={**current.increments, folder: 1}, key=key)
         change.rows.write.parquet(folder)
         self._tables[table] = entry
         if not isinstance(change, Replace):
             self._written[table] = folder
 
-    def _folded_increments(self, current: TableFiles, folder: str) -> Sequence[str]:
-        if len(current.increments) < MAX_INCREMENTS:
-            return current.increments
-        current.net_increment(self._store.spark).hint("rebalance").write.parquet(folder)
-        return [folder]
-
 
 def _check_increment(table: str, current: TableFiles, rows: DataFrame, key: list[str]) -> None:
     stored = {

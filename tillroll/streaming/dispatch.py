@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.groups import Groups
+from tillroll.operators.groups import Groups, lookup
 from tillroll.operators.history import dispatch_history, reprint_steps
 from tillroll.operators.items import receipt_lines
+from tillroll.operators.orders import FEED_FIELDS, mark_dispatched, merge_order_changes
 from tillroll.operators.pricing import price_orders, receipt_headers
 from tillroll.operators.selection import OrderFilter, is_eligible
 from tillroll.plans.dispatch import SENT_RECEIPTS, handover
 from tillroll.plans.receipts import WITH_REPRINTS
 from tillroll.plans.state import open_state
 from tillroll.settings import Settings
-from tillroll.sources.schemas import CHANGES, HISTORY, PRODUCTS, TOTALS
-from tillroll.sources.shop import stream_shop_table
+from tillroll.sources.schemas import CHANGES, HISTORY, ORDERS, PRODUCTS, TOTALS
+from tillroll.sources.shop import Shop, stream_shop_table
 from tillroll.sources.store import Append, Change, Upsert, Version
 from tillroll.sources.workspace import materialize
 from tillroll.streaming.publishing import Feed
@@ -30,15 +31,11 @@ def dispatch_feed(changes: DataFrame, settings: Settings) -> Feed:
     """Dispatch from a stream of order changes.
 
     An order's changes must arrive in `change_id` order from batch to batch. Within a batch
-    their order is free, and a change may be delivered again at any time.
+    their order is free, and a change may be delivered again at any time. If the store holds the
+    orders table, that is kept current too, so a batch dispatch will not send the same orders.
     """
-    judged = changes.select(
-        "change_id",
-        "orders_id",
-        is_eligible(settings).eqNullSafe(True).alias("eligible"),
-        "customers_nip",
-        "payment_method",
-    )
+    eligible = is_eligible(settings).eqNullSafe(True).alias("eligible")
+    judged = changes.select("change_id", "orders_id", *FEED_FIELDS, eligible)
     return Feed("dispatch", judged, partial(_dispatch_changes, settings=settings))
 
 
@@ -62,8 +59,22 @@ def stream_dispatch(
 def _dispatch_changes(state: Version, rows: DataFrame, settings: Settings) -> dict[str, Change]:
     settings = settings.pinned()
     fresh = _fresh_changes(state, materialize(rows.distinct(), state.spark))
+    causes = materialize(_becoming_eligible(fresh))
+    position = F.max(F.struct("change_id", "eligible")).alias("position")
+    changes = {
+        **handover(*_receipts(causes, state.shop(), settings), state.number + 1),
+        HISTORY: Append(dispatch_history(causes, settings)),
+        FEED_POSITIONS: Upsert(fresh.rows().groupBy("orders_id").agg(position)),
+    }
+    if ORDERS in state:
+        changes[ORDERS] = Upsert(_changed_orders(state.read(ORDERS), fresh.rows(), settings))
+    return changes
+
+
+def _becoming_eligible(fresh: Groups) -> DataFrame:
+    """The changes that cause a dispatch, each numbered as its order's `attempt` in this batch."""
     was_eligible = F.coalesce("previous_eligible", "position.eligible", F.lit(False))
-    triggers = materialize(
+    return (
         fresh.ordered_by("change_id")
         .with_previous("previous_eligible", F.col("eligible"))
         .where(F.col("eligible") & ~was_eligible)
@@ -72,24 +83,24 @@ def _dispatch_changes(state: Version, rows: DataFrame, settings: Settings) -> di
         .select("change_id", "orders_id", "attempt", "customers_nip", "payment_method")
     )
 
-    # An order is priced, and its items are stored, once per batch however often it is sent.
-    orders = triggers.where(F.col("attempt") == 1).select("orders_id")
-    shop = OrderFilter.of(orders).narrow(state.shop())
+
+def _receipts(causes: DataFrame, shop: Shop, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """A header per cause, and the items once per order however often the batch sends it."""
+    orders = causes.where(F.col("attempt") == 1).select("orders_id")
+    shop = OrderFilter.of(orders).narrow(shop)
     priced = materialize(reprint_steps(price_orders(orders, shop, settings), shop, settings))
-    sent = Groups.of(triggers, "orders_id").lookup(priced).rows()
+    sent = lookup(causes, priced, "orders_id")
     if settings.allow_reprint:
         sent = sent.withColumn("step", F.col("step") + F.col("attempt") - 1)
+    headers = receipt_headers(sent, settings, "change_id")
+    return headers, receipt_lines(priced, shop.products, settings)
 
-    position = F.max(F.struct("change_id", "eligible")).alias("position")
-    return {
-        **handover(
-            receipt_headers(sent, settings, "change_id"),
-            receipt_lines(priced, shop.products, settings),
-            state.number + 1,
-        ),
-        HISTORY: Append(dispatch_history(triggers, settings)),
-        FEED_POSITIONS: Upsert(fresh.rows().groupBy("orders_id").agg(position)),
-    }
+
+def _changed_orders(orders: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:
+    """The orders after their last change. One that is left ready has been sent by now."""
+    batch = OrderFilter.of(changes.select("orders_id").distinct())
+    merged = merge_order_changes(batch.restrict_to_batch(orders), changes)
+    return mark_dispatched(merged.where("change_id IS NOT NULL").select("order.*"), settings)
 
 
 def _fresh_changes(state: Version, changes: DataFrame) -> Groups:

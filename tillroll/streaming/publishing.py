@@ -6,13 +6,13 @@ No stream here has a watermark, because a printer's word counts however late it
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.store import Change, Store, Upsert, Version
+from tillroll.sources.store import Change, PublishConflict, Store, Upsert, Version
 from tillroll.sources.workspace import no_rows, scratch_scope
 
 # State that grows with the orders belongs on disk. These apply unless the session says otherwise.
@@ -23,6 +23,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PUBLISH_ATTEMPTS = 10
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -67,13 +69,18 @@ class Feed:
     def _publish(self, store: Store, rows: DataFrame, number: int) -> None:
         # Batch numbers belong to one checkpoint, and so does the query's ID.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = store.begin(self.name)
-        if batch.base.has_reached(query_id, number):
+        if store.latest().has_reached(query_id, number):
             # A replay. It still has to be computed, or Spark would not save the stream's state.
             rows.write.format("noop").mode("append").save()
             return
-        with scratch_scope(store.spark):
-            batch.write(self.changes(batch.base, rows)).publish({query_id: number})
+        # If another writer gets in first, the changes are worked out again on top of its version.
+        for _ in range(_PUBLISH_ATTEMPTS):
+            batch = store.begin(self.name)
+            with scratch_scope(store.spark), suppress(PublishConflict):
+                if not batch.base.has_reached(query_id, number):
+                    batch.write(self.changes(batch.base, rows)).publish({query_id: number})
+                return
+        raise PublishConflict(f"other writers to {store.root} leave {self.name} no turn")
 
 
 @contextmanager
