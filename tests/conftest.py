@@ -10,7 +10,6 @@ from pyspark.sql import DataFrameWriter
 from tests.comparing import physical_plan
 from tests.shops import awkward_shop, write_shop
 from tillroll.operators.groups import HOT_ROWS_SETTING
-from tillroll.operators.selection import BROADCAST_IDS_SETTING
 from tillroll.session import build_session
 
 
@@ -93,12 +92,7 @@ def configured(spark):
 @pytest.fixture
 def as_if_large(configured):
     """Send small data down the paths for large data: hot keys are split, little is broadcast."""
-    options = {
-        HOT_ROWS_SETTING: "4",
-        BROADCAST_IDS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(options):
+    with configured({HOT_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

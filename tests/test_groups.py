@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tillroll.operators import components
 from tillroll.operators.groups import HOT_ROWS_SETTING, Groups, lookup
-from tillroll.operators.selection import BROADCAST_IDS_SETTING, OrderFilter
+from tillroll.operators.selection import OrderFilter
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_order_filter_is_exact_while_small_and_a_superset_beyond(spark, configur
     batch = OrderFilter.of(rows.where(~F.col("orders_id").isin(others)))
     assert batch.size == len(wanted) and len(batch.ranges) == 8
     assert_same_rows(batch.restrict_to_batch(rows), [(n,) for n in wanted])
-    with configured({BROADCAST_IDS_SETTING: "5"}):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "40b"}):
         kept = {row.orders_id for row in batch.restrict_to_batch(rows).collect()}
     assert kept == {*wanted, 2, 10}
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
 
-# Sign, whole digits, fraction digits and exponent, after any ASCII white space.
-_NUMBER = r"^\s*([+-]?)(?=\.?\d)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?"
+# Sign, digits with their point, fraction digits and exponent, after any ASCII white space.
+_NUMBER = r"^\s*([+-]?)(\d*(?:\.(\d*))?)(?:[eE]([+-]?\d+))?"
 _PLAIN_NUMBER = r"^\d{1,18}\z"
-_LONG_DIGITS = 19
+_TOO_MANY_DIGITS = 20
 _LONGEST_CHARACTER_BYTES = 4
 
 
@@ -43,13 +43,12 @@ def leading_integer(text: Column) -> Column:
     Null, other text and numbers beyond 64 bits give 0. The exponent is applied by moving the
     point within the digits, so no length of fraction or exponent can round or overflow.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
-    width = F.length(digits) - F.length(fraction) + shift
-    shifted = F.concat(sign, F.rpad(digits, width.cast("int"), "0"))
-    integer = F.when(text.rlike(_PLAIN_NUMBER), text).when(width.between(1, _LONG_DIGITS), shifted)
-    return or_zero(integer.try_cast("long"))
+    sign, mantissa, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in (1, 2, 3, 4))
+    digits = F.regexp_replace(mantissa, r"^[0.]+|\.", "")
+    width = F.length(digits) - F.length(fraction) + or_zero(exponent.try_cast("double"))
+    width = F.greatest(F.least(width, F.lit(_TOO_MANY_DIGITS)), F.lit(0)).cast("int")
+    shifted = F.concat(sign, F.rpad(digits, width, "0"))
+    return or_zero(F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(shifted).try_cast("long"))
 
 
 def fill_template(template: str) -> Column:

@@ -10,13 +10,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import broadcast_threshold
 from tillroll.settings import Settings
 from tillroll.sources.shop import Shop
 
-# The session setting for the most order IDs that may be broadcast, and its default.
-BROADCAST_IDS_SETTING = "spark.tillroll.broadcastOrderIds"
-BROADCAST_IDS = 2_000_000
-
+_ID_BYTES = 8
 _PUSHED_RANGES = 8
 _BANDS_PER_DOUBLING = 16
 
@@ -41,8 +39,9 @@ class OrderFilter:
     """A shuffle-free filter that keeps at least the rows of some orders.
 
     A batch is usually a sliver of the shop. Its ID ranges are pushed into the scans, where they
-    skip row groups, and if it was counted small enough its IDs are broadcast. A larger batch
-    gets the ranges only, so the caller aggregates first and its own join does the rest.
+    skip row groups, and its IDs are broadcast if, counted, they fit the session's broadcast
+    threshold. A larger batch gets the ranges only, so the caller aggregates first and its own
+    join does the rest.
     """
 
     ids: DataFrame
@@ -65,8 +64,7 @@ class OrderFilter:
         """Drop rows of other orders as far as that takes no shuffle."""
         in_ranges = (F.col("orders_id").between(low, high) for low, high in self.ranges)
         near = rows.where(reduce(or_, in_ranges, F.lit(False)))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(BROADCAST_IDS)))
-        if self.size > limit:
+        if self.size * _ID_BYTES > broadcast_threshold(rows.sparkSession):
             return near
         wanted = F.broadcast(self.ids.toDF("wanted_id"))
         return near.join(wanted, F.col("orders_id") == F.col("wanted_id"), "left_semi")

@@ -25,20 +25,17 @@ def stranded_orders(
     """Explain every order stuck at sent: unanswered, in progress, failed, or in fact printed."""
     shop = Shop.open(spark, source)
     stuck = shop.orders.where(F.col("orders_status") == settings.sent_status).select("orders_id")
-    batch = OrderFilter.of(stuck)
     results = _all_results(shop, "orders_id", "status", "errorcode").fillna(0)
     cause = (
         F.when(F.bool_or(is_printed()), "printed")
         .when(F.bool_or(is_error()), "failed")
         .otherwise("in_progress")
     )
-    reports = (
-        batch.restrict_to_batch(results)
-        .groupBy("orders_id")
-        .agg(cause.alias("cause"), F.count("*").alias("n_reports"))
+    reports = results.groupBy("orders_id").agg(
+        cause.alias("cause"), F.count("*").alias("n_reports")
     )
     last_logged = (
-        sent_entries(batch.restrict_to_batch(shop.history), settings)
+        sent_entries(OrderFilter.of(stuck).restrict_to_batch(shop.history), settings)
         .groupBy("orders_id")
         .agg(F.max("date_added").alias("last_logged_at"))
     )
