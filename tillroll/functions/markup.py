@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import or_empty
+
 # Escapes in attribute values. The ampersand goes first because the others introduce one.
 ESCAPES = {
     "&": "&amp;",
@@ -33,11 +35,16 @@ def escape(text: Column) -> Column:
     return text
 
 
-def element(name: str, attributes: Mapping[str, Column], children: Column | None = None) -> Column:
-    """One element on one line. Null attributes are left out; values must be escaped already."""
+def start_tag(name: str, attributes: Mapping[str, Column], childless: Column) -> Column:
+    """An element's first tag. Null attributes are left out; values must be escaped already."""
     written = [F.concat(F.lit(f' {key}="'), value, F.lit('"')) for key, value in attributes.items()]
-    ending = F.lit("/>")
-    if children is not None:
-        content = F.concat(F.lit(">"), F.nullif(children, F.lit("")), F.lit(f"</{name}>"))
-        ending = F.coalesce(content, ending)
-    return F.concat_ws("", F.lit(f"<{name}"), *written, ending)
+    return F.concat_ws("", F.lit(f"<{name}"), *written, F.when(childless, "/>").otherwise(">"))
+
+
+def element(name: str, attributes: Mapping[str, Column], children: Column | None = None) -> Column:
+    """One element on one line. It closes itself if its children are null or ''."""
+    if children is None:
+        return start_tag(name, attributes, F.lit(True))
+    childless = or_empty(children) == ""
+    end_tag = F.when(~childless, f"</{name}>")
+    return F.concat_ws("", start_tag(name, attributes, childless), children, end_tag)

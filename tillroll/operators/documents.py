@@ -13,73 +13,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import columns_as_text
-from tillroll.functions.markup import element, escape
-from tillroll.functions.money import money_text
+from tillroll.functions.markup import element, escape, start_tag
+from tillroll.functions.money import money_text, or_zero
 from tillroll.functions.text import or_empty
 from tillroll.operators.items import ITEM_FIELDS, printable_lines
 from tillroll.settings import Settings
 
 _CHUNK_ROWS = 1000
+# What tells receipts apart. Only those that have been sent have the first two.
+_RECEIPT_KEY = ("version", "change_id", "orders_id")
+
+# Turns an array of pieces into one piece.
+Merge = Callable[[Column], Column]
 
 
 def nest_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each receipt's `items` as a list in print order, empty if it has none."""
-    singles = lines.withColumn("items", F.array(F.struct("line_no", *ITEM_FIELDS)))
-    items = _concatenate(singles, "items", ["orders_id"], "line_no", F.flatten)
+    item = F.array(F.struct("line_no", *ITEM_FIELDS))
+    chunks = _chunks(lines, ["orders_id"], "line_no", item, F.flatten)
+    items = _assemble(chunks, ["orders_id"], "items", F.flatten)
     nested = headers.join(items, "orders_id", "left")
     return nested.withColumn("items", F.coalesce("items", F.array()))
 
 
-def receipts_xml(
-    headers: DataFrame, lines: DataFrame, settings: Settings, key: Sequence[str] = ("orders_id",)
-) -> DataFrame:
-    """Add each receipt as one line of `xml`. An `orders_status` column shows after the ID."""
-    item = element(
-        "item",
-        {
-            "name": escape(F.col("name")),
-            "price": F.col("price"),
-            "quantity": F.col("quantity"),
-            "vatrate": F.col("vatrate"),
-            "total": F.col("total"),
-        },
+def receipts_xml(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+    """Each receipt's key and one line of `xml`, from headers that have their `n_items`.
+
+    The tags go on the first and last chunk, so a long receipt is only put together once.
+    """
+    receipt_key = [name for name in _RECEIPT_KEY if name in headers.columns]
+    items_key = [name for name in _RECEIPT_KEY if name in lines.columns]
+    fields = {name: F.col(name) for name in ITEM_FIELDS} | {"name": escape(F.col("name"))}
+    items = _chunks(
+        printable_lines(lines, settings), items_key, "line_no", element("item", fields), _one_text
     )
-    rendered = printable_lines(lines, settings).withColumn("items", item)
-    items = _concatenate(rendered, "items", key, "line_no", _as_one_text)
-    identity = {"id": F.col("orders_id").cast("string")}
-    if "orders_status" in headers.columns:
-        identity["orders_status"] = or_empty(F.col("orders_status").cast("string"))
-    attributes = {
-        **identity,
-        "step": F.col("step").cast("string"),
-        "total": money_text(F.col("total")),
-        "card": money_text(F.col("card")),
-        "cash": money_text(F.col("cash")),
-        "nip": escape(F.col("nip")),
-        "discounttype": F.col("discounttype").cast("string"),
-        "discountname": escape(F.col("discountname")),
-        "discountvalue": money_text(F.col("discountvalue")),
-    }
-    xml = element("receipt", attributes, F.col("items"))
-    return headers.join(items, list(key), "left").withColumn("xml", xml).drop("items")
+    chunk, n_items = or_zero("chunk"), F.col("n_items")
+    start = F.when(chunk == 0, start_tag("receipt", _header_attributes(headers), n_items == 0))
+    end = F.when((chunk == _chunk_of(n_items)) & (n_items > 0), "</receipt>")
+    tagged = headers.join(items, items_key, "left").withColumn(
+        "piece", F.concat_ws("", start, "piece", end)
+    )
+    return _assemble(tagged, receipt_key, "xml", _one_text)
 
 
 def response_document(receipts: Column) -> Column:
     """An array of `receipt` elements as the complete document that answers a printer's poll."""
-    root = element("root", {}, element("receipts", {}, _as_one_text(receipts)))
-    return F.concat(F.lit('<?xml version="1.0" encoding="utf-8"?>'), root)
+    start = F.lit('<?xml version="1.0" encoding="utf-8"?><root><receipts>')
+    return F.concat_ws("", start, receipts, F.lit("</receipts></root>"))
 
 
 def debug_xml(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """Each order's raw columns and its totals rows, which have a `pos`, as one line of XML."""
-    row = element("row", _escaped(columns_as_text(totals.select("class", "title", "value"))))
-    rendered = totals.withColumn("totals_rows", row)
-    rows = _concatenate(rendered, "totals_rows", ["orders_id"], "pos", _as_one_text)
-    order_row = element("orders_row", _escaped(columns_as_text(orders)))
+    row = _raw_element("row", totals.select("class", "title", "value"))
+    chunks = _chunks(totals, ["orders_id"], "pos", row, _one_text)
     children = F.concat("order_row", element("orders_total", {}, F.col("totals_rows")))
     return (
-        orders.select("orders_id", order_row.alias("order_row"))
-        .join(rows, "orders_id", "left")
+        orders.select("orders_id", _raw_element("orders_row", orders).alias("order_row"))
+        .join(_assemble(chunks, ["orders_id"], "totals_rows", _one_text), "orders_id", "left")
         .select("orders_id", element("debug", {}, children).alias("debug_xml"))
     )
 
@@ -89,25 +79,46 @@ def in_order(column: str, position: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, column)))[column]
 
 
-def _concatenate(
-    rows: DataFrame,
-    column: str,
-    key: Sequence[str],
-    position: str,
-    merge: Callable[[Column], Column],
+def _header_attributes(headers: DataFrame) -> dict[str, Column]:
+    """A receipt's attributes in the printer's order. Previews also show the order's status."""
+    identity = {"id": F.col("orders_id").cast("string")}
+    if "orders_status" in headers.columns:
+        identity["orders_status"] = or_empty(F.col("orders_status").cast("string"))
+    return {
+        **identity,
+        "step": F.col("step").cast("string"),
+        "total": money_text(F.col("total")),
+        "card": money_text(F.col("card")),
+        "cash": money_text(F.col("cash")),
+        "nip": escape(F.col("nip")),
+        "discounttype": F.col("discounttype").cast("string"),
+        "discountname": escape(F.col("discountname")),
+        "discountvalue": money_text(F.col("discountvalue")),
+    }
+
+
+def _raw_element(name: str, rows: DataFrame) -> Column:
+    return element(name, {key: escape(text) for key, text in columns_as_text(rows).items()})
+
+
+def _chunks(
+    rows: DataFrame, key: Sequence[str], position: str, piece: Column, merge: Merge
 ) -> DataFrame:
-    """One value of `column` per key, from rows numbered by `position`. `merge` joins an array."""
+    """Merge the pieces of consecutive rows into one `piece` per key and `chunk`."""
     return (
-        rows.groupBy(*key, F.floor(F.col(position) / _CHUNK_ROWS).alias("chunk"))
-        .agg(merge(in_order(column, position)).alias(column))
-        .groupBy(*key)
-        .agg(merge(in_order(column, "chunk")).alias(column))
+        rows.withColumn("piece", piece)
+        .groupBy(*key, _chunk_of(F.col(position)).alias("chunk"))
+        .agg(merge(in_order("piece", position)).alias("piece"))
     )
 
 
-def _as_one_text(texts: Column) -> Column:
-    return F.concat_ws("", texts)
+def _assemble(chunks: DataFrame, key: Sequence[str], name: str, merge: Merge) -> DataFrame:
+    return chunks.groupBy(*key).agg(merge(in_order("piece", "chunk")).alias(name))
+
 
+def _chunk_of(position: Column) -> Column:
+    return F.floor(position / _CHUNK_ROWS)
 
-def _escaped(texts: dict[str, Column]) -> dict[str, Column]:
-    return {name: escape(text) for name, text in texts.items()}
+
+def _one_text(texts: Column) -> Column:
+    return F.concat_ws("", texts)

@@ -48,12 +48,14 @@ def line_sums(products: DataFrame, *also_by: Column) -> DataFrame:
 
 
 def order_amounts(orders: DataFrame, shop: Shop, settings: Settings) -> DataFrame:
-    """Add each order's totals, line sum and `items_total`, with 0 for whatever is missing."""
+    """Add each order's totals, line sum, `items_total` and `n_items`; whatever is missing is 0."""
+    shipping = F.col("shipping_total")
     return (
         attach_totals(orders, shop.totals, settings)
         .join(line_sums(shop.products), "orders_id", "left")
         .fillna(0, ["order_total", "shipping_total", "discount_amount", "n_lines", "line_sum"])
-        .withColumn("items_total", to_money(F.col("line_sum") + F.col("shipping_total")))
+        .withColumn("items_total", to_money(F.col("line_sum") + shipping))
+        .withColumn("n_items", F.col("n_lines") + (shipping > 0).cast("long"))
     )
 
 

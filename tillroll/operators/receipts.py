@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from tillroll.operators.documents import receipts_xml
 from tillroll.operators.history import reprint_steps
 from tillroll.operators.items import receipt_lines
 from tillroll.operators.pricing import price_orders, receipt_headers
@@ -58,3 +59,7 @@ class Receipts:
     def lines(self) -> DataFrame:
         """One row per item."""
         return receipt_lines(self.priced, self.tables.products, self.settings)
+
+    def xml(self, *carried: str) -> DataFrame:
+        """One (`orders_id`, `xml`) row per receipt."""
+        return receipts_xml(self.headers("n_items", *carried), self.lines(), self.settings)

@@ -40,7 +40,7 @@ def handover(headers: DataFrame, lines: DataFrame, version: int) -> dict[str, Ch
     if "change_id" not in headers.columns:
         headers = headers.withColumn("change_id", F.lit(None).cast("long"))
     return {
-        SENT_RECEIPTS: Append(headers.select(stamp, "change_id", *HEADER_COLUMNS)),
+        SENT_RECEIPTS: Append(headers.select(stamp, "change_id", *HEADER_COLUMNS, "n_items")),
         SENT_ITEMS: Append(lines.select(stamp, "*")),
     }
 
@@ -49,7 +49,7 @@ def dispatch_changes(batch: DataFrame, receipts: Receipts, version: int) -> dict
     """Everything that sending these orders changes: receipts, items, statuses and the log."""
     receipts, settings = receipts.settled(), receipts.settings
     return {
-        **handover(receipts.headers(), receipts.lines(), version),
+        **handover(receipts.headers("n_items"), receipts.lines(), version),
         ORDERS: Upsert(orders.mark_dispatched(batch, settings)),
         HISTORY: Append(history.dispatch_history(batch, settings)),
     }
@@ -96,7 +96,7 @@ def retry(store: Store, results: DataFrame, settings: Settings) -> DataFrame:
             failed, settings.ready_status, settings.retry_comment, settings
         )
         changes = {
-            **handover(receipts.headers(), receipts.lines(), batch.number),
+            **handover(receipts.headers("n_items"), receipts.lines(), batch.number),
             HISTORY: Append(reset.unionByName(history.dispatch_history(failed, settings))),
             RETRIED_FAILURES: Append(failed.select(*failures.columns)),
         }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_rows, columns_as_text
 from tillroll.operators import documents
 from tillroll.operators.groups import Groups
+from tillroll.operators.pricing import HEADER_COLUMNS
 from tillroll.operators.receipts import ORDER_FIELDS, Receipts
 from tillroll.operators.requests import requested_orders, resolve_requests
 from tillroll.operators.selection import OrderFilter
@@ -23,10 +24,9 @@ def preview(shop: Shop, requests: DataFrame, settings: Settings) -> DataFrame:
     """Answer each request with its order's receipt header, or say why there is none."""
     orders = materialize(requested_orders(requests, shop.orders.select(*ORDER_FIELDS)))
     receipts = _first_attempts(orders, shop, settings)
-    n_items = F.col("n_lines") + (F.col("shipping_total") > 0).cast("long")
-    answers = receipts.headers("orders_status", "n_lines", "shipping_total")
-    answers = answers.withColumn("n_items", n_items)
-    return resolve_requests(requests, answers.drop("n_lines", "shipping_total", "discounttype"))
+    answers = receipts.headers("orders_status", "n_items")
+    shown = answers.select("orders_status", *HEADER_COLUMNS, "n_items").drop("discounttype")
+    return resolve_requests(requests, shown)
 
 
 def preview_receipts(
@@ -44,9 +44,8 @@ def export_preview_xml(
     shop = Shop.open(spark, source)
     orders = materialize(requested_orders(shop.requests, shop.orders))
     receipts = _first_attempts(orders, shop, settings)
-    rendered = documents.receipts_xml(receipts.headers("orders_status"), receipts.lines(), settings)
     raw = documents.debug_xml(orders, _numbered_totals(orders, receipts.tables))
-    return rendered.select("orders_id", "xml").join(raw, "orders_id")
+    return receipts.xml("orders_status").join(raw, "orders_id")
 
 
 def totals_breakdown(spark: SparkSession, source: Source) -> DataFrame:

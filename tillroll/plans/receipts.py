@@ -126,6 +126,5 @@ def export_receipts_xml(
     """Write all pending receipts to a new folder as printer XML and return what it holds."""
     receipts = Receipts.pending(Shop.open(spark, source), settings).settled()
     export_dir = export_dir or output_folder(spark, "receipts-xml")
-    rendered = documents.receipts_xml(receipts.headers(), receipts.lines(), settings)
-    write_receipt_files(rendered, export_dir)
+    write_receipt_files(receipts.xml(), export_dir)
     return read_receipt_files(spark, export_dir)

@@ -38,7 +38,7 @@ def printer_responses(
     place = F.coalesce("change_id", "orders_id")
     page = place - F.pmod(place, page_ids)
     return (
-        receipts_xml(headers, lines, settings, key=("version", "orders_id"))
+        receipts_xml(headers, lines, settings)
         .withColumns({"page": page, "place": place})
         .groupBy("version", "page")
         .agg(F.count("*").alias("n_receipts"), in_order("xml", "place").alias("document"))

@@ -6,7 +6,7 @@ WITH entries AS (
     FROM entries
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (opens) OVER (PARTITION BY orders_id ORDER BY date_added, status) AS seq
+        (sum(opens::INT) OVER (PARTITION BY orders_id ORDER BY date_added, status))::BIGINT AS seq
     FROM marked
 )
 SELECT orders_id, seq, status AS orders_status, min(date_added) AS valid_from,

@@ -12,7 +12,7 @@ def write_receipt_files(receipts: DataFrame, folder: str) -> None:
 
 
 def read_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The (`orders_id`, `xml`) rows of an export."""
-    order_id = F.regexp_extract("value", r'^<receipt id="(-?\d+)"', 1).cast("long")
+    """The (`orders_id`, `xml`) rows of an export. The ID is a receipt's first attribute."""
+    order_id = F.substring_index(F.substring_index("value", '"', 2), '"', -1).cast("long")
     lines = spark.read.text(folder, lineSep="\n")
     return lines.select(order_id.alias("orders_id"), F.col("value").alias("xml"))

@@ -92,7 +92,7 @@ def _receipts(causes: DataFrame, shop: Shop, settings: Settings) -> tuple[DataFr
     sent = lookup(causes, priced, "orders_id")
     if settings.allow_reprint:
         sent = sent.withColumn("step", F.col("step") + F.col("attempt") - 1)
-    headers = receipt_headers(sent, settings, "change_id")
+    headers = receipt_headers(sent, settings, "change_id", "n_items")
     return headers, receipt_lines(priced, shop.products, settings)
 
 
