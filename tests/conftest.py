@@ -14,9 +14,10 @@ from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any dependence of zone-less times on the session.
         "spark.sql.session.timeZone": "Europe/Warsaw",
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +72,12 @@ def _solve(spark: SparkSession, moves: Sequence[Row], goal: int) -> DataFrame:
     for move in moves:
         system[position[move.status], position[move.target]] -= move.share
     chances = np.linalg.solve(system, np.equal(statuses, goal).astype(float)).clip(0, 1)
-    rows = zip(statuses, chances.tolist(), strict=True)
-    return spark.createDataFrame(rows, "status int, chance double")
+    return _chance_table(spark, statuses, chances)
 
 
 def _iterate(moves: DataFrame, goal: int) -> DataFrame:
     """Raise the chances one move at a time until they have settled."""
-    at_goal = moves.sparkSession.createDataFrame([(goal, 1.0)], "status int, chance double")
+    at_goal = _chance_table(moves.sparkSession, [goal], [1.0])
     chances, total, gain = at_goal, 1.0, 1.0
     while gain > _SETTLED * total:
         chances = materialize(
@@ -89,3 +89,8 @@ def _iterate(moves: DataFrame, goal: int) -> DataFrame:
         gain = chances.agg(F.sum("chance")).first()[0] - total
         total += gain
     return chances
+
+
+def _chance_table(spark: SparkSession, statuses: Sequence[int], chances: Sequence) -> DataFrame:
+    columns = {"status": pa.array(statuses, pa.int32()), "chance": chances}
+    return spark.createDataFrame(pa.table(columns))

@@ -80,7 +80,7 @@ def _line_scores(products: DataFrame, pending: DataFrame) -> DataFrame:
         _on_log_scale(F.col("products_price")).alias("price"),
         _on_log_scale(F.col("products_quantity")).alias("quantity"),
     )
-    usual = lines.groupBy("products_id").agg(*map(_peers, _LINE_MEASURES))
+    usual = materialize(lines.groupBy("products_id").agg(*map(_peers, _LINE_MEASURES)))
     return (
         lookup(OrderFilter.of(pending).restrict_to_batch(lines), usual, "products_id")
         .select("orders_id", *(_score(name, F.col(f"{name}_peers")) for name in _LINE_MEASURES))

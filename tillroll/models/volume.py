@@ -34,7 +34,7 @@ def receipt_volume_forecast(
     series = Window.partitionBy("tender_type")
     weekday = Window.partitionBy("tender_type", F.dayofweek(day))
     observed = F.when(day < start, F.col("actual"))
-    # One made-up average day per weekday keeps a short history from giving a mean of zero.
+    # One extra average day per weekday keeps a short history from giving a mean of zero.
     weekday_mean = (or_zero(F.sum(observed).over(weekday)) + F.avg(observed).over(series)) / (
         F.count(observed).over(weekday) + 1
     )

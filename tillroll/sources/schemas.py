@@ -96,7 +96,7 @@ def ddl(table: str) -> str:
 
 
 def checked(table: str, rows: DataFrame) -> DataFrame:
-    """Return the rows if they have every declared column with its type. Others pass through.
+    """The declared columns, which must all be there with their types. Orders keep any others.
 
     Imposing the schema on the reader instead would turn a missing column into nulls, and
     missing amounts count as zero on a receipt.
@@ -109,4 +109,4 @@ def checked(table: str, rows: DataFrame) -> DataFrame:
     ]
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
-    return rows
+    return rows if table == ORDERS else rows.select(*COLUMNS[table])
