@@ -23,16 +23,16 @@ ESCAPES = {
     "\n": "&#10;",
     "\r": "&#13;",
 }
-# Characters that XML 1.0 cannot carry at all.
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+# Characters that XML 1.0 cannot carry at all, as the inside of a character class.
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
 
 
 def escape(text: Column) -> Column:
-    """Text made safe for a double-quoted attribute."""
-    text = F.regexp_replace(text, _FORBIDDEN, "")
+    """Text made safe for a double-quoted attribute. Most text needs only the one look."""
+    safe = F.regexp_replace(text, f"[{_FORBIDDEN}]", "")
     for character, escaped in ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escaped))
-    return text
+        safe = F.replace(safe, F.lit(character), F.lit(escaped))
+    return F.when(text.rlike(f"[{_FORBIDDEN}{''.join(ESCAPES)}]"), safe).otherwise(text)
 
 
 def start_tag(name: str, attributes: Mapping[str, Column], childless: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
-from tillroll.operators.history import timelines
+from tillroll.operators.history import log_entries, timelines
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
 from tillroll.sources.workspace import materialize
@@ -30,37 +30,35 @@ def print_completion_odds(
     A shop has a handful of statuses, and up to `direct_solve_moves` distinct moves are solved as
     one linear system. More than that are iterated in Spark until the chances stop changing.
     """
-    counts = materialize(_order_counts(Shop.open(spark, source).history))
-    statuses = counts.where("per_status").select("status", "n_orders")
-    weights = counts.where("NOT per_status")
-    leaving = weights.groupBy("status").agg(F.sum("n_orders").alias("n_leaving"))
+    history = Shop.open(spark, source).history
+    weights = materialize(_move_weights(history))
+    leaving = weights.groupBy("status").agg(F.sum("weight").alias("weight_out"))
     moves = (
         weights.join(leaving, "status")
         .where(F.col("target").isNotNull() & (F.col("status") != settings.printed_status))
-        .select("status", "target", (F.col("n_orders") / F.col("n_leaving")).alias("share"))
+        .select("status", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
     )
     few_moves = moves.take(direct_solve_moves + 1)
     if len(few_moves) <= direct_solve_moves:
         chances = _solve(spark, few_moves, settings.printed_status)
     else:
         chances = _iterate(materialize(moves), settings.printed_status)
+    orders = F.count_distinct("orders_id").alias("n_orders")
+    statuses = log_entries(history).groupBy("status").agg(orders)
     return statuses.join(chances, "status", "left").select(
         F.col("status").alias("orders_status"), "n_orders", or_zero("chance").alias("print_chance")
     )
 
 
-def _order_counts(history: DataFrame) -> DataFrame:
-    """Distinct orders per move from `status` to `target` (null at the end), and `per_status`."""
+def _move_weights(history: DataFrame) -> DataFrame:
+    """The distinct orders that move from `status` to `target`, which is null at the log's end."""
     return (
         timelines(history)
         .with_next("target", F.col("status"))
-        .rows()
         .where(~F.col("target").eqNullSafe(F.col("status")))
-        .groupingSets([("status", "target"), ("status",)], "status", "target")
-        .agg(
-            F.count_distinct("orders_id").alias("n_orders"),
-            (F.grouping("target") == 1).alias("per_status"),
-        )
+        .summarize(["status", "target"], F.lit(1).alias("weight"))
+        .groupBy("status", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 

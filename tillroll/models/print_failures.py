@@ -66,8 +66,8 @@ def warning_signs(shop: Shop, settings: Settings) -> DataFrame:
         *(F.bool_or(sign).alias(label) for label, sign in on_any_line.items())
     )
     discounts = discount_rows(shop.totals, settings).groupBy("orders_id").count()
-    fault = tax_id_fault(clean_tax_id(printed_tax_id(F.col("customers_nip"))))
-    orders = shop.orders.select("orders_id", "date_purchased", fault.alias("tax_id_fault"))
+    tax_id = clean_tax_id(printed_tax_id(F.col("customers_nip")))
+    orders = shop.orders.select("orders_id", "date_purchased", tax_id.alias("tax_id"))
     signs = {
         **{label: F.col(label) for label in on_any_line},
         **{f"fails_{check}": left != right for check, (left, right) in printer_checks().items()},
@@ -76,7 +76,7 @@ def warning_signs(shop: Shop, settings: Settings) -> DataFrame:
         "no_total": F.col("order_total") == 0,
         "negative_shipping": F.col("shipping_total") < 0,
         "several_discounts": F.col("count") > 1,
-        "invalid_tax_id": F.col("tax_id_fault").isNotNull(),
+        "invalid_tax_id": tax_id_fault(F.col("tax_id")).isNotNull(),
     }
     flags = [or_zero(sign.cast("int")).alias(label) for label, sign in signs.items()]
     return (

@@ -15,7 +15,7 @@ chooses between two exact plans, so results never depend on it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,7 +36,7 @@ _CARRY = "_carry"
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by one key column. Each method returns the groups with columns added."""
+    """Rows grouped by one key column. Steps are chained and end in `rows` or `summarize`."""
 
     key: str
     regular: DataFrame
@@ -81,6 +81,13 @@ class Groups:
             return self.regular
         return self.regular.unionByName(self.hot.drop(_SLICE))
 
+    def summarize(self, also_by: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+        """Aggregate by the key and more. Regular groups reuse the partitioning they have."""
+        regular = self.regular.groupBy(self.key, *also_by).agg(*aggregates)
+        if self.hot is None:
+            return regular
+        return regular.unionByName(self.hot.groupBy(self.key, *also_by).agg(*aggregates))
+
     def where(self, condition: Column) -> Groups:
         """Keep the rows that meet a condition."""
         hot = None if self.hot is None else self.hot.where(condition)

@@ -73,10 +73,8 @@ def first_prints(entries: DataFrame, settings: Settings) -> DataFrame:
     return (
         Groups.of(entries.where(F.col("status").isin(sent, printed)), "orders_id")
         .with_aggregate("sent_at", first_reached(sent))
-        .rows()
         .where(F.col("sent_at").isNotNull())
-        .groupBy("orders_id", "sent_at")
-        .agg(first_reached(printed, since="sent_at").alias("printed_at"))
+        .summarize(["sent_at"], first_reached(printed, since="sent_at").alias("printed_at"))
     )
 
 

@@ -1,8 +1,4 @@
-"""The items of a receipt: its products in order, then shipping.
-
-The functions that take priced orders and products read the priced orders twice, so those
-should be materialized.
-"""
+"""The items of a receipt: its products in order, then shipping."""
 
 from __future__ import annotations
 
@@ -19,8 +15,9 @@ from tillroll.functions.money import (
 )
 from tillroll.functions.text import cut_to_bytes, or_empty
 from tillroll.operators.groups import Groups
-from tillroll.operators.pricing import gross_lines, line_sums
+from tillroll.operators.pricing import gross_lines, line_sums, shipping_item_total
 from tillroll.settings import Settings
+from tillroll.sources.workspace import materialize
 
 ITEM_FIELDS = ("name", "price", "quantity", "vatrate", "total")
 _CORRECTION = ("orders_id", "last_line_id", "adjustment")
@@ -39,11 +36,10 @@ def product_lines(products: DataFrame) -> DataFrame:
     )
 
 
-def shipping_lines(priced: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+def shipping_lines(priced: DataFrame, settings: Settings) -> DataFrame:
     """One item for each order whose shipping costs anything. The charge is gross already."""
-    charge = to_money(F.col("shipping_total"))
-    return priced.where(F.col("shipping_total") > 0).select(
-        *carried,
+    charge = shipping_item_total()
+    return priced.where(charge.isNotNull()).select(
         "orders_id",
         (F.col("n_lines") + 1).cast("int").alias("line_no"),
         F.lit(True).alias("is_shipping"),
@@ -73,7 +69,10 @@ def adjust_last_line(lines: DataFrame) -> DataFrame:
 
 
 def receipt_lines(priced: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
-    """All items of the priced orders, one per row, so an order may be of any size."""
+    """All items of the priced orders, one per row, so an order may be of any size.
+
+    `priced` is read several times and should be materialized.
+    """
     goods = adjust_last_line(sequence_lines(priced, product_lines(products))).select(
         "orders_id", F.col("line_no").cast("int"), F.lit(False).alias("is_shipping"), *ITEM_FIELDS
     )
@@ -87,6 +86,9 @@ def rate_subtotals(
 
     Every row also gets the `carried` columns of its priced order.
     """
+    priced = materialize(
+        priced.select(*_CORRECTION, *carried, shipping_item_total().alias("shipping"))
+    )
     by_rate = line_sums(products, printed_rate("products_tax").alias("rate")).select(
         "orders_id",
         F.col("rate").cast("string").alias("vatrate"),
@@ -94,8 +96,10 @@ def rate_subtotals(
         F.col("line_sum").alias("total"),
         F.col("last_line_id").alias("orders_products_id"),
     )
-    goods = adjust_last_line(by_rate.join(priced.select(*_CORRECTION, *carried), "orders_id"))
-    shipping = shipping_lines(priced, settings, *carried).withColumn("n_items", F.lit(1))
+    goods = adjust_last_line(by_rate.join(priced, "orders_id"))
+    shipping = priced.where(F.col("shipping").isNotNull()).withColumns(
+        {"vatrate": F.lit(settings.shipping_vat), "n_items": F.lit(1), "total": F.col("shipping")}
+    )
     columns = (*carried, "orders_id", "vatrate", "n_items", "total")
     return goods.select(*columns).unionByName(shipping.select(*columns))
 

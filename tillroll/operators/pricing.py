@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import gross, gross_sum, to_money
+from tillroll.functions.money import gross, gross_sum, or_zero, to_money
 from tillroll.functions.tax_ids import printed_tax_id
 from tillroll.operators.totals import attach_totals
 from tillroll.settings import DISCOUNT_BY_AMOUNT, Settings
@@ -47,15 +47,19 @@ def line_sums(products: DataFrame, *also_by: Column) -> DataFrame:
     )
 
 
+def shipping_item_total() -> Column:
+    """What an order's shipping item comes to. Null, for no item, unless shipping is positive."""
+    return F.when(F.col("shipping_total") > 0, to_money(F.col("shipping_total")))
+
+
 def order_amounts(orders: DataFrame, shop: Shop, settings: Settings) -> DataFrame:
     """Add each order's totals, line sum, `items_total` and `n_items`; whatever is missing is 0."""
-    shipping = F.col("shipping_total")
     return (
         attach_totals(orders, shop.totals, settings)
         .join(line_sums(shop.products), "orders_id", "left")
         .fillna(0, ["order_total", "shipping_total", "discount_amount", "n_lines", "line_sum"])
-        .withColumn("items_total", to_money(F.col("line_sum") + shipping))
-        .withColumn("n_items", F.col("n_lines") + (shipping > 0).cast("long"))
+        .withColumn("items_total", to_money(F.col("line_sum") + F.col("shipping_total")))
+        .withColumn("n_items", F.col("n_lines") + shipping_item_total().isNotNull().cast("long"))
     )
 
 
@@ -126,7 +130,6 @@ def printer_checks() -> dict[str, tuple[Column, Column]]:
 
     The items must add up to the total, and the total less the discount must be what was paid.
     """
-    shipping_item = F.greatest(to_money(F.col("shipping_total")), F.lit(0))
-    item_sum = to_money(F.col("line_sum") + F.col("adjustment") + shipping_item)
+    item_sum = to_money(F.col("line_sum") + F.col("adjustment") + or_zero(shipping_item_total()))
     after_discount = to_money(F.col("total") - to_money(F.col("discount_amount")))
     return {"items": (F.col("total"), item_sum), "tender": (after_discount, F.col("tender"))}

@@ -24,7 +24,6 @@ from tillroll.settings import (
     Settings,
 )
 from tillroll.sources.shop import Shop, Source
-from tillroll.sources.workspace import materialize
 
 # One unit in the last place of the shop's stored amounts.
 _STORED_PRECISION = Decimal("0.0001")
@@ -53,7 +52,7 @@ def discount_by_vat_rate(
     """
     receipts = Receipts.pending(Shop.open(spark, source), settings)
     cents = (to_money(F.col("discount_amount")) * 100).cast("decimal(18,0)")
-    discounted = materialize(receipts.priced.withColumn("cents", cents).where("cents > 0"))
+    discounted = receipts.priced.withColumn("cents", cents).where("cents > 0")
     # An order has at most one row per whole percent here, so these windows stay small.
     order = Window.partitionBy("orders_id")
     by_claim = order.orderBy(

@@ -30,9 +30,8 @@ def status_intervals(
         .with_previous("previous_status", status)
         .with_next("next_at", F.col("at"))
         .with_running_count("seq", ~status.eqNullSafe(F.col("previous_status")))
-        .rows()
-        .groupBy("orders_id", "seq", status.alias("orders_status"))
-        .agg(
+        .summarize(
+            ["seq", status.alias("orders_status")],
             F.min("at").alias("valid_from"),
             valid_to.alias("valid_to"),
             F.count("*").alias("n_entries"),
@@ -49,14 +48,19 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     return (
         timelines(Shop.open(spark, source).history)
         .with_previous("previous", entry)
-        .rows()
         .where(previous != entry)
-        .groupBy(previous["status"].alias("from_status"), F.col("status").alias("to_status"))
+        .summarize(
+            [previous["status"].alias("from_status"), F.col("status").alias("to_status")],
+            F.count("*").alias("moves"),
+            F.sum(wait).alias("waited"),
+            F.max(wait).alias("longest"),
+        )
+        .groupBy("from_status", "to_status")
         .agg(
-            F.count("*").alias("n_moves"),
-            F.count_distinct("orders_id").alias("n_orders"),
-            F.avg(wait).alias("mean_seconds"),
-            F.max(wait).alias("max_seconds"),
+            F.sum("moves").alias("n_moves"),
+            F.count("*").alias("n_orders"),
+            (F.sum(F.col("waited").cast("double")) / F.sum("moves")).alias("mean_seconds"),
+            F.max("longest").alias("max_seconds"),
         )
     )
 
@@ -112,9 +116,8 @@ def print_funnel(spark: SparkSession, source: Source, settings: Settings = REPEA
         Groups.of(log_entries(shop.history).where(status.isin(ready, sent, printed)), "orders_id")
         .with_aggregate("ready_at", first_reached(ready))
         .with_aggregate("sent_at", first_reached(sent, since="ready_at"))
-        .rows()
-        .groupBy("orders_id", "ready_at", "sent_at")
-        .agg(
+        .summarize(
+            ["ready_at", "sent_at"],
             F.bool_or((status == printed) & (at >= sent_at)).alias("printed"),
             F.bool_or((status == ready) & (at > sent_at)).alias("retried"),
         )

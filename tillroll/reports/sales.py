@@ -18,7 +18,6 @@ from tillroll.operators.selection import wants_receipt
 from tillroll.operators.totals import attach_charge, discount_rows, first_discount
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
-from tillroll.sources.workspace import materialize
 
 ALL = "all"
 
@@ -53,7 +52,7 @@ def vat_summary(spark: SparkSession, source: Source, settings: Settings = REPEAT
     """
     shop = Shop.open(spark, source)
     orders = _sale_months(shop.register).join(shop.orders.select("orders_id"), "orders_id")
-    priced = materialize(price_orders(orders, shop, settings))
+    priced = price_orders(orders, shop, settings)
     rate = F.col("vatrate").try_cast("decimal(7,4)")
     vat = F.when(rate > 0, F.col("gross") * rate / (rate + 100)).otherwise(0)
     return (

@@ -58,13 +58,13 @@ def stream_dispatch(
 
 def _dispatch_changes(state: Version, rows: DataFrame, settings: Settings) -> dict[str, Change]:
     settings = settings.pinned()
-    fresh = _fresh_changes(state, materialize(rows.distinct(), state.spark))
+    fresh = _fresh_changes(state, materialize(rows, state.spark))
     causes = materialize(_becoming_eligible(fresh))
     position = F.max(F.struct("change_id", "eligible")).alias("position")
     changes = {
         **handover(*_receipts(causes, state.shop(), settings), state.number + 1),
         HISTORY: Append(dispatch_history(causes, settings)),
-        FEED_POSITIONS: Upsert(fresh.rows().groupBy("orders_id").agg(position)),
+        FEED_POSITIONS: Upsert(fresh.summarize([], position)),
     }
     if ORDERS in state:
         changes[ORDERS] = Upsert(_changed_orders(state.read(ORDERS), fresh.rows(), settings))
@@ -72,7 +72,10 @@ def _dispatch_changes(state: Version, rows: DataFrame, settings: Settings) -> di
 
 
 def _becoming_eligible(fresh: Groups) -> DataFrame:
-    """The changes that cause a dispatch, each numbered as its order's `attempt` in this batch."""
+    """The changes that cause a dispatch, each numbered as its order's `attempt` in this batch.
+
+    A copy within the batch sorts right behind its original, so it never starts a dispatch.
+    """
     was_eligible = F.coalesce("previous_eligible", "position.eligible", F.lit(False))
     return (
         fresh.ordered_by("change_id")
