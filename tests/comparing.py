@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
-from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -19,13 +15,6 @@ from tillroll.definitions import definition
 from tillroll.sources.schemas import COLUMNS
 from tillroll.sources.shop import Shop
 
-# What no plan may hold: all pairs of rows, row-at-a-time Python, or a sort of everything in one
-# task, which is what a window without a partition comes to.
-_UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
-)
-_stdout = Lock()
-
 
 def _hashable(value):
     if isinstance(value, dict):
@@ -65,14 +54,3 @@ def assert_same_books(shop: Shop, books: Books) -> None:
     assert_same_rows(shop.orders, books.orders.values())
     assert_same_rows(shop.history, books.history)
     assert_same_rows(shop.register, books.register.values())
-
-
-def physical_plan(rows: DataFrame) -> str:
-    with _stdout, redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
-def assert_scalable(*plans: str) -> None:
-    for plan in plans:
-        assert not _UNSCALABLE.search(plan), plan

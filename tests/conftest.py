@@ -5,11 +5,9 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.comparing import physical_plan
+from tests.planning import AS_IF_LARGE
 from tests.shops import awkward_shop, write_shop
-from tillroll.operators.groups import HOT_ROWS_SETTING
 from tillroll.session import build_session
 
 
@@ -69,7 +67,7 @@ def state_dir(tmp_path):
     return str(tmp_path / "state")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that sets session options for its block."""
 
@@ -92,19 +90,5 @@ def configured(spark):
 
 @pytest.fixture
 def as_if_large(configured):
-    """Send small data down the paths for large data: hot keys are split, little is broadcast."""
-    with configured({HOT_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(AS_IF_LARGE):
         yield
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plans of all tables written as Parquet during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *args, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans

@@ -1,32 +1,75 @@
 """Every job that SQL can state gives exactly what its SQL gives, by a plan that can scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparing import assert_matches_definition, assert_scalable, physical_plan
+from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.planning import AS_IF_LARGE, assert_scalable, checked_writes, physical_plan
 from tillroll.catalog import JOBS
 from tillroll.definitions import has_definition
 
-DEFINED = [name for name in JOBS if has_definition(name)]
+
+def selected(request):
+    """The jobs of those tests in this run that use the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return [test.callspec.params["name"] for test in tests]
+
+
+def side_by_side(work, names):
+    """Do the work for several jobs at once, since one small job leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, medium_dir):
+    def check(name):
+        assert_matches_definition(JOBS[name](spark, medium_dir), name, medium_dir)
+
+    return side_by_side(check, selected(request))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir, configured):
+    """Jobs without SQL, which have tests of their own, must give what their plain plan gives."""
+    without_sql = [name for name in selected(request) if not has_definition(name)]
+    plain = side_by_side(lambda name: JOBS[name](spark, awkward_dir).collect(), without_sql)
+
+    def check(name):
+        answer = JOBS[name](spark, awkward_dir)
+        assert_scalable(physical_plan(answer))
+        if has_definition(name):
+            assert_matches_definition(answer, name, awkward_dir)
+        else:
+            assert_same_rows(answer, plain[name].result())
+
+    with configured(AS_IF_LARGE), checked_writes():
+        return side_by_side(check, selected(request))
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, empty_dir):
+    def check(name):
+        answer = JOBS[name](spark, empty_dir)
+        if has_definition(name):
+            assert_matches_definition(answer, name, empty_dir)
+        else:
+            assert answer.collect() == []
+
+    return side_by_side(check, selected(request))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_shop(spark, medium_dir, name):
-    assert_matches_definition(JOBS[name](spark, medium_dir), name, medium_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
+def test_on_the_sample_shop(sample_checks, name):
+    sample_checks[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, written_plans, name):
-    answer = JOBS[name](spark, awkward_dir)
-    assert_scalable(physical_plan(answer), *written_plans)
-    if has_definition(name):
-        assert_matches_definition(answer, name, awkward_dir)
+def test_on_awkward_rows_with_hot_keys(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    answer = JOBS[name](spark, empty_dir)
-    if has_definition(name):
-        assert_matches_definition(answer, name, empty_dir)
-    else:
-        assert answer.collect() == []
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

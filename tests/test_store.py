@@ -71,6 +71,20 @@ def test_increments_are_folded_without_changing_the_rows(store, rows, monkeypatc
     assert sizes[3:] == [[1, 1, 1], [3, 1], [3, 1, 1], [3, 2, 1], [6, 1]]
 
 
+def test_unused_folders_spare_kept_versions_and_running_batches(spark, store, rows):
+    def labels(keep_versions):
+        folders = store.unused_folders(keep_versions)
+        return {row.label for row in spark.read.parquet(*folders).collect()}
+
+    store.begin("test").write({"log": Append(rows(0, 1, "stopped"))})
+    publish(store, log=Append(rows(0, 1, "superseded")))
+    publish(store, log=Replace(rows(0, 1, "base")))
+    publish(store, log=Append(rows(0, 1, "increment")))
+    store.begin("test").write({"log": Append(rows(0, 1, "running"))})
+    assert labels(keep_versions=3) == {"stopped"}
+    assert labels(keep_versions=2) == {"stopped", "superseded"}
+
+
 def test_increments_must_fit_their_table(store, rows):
     publish(store, keyed=Upsert(rows(0, 1, "a")))
     publish(store, keyed=Upsert(rows(0, 1, "b")))

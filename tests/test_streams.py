@@ -21,7 +21,7 @@ from tillroll.plans.dispatch import SENT_ITEMS, SENT_RECEIPTS, dispatch
 from tillroll.plans.state import open_state
 from tillroll.settings import REPEATABLE
 from tillroll.sources.schemas import CHANGES, COLUMNS, HISTORY, PAYLOADS, RESULTS, SHOP_TABLES
-from tillroll.sources.shop import stream_shop_table
+from tillroll.sources.shop import FILES_PER_BATCH_SETTING, stream_shop_table
 from tillroll.sources.store import Batch, Store
 from tillroll.streaming.dispatch import dispatch_feed
 from tillroll.streaming.monitors import ERROR_RATES, error_rates_feed
@@ -232,9 +232,10 @@ def test_an_earlier_print_moves_the_takings_to_its_day(spark, tmp_path, make_sho
     assert_same_rows(takings, [(date(2024, 1, 5), "cash", 1, 123)])
 
 
-def test_a_running_stream_picks_up_new_files(spark, tmp_path, awkward_dir):
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, awkward_dir, configured):
     landing = Landing(spark, tmp_path, awkward_dir, "stream_error_rates", [RESULTS])
-    feed = error_rates_feed(stream_shop_table(spark, str(tmp_path), RESULTS, files_per_batch=1))
+    with configured({FILES_PER_BATCH_SETTING: "1"}):
+        feed = error_rates_feed(stream_shop_table(spark, str(tmp_path), RESULTS))
     query = feed.start(landing.store, every="100 milliseconds")
     try:
         for part in thirds(printer_results=shuffled(awkward_dir, RESULTS)):

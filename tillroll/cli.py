@@ -81,7 +81,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--inbox", required=True, help="the folder of the feed tables")
     responses = on_state("responses", "render the receipts sent as printer documents", _responses)
     responses.add_argument("--after", type=int, default=0, help="the last version already served")
-    on_state("compact", "merge each table's increments and cluster it by order", _compact)
+    tidy = on_state("compact", "rewrite changed tables and list the folders left unused", _compact)
+    tidy.add_argument("--keep", type=int, default=10, help="versions that must stay readable")
     sync = on_state("sync", "run the print cycle against the live database", _sync)
     sync.add_argument("--database", type=Path, required=True, help="a TOML file: url, properties")
     sync.add_argument("--inbox", help="a folder with printer posts to apply")
@@ -134,8 +135,10 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = [(name,) for name in compact(Store(spark, args.state)).tables]
-    return spark.createDataFrame(tables, "table_name string")
+    store = Store(spark, args.state)
+    compact(store)
+    unused = [(folder,) for folder in store.unused_folders(args.keep)]
+    return spark.createDataFrame(unused, "unused_folder string")
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

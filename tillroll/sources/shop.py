@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import files, schemas
 
+# The session setting for the most files in a micro-batch. Unset, a batch takes all that wait.
+FILES_PER_BATCH_SETTING = "spark.tillroll.filesPerBatch"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an export keeps a table, as one Parquet file or a folder of them."""
@@ -30,13 +33,12 @@ def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> Stru
     return spark.read.parquet(path).schema
 
 
-def stream_shop_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_shop_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of an export as a stream of the files that land in it, oldest first."""
+    # A stream would read a missing column as nulls, so the files present are checked first.
     scan_shop_table(spark, data_dir, table)
     reader = spark.readStream.schema(schemas.ddl(table))
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(table_path(data_dir, "{" + table + "}"))

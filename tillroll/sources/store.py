@@ -206,6 +206,25 @@ class Store:
         """Start a batch on top of the latest version."""
         return Batch(self, action)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that the last versions don't need, for an operator to archive or remove.
+
+        They are superseded data and the leftovers of stopped batches. A batch that can still be
+        published has a number beyond the latest version, so its folders are never listed.
+        """
+        latest = self.latest().number
+        used = {
+            folder
+            for number in range(latest, 0, -1)[: max(keep_versions, 1)]
+            for table in self.version(number).tables.values()
+            for folder in (table.base, *table.increments)
+        }
+        return [
+            folder
+            for folder in files.matching(self.spark, f"{self.root}/tables/*/[0-9]*-*")
+            if folder not in used and int(folder.rsplit("/", 1)[1].split("-")[0]) <= latest
+        ]
+
 
 class Batch:
     """Changes computed from one version, `base`, and invisible until they are published."""
