@@ -1,5 +1,6 @@
 """A stream ends up the same however its input is split, ordered, stopped or replayed."""
 
+import os
 import random
 import shutil
 from collections import Counter
@@ -232,6 +233,16 @@ def test_an_earlier_print_moves_the_takings_to_its_day(spark, tmp_path, make_sho
     assert_same_rows(takings, [(date(2024, 1, 5), "cash", 1, 123)])
 
 
+def test_a_file_that_is_years_old_still_counts_and_state_is_on_disk(spark, tmp_path, empty_dir):
+    landing = Landing(spark, tmp_path, empty_dir, "stream_order_status", [RESULTS])
+    landing.run(printer_results=[result(2, 7, 2)])
+    old_file = tmp_path / f"{RESULTS}.parquet" / "old.parquet"
+    write_table(old_file, RESULTS, [result(1, 7, 1, errorcode=12)])
+    os.utime(old_file, (0, 0))
+    assert_same_rows(landing.run(), [(7, 19, 0, 2, 0, 1)])
+    assert any(tmp_path.glob("state/streams/*/state/**/*.changelog"))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, awkward_dir, configured):
     landing = Landing(spark, tmp_path, awkward_dir, "stream_error_rates", [RESULTS])
     with configured({FILES_PER_BATCH_SETTING: "1"}):

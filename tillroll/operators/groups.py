@@ -46,23 +46,26 @@ class Groups:
     order: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, sizes: DataFrame | None = None) -> Groups:
+    def of(cls, rows: DataFrame, key: str) -> Groups:
         """Group rows by a column; those with a null in it belong to no group and are left out.
 
-        `sizes` holds (key, number of rows) where that is known already. Otherwise one job samples
-        the key column, so `rows` should be a scan or materialized. At most one key per shuffle
-        partition is taken as hot, since any further key holds less than a partition's fair share.
+        One job samples the key column, so `rows` should be a scan or materialized. At most one key
+        per shuffle partition is taken as hot: any further one holds less than a fair share.
         """
         conf = rows.sparkSession.conf
         hot_rows = int(conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
         partitions = int(conf.get("spark.sql.shuffle.partitions"))
         rows = rows.where(F.col(key).isNotNull())
-        if sizes is None:
-            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-            sample = rows.select(key).sample(fraction, seed=0)
-            sizes = sample.groupBy(key).agg(F.count("*") / fraction)
-        large = sizes.toDF("key", "size").where(F.col("size") >= hot_rows)
-        hot_sizes = dict(large.orderBy(F.desc("size")).take(partitions))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+        hot_sizes = dict(
+            rows.select(key)
+            .sample(fraction, seed=0)
+            .groupBy(key)
+            .agg((F.count("*") / fraction).alias("_size"))
+            .where(F.col("_size") >= hot_rows)
+            .orderBy(F.desc("_size"))
+            .take(partitions)
+        )
         if not hot_sizes:
             return cls(key, rows)
         tasks = min(partitions, math.ceil(sum(hot_sizes.values()) / hot_rows))

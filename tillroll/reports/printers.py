@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_unset, or_empty
 from tillroll.functions.times import parse_time, periods_between, seconds_between, time_literal
-from tillroll.operators.groups import Groups
+from tillroll.operators.groups import Groups, lookup
 from tillroll.operators.history import first_prints, log_entries, sent_entries
 from tillroll.operators.payloads import parse_posts
 from tillroll.operators.percentiles import percentile, ranked
@@ -80,7 +80,7 @@ def print_error_summary(spark: SparkSession, source: Source) -> DataFrame:
     results = Shop.open(spark, source).results
     arrival = F.struct(*ARRIVAL)
     pattern = F.regexp_replace(F.trim(or_empty("errorstr")), r"\d+", "#")
-    errors = (
+    errors = materialize(
         results.where(is_error())
         .groupBy("errorcode", pattern.alias("pattern"), "orders_id")
         .agg(
@@ -93,16 +93,23 @@ def print_error_summary(spark: SparkSession, source: Source) -> DataFrame:
     successes = (
         results.where(is_success()).groupBy("orders_id").agg(F.max(arrival).alias("last_success"))
     )
+    kind = ["errorcode", "pattern"]
+    recoveries = (
+        lookup(errors, successes, "orders_id")
+        .groupBy(*kind)
+        .agg(F.count_if(F.col("last_success") > F.col("last_error")).alias("n_recovered"))
+    )
     return (
-        errors.join(successes, "orders_id", "left")
-        .groupBy("errorcode", "pattern")
+        errors.groupBy(*kind)
         .agg(
             F.sum("n_errors").alias("n_errors"),
             F.count("orders_id").alias("n_orders"),
-            F.count_if(F.col("last_success") > F.col("last_error")).alias("n_recovered"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
+        .join(recoveries, kind, "left")
+        .fillna(0, ["n_recovered"])
+        .select(*kind, "n_errors", "n_orders", "n_recovered", "first_seen", "last_seen")
     )
 
 

@@ -11,7 +11,7 @@ from tillroll.functions.money import AMOUNT_SUM, MONEY_SUM, or_zero
 from tillroll.functions.tax_ids import tax_id_digits
 from tillroll.functions.text import or_empty
 from tillroll.functions.times import month_of
-from tillroll.operators.groups import lookup
+from tillroll.operators.groups import Groups, lookup
 from tillroll.operators.items import rate_subtotals
 from tillroll.operators.pricing import gross_lines, price_orders, tender_split, tender_type
 from tillroll.operators.selection import wants_receipt
@@ -140,14 +140,16 @@ def discount_usage(
 ) -> DataFrame:
     """The total of each coupon and rebate, and the part of it that no receipt shows."""
     shop = Shop.open(spark, source)
-    discounts = discount_rows(shop.totals, settings)
-    known = shop.orders.select("orders_id")
+    discounts = Groups.of(discount_rows(shop.totals, settings), "orders_id").lookup(
+        shop.orders.select("orders_id")
+    )
     discount = ["discount_class", "discountname"]
     granted = (
-        discounts.withColumns({"discount_class": F.col("class"), "discountname": or_empty("title")})
-        .groupBy("orders_id", *discount)
-        .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
-        .join(known, "orders_id")
+        discounts.summarize(
+            [F.col("class").alias("discount_class"), or_empty("title").alias("discountname")],
+            F.count("*").alias("n_rows"),
+            F.sum("amount").alias("amount"),
+        )
         .groupBy(*discount)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -156,9 +158,7 @@ def discount_usage(
         )
     )
     shown = (
-        discounts.groupBy("orders_id")
-        .agg(*first_discount(settings))
-        .join(known, "orders_id")
+        discounts.summarize([], *first_discount(settings))
         .groupBy(*discount)
         .agg(F.sum("discount_amount").alias("shown"))
     )

@@ -37,7 +37,8 @@ def stream_shop_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     """One table of an export as a stream of the files that land in it, oldest first."""
     # A stream would read a missing column as nulls, so the files present are checked first.
     scan_shop_table(spark, data_dir, table)
-    reader = spark.readStream.schema(schemas.ddl(table))
+    # By default the source ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schemas.ddl(table)).option("maxFileAge", "36500d")
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import duration, periods_between, time_literal
+from tillroll.operators.groups import lookup
 from tillroll.operators.results import is_error
 from tillroll.sources.schemas import RESULTS
 from tillroll.sources.shop import stream_shop_table
@@ -57,15 +58,8 @@ def _burst_changes(state: Version, errors: DataFrame, pause: int) -> dict[str, C
     bursts = materialize(_merge_spans(state.extended(ERROR_BURSTS, new_spans), pause))
 
     new_orders = arrived.select("errorcode", "slot", "orders_id")
-    slots = F.sequence(_slot("started_at", pause), _slot("ended_at", pause))
-    grown = bursts.where(F.col("n_orders").isNull()).select(*_BURST, F.explode(slots).alias("slot"))
-    recounted = (
-        state.extended(ERROR_ORDERS, new_orders)
-        .where(F.col("slot") >= grown.select(F.min("slot")).scalar())
-        .join(grown, ["errorcode", "slot"])
-        .groupBy(*_BURST)
-        .agg(F.count_distinct("orders_id").alias("recount"))
-    )
+    grown = bursts.where(F.col("n_orders").isNull())
+    recounted = _recount(grown, state.extended(ERROR_ORDERS, new_orders), pause)
     counted = (
         bursts.join(recounted, _BURST, "left")
         .withColumn("n_orders", F.coalesce("n_orders", "recount"))
@@ -88,6 +82,19 @@ def _merge_spans(spans: DataFrame, pause: int) -> DataFrame:
     )
 
 
+def _recount(bursts: DataFrame, error_orders: DataFrame, pause: int) -> DataFrame:
+    """The distinct orders of some bursts. An outage can put a mass of orders in one slot."""
+    first_slot, last_slot = _slot("started_at", pause), _slot("ended_at", pause)
+    cell = F.concat_ws("/", "errorcode", "slot").alias("cell")
+    covered = bursts.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+    recent = error_orders.where(F.col("slot") >= bursts.select(F.min(first_slot)).scalar())
+    return (
+        lookup(recent.select(cell, "orders_id"), covered.select(cell, *_BURST), "cell")
+        .groupBy(*_BURST)
+        .agg(F.count_distinct("orders_id").alias("recount"))
+    )
+
+
 def _extent() -> list[Column]:
     return [
         F.min("started_at").alias("started_at"),

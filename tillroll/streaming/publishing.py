@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,7 @@ STATE_DEFAULTS = {
 }
 
 _PUBLISH_ATTEMPTS = 10
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Feed:
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, at an interval such as '1 minute' or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_defaults(self.stream.sparkSession, STATE_DEFAULTS):
+        with _starting, _session_defaults(self.stream.sparkSession, STATE_DEFAULTS):
             return (
                 self.stream.writeStream.outputMode("update")
                 .foreachBatch(lambda rows, number: self._publish(store, rows, number))
