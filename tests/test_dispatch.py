@@ -164,6 +164,15 @@ def test_merging_keeps_other_columns_and_is_idempotent(spark, awkward_dir, state
     assert_same_rows(Store(spark, state_dir).latest().read(ORDERS), expected)
 
 
+def test_an_old_change_does_not_undo_a_dispatch(spark, make_shop, state_dir):
+    def merge_and_dispatch(*change_ids):
+        shop = make_shop(order_changes=[{"change_id": n, **order(7)} for n in change_ids])
+        merge_order_changes(spark, shop, state_dir)
+        return dispatch_receipts(spark, shop, state_dir=state_dir).count()
+
+    assert [merge_and_dispatch(2), merge_and_dispatch(1, 2), merge_and_dispatch(2, 3)] == [1, 0, 1]
+
+
 def test_undeclared_order_columns_survive_the_cycle(spark, awkward_dir, state_dir):
     extra = {name: F.lit("x") for name in ("total", "new_status", "gift.wrap")}
     shop = altered(spark, awkward_dir, shop_orders=lambda orders: orders.withColumns(extra))

@@ -29,14 +29,19 @@ def apply_result_status(orders: DataFrame, outcomes: DataFrame, how: str = "left
     )
 
 
-def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each `order`, as a struct, after its last change, with that `change_id` and the `action`.
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each order's change with the greatest `change_id`. Copies of a change count once."""
+    last = F.max(F.struct("change_id", *FEED_FIELDS))
+    return changes.groupBy("orders_id").agg(last.alias("last")).select("orders_id", "last.*")
+
+
+def merge_order_changes(orders: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each `order`, as a struct, after its latest change, with that `change_id` and the `action`.
 
     A change sets all of its fields, nulls included. Orders known only from the feed are
     inserted with nulls in the other columns.
     """
-    last_change = F.max(F.struct("change_id", F.struct(*FEED_FIELDS).alias("fields")))
-    latest = changes.groupBy("orders_id").agg(last_change.alias("_change"))
+    change = F.struct("change_id", F.struct(*FEED_FIELDS).alias("fields"))
     changed, fields = F.col("_change").isNotNull(), F.col("_change.fields")
     action = (
         F.when(F.col("_known").isNull(), "inserted")
@@ -51,6 +56,6 @@ def merge_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return (
         orders.withColumn("_known", F.lit(True))
-        .join(latest, "orders_id", "full")
+        .join(latest.select("orders_id", change.alias("_change")), "orders_id", "full")
         .select(F.struct(*merged).alias("order"), "_change.change_id", action.alias("action"))
     )

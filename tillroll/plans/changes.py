@@ -3,20 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import orders
 from tillroll.plans.state import open_state
 from tillroll.sources.schemas import ORDERS
 from tillroll.sources.shop import Shop, Source
-from tillroll.sources.store import Replace
+from tillroll.sources.store import Replace, Upsert, Version
+from tillroll.sources.workspace import materialize
+
+# Per order: the last change merged.
+MERGED_CHANGES = "merged_changes"
 
 
 def merge_order_changes(
     spark: SparkSession, source: Source, state_dir: str | None = None
 ) -> DataFrame:
-    """Write the next orders snapshot from the change feed, and say what happened to each order."""
+    """Write the next orders snapshot from the change feed, and say what happened to each order.
+
+    A change is merged once. Otherwise an old change to ready would undo the dispatch that
+    followed it, and the order would be printed again.
+    """
     batch = open_state(spark, source, state_dir, attach=[ORDERS]).begin("merge_order_changes")
-    merged = orders.merge_order_changes(batch.base.read(ORDERS), Shop.open(spark, source).changes)
-    batch.write({ORDERS: Replace(merged.select("order.*"))}).publish()
+    latest = orders.latest_changes(Shop.open(spark, source).changes)
+    fresh = materialize(_not_yet_merged(batch.base, latest))
+    merged = orders.merge_order_changes(batch.base.read(ORDERS), fresh)
+    positions = fresh.select("orders_id", F.col("change_id").alias("merged_id"))
+    batch.write({ORDERS: Replace(merged.select("order.*")), MERGED_CHANGES: Upsert(positions)})
+    batch.publish()
     shown = (f"order.{name}" for name in ("orders_id", *orders.FEED_FIELDS))
     return merged.select(*shown, "change_id", "action")
+
+
+def _not_yet_merged(state: Version, latest: DataFrame) -> DataFrame:
+    if MERGED_CHANGES not in state:
+        return latest
+    return (
+        latest.join(state.read(MERGED_CHANGES), "orders_id", "left")
+        .where("merged_id IS NULL OR change_id > merged_id")
+        .drop("merged_id")
+    )

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tillroll.operators.groups import Groups, lookup
 from tillroll.operators.history import dispatch_history, reprint_steps
 from tillroll.operators.items import receipt_lines
-from tillroll.operators.orders import FEED_FIELDS, mark_dispatched, merge_order_changes
+from tillroll.operators.orders import (
+    FEED_FIELDS,
+    latest_changes,
+    mark_dispatched,
+    merge_order_changes,
+)
 from tillroll.operators.pricing import price_orders, receipt_headers
 from tillroll.operators.selection import OrderFilter, is_eligible
 from tillroll.plans.dispatch import SENT_RECEIPTS, handover
@@ -102,7 +107,7 @@ def _receipts(causes: DataFrame, shop: Shop, settings: Settings) -> tuple[DataFr
 def _changed_orders(orders: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:
     """The orders after their last change. One that is left ready has been sent by now."""
     batch = OrderFilter.of(changes.select("orders_id").distinct())
-    merged = merge_order_changes(batch.restrict_to_batch(orders), changes)
+    merged = merge_order_changes(batch.restrict_to_batch(orders), latest_changes(changes))
     return mark_dispatched(merged.where("change_id IS NOT NULL").select("order.*"), settings)
 
 
