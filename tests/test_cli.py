@@ -16,6 +16,7 @@ def test_load_dispatch_apply_and_report(spark, make_shop, state_dir, tmp_path):
         shop_totals=[total(1, "ot_shipping", "10")],
         shop_history=[entry(1, 18, "2024-01-01")],
         printer_payloads=[post(1, {"id": 1, "status": 2, "nodoc": "A/1"})],
+        preview_requests=[{"request_id": 1, "order_id": "1"}],
     )
     (tmp_path / "shop.toml").write_text('card_methods = ["terminal"]\nshipping_vat = "8"')
     common = f"--state {state_dir} --settings {tmp_path}/shop.toml --run-time 2024-03-01T12:00"
@@ -24,6 +25,7 @@ def test_load_dispatch_apply_and_report(spark, make_shop, state_dir, tmp_path):
         f"dispatch --allow-reprint --shipping-vat zw --output {tmp_path}/sent",
         f"results --inbox {shop}",
         "compact",
+        f"preview --inbox {shop} --output {tmp_path}/preview",
         f"responses --output {tmp_path}/responses",
         f"run daily_takings --source {shop} --output {tmp_path}/takings",
     ):
@@ -32,6 +34,7 @@ def test_load_dispatch_apply_and_report(spark, make_shop, state_dir, tmp_path):
     sent, takings = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("sent", "takings"))
     assert_same_rows(sent.select("orders_id", "step", "card"), [(1, 1, 133)])
     assert_same_rows(takings, [(datetime(2024, 3, 1).date(), 1, 133, 133, 0, 133)])
+    assert spark.read.parquet(f"{tmp_path}/preview").first().orders_status == 19
     document = ElementTree.fromstring(spark.read.parquet(f"{tmp_path}/responses").first().document)
     assert [item.get("vatrate") for item in document.iter("item")] == ["23", "zw"]
 
