@@ -2,13 +2,126 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.columns import computed_once
+from tillroll.llm.embedding_dedup import embedding_duplicates
 from tillroll.llm.jaccard_join import jaccard_components
+from tillroll.llm.labelers import KINDS
+from tillroll.llm.mixing import Marginal, Mixture, Tempered, fit_mixture
+from tillroll.llm.packing import pack, tokenized_pieces
+from tillroll.llm.passages import remove_shared_passages
+from tillroll.llm.personal_data import fit_span_classifiers, personal_spans
+from tillroll.llm.quality import fit_quality, measure
 from tillroll.llm.tables import read_table
+from tillroll.llm.token_counts import token_counts
+from tillroll.llm.tokenizing import Vocabulary
+from tillroll.llm.topics import keyword_topic, word_count
+from tillroll.sources.workspace import materialize
+
+LEAST_QUALITY = 0.3
 
 
 def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
     docs = read_table(spark, corpus, "documents")
     return jaccard_components(docs, shingle_words=3, threshold=0.9)
+
+
+def document_token_counts(
+    spark: SparkSession, corpus: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counts = token_counts(read_table(spark, corpus, "documents"), Vocabulary(spark, tokenizer))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def documents_without_repeats(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier one has too."""
+    return remove_shared_passages(read_table(spark, corpus, "documents"))
+
+
+def personal_data_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of the certain."""
+    docs = read_table(spark, corpus, "documents")
+    found = personal_spans(F.col("text"), fit_span_classifiers(docs))
+    certain = [kind.name for kind in KINDS if kind.certain]
+
+    def of_kind(name: str) -> Column:
+        return F.filter("found", lambda span: span["kind"] == name)
+
+    def listed(names: list[str]) -> Column:
+        spans = F.concat(*map(of_kind, names))
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return docs.select("doc_id", computed_once(found).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kind(name)).cast("long").alias(f"n_{name}") for name in certain),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed([kind.name for kind in KINDS]).alias("spans"),
+    )
+
+
+def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_plan(read_table(spark, corpus, "documents"))
+
+
+def packing_plan(
+    docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id: int = 2
+) -> DataFrame:
+    """Pack documents by their pieces' lengths and checksums, leaving the ids behind."""
+    pieces = tokenized_pieces(docs, Vocabulary(docs.sparkSession, tokenizer), end_id).drop("ids")
+    # A segment's first token has nothing before it to be predicted from.
+    return pack(pieces, tokens=F.col("length"), loss_tokens=F.col("length") - 1)
+
+
+def mixed_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's probability of entering the balanced mixture, and whether it does."""
+    described = materialize(
+        read_table(spark, corpus, "documents").select(
+            "doc_id",
+            "source",
+            "lang",
+            keyword_topic(F.col("text")).alias("topic"),
+            word_count(F.col("text")).alias("n_tokens"),
+        )
+    )
+    mixture = balanced_mixture(described, F.col("n_tokens"), F.col("topic"))
+    return mixture.draw(described, F.col("doc_id"))
+
+
+def balanced_mixture(docs: DataFrame, tokens: Column, topic: Column) -> Mixture:
+    """Up to 60% of the tokens, with the large sources, languages and topics scaled back."""
+    marginals = [
+        Marginal(F.col("source"), Tempered(0.5, largest=500)),
+        Marginal(F.col("lang"), Tempered(0.7, largest=100)),
+        Marginal(topic, Tempered(0.9, largest=30)),
+    ]
+    return fit_mixture(docs, tokens, marginals, token_share=0.6)
+
+
+def duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Group the embeddings that are linked by a cosine of 0.9 or more, and keep one of each."""
+    return embedding_duplicates(read_table(spark, corpus, "embeddings"), cosine=0.9)
+
+
+def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's chance of being good. The labels of the `held_out` fifth are never used."""
+    measured = materialize(measure(read_table(spark, corpus, "documents")))
+    model = fit_quality(measured, trusted_documents(spark, corpus))
+    return measured.select(
+        "doc_id", _is_held_out().alias("held_out"), model.score(F.col("levels")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def trusted_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """The IDs that are labelled good and not held out."""
+    labels = read_table(spark, corpus, "labels")
+    return labels.where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

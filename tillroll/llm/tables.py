@@ -1,12 +1,15 @@
-"""Reading a corpus: a folder that holds each table as `<name>.parquet`."""
+"""Reading a corpus, a folder that holds each table as `<name>.parquet`, and storing steps."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
 from tillroll.sources import files
+from tillroll.sources.workspace import scratch_folder, scratch_scope
 
 # Parquet writers start a new row group at about this size.
 _ROW_GROUP_BYTES = 128 << 20
@@ -32,3 +35,11 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
         F.xxhash64(text).alias("version"),
         text.alias("text"),
     ).where("id IS NOT NULL")
+
+
+def staged(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store a step's result as a scratch table, and remove those that it made along the way."""
+    with scratch_folder(spark) as folder, scratch_scope(spark):
+        rows = step()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
