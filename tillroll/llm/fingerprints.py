@@ -30,7 +30,7 @@ _LENGTH_MASK = 0xFFFF
 _DIGEST_MASK = 2**63 - 1 - _LENGTH_MASK
 # A 16-bit gear hash has forgotten a byte 16 bytes later. No chunk is shorter but a text's last.
 _WINDOW = 16
-_GEAR = scramble(np.arange(256)).astype(np.uint16)
+GEAR = scramble(np.arange(256)).astype(np.uint16)
 
 
 def fingerprint(text: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
@@ -64,7 +64,7 @@ def fingerprint_text(chunks: Column) -> Column:
 def chunk_spans(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[int]]:
     """Per text, its chunks' boundaries as offsets into all the texts' bytes."""
     data, bounds = utf8_bytes(texts)
-    hashes = _GEAR[data]
+    hashes = GEAR[data]
     # Doubling the span four times gives every position its `(previous << 1) + gear` hash.
     for span in (1, 2, 4, 8):
         hashes[span:] += hashes[:-span] << span

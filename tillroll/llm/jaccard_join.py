@@ -65,7 +65,7 @@ def jaccard_components(
     """
     exact = exact_threshold(threshold)
     texts = identified_texts(docs, id_column, text_column)
-    sketch = map_texts(F.col("text"), partial(_sketch, shingle_words, exact), _SKETCHES)
+    sketch = map_texts(F.col("text"), partial(sketch_texts, shingle_words, exact), _SKETCHES)
     sketches = materialize(
         texts.select("id", "version", sketch.alias("sketch")).select("id", "version", "sketch.*")
     )
@@ -157,7 +157,7 @@ def _rare_segments(sketches: DataFrame, representatives: DataFrame) -> DataFrame
     )
 
 
-def _sketch(shingle_words: int, threshold: Fraction, texts: pa.Array) -> pa.Array:
+def sketch_texts(shingle_words: int, threshold: Fraction, texts: pa.Array) -> pa.Array:
     """Each text's set size, a digest of the set, and its join keys in every band it meets in."""
     hashes, sizes = Words.of(texts).shingle_sets(shingle_words)
     numerator, denominator = threshold.as_integer_ratio()
