@@ -80,8 +80,12 @@ def _reaches(common, both_sizes, threshold: Fraction):
 
 
 def _anchor_trees(anchors: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's `size`, the root of its `tree` of verified anchors, and its `pool`."""
+    """The root of each set's `tree` of verified anchors, and its `pool`.
+
+    A pool's first field is its `load`, the room that its sets take up in blocks.
+    """
     size = F.size("shingles").cast("long")
+    load = F.least(F.greatest(size, F.lit(BLOCK_SHINGLES // BLOCK_SETS)), F.lit(BLOCK_SHINGLES))
     common = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
     is_linked = _reaches(common, size + F.size("anchor_shingles"), threshold)
     nodes = materialize(
@@ -90,7 +94,7 @@ def _anchor_trees(anchors: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         .select(
             "id",
             "anchor",
-            size.alias("size"),
+            load.alias("load"),
             F.when(is_linked, F.col("anchor")).otherwise(F.col("id")).alias("tree"),
         )
     )
@@ -100,51 +104,52 @@ def _anchor_trees(anchors: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         if above.where("higher != tree").isEmpty():
             break
         nodes = materialize(above.drop("tree").withColumnRenamed("higher", "tree"))
-    pool = F.struct("hub", (F.col("tree") == F.col("hub")).alias("inside"))
-    return materialize(
-        nodes.join(nodes.select("id", "tree").toDF("anchor", "hub"), "anchor").select(
-            "id", "size", "tree", pool.alias("pool")
-        )
+    pooled = nodes.join(nodes.select("id", "tree").toDF("anchor", "hub"), "anchor").withColumn(
+        "pool", F.struct("hub", (F.col("tree") == F.col("hub")).alias("inside"))
     )
+    loaded = with_totals(materialize(pooled), "pool", "id", total=(F.sum, "load"))
+    pool = F.struct(F.col("total").alias("load"), "pool.hub", "pool.inside")
+    return materialize(loaded.select("id", "tree", pool.alias("pool")))
 
 
 def _links_between_trees(
     buckets: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Compare all pools that share a bucket, block by block."""
+    """Compare all pools that share a bucket, block by block.
+
+    The larger pool is the host and all its guests are blocked together, so that a large pool is
+    not shipped once for every small one that touches it.
+    """
     present = buckets.join(nodes, "id").select("key", "pool").distinct()
     meetings = materialize(
-        present.toDF("key", "left")
-        .join(present.toDF("key", "right"), "key")
-        .where("left < right OR (left = right AND NOT left.inside)")
-        .select("left", "right")
+        present.toDF("key", "host")
+        .join(present.toDF("key", "guest"), "key")
+        .where("host > guest OR (host = guest AND NOT host.inside)")
+        .select("host", "guest")
         .distinct()
     )
     if meetings.isEmpty():
         return nodes.select("id", "tree").limit(0)
 
-    share_of_block = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    pools = materialize(
-        nodes.groupBy("pool")
-        .agg(F.least(F.ceil(F.sum(share_of_block)), F.count("*")).alias("n_blocks"))
-        .join(meetings.select(as_rows(["left"], ["right"]).alias("pool")), "pool", "left_semi")
-    )
-    blocks = (
-        nodes.join(pools, "pool")
-        .join(sets, "id")
-        .groupBy("pool", F.pmod(F.hash("id"), "n_blocks").alias("block"))
-        .agg(F.collect_list(F.struct("tree", "shingles")))
+    guest_loads = materialize(meetings.groupBy("host").agg(F.sum("guest.load").alias("load")))
+    n_blocks = F.ceil(F.col("load") / BLOCK_SHINGLES)
+    block = F.pmod(F.hash("id"), n_blocks).alias("block")
+    hosts = nodes.withColumn("load", F.col("pool.load")).join(
+        guest_loads.select("host"), F.col("pool") == F.col("host")
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    guests = nodes.join(meetings.join(guest_loads, "host"), F.col("pool") == F.col("guest"))
+
+    def blocks(members: DataFrame) -> DataFrame:
+        seated = members.select("id", "tree", "host", block).join(sets, "id")
+        return seated.groupBy("host", "block").agg(F.collect_list(F.struct("tree", "shingles")))
+
     tiles = (
-        meetings.join(pools.toDF("left", "n_blocks"), "left")
-        .select("left", every_block.alias("left_block"), "right")
-        .join(pools.toDF("right", "n_blocks"), "right")
-        .join(blocks.toDF("left", "left_block", "left_sets"), ["left", "left_block"])
-        .withColumn("right_block", every_block)
-        .where("left != right OR left_block <= right_block")
-        .join(blocks.toDF("right", "right_block", "right_sets"), ["right", "right_block"])
-        .select("left_sets", "right_sets")
+        blocks(guests)
+        .toDF("host", "guest_block", "guests")
+        .withColumn("load", F.col("host.load"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .join(blocks(hosts).toDF("host", "block", "hosts"), ["host", "block"])
+        .select("guests", "hosts")
     )
     return tiles.mapInArrow(partial(_compare_tiles, threshold), "high long, low long").distinct()
 
