@@ -21,15 +21,16 @@ ODD_TEXTS = [
     " \t\n",
     "x",
     "two words",
-    "It's  late.\n\n\nWe'll see:\tΟΔΟΣ, İstanbul, 12.5%...   and  so\u0085 on  ",
+    "It's  late.\n\n\nWe'll see:\tΟΔΟΣ, İstanbul, 12.5%... \u00a0 and\u2003 so\u0085 on  ",
     "ends <|endoftext|>\n\n<|endoftext|> and <|startoftext|>starts <|ENDOFTEXT|>",
-    "é ́ 😀👍🏽 汉字没有空格。 \x00\x1c ﻿\U000e0001",
+    "e\u0301 \u0301 😀👍🏽 汉字没有空格。 \x00\x1c \ufeff\U000e0001",
     "a" * 5000,
 ]
 
 
 def prose(rng: random.Random, n_words: int) -> list[str]:
-    return ["".join(rng.choices("abcdefghiklmnoprstuwłé", k=rng.randint(2, 8))) for _ in range(n_words)]
+    letters = "abcdefghiklmnoprstuwłé"
+    return ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(n_words)]
 
 
 def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:

@@ -24,11 +24,12 @@ def read_back(examples):
 
 
 def test_each_reply_is_an_example_with_only_itself_under_the_mask(spark):
-    said = [("user", "2+2?"), ("assistant", "4"), ("user", "<|x"), ("assistant", "😀!"), ("user", "")]
+    said = zip(["user", "assistant"] * 3, ["2+2?", "4", "<|x", "😀!", "unanswered"])
     first = "<|im_start|>user<|im_sep|>2+2?<|im_end|><|im_start|>assistant<|im_sep|>4<|im_end|>"
     more = "<|im_start|>user<|im_sep|><\\|x<|im_end|><|im_start|>assistant<|im_sep|>😀!<|im_end|>"
     examples = reply_examples(turns_of(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1]))
-    assert_same_rows(examples, [(1, 2, False, first, 71, 72), (1, 4, False, first + more, 153, 155)])
+    expected = [(1, 2, False, first, 71, 72), (1, 4, False, first + more, 153, 155)]
+    assert_same_rows(examples, expected)
 
 
 @pytest.mark.parametrize("block_turns", [4, 64])
@@ -38,7 +39,9 @@ def test_examples_read_back_as_the_prefixes_they_came_from(spark, as_if_large, b
     conversations = [[("assistant", text)] for text in texts] + [
         [(rng.choice(roles), rng.choice(texts[:-1])) for _ in range(n)] for n in (2, 4, 5, 8, 70)
     ]
-    rows = [(c, 3 * n, *turn) for c, said in enumerate(conversations) for n, turn in enumerate(said)]
+    rows = [
+        (c, 3 * n, *turn) for c, said in enumerate(conversations) for n, turn in enumerate(said)
+    ]
     rng.shuffle(rows)
     expected = [
         (c, said[:n], text if role == "assistant" else "")

@@ -43,7 +43,8 @@ def test_the_sample_meets_all_marginals_of_a_skewed_corpus(spark):
     ]
     mixture = fit_mixture(docs, F.col("n_tokens"), marginals, token_share=0.3)
     rows = mixture.draw(docs.withColumn("selected", F.lit("stale")), F.col("doc_id")).collect()
-    assert mixture.expected_tokens == pytest.approx(0.3 * sum(row.n_tokens or 0 for row in rows), 1e-4)
+    all_tokens = sum(row.n_tokens or 0 for row in rows)
+    assert mixture.expected_tokens == pytest.approx(0.3 * all_tokens, 1e-4)
     for column, target in targets.items():
         assert shares(rows, column, lambda row: row.probability) == pytest.approx(target, abs=1e-4)
         assert shares(rows, column, lambda row: row.selected) == pytest.approx(target, abs=0.015)
@@ -83,7 +84,10 @@ def test_a_scarce_value_shrinks_the_sample_instead_of_being_repeated():
 )
 def test_empty_corpora_and_contradictory_targets_have_a_result(spark, rows, probabilities, error):
     docs = spark.createDataFrame(rows, "source string, lang string, n int").coalesce(1)
-    marginals = [Marginal(F.col("source"), {"a": 1, "b": 1}), Marginal(F.col("lang"), {"a": 1, "b": 3})]
+    marginals = [
+        Marginal(F.col("source"), {"a": 1, "b": 1}),
+        Marginal(F.col("lang"), {"a": 1, "b": 3}),
+    ]
     mixture = fit_mixture(docs, F.col("n"), marginals, token_share=0.5)
     found = [row.probability for row in mixture.draw(docs, F.lit(None)).collect()]
     assert [*found, mixture.error] == pytest.approx([*probabilities, error])

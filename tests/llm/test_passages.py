@@ -37,7 +37,8 @@ def test_passages_inside_other_paragraphs_go_and_all_else_stays(spark):
     def around(passage: list[str], before: int = 90) -> str:
         return " ".join(["😀", *prose(rng, before), *passage, *prose(rng, 80)])
 
-    passages, quotation, chorus = [prose(rng, 51) for _ in range(10)], prose(rng, 39), prose(rng, 60)
+    passages = [prose(rng, 51) for _ in range(10)]
+    quotation, chorus = prose(rng, 39), prose(rng, 60)
     firsts = [around(passage) for passage in passages]
     clean = [around(quotation), around(quotation), around(chorus * 3), *ODD_TEXTS, *ODD_TEXTS]
     copies = [around(passage).replace(" ", "\n", 100) for passage in passages]

@@ -17,7 +17,7 @@ from tillroll.llm.queries import personal_data_report
 
 CARD = "4539 1488 0343 6467"
 REDACTIONS = {
-    "😀 ann@mail.example.org, 10.1.2.3﻿!": "😀 <EMAIL>, <IP>﻿!",
+    "😀 ann@mail.example.org, 10.1.2.3\ufeff!": "😀 <EMAIL>, <IP>\ufeff!",
     f"{CARD} or +1 (437) 555-0689.": "<CARD> or <PHONE>.",
     "in 10.1.2.3@example.org out": "in <EMAIL> out",
     "+48 601 234 567@example.org": "<PHONE><EMAIL>",

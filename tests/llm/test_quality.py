@@ -27,7 +27,7 @@ def test_held_out_documents_of_both_kinds_are_told_apart(scores, medium_dir):
         assert (row.held_out, row.predicted) == (is_held_out(n), row.score >= 0.3)
     labels = [label for label in table_rows(medium_dir, "labels") if is_held_out(label["doc_id"])]
     for quality, least in [(1, 0.98), (0, 0.85)]:
-        found = [scores[label["doc_id"]].predicted for label in labels if label["quality"] == quality]
+        found = [scores[row["doc_id"]].predicted for row in labels if row["quality"] == quality]
         assert found.count(quality) >= least * len(found)
 
 

@@ -83,7 +83,7 @@ class Kind:
 
 
 def traits(match: Column) -> list[Column]:
-    """The TRAITS of a match as 0 or 1. They cast no vote, but the classifier may learn from them."""
+    """The TRAITS of a match as 0 or 1. They cast no vote, but the classifier sees them."""
     flags = (
         match["before"].rlike(r"""[:=] *["']?\z"""),
         match["before"].rlike(r"(?:^|[.!?]\s+|\n)\z"),

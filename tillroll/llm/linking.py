@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import as_rows
 from tillroll.llm.batches import offsets_of
 from tillroll.llm.parity import bit_sketches, hamming_distances
 from tillroll.llm.spreading import with_totals

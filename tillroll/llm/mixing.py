@@ -14,12 +14,14 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import column_named
 from tillroll.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -73,7 +75,7 @@ class Mixture:
         joined, probability = self._with_probability(docs)
         kept = docs.drop("probability", "selected").columns
         return joined.select(
-            *(docs[f"`{name.replace('`', '``')}`"] for name in kept),
+            *map(column_named, kept),
             probability.alias("probability"),
             (_uniform(key, seed) < probability).alias("selected"),
         )
@@ -84,10 +86,11 @@ class Mixture:
         return joined.where(_uniform(key, seed) < probability).select(docs["*"])
 
     def _with_probability(self, docs: DataFrame) -> tuple[DataFrame, Column]:
-        fitted = pa.table({"_mixture_cell": self.cells, "_mixture_rate": self.probabilities})
+        cell, rate = (f"{name}_{uuid4().hex}" for name in ("cell", "rate"))
+        fitted = pa.table({cell: self.cells, rate: self.probabilities})
         rates = F.broadcast(docs.sparkSession.createDataFrame(fitted))
-        joined = docs.withColumn("_mixture_cell", self.cell).join(rates, "_mixture_cell", "left")
-        return joined, F.coalesce(rates["_mixture_rate"], F.lit(0.0))
+        joined = docs.withColumn(cell, self.cell).join(rates, cell, "left")
+        return joined, F.coalesce(rate, F.lit(0.0))
 
 
 def fit_mixture(
@@ -190,7 +193,8 @@ def _named_values(totals: DataFrame, name: str, marginal: Marginal) -> list[str]
     if not isinstance(marginal.target, Tempered):
         return [value for value in marginal.target if value is not None]
     sizes = totals.dropna(subset=[name]).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [row[name] for row in sizes.orderBy(F.desc("tokens"), name).take(marginal.target.largest)]
+    largest = sizes.orderBy(F.desc("tokens"), name).take(marginal.target.largest)
+    return [row[name] for row in largest]
 
 
 def _target_shares(marginal: Marginal, listed: list[str], tokens: np.ndarray) -> np.ndarray:

@@ -23,7 +23,6 @@ from tillroll.llm import label_model
 from tillroll.llm.labelers import KINDS, LABELERS, TRAITS, Kind, traits
 from tillroll.llm.spans import in_text_order, matches, replace_spans
 
-_FORMAT_VOTE = LABELERS.index("format")
 _CERTAIN = [kind.name for kind in KINDS if kind.certain]
 
 
@@ -124,10 +123,11 @@ def _fit(tally: list[tuple[list[int], int]]) -> SpanClassifier:
     counts = np.array([count for _, count in tally], float)
     votes = features[:, : len(LABELERS)]
     reliabilities = label_model.estimate_reliabilities(votes, counts)
+    as_voted = label_model.log_odds(np.r_[label_model.PRIOR, reliabilities])
     bias, *weights = label_model.fit_soft_labels(
         np.c_[np.ones(len(features)), features],
         label_model.posteriors(votes, reliabilities),
         counts,
-        start=np.r_[label_model.log_odds(np.r_[label_model.PRIOR, reliabilities]), [0] * len(TRAITS)],
+        start=np.r_[as_voted, np.zeros(len(TRAITS))],
     ).tolist()
     return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), bias, tuple(weights))

@@ -84,7 +84,7 @@ def in_text_order(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, tag: Callable[[Column], Column]) -> Column:
-    """Replace each span by its `tag`. Nothing of overlapping spans stays; nested ones get no tag."""
+    """Replace each span by its `tag`. Overlapping spans all go, and nested ones get no tag."""
 
     def spliced(placed: Column, wide: Column) -> Column:
         # With four bytes to a character, a cut takes no scan from the start of the text.

@@ -95,7 +95,7 @@ def pretoken_pieces(
 
 
 def _commonest(pieces: DataFrame, most: int) -> pa.Table:
-    """The short pre-tokens above the lowest power of two in frequency that leaves at most `most`."""
+    """Up to `most` of the commonest short pre-tokens, cut off at a power of two in frequency."""
     short = pieces.where(F.octet_length("pretoken") <= _LONGEST_BROADCAST_BYTES)
     magnitude = F.length(F.bin("frequency"))
     sizes = dict(short.groupBy(magnitude).count().collect())
