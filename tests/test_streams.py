@@ -24,7 +24,7 @@ from tillroll.settings import REPEATABLE
 from tillroll.sources.schemas import CHANGES, COLUMNS, HISTORY, PAYLOADS, RESULTS, SHOP_TABLES
 from tillroll.sources.shop import FILES_PER_BATCH_SETTING, stream_shop_table
 from tillroll.sources.store import Batch, Store
-from tillroll.streaming.dispatch import dispatch_feed
+from tillroll.streaming.dispatch import LATE_CHANGES, dispatch_feed
 from tillroll.streaming.monitors import ERROR_RATES, error_rates_feed
 from tillroll.streaming.results import results_feed
 
@@ -115,7 +115,7 @@ def test_payload_health_counts_every_post_once(spark, tmp_path, data_dir, monkey
 
 
 def test_streamed_posts_equal_a_replay(spark, tmp_path, awkward_dir, monkeypatch):
-    posts = sorted(read_table(awkward_dir, PAYLOADS), key=itemgetter("payload_id"))
+    posts = shuffled(awkward_dir, PAYLOADS)
     books = Books.open(awkward_dir)
     books.apply(posts)
     parts = thirds(printer_payloads=posts)
@@ -144,6 +144,27 @@ def test_streamed_dispatch_ignores_redelivered_changes(spark, tmp_path, awkward_
     assert_same_rows(landing.store.latest().read(HISTORY), expected)
 
 
+def test_pacing_a_shuffled_backlog_changes_nothing(spark, tmp_path, awkward_dir, configured):
+    for job, table in [("stream_dispatch", CHANGES), ("stream_results", PAYLOADS)]:
+        (tmp_path / job).mkdir()
+        landing = Landing(spark, tmp_path / job, awkward_dir, job, [table])
+        for part in thirds(**{table: shuffled(awkward_dir, table)}):
+            landing.land(**part)
+        with configured({FILES_PER_BATCH_SETTING: "2"}):
+            paced = landing.run()
+        assert_same_rows(paced, JOBS[job](spark, awkward_dir))
+
+
+def test_a_late_change_is_set_aside_but_not_a_redelivery(spark, tmp_path, empty_dir, caplog):
+    first, second, third = ({"change_id": n, **order(7, s)} for n, s in enumerate([2, 17, 5], 1))
+    landing = Landing(spark, tmp_path, empty_dir, "stream_dispatch", [CHANGES])
+    landing.run(order_changes=[first, third])
+    assert landing.run(order_changes=[first, second, second, third]).isEmpty()
+    late = landing.store.latest().read(LATE_CHANGES)
+    assert_same_rows(late.select("change_id", "orders_status", "applied_id"), [(2, 17, 3)])
+    assert "1 changes came after their successors" in caplog.text
+
+
 def test_each_streamed_receipt_finds_its_items(spark, tmp_path, make_shop):
     def changes(first_id, *statuses):
         return [{"change_id": n, **order(1, status)} for n, status in enumerate(statuses, first_id)]

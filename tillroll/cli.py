@@ -26,9 +26,12 @@ from tillroll.sources.shop import Shop
 from tillroll.sources.store import Store
 
 _COMMAND_HELP = {
+    "refresh": "take in the inbox's new orders and its current lines and totals",
     "dispatch": "send every order that is ready to print",
     "results": "apply the printer posts in the inbox",
     "retry": "send the orders again that failed according to the inbox's results",
+    "resend": "send again the unprinted orders that are requested or failed in either feed",
+    "resend-named": "send again only the unprinted orders that the inbox's requests name",
     "preview": "answer the inbox's preview requests without changing anything",
 }
 

@@ -11,7 +11,7 @@ from tillroll.operators.groups import lookup
 
 def requested_orders(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that any request names, each once. ID 0 stands for no ID."""
-    named = _with_order_ids(requests).select("orders_id").distinct()
+    named = with_order_ids(requests).select("orders_id").distinct()
     return orders.where(F.col("orders_id") != 0).join(named, "orders_id").to(orders.schema)
 
 
@@ -23,10 +23,11 @@ def resolve_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
         .otherwise(F.col("outcome"))
     )
     found = answers.withColumn("outcome", F.lit("ok"))
-    return lookup(_with_order_ids(requests), found, "orders_id", "left").select(
+    return lookup(with_order_ids(requests), found, "orders_id", "left").select(
         "request_id", "orders_id", outcome.alias("outcome"), *answers.drop("orders_id").columns
     )
 
 
-def _with_order_ids(requests: DataFrame) -> DataFrame:
+def with_order_ids(requests: DataFrame) -> DataFrame:
+    """Each request's ID and the order ID that it is read as."""
     return requests.select("request_id", leading_integer(F.col("order_id")).alias("orders_id"))

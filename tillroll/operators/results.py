@@ -56,6 +56,19 @@ def latest_result(results: DataFrame, *columns: str) -> DataFrame:
     return results.groupBy("orders_id").agg(last.alias("last")).select("orders_id", "last.*")
 
 
+def last_reports(results: DataFrame) -> DataFrame:
+    """Per order with a decisive result: the ARRIVAL of its `last_error` and `last_print`."""
+    arrival = F.struct(*ARRIVAL)
+    return (
+        results.where(is_decisive())
+        .groupBy("orders_id")
+        .agg(
+            F.max(F.when(is_error(), arrival)).alias("last_error"),
+            F.max(F.when(is_printed(), arrival)).alias("last_print"),
+        )
+    )
+
+
 def status_outcomes(results: DataFrame, settings: Settings) -> DataFrame:
     """The `new_status` each order ends with. A late error undoes an earlier print."""
     return latest_result(classify_results(results, settings), "new_status")

@@ -1,4 +1,8 @@
-"""Catching the orders snapshot up with the shop's change feed."""
+"""Catching the orders snapshot up with the shop's change feed.
+
+The merge and the dispatching stream keep one record of the feed between them, so a change takes
+effect once, whichever of the two sees it first.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +10,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import orders
+from tillroll.operators.selection import is_eligible
 from tillroll.plans.state import open_state
+from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.schemas import ORDERS
 from tillroll.sources.shop import Shop, Source
-from tillroll.sources.store import Replace, Upsert, Version
+from tillroll.sources.store import Append, Replace, Upsert, Version
 from tillroll.sources.workspace import materialize
 
-# Per order: the last change merged.
-MERGED_CHANGES = "merged_changes"
+# Per order: the last change applied, and whether it left the order ready to print.
+FEED_POSITIONS = "feed_positions"
+# The IDs of all changes dealt with, which tell a redelivery from a change that comes too late.
+SEEN_CHANGES = "seen_changes"
+
+
+def feed_positions(state: Version) -> DataFrame:
+    """Each order's `position` in the change feed."""
+    columns = "orders_id bigint, position struct<change_id: bigint, eligible: boolean>"
+    return state.read_or_empty(FEED_POSITIONS, columns)
 
 
 def merge_order_changes(
-    spark: SparkSession, source: Source, state_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    state_dir: str | None = None,
+    settings: Settings = REPEATABLE,
 ) -> DataFrame:
     """Write the next orders snapshot from the change feed, and say what happened to each order.
 
     A change is merged once. Otherwise an old change to ready would undo the dispatch that
-    followed it, and the order would be printed again.
+    followed it, and the order would be printed again. `change_id` is the order's last change,
+    whenever that was applied.
     """
     batch = open_state(spark, source, state_dir, attach=[ORDERS]).begin("merge_order_changes")
-    latest = orders.latest_changes(Shop.open(spark, source).changes)
-    fresh = materialize(_not_yet_merged(batch.base, latest))
+    changes = Shop.open(spark, source).changes
+    applied = feed_positions(batch.base).selectExpr("orders_id", "position.change_id AS applied_id")
+    fresh = materialize(
+        orders.latest_changes(changes)
+        .join(applied, "orders_id", "left")
+        .where("applied_id IS NULL OR change_id > applied_id")
+    )
     merged = orders.merge_order_changes(batch.base.read(ORDERS), fresh)
-    positions = fresh.select("orders_id", F.col("change_id").alias("merged_id"))
-    batch.write({ORDERS: Replace(merged.select("order.*")), MERGED_CHANGES: Upsert(positions)})
-    batch.publish()
-    shown = (f"order.{name}" for name in ("orders_id", *orders.FEED_FIELDS))
-    return merged.select(*shown, "change_id", "action")
-
-
-def _not_yet_merged(state: Version, latest: DataFrame) -> DataFrame:
-    if MERGED_CHANGES not in state:
-        return latest
+    position = F.struct("change_id", is_eligible(settings).eqNullSafe(True).alias("eligible"))
+    ids = changes.select("change_id")
+    batch.write(
+        {
+            ORDERS: Replace(merged.select("order.*")),
+            FEED_POSITIONS: Upsert(fresh.select("orders_id", position.alias("position"))),
+            SEEN_CHANGES: Append(batch.base.not_yet_in(SEEN_CHANGES, ids, "change_id").distinct()),
+        }
+    ).publish()
+    shown = ("orders_id", *orders.FEED_FIELDS)
     return (
-        latest.join(state.read(MERGED_CHANGES), "orders_id", "left")
-        .where("merged_id IS NULL OR change_id > merged_id")
-        .drop("merged_id")
+        merged.select(*(f"order.{name}" for name in shown), "change_id", "action")
+        .join(applied, "orders_id", "left")
+        .select(*shown, F.coalesce("change_id", "applied_id").alias("change_id"), "action")
     )

@@ -9,9 +9,10 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import time_literal
 from tillroll.operators import history, orders
 from tillroll.operators.pricing import HEADER_COLUMNS
 from tillroll.operators.receipts import ORDER_FIELDS, Receipts
@@ -22,7 +23,7 @@ from tillroll.plans.state import open_state
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.schemas import HISTORY, ORDERS, PRODUCTS, TOTALS
 from tillroll.sources.shop import Shop, Source
-from tillroll.sources.store import Append, Change, Replace, Store, Upsert
+from tillroll.sources.store import Append, Change, Replace, Store, Upsert, Version
 from tillroll.sources.workspace import materialize, no_rows, scratch_scope
 
 # Everything ever handed over. Headers and items belong together by `version` and `orders_id`.
@@ -30,7 +31,10 @@ SENT_RECEIPTS = "sent_receipts"
 SENT_ITEMS = "sent_items"
 # The failures that were answered with a retry, so that none is answered twice.
 RETRIED_FAILURES = "retried_failures"
+# The run times for which `dispatch_history` has logged the queue.
+LOGGED_RUNS = "logged_runs"
 
+DISPATCH = "batch_dispatch"
 DISPATCH_INPUTS = (ORDERS, PRODUCTS, TOTALS, HISTORY)
 
 
@@ -55,12 +59,36 @@ def dispatch_changes(batch: DataFrame, receipts: Receipts, version: int) -> dict
     }
 
 
+def reprint_changes(waiting: DataFrame, state: Version, settings: Settings) -> dict[str, Change]:
+    """Everything that sending these orders again changes: receipts, items and the log.
+
+    The orders pass through ready and back to sent within one version, so only their log shows
+    the reset and no other dispatch can pick them up.
+    """
+    receipts = Receipts.of(waiting, state.shop(), settings).settled()
+    reset = history.status_history(waiting, settings.ready_status, settings.retry_comment, settings)
+    return {
+        **handover(receipts.headers("n_items"), receipts.lines(), state.number + 1),
+        HISTORY: Append(reset.unionByName(history.dispatch_history(waiting, settings))),
+    }
+
+
+def sent_headers(published: Version) -> DataFrame:
+    """The headers that a version handed over."""
+    return published.read_written(SENT_RECEIPTS).select(*HEADER_COLUMNS)
+
+
+def is_waiting(settings: Settings) -> Column:
+    """Whether an order is at the printer and still wants its receipt."""
+    return (F.col("orders_status") == settings.sent_status) & wants_receipt()
+
+
 def dispatch(store: Store, settings: Settings) -> DataFrame:
     """Send every order that is ready to print and return the stored headers.
 
     With nothing to send, only the orders are read and nothing is published.
     """
-    batch = store.begin("dispatch")
+    batch = store.begin(DISPATCH)
     shop = batch.base.shop()
     with scratch_scope(store.spark):
         pending = materialize(eligible_orders(shop.orders, settings))
@@ -68,7 +96,7 @@ def dispatch(store: Store, settings: Settings) -> DataFrame:
         if not receipts.batch.size:
             return no_rows(store.spark, receipts.headers().schema)
         published = batch.write(dispatch_changes(pending, receipts, batch.number)).publish()
-    return published.read_written(SENT_RECEIPTS).select(*HEADER_COLUMNS)
+    return sent_headers(published)
 
 
 def failed_prints(results: DataFrame) -> DataFrame:
@@ -80,32 +108,22 @@ def failed_prints(results: DataFrame) -> DataFrame:
 def retry(store: Store, results: DataFrame, settings: Settings) -> DataFrame:
     """Send the failed orders again and return the stored headers, each with its last error.
 
-    The orders pass through ready and back to sent within one version, so only their log shows
-    the reset and no other dispatch can pick them up. A retry is a reprint by definition, and an
-    order is not retried again until the printer reports a new failure.
+    A retry is a reprint by definition, and an order is not retried again until the printer
+    reports a new failure.
     """
     settings = replace(settings.pinned(), allow_reprint=True)
     batch = store.begin("retry")
-    shop = batch.base.shop()
     failures = batch.base.not_yet_in(RETRIED_FAILURES, failed_prints(results), *ARRIVAL)
-    waiting = shop.orders.where((F.col("orders_status") == settings.sent_status) & wants_receipt())
+    waiting = batch.base.read(ORDERS).where(is_waiting(settings))
     with scratch_scope(store.spark):
         failed = materialize(waiting.select(*ORDER_FIELDS).join(failures, "orders_id"))
-        receipts = Receipts.of(failed, shop, settings).settled()
-        reset = history.status_history(
-            failed, settings.ready_status, settings.retry_comment, settings
-        )
         changes = {
-            **handover(receipts.headers("n_items"), receipts.lines(), batch.number),
-            HISTORY: Append(reset.unionByName(history.dispatch_history(failed, settings))),
+            **reprint_changes(failed, batch.base, settings),
             RETRIED_FAILURES: Append(failed.select(*failures.columns)),
         }
         published = batch.write(changes).publish()
-    return (
-        published.read_written(SENT_RECEIPTS)
-        .join(published.read_written(RETRIED_FAILURES), "orders_id")
-        .select(*HEADER_COLUMNS, "errorcode")
-    )
+    errors = published.read_written(RETRIED_FAILURES).select("orders_id", "errorcode")
+    return sent_headers(published).join(errors, "orders_id")
 
 
 def dispatch_receipts(
@@ -143,7 +161,7 @@ def resume_dispatch(
     sent entry in its log than its `step`.
     """
     store = open_state(spark, source, state_dir, attach=DISPATCH_INPUTS)
-    abandoned = store.begin("dispatch")
+    abandoned = store.begin(DISPATCH)
     before = abandoned.base.shop()
     pending = eligible_orders(before.orders, settings)
     with scratch_scope(spark):
@@ -188,14 +206,14 @@ def dispatch_history(
 ) -> DataFrame:
     """Log every pending order as sent and return the stored log.
 
-    A run is known by its run time, so repeating one appends nothing.
+    A run is known by its run time, so repeating one appends nothing. An earlier time is not a
+    repeat, since the shop's clock goes back once a year.
     """
     settings = settings.pinned()
     store = open_state(spark, source, state_dir, copy=[HISTORY], attach=[ORDERS])
-    job, run = "dispatch_history", int(f"{settings.run_time:%Y%m%d%H%M%S}")
-    batch = store.begin(job)
-    if batch.base.has_reached(job, run):
+    batch = store.begin("dispatch_history")
+    run = spark.range(1, numPartitions=1).select(time_literal(settings.now()).alias("run_time"))
+    if LOGGED_RUNS in batch.base and batch.base.not_yet_in(LOGGED_RUNS, run, "run_time").isEmpty():
         return batch.base.read(HISTORY)
-    pending = eligible_orders(batch.base.read(ORDERS), settings)
-    batch.write({HISTORY: Append(history.dispatch_history(pending, settings))})
-    return batch.publish({job: run}).read(HISTORY)
+    logged = history.dispatch_history(eligible_orders(batch.base.read(ORDERS), settings), settings)
+    return batch.write({HISTORY: Append(logged), LOGGED_RUNS: Append(run)}).publish().read(HISTORY)

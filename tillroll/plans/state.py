@@ -19,8 +19,9 @@ _CONTROL_AMOUNTS = {PRODUCTS: "final_price", TOTALS: "value"}
 
 
 def load(store: Store, shop: Shop, tables: Sequence[str] = SHOP_TABLES) -> Version:
-    """Copy tables into the store, unchanged, as one new version."""
-    return store.begin(LOAD).write({name: Replace(shop.table(name)) for name in tables}).publish()
+    """Copy tables into the store, unchanged but `clustered`, as one new version."""
+    copies = {name: Replace(clustered(shop.table(name))) for name in tables}
+    return store.begin(LOAD).write(copies).publish()
 
 
 def open_state(
@@ -50,14 +51,17 @@ def open_state(
 
 
 def compact(store: Store) -> Version:
-    """Rewrite the tables that have increments, without changing a row.
+    """Rewrite the tables that have increments or still lie in an export, without changing a row.
 
-    Reads then need no merge, and since the rows are clustered by order, a batch's ID ranges
-    skip most of the files.
+    Reads then need no merge, and the rows are `clustered`.
     """
     batch = store.begin("compact")
-    split_up = [name for name, table in batch.base.tables.items() if table.increments]
-    batch.write({name: Replace(_clustered(batch.base.read(name))) for name in split_up})
+    untidy = [
+        name
+        for name, table in batch.base.tables.items()
+        if table.increments or not table.base.startswith(f"{store.root}/tables/")
+    ]
+    batch.write({name: Replace(clustered(batch.base.read(name))) for name in untidy})
     return batch.publish()
 
 
@@ -73,7 +77,8 @@ def load_shop_snapshot(
     return control_totals(load(Store(spark, state_dir), Shop.open(spark, source)).shop())
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
+def clustered(rows: DataFrame) -> DataFrame:
+    """Lay rows out in ranges of orders, so that a batch's ID ranges skip most of the files."""
     if "orders_id" not in rows.columns:
         return rows.hint("rebalance")
     # The input partition as a second key lets one order's rows span several files.

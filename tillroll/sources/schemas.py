@@ -13,8 +13,11 @@ PAYLOADS = "printer_payloads"
 RESULTS = "printer_results"
 CHANGES = "order_changes"
 REQUESTS = "preview_requests"
+CLOSINGS = "printer_closings"
 
 SHOP_TABLES = (ORDERS, PRODUCTS, TOTALS, HISTORY, REGISTER)
+# What an order is priced from.
+CONTENT_TABLES = (PRODUCTS, TOTALS)
 
 COLUMNS: dict[str, dict[str, str]] = {
     ORDERS: {
@@ -83,6 +86,15 @@ COLUMNS: dict[str, dict[str, str]] = {
         "changed_at": "timestamp_ntz",
     },
     REQUESTS: {"request_id": "bigint", "order_id": "string"},
+    CLOSINGS: {
+        "closing_id": "bigint",
+        "series": "string",
+        "closed_at": "timestamp_ntz",
+        "first_counter": "bigint",
+        "last_counter": "bigint",
+        "n_receipts": "bigint",
+        "gross": "decimal(15,4)",
+    },
 }
 
 

@@ -33,13 +33,18 @@ def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> Stru
     return spark.read.parquet(path).schema
 
 
-def stream_shop_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of an export as a stream of the files that land in it, oldest first."""
+def stream_shop_table(
+    spark: SparkSession, data_dir: str, table: str, paced: bool = True
+) -> DataFrame:
+    """One table of an export as a stream of the files that land in it, oldest first.
+
+    Only a `paced` stream heeds the session's limit on the files in a batch.
+    """
     # A stream would read a missing column as nulls, so the files present are checked first.
     scan_shop_table(spark, data_dir, table)
     # By default the source ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(schemas.ddl(table)).option("maxFileAge", "36500d")
-    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
+    if paced and (files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None)):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(table_path(data_dir, "{" + table + "}"))
@@ -61,6 +66,7 @@ class Shop:
     results = _table(schemas.RESULTS)
     changes = _table(schemas.CHANGES)
     requests = _table(schemas.REQUESTS)
+    closings = _table(schemas.CLOSINGS)
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         """`read` opens a table by name; `Shop(spark.table)` works on a catalog."""

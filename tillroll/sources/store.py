@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tillroll.sources import files
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.shop import Shop
-from tillroll.sources.workspace import output_folder
+from tillroll.sources.workspace import no_rows, output_folder
 
 # A table's newest increments are folded into one when there are this many, to keep reads simple.
 MAX_INCREMENTS = 16
@@ -141,6 +141,12 @@ class Version:
             raise LookupError(f"version {self.number} of the store has no table {table}")
         return self.tables[table].read(self.spark)
 
+    def read_or_empty(self, table: str, columns: str) -> DataFrame:
+        """A table, or no rows with these DDL `columns` if it doesn't exist yet."""
+        if table in self:
+            return self.read(table)
+        return no_rows(self.spark, StructType.fromDDL(columns))
+
     def read_written(self, table: str) -> DataFrame:
         """Only the rows that this version appended to a table or upserted into it."""
         return self.tables[table].scan(self.spark, self.written[table])

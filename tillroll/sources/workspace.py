@@ -68,9 +68,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that depends on no file."""
+    """An empty table that depends on no file, and that the planner knows to be empty."""
     columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*columns)
+    return spark.range(0).select(*columns).limit(0)
 
 
 @contextmanager

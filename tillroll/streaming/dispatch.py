@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,31 +18,39 @@ from tillroll.operators.orders import (
     merge_order_changes,
 )
 from tillroll.operators.pricing import price_orders, receipt_headers
-from tillroll.operators.selection import OrderFilter, is_eligible
+from tillroll.operators.selection import OrderFilter, eligible_orders, is_eligible
+from tillroll.plans.changes import FEED_POSITIONS, SEEN_CHANGES, feed_positions
 from tillroll.plans.dispatch import SENT_RECEIPTS, handover
 from tillroll.plans.receipts import WITH_REPRINTS
 from tillroll.plans.state import open_state
 from tillroll.settings import Settings
-from tillroll.sources.schemas import CHANGES, HISTORY, ORDERS, PRODUCTS, TOTALS
-from tillroll.sources.shop import Shop, stream_shop_table
+from tillroll.sources import files
+from tillroll.sources.schemas import CHANGES, CONTENT_TABLES, HISTORY, ORDERS
+from tillroll.sources.shop import Shop, scan_shop_table, stream_shop_table, table_path
 from tillroll.sources.store import Append, Change, Upsert, Version
 from tillroll.sources.workspace import materialize
 from tillroll.streaming.publishing import Feed
 
-# Per order: the last change applied, and whether it left the order ready to print.
-FEED_POSITIONS = "feed_positions"
+logger = logging.getLogger(__name__)
 
+# The changes that first arrived after a later change of their order, for an operator to review.
+LATE_CHANGES = "late_changes"
 
-def dispatch_feed(changes: DataFrame, settings: Settings) -> Feed:
+
+def dispatch_feed(changes: DataFrame, settings: Settings, data_dir: str | None = None) -> Feed:
     """Dispatch from a stream of order changes.
 
-    An order's changes must arrive in `change_id` order from batch to batch. Within a batch
-    their order is free, and a change may be delivered again at any time. If the store holds the
-    orders table, that is kept current too, so a batch dispatch will not send the same orders.
+    Within a batch the changes may come in any order, and one may be delivered again at any time.
+    A receipt cannot be taken back, so a change that arrives in a later batch than its successor
+    is not applied: it goes to LATE_CHANGES, with a warning.
+
+    Orders are priced from the stored lines and totals, and those that have none there yet from
+    the export in `data_dir`. If the store holds the orders table, that is kept current too, so a
+    batch dispatch will not send the same orders.
     """
     eligible = is_eligible(settings).eqNullSafe(True).alias("eligible")
     judged = changes.select("change_id", "orders_id", *FEED_FIELDS, eligible)
-    return Feed("dispatch", judged, partial(_dispatch_changes, settings=settings))
+    return Feed("dispatch", judged, partial(_dispatch_changes, settings, data_dir))
 
 
 def stream_dispatch(
@@ -51,37 +60,70 @@ def stream_dispatch(
     state_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Dispatch from the change feed and return one receipt per change that caused one."""
-    store = open_state(spark, data_dir, state_dir, attach=[PRODUCTS, TOTALS, HISTORY])
-    state = dispatch_feed(stream_shop_table(spark, data_dir, CHANGES), settings).run(store, every)
+    """Dispatch from the change feed and return one receipt per change that caused one.
+
+    Each batch takes all the files that wait, because their age says nothing about their IDs.
+    """
+    orders = [ORDERS] if files.exists(spark, table_path(data_dir, ORDERS)) else []
+    store = open_state(spark, data_dir, state_dir, attach=[*orders, *CONTENT_TABLES, HISTORY])
+    changes = stream_shop_table(spark, data_dir, CHANGES, paced=False)
     return (
-        state.read(SENT_RECEIPTS)
+        dispatch_feed(changes, settings, data_dir)
+        .run(store, every)
+        .read(SENT_RECEIPTS)
         .where(F.col("change_id").isNotNull())
         .select("change_id", "orders_id", "step", "total", "card", "cash", "nip")
     )
 
 
-def _dispatch_changes(state: Version, rows: DataFrame, settings: Settings) -> dict[str, Change]:
+def _dispatch_changes(
+    settings: Settings, data_dir: str | None, state: Version, rows: DataFrame
+) -> dict[str, Change]:
     settings = settings.pinned()
-    fresh = _fresh_changes(state, materialize(rows, state.spark))
+    unseen = materialize(state.not_yet_in(SEEN_CHANGES, rows, "change_id"), state.spark)
+    batch = OrderFilter.of(unseen.select("orders_id").distinct())
+    placed = Groups.of(unseen, "orders_id").lookup(_standing(state, batch, settings), "left")
+    fresh = placed.where(F.expr("applied_id IS NULL OR change_id > applied_id"))
     causes = materialize(_becoming_eligible(fresh))
     position = F.max(F.struct("change_id", "eligible")).alias("position")
     changes = {
-        **handover(*_receipts(causes, state.shop(), settings), state.number + 1),
+        **handover(*_receipts(causes, state, data_dir, settings), state.number + 1),
         HISTORY: Append(dispatch_history(causes, settings)),
         FEED_POSITIONS: Upsert(fresh.summarize([], position)),
+        SEEN_CHANGES: Append(unseen.select("change_id")),
     }
     if ORDERS in state:
-        changes[ORDERS] = Upsert(_changed_orders(state.read(ORDERS), fresh.rows(), settings))
+        orders = batch.restrict_to_batch(state.read(ORDERS))
+        changes[ORDERS] = Upsert(_changed_orders(orders, fresh.rows(), settings))
+    late = placed.rows().where("change_id < applied_id").drop("was_sent").distinct()
+    if FEED_POSITIONS in state and (n_late := late.count()):
+        logger.warning("%d changes came after their successors; see %s", n_late, LATE_CHANGES)
+        changes[LATE_CHANGES] = Append(late)
     return changes
 
 
+def _standing(state: Version, batch: OrderFilter, settings: Settings) -> DataFrame:
+    """Per order: the last change applied, and whether the order `was_sent` as that left it.
+
+    One that a merge made ready has not been sent until a dispatch has taken it.
+    """
+    standing = batch.restrict_to_batch(feed_positions(state)).selectExpr(
+        "orders_id", "position.change_id AS applied_id", "position.eligible AS was_sent"
+    )
+    if ORDERS not in state or FEED_POSITIONS not in state:
+        return standing
+    waiting = eligible_orders(batch.restrict_to_batch(state.read(ORDERS)), settings)
+    return standing.join(
+        waiting.selectExpr("orders_id", "true AS waiting"), "orders_id", "left"
+    ).selectExpr("orders_id", "applied_id", "was_sent AND waiting IS NULL AS was_sent")
+
+
 def _becoming_eligible(fresh: Groups) -> DataFrame:
     """The changes that cause a dispatch, each numbered as its order's `attempt` in this batch.
 
     A copy within the batch sorts right behind its original, so it never starts a dispatch.
     """
-    was_eligible = F.coalesce("previous_eligible", "position.eligible", F.lit(False))
+    was_eligible = F.coalesce("previous_eligible", "was_sent", F.lit(False))
     return (
         fresh.ordered_by("change_id")
         .with_previous("previous_eligible", F.col("eligible"))
@@ -92,10 +134,12 @@ def _becoming_eligible(fresh: Groups) -> DataFrame:
     )
 
 
-def _receipts(causes: DataFrame, shop: Shop, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _receipts(
+    causes: DataFrame, state: Version, data_dir: str | None, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
     """A header per cause, and the items once per order however often the batch sends it."""
     orders = causes.where(F.col("attempt") == 1).select("orders_id")
-    shop = OrderFilter.of(orders).narrow(shop)
+    shop = Shop(partial(_rows_for_pricing, state, data_dir, OrderFilter.of(orders)))
     priced = materialize(reprint_steps(price_orders(orders, shop, settings), shop, settings))
     sent = lookup(causes, priced, "orders_id")
     if settings.allow_reprint:
@@ -104,21 +148,23 @@ def _receipts(causes: DataFrame, shop: Shop, settings: Settings) -> tuple[DataFr
     return headers, receipt_lines(priced, shop.products, settings)
 
 
+def _rows_for_pricing(
+    state: Version, data_dir: str | None, batch: OrderFilter, table: str
+) -> DataFrame:
+    """A batch's stored rows, and the export's lines or totals of orders that have none stored."""
+    spark, stored = state.spark, batch.restrict_to_batch(state.read(table))
+    if data_dir is None or table not in CONTENT_TABLES:
+        return stored
+    path = files.qualified(spark, table_path(data_dir, table))
+    if path == state.tables[table].base or not files.exists(spark, path):
+        return stored
+    exported = batch.restrict_to_batch(scan_shop_table(spark, data_dir, table))
+    known = stored.selectExpr("orders_id", "true AS known").distinct()
+    new = lookup(exported, known, "orders_id", "left").where("known IS NULL").drop("known")
+    return stored.unionByName(materialize(new))
+
+
 def _changed_orders(orders: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:
     """The orders after their last change. One that is left ready has been sent by now."""
-    batch = OrderFilter.of(changes.select("orders_id").distinct())
-    merged = merge_order_changes(batch.restrict_to_batch(orders), latest_changes(changes))
+    merged = merge_order_changes(orders, latest_changes(changes))
     return mark_dispatched(merged.where("change_id IS NOT NULL").select("order.*"), settings)
-
-
-def _fresh_changes(state: Version, changes: DataFrame) -> Groups:
-    """The changes past their order's stored `position`, which is null for a new order."""
-    if FEED_POSITIONS not in state:
-        nowhere = F.lit(None).cast("struct<change_id: bigint, eligible: boolean>")
-        return Groups.of(changes.withColumn("position", nowhere), "orders_id")
-    batch = OrderFilter.of(changes.select("orders_id").distinct())
-    return (
-        Groups.of(changes, "orders_id")
-        .lookup(batch.restrict_to_batch(state.read(FEED_POSITIONS)), "left")
-        .where(F.col("position").isNull() | (F.col("change_id") > F.col("position.change_id")))
-    )

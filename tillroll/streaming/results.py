@@ -16,7 +16,7 @@ from tillroll.streaming.publishing import Feed
 
 
 def results_feed(posts: DataFrame, settings: Settings) -> Feed:
-    """Apply a stream of raw posts, which must arrive in `payload_id` order from batch to batch."""
+    """Apply a stream of raw posts. They count by `payload_id`, in whatever order they arrive."""
     return Feed("results", posts, partial(post_changes, settings=settings))
 
 
