@@ -54,6 +54,8 @@ def empty_checks(request, spark, empty_dir):
         answer = JOBS[name](spark, empty_dir)
         if has_definition(name):
             assert_matches_definition(answer, name, empty_dir)
+        elif name == "dispatch_responses":
+            assert [row.n_receipts for row in answer.collect()] == [0]
         else:
             assert answer.collect() == []
 

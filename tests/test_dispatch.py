@@ -59,10 +59,19 @@ def test_responses_wrap_the_receipts_and_can_be_served_again(spark, awkward_dir,
             yield 2, page, len(elements), envelope.format("".join(elements))
 
     assert_same_rows(dispatch_responses(spark, awkward_dir, state_dir=state_dir), pages(1000))
-    assert dispatch_responses(spark, awkward_dir, state_dir=state_dir).isEmpty()
+    idle = dispatch_responses(spark, awkward_dir, state_dir=state_dir)
+    assert_same_rows(idle, [(2, 0, 0, envelope.format(""))])
     state = Store(spark, state_dir).latest()
     assert_same_rows(printer_responses(state, REPEATABLE, page_ids=10), pages(10))
 
+    small = sorted(printer_responses(state, REPEATABLE, page_bytes=2000).collect())
+    bodies = [row.document.split("<receipts>")[1].split("</receipts>")[0] for row in small]
+    assert "".join(bodies) == "".join(row.xml for row in exported)
+    assert len({row.page for row in small}) == len(small) > len([*pages(1000)])
+    for body in bodies:
+        after_the_first = "<receipt ".join(["", *body.split("<receipt ")[2:]])
+        assert len(after_the_first.encode()) < 2000
+
 
 def test_the_real_clock_stamps_a_dispatch_without_a_run_time(spark, make_shop, state_dir):
     start = datetime.now().replace(microsecond=0)
@@ -154,13 +163,19 @@ def test_only_a_new_run_appends_to_the_log(spark, make_shop, state_dir):
     assert [dispatch_history(spark, shop, run, state_dir).count() for run in runs] == [1, 1, 2, 2]
 
 
+def test_a_run_after_the_clock_went_back_is_a_new_run(spark, make_shop, state_dir):
+    shop = make_shop(shop_orders=[order(1)])
+    runs = [replace(REPEATABLE, run_time=datetime(2023, 10, 29, 2, m)) for m in (50, 10, 10)]
+    assert [dispatch_history(spark, shop, run, state_dir).count() for run in runs] == [1, 2, 2]
+
+
 def test_merging_keeps_other_columns_and_is_idempotent(spark, awkward_dir, state_dir):
     shop = altered(spark, awkward_dir, shop_orders=lambda t: t.withColumn("action", F.lit("gift")))
     merged = {row.orders_id: row for row in merge_order_changes(spark, shop, state_dir).collect()}
     before = {row.orders_id: row for row in shop.orders.collect()}
     expected = [(*row[:5], *before.get(n, [None] * 9)[5:]) for n, row in merged.items()]
     again = merge_order_changes(spark, shop, state_dir)
-    assert {row.action for row in again.collect()} == {"unchanged"}
+    assert_same_rows(again, [(*row[:-1], "unchanged") for row in merged.values()])
     assert_same_rows(Store(spark, state_dir).latest().read(ORDERS), expected)
 
 

@@ -1,8 +1,9 @@
 """Receipts as whole documents: nested records, and the XML that the printer reads.
 
-A document is one value, which Spark limits to 2 GB. Its items are sorted and rendered in chunks
-spread over the cluster, and only the finished chunks meet in one task. Everything else, dispatch
-included, works on the flat `receipt_lines` and has no such limit.
+A document is one value, which Spark limits to 2 GB. An ordinary order's items are put together in
+the task that numbered them. Those of a hot order are rendered in chunks spread over the cluster,
+and only the finished chunks meet in one task. Everything else, dispatch included, works on the
+flat `receipt_lines` and has no such limit.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from tillroll.functions.columns import columns_as_text
 from tillroll.functions.markup import element, escape, start_tag
 from tillroll.functions.money import money_text, or_zero
 from tillroll.functions.text import or_empty
-from tillroll.operators.items import ITEM_FIELDS, printable_lines
+from tillroll.operators.groups import Groups
+from tillroll.operators.items import ITEM_FIELDS, printable_fields
 from tillroll.settings import Settings
 
 _CHUNK_ROWS = 1000
@@ -27,33 +29,55 @@ _RECEIPT_KEY = ("version", "change_id", "orders_id")
 Merge = Callable[[Column], Column]
 
 
-def nest_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each receipt's `items` as a list in print order, empty if it has none."""
-    item = F.array(F.struct("line_no", *ITEM_FIELDS))
-    chunks = _chunks(lines, ["orders_id"], "line_no", item, F.flatten)
-    items = _assemble(chunks, ["orders_id"], "items", F.flatten)
-    nested = headers.join(items, "orders_id", "left")
-    return nested.withColumn("items", F.coalesce("items", F.array()))
+def nest_items(headers: DataFrame, goods: Groups) -> DataFrame:
+    """Replace each header's `shipping` by all its `items` in print order, empty if it has none."""
+    fields = ("line_no", *ITEM_FIELDS)
+    gathered = _gather(goods, "line_no", F.array(F.struct(*fields)), F.flatten)
+    shipping = F.when(F.col("shipping").isNotNull(), F.struct(*(f"shipping.{f}" for f in fields)))
+    items = F.concat(F.coalesce("piece", F.array()), F.array_compact(F.array(shipping)))
+    nested = headers.join(gathered, "orders_id", "left")
+    return nested.withColumn("items", items).drop("shipping", "piece")
 
 
-def receipts_xml(headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    """Each receipt's key and one line of `xml`, from headers that have their `n_items`.
+def receipts_xml(headers: Groups, items: Groups, settings: Settings) -> DataFrame:
+    """Each receipt's key and one line of `xml`, from headers and items grouped by one column.
 
-    The tags go on the first and last chunk, so a long receipt is only put together once.
+    The headers have their `n_items`, and a `shipping` item unless that is among the `items`.
     """
-    receipt_key = [name for name in _RECEIPT_KEY if name in headers.columns]
-    items_key = [name for name in _RECEIPT_KEY if name in lines.columns]
-    fields = {name: F.col(name) for name in ITEM_FIELDS} | {"name": escape(F.col("name"))}
-    items = _chunks(
-        printable_lines(lines, settings), items_key, "line_no", element("item", fields), _one_text
+
+    def item_xml(item: Column) -> Column:
+        fields = printable_fields(item, settings)
+        return element("item", fields | {"name": escape(fields["name"])})
+
+    key, columns, n_items = items.key, headers.regular.columns, F.col("n_items")
+    receipt_key = [name for name in _RECEIPT_KEY if name in columns]
+    start = start_tag("receipt", _header_attributes(columns), n_items == 0)
+    end, last_line = F.when(n_items > 0, "</receipt>"), n_items
+    if "shipping" in columns:
+        is_shipped = F.col("shipping").isNotNull()
+        end = F.concat_ws("", F.when(is_shipped, item_xml(F.col("shipping"))), end)
+        last_line -= is_shipped.cast("int")
+
+    item, is_long = item_xml(F.struct(*ITEM_FIELDS)), F.col(key).isin(*items.hot_keys)
+    bodies = _merged(items.regular.withColumn("piece", item), [key], "line_no", _one_text)
+    ordinary = (
+        headers.where(~is_long)
+        .lookup(bodies, "left")
+        .rows()
+        .select(*receipt_key, F.concat_ws("", start, "piece", end).alias("xml"))
     )
-    chunk, n_items = or_zero("chunk"), F.col("n_items")
-    start = F.when(chunk == 0, start_tag("receipt", _header_attributes(headers), n_items == 0))
-    end = F.when((chunk == _chunk_of(n_items)) & (n_items > 0), "</receipt>")
-    tagged = headers.join(items, items_key, "left").withColumn(
-        "piece", F.concat_ws("", start, "piece", end)
+    if items.hot is None:
+        return ordinary
+    # The tags go on the first and last chunk, so a long receipt is only put together once.
+    chunk = or_zero("chunk")
+    start, end = F.when(chunk == 0, start), F.when(chunk == _chunk_of(last_line), end)
+    tagged = (
+        headers.rows()
+        .where(is_long)
+        .join(_chunks(items, "line_no", item, _one_text), key, "left")
+        .withColumn("piece", F.concat_ws("", start, "piece", end))
     )
-    return _assemble(tagged, receipt_key, "xml", _one_text)
+    return ordinary.union(_merged(tagged, receipt_key, "chunk", _one_text))
 
 
 def response_document(receipts: Column) -> Column:
@@ -62,14 +86,13 @@ def response_document(receipts: Column) -> Column:
     return F.concat_ws("", start, receipts, F.lit("</receipts></root>"))
 
 
-def debug_xml(orders: DataFrame, totals: DataFrame) -> DataFrame:
+def debug_xml(orders: DataFrame, totals: Groups) -> DataFrame:
     """Each order's raw columns and its totals rows, which have a `pos`, as one line of XML."""
-    row = _raw_element("row", totals.select("class", "title", "value"))
-    chunks = _chunks(totals, ["orders_id"], "pos", row, _one_text)
-    children = F.concat("order_row", element("orders_total", {}, F.col("totals_rows")))
+    row = _raw_element("row", totals.regular.select("class", "title", "value"))
+    children = F.concat("order_row", element("orders_total", {}, F.col("piece")))
     return (
         orders.select("orders_id", _raw_element("orders_row", orders).alias("order_row"))
-        .join(_assemble(chunks, ["orders_id"], "totals_rows", _one_text), "orders_id", "left")
+        .join(_gather(totals, "pos", row, _one_text), "orders_id", "left")
         .select("orders_id", element("debug", {}, children).alias("debug_xml"))
     )
 
@@ -79,10 +102,10 @@ def in_order(column: str, position: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, column)))[column]
 
 
-def _header_attributes(headers: DataFrame) -> dict[str, Column]:
+def _header_attributes(columns: Sequence[str]) -> dict[str, Column]:
     """A receipt's attributes in the printer's order. Previews also show the order's status."""
     identity = {"id": F.col("orders_id").cast("string")}
-    if "orders_status" in headers.columns:
+    if "orders_status" in columns:
         identity["orders_status"] = or_empty(F.col("orders_status").cast("string"))
     return {
         **identity,
@@ -101,19 +124,23 @@ def _raw_element(name: str, rows: DataFrame) -> Column:
     return element(name, {key: escape(text) for key, text in columns_as_text(rows).items()})
 
 
-def _chunks(
-    rows: DataFrame, key: Sequence[str], position: str, piece: Column, merge: Merge
-) -> DataFrame:
-    """Merge the pieces of consecutive rows into one `piece` per key and `chunk`."""
-    return (
-        rows.withColumn("piece", piece)
-        .groupBy(*key, _chunk_of(F.col(position)).alias("chunk"))
-        .agg(merge(in_order("piece", position)).alias("piece"))
-    )
+def _gather(groups: Groups, position: str, piece: Column, merge: Merge) -> DataFrame:
+    """Merge the pieces of each group's rows into one `piece`."""
+    regular = _merged(groups.regular.withColumn("piece", piece), [groups.key], position, merge)
+    if groups.hot is None:
+        return regular
+    chunks = _chunks(groups, position, piece, merge)
+    return regular.union(_merged(chunks, [groups.key], "chunk", merge))
+
+
+def _chunks(groups: Groups, position: str, piece: Column, merge: Merge) -> DataFrame:
+    """Merge the pieces of consecutive rows into one `piece` per hot key and `chunk`."""
+    chunk = _chunk_of(F.col(position)).alias("chunk")
+    return _merged(groups.hot.withColumn("piece", piece), [groups.key, chunk], position, merge)
 
 
-def _assemble(chunks: DataFrame, key: Sequence[str], name: str, merge: Merge) -> DataFrame:
-    return chunks.groupBy(*key).agg(merge(in_order("piece", "chunk")).alias(name))
+def _merged(rows: DataFrame, key: Sequence[Column | str], position: str, merge: Merge) -> DataFrame:
+    return rows.groupBy(*key).agg(merge(in_order("piece", position)).alias("piece"))
 
 
 def _chunk_of(position: Column) -> Column:

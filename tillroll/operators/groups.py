@@ -93,8 +93,12 @@ class Groups:
 
     def where(self, condition: Column) -> Groups:
         """Keep the rows that meet a condition."""
-        hot = None if self.hot is None else self.hot.where(condition)
-        return replace(self, regular=self.regular.where(condition), hot=hot)
+        return self.transform(lambda rows: rows.where(condition))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        """Apply a step that works row by row and keeps the key."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, regular=step(self.regular), hot=hot)
 
     def lookup(self, per_key: DataFrame, how: str = "inner") -> Groups:
         """Join a table with at most one row per key; `how` is inner, left or left_semi."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import (
@@ -36,11 +36,10 @@ def product_lines(products: DataFrame) -> DataFrame:
     )
 
 
-def shipping_lines(priced: DataFrame, settings: Settings) -> DataFrame:
-    """One item for each order whose shipping costs anything. The charge is gross already."""
+def shipping_item(settings: Settings) -> Column:
+    """A priced order's last item if its shipping costs anything. The charge is gross already."""
     charge = shipping_item_total()
-    return priced.where(charge.isNotNull()).select(
-        "orders_id",
+    item = F.struct(
         (F.col("n_lines") + 1).cast("int").alias("line_no"),
         F.lit(True).alias("is_shipping"),
         F.coalesce("shipping_title", F.lit(settings.shipping_name)).alias("name"),
@@ -49,16 +48,22 @@ def shipping_lines(priced: DataFrame, settings: Settings) -> DataFrame:
         F.lit(settings.shipping_vat).alias("vatrate"),
         charge.alias("total"),
     )
+    return F.when(charge.isNotNull(), item)
+
+
+def shipping_lines(priced: DataFrame, settings: Settings) -> DataFrame:
+    """One item for each order whose shipping costs anything."""
+    charged = priced.where(shipping_item_total().isNotNull())
+    return charged.withColumn("item", shipping_item(settings)).select("orders_id", "item.*")
 
 
-def sequence_lines(priced: DataFrame, lines: DataFrame) -> DataFrame:
+def sequence_lines(priced: DataFrame, lines: DataFrame) -> Groups:
     """The product lines of the priced orders, with their `line_no` and the order's correction."""
     return (
         Groups.of(lines, "orders_id")
         .lookup(priced.select(*_CORRECTION))
         .ordered_by("orders_products_id")
         .numbered("line_no")
-        .rows()
     )
 
 
@@ -68,15 +73,20 @@ def adjust_last_line(lines: DataFrame) -> DataFrame:
     return lines.withColumn("total", to_money(F.col("total") + or_zero(share)))
 
 
+def product_items(priced: DataFrame, products: DataFrame) -> Groups:
+    """The items of the priced orders but for shipping, still grouped by order."""
+    place = "orders_id", F.col("line_no").cast("int"), F.lit(False).alias("is_shipping")
+    return sequence_lines(priced, product_lines(products)).transform(
+        lambda lines: adjust_last_line(lines).select(*place, *ITEM_FIELDS)
+    )
+
+
 def receipt_lines(priced: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
     """All items of the priced orders, one per row, so an order may be of any size.
 
     `priced` is read several times and should be materialized.
     """
-    goods = adjust_last_line(sequence_lines(priced, product_lines(products))).select(
-        "orders_id", F.col("line_no").cast("int"), F.lit(False).alias("is_shipping"), *ITEM_FIELDS
-    )
-    return goods.unionByName(shipping_lines(priced, settings))
+    return product_items(priced, products).rows().unionByName(shipping_lines(priced, settings))
 
 
 def rate_subtotals(
@@ -104,15 +114,19 @@ def rate_subtotals(
     return goods.select(*columns).unionByName(shipping.select(*columns))
 
 
+def printable_fields(item: Column, settings: Settings) -> dict[str, Column]:
+    """An item's fields as the printer takes them: numbers as text and the name cut to size."""
+    return {
+        "name": cut_to_bytes(item["name"], settings.name_bytes),
+        "price": money_text(item["price"]),
+        "quantity": quantity_text(item["quantity"]),
+        "vatrate": item["vatrate"],
+        "total": money_text(item["total"]),
+    }
+
+
 def printable_lines(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Items as the printer takes them: numbers as text, names cut to size and `truncated`."""
-    name = F.col("name")
-    return lines.withColumns(
-        {
-            "truncated": F.octet_length(name) > settings.name_bytes,
-            "name": cut_to_bytes(name, settings.name_bytes),
-            "price": money_text(F.col("price")),
-            "quantity": quantity_text(F.col("quantity")),
-            "total": money_text(F.col("total")),
-        }
-    )
+    """Items with their `printable_fields`, and whether the name was `truncated`."""
+    truncated = F.octet_length("name") > settings.name_bytes
+    fields = printable_fields(F.struct(*ITEM_FIELDS), settings)
+    return lines.withColumns({"truncated": truncated, **fields})

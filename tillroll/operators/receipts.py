@@ -6,9 +6,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.documents import receipts_xml
+from tillroll.operators.documents import nest_items, receipts_xml
+from tillroll.operators.groups import Groups
 from tillroll.operators.history import reprint_steps
-from tillroll.operators.items import receipt_lines
+from tillroll.operators.items import product_items, receipt_lines, shipping_item
 from tillroll.operators.pricing import price_orders, receipt_headers
 from tillroll.operators.selection import OrderFilter, eligible_orders
 from tillroll.settings import Settings
@@ -60,6 +61,17 @@ class Receipts:
         """One row per item."""
         return receipt_lines(self.priced, self.tables.products, self.settings)
 
+    def nested(self) -> DataFrame:
+        """One row per receipt, with its `items`."""
+        return nest_items(self._shipped_headers(), product_items(self.priced, self.tables.products))
+
     def xml(self, *carried: str) -> DataFrame:
         """One (`orders_id`, `xml`) row per receipt."""
-        return receipts_xml(self.headers("n_items", *carried), self.lines(), self.settings)
+        headers = Groups("orders_id", self._shipped_headers("n_items", *carried))
+        goods = product_items(self.priced, self.tables.products)
+        return receipts_xml(headers, goods, self.settings)
+
+    def _shipped_headers(self, *carried: str) -> DataFrame:
+        """The headers with their `shipping` item, so that the products need no regrouping."""
+        priced = self.priced.withColumn("shipping", shipping_item(self.settings))
+        return replace(self, priced=priced).headers("shipping", *carried)

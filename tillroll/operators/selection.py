@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranges import range_cuts
 from tillroll.session import broadcast_threshold
 from tillroll.settings import Settings
 from tillroll.sources.shop import Shop
@@ -69,6 +70,10 @@ class OrderFilter:
         wanted = F.broadcast(self.ids.toDF("wanted_id"))
         return near.join(wanted, F.col("orders_id") == F.col("wanted_id"), "left_semi")
 
+    def cuts(self, orders_per_range: int) -> list[int]:
+        """The IDs that cut the batch into ranges of about so many orders."""
+        return range_cuts(self.ids, "orders_id", -(-self.size // orders_per_range))
+
     def narrow(self, shop: Shop) -> Shop:
         """The shop with this filter on every table."""
         return Shop(lambda table: self.restrict_to_batch(shop.table(table)))

@@ -52,7 +52,7 @@ def totals_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Every totals row of the requested orders, numbered in display order."""
     shop = Shop.open(spark, source)
     orders = materialize(requested_orders(shop.requests, shop.orders.select("orders_id")))
-    return _numbered_totals(orders, OrderFilter.of(orders).narrow(shop))
+    return _numbered_totals(orders, OrderFilter.of(orders).narrow(shop)).rows()
 
 
 def order_attributes(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,12 +67,12 @@ def _first_attempts(orders: DataFrame, shop: Shop, settings: Settings) -> Receip
     return Receipts.of(orders, shop, replace(settings, allow_reprint=False)).settled()
 
 
-def _numbered_totals(orders: DataFrame, shop: Shop) -> DataFrame:
+def _numbered_totals(orders: DataFrame, shop: Shop) -> Groups:
+    shown = "orders_id", F.col("pos").cast("int"), "class", "title", "value"
     return (
         Groups.of(shop.totals, "orders_id")
         .lookup(orders.select("orders_id"), "left_semi")
         .ordered_by(*DISPLAY_ORDER)
         .numbered("pos")
-        .rows()
-        .select("orders_id", F.col("pos").cast("int"), "class", "title", "value")
+        .transform(lambda rows: rows.select(*shown))
     )

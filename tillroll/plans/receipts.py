@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT_SUM
-from tillroll.operators import documents, history, items, pricing, totals
+from tillroll.operators import history, items, pricing, totals
 from tillroll.operators.receipts import Receipts
 from tillroll.operators.selection import OrderFilter, eligible_orders
 from tillroll.settings import REPEATABLE, SHIPPING_CLASS, TOTAL_CLASS, Settings
@@ -113,8 +113,7 @@ def receipt_documents(
     spark: SparkSession, source: Source, settings: Settings = WITH_EXEMPT_SHIPPING
 ) -> DataFrame:
     """Each pending receipt as one nested record; by default with reprints and exempt shipping."""
-    receipts = Receipts.pending(Shop.open(spark, source), settings).settled()
-    return documents.nest_items(receipts.headers(), receipts.lines())
+    return Receipts.pending(Shop.open(spark, source), settings).settled().nested()
 
 
 def export_receipts_xml(
@@ -122,9 +121,10 @@ def export_receipts_xml(
     source: Source,
     settings: Settings = REPEATABLE,
     export_dir: str | None = None,
+    receipts_per_file: int = 100_000,
 ) -> DataFrame:
     """Write all pending receipts to a new folder as printer XML and return what it holds."""
     receipts = Receipts.pending(Shop.open(spark, source), settings).settled()
     export_dir = export_dir or output_folder(spark, "receipts-xml")
-    write_receipt_files(receipts.xml(), export_dir)
+    write_receipt_files(receipts.xml(), export_dir, receipts.batch.cuts(receipts_per_file))
     return read_receipt_files(spark, export_dir)

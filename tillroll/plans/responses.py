@@ -6,43 +6,59 @@ for word, instead of leaving its orders stranded at sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.operators.documents import in_order, receipts_xml, response_document
+from tillroll.operators.groups import Groups
 from tillroll.plans.dispatch import DISPATCH_INPUTS, SENT_ITEMS, SENT_RECEIPTS, dispatch
 from tillroll.plans.state import open_state
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Source
 from tillroll.sources.store import Version
-from tillroll.sources.workspace import no_rows
-
-_COLUMNS = "version bigint, page bigint, n_receipts bigint, document string"
 
 
 def printer_responses(
-    state: Version, settings: Settings, after_version: int = 0, page_ids: int = 1000
+    state: Version,
+    settings: Settings,
+    after_version: int = 0,
+    page_ids: int = 1000,
+    page_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The receipts sent after a version, as documents to serve by `version` and then `page`.
 
     A page covers `page_ids` consecutive order IDs, or change IDs for receipts from the change
-    feed. That bounds the receipts in a document without numbering them all.
+    feed, which bounds it without numbering all receipts. Within those, a receipt that passes a
+    multiple of `page_bytes` starts a new page, named by its own ID, so no page exceeds that size by
+    more than its first receipt. With nothing to serve there is one page, of no receipts.
     """
-    if SENT_RECEIPTS not in state:
-        return no_rows(state.spark, StructType.fromDDL(_COLUMNS))
-    headers, lines = (
-        state.read(table).where(F.col("version") > after_version)
-        for table in (SENT_RECEIPTS, SENT_ITEMS)
-    )
+
+    def sent(table: str) -> DataFrame:
+        rows = state.read(table).where(F.col("version") > after_version)
+        return rows.withColumn("handover", F.concat_ws(":", "version", "orders_id"))
+
+    if SENT_RECEIPTS not in state or sent(SENT_RECEIPTS).isEmpty():
+        return state.spark.range(1, numPartitions=1).select(
+            F.lit(state.number).cast("long").alias("version"),
+            F.col("id").alias("page"),
+            F.col("id").alias("n_receipts"),
+            response_document(F.lit("")).alias("document"),
+        )
+    headers, items = (Groups.of(sent(table), "handover") for table in (SENT_RECEIPTS, SENT_ITEMS))
     place = F.coalesce("change_id", "orders_id")
-    page = place - F.pmod(place, page_ids)
+    so_far = Window.partitionBy("version", "first_id").orderBy("place")
+    page = F.when(F.col("part") == 0, F.col("first_id")).otherwise(F.min("place"))
     return (
-        receipts_xml(headers, lines, settings)
-        .withColumns({"page": page, "place": place})
-        .groupBy("version", "page")
-        .agg(F.count("*").alias("n_receipts"), in_order("xml", "place").alias("document"))
-        .withColumn("document", response_document(F.col("document")))
+        receipts_xml(headers, items, settings)
+        .withColumns({"first_id": place - F.pmod(place, page_ids), "place": place})
+        .withColumn("part", F.floor(F.sum(F.octet_length("xml")).over(so_far) / page_bytes))
+        .groupBy("version", "first_id", "part")
+        .agg(
+            page.alias("page"),
+            F.count("*").alias("n_receipts"),
+            response_document(in_order("xml", "place")).alias("document"),
+        )
+        .drop("first_id", "part")
     )
 
 

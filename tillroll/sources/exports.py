@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranges import range_number
+
 
-def write_receipt_files(receipts: DataFrame, folder: str) -> None:
-    """Write (`orders_id`, `xml`) rows to a new folder, in order within and across its files."""
-    receipts.orderBy("orders_id").select("xml").write.text(folder, lineSep="\n")
+def write_receipt_files(receipts: DataFrame, folder: str, cuts: Sequence[int]) -> None:
+    """Write (`orders_id`, `xml`) rows to a new folder in order, ending a file at each cut."""
+    files = receipts.repartitionById(len(cuts) + 1, range_number(F.col("orders_id"), cuts))
+    files.sortWithinPartitions("orders_id").select("xml").write.text(folder, lineSep="\n")
 
 
 def read_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
