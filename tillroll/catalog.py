@@ -13,14 +13,17 @@ from tillroll.plans import (
     dispatch,
     preview,
     receipts,
+    resending,
     responses,
     results,
+    salvage,
     state,
     steps,
 )
 from tillroll.reports import (
     amounts,
     buyers,
+    corrections,
     estimates,
     fiscal,
     integrity,
@@ -44,6 +47,7 @@ SECTIONS: dict[str, list[Job]] = {
         responses.dispatch_responses,
         results.apply_results,
         dispatch.retry_failed_prints,
+        resending.retry_unprinted_orders,
         commands.print_cycle,
         dispatch.resume_dispatch,
     ],
@@ -54,6 +58,7 @@ SECTIONS: dict[str, list[Job]] = {
         results.apply_result_status,
         results.result_history,
         results.upsert_receipts,
+        salvage.salvage_printer_results,
     ],
     "Pending receipts": [
         receipts.receipt_headers,
@@ -118,7 +123,9 @@ SECTIONS: dict[str, list[Job]] = {
         register.double_printed_orders,
         register.receipt_conflict_groups,
         register.audit_sample,
+        corrections.receipts_to_correct,
         fiscal.printer_daily_reports,
+        fiscal.closing_reconciliation,
         fiscal.receipt_sequence_breaks,
         fiscal.recording_delays,
     ],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
@@ -15,6 +15,7 @@ from tillroll.sources.workspace import materialize
 
 _LINE_MEASURES = ("price", "quantity")
 _ORDER_MEASURES = ("discount", "shipping")
+_FEW_VALUED = ("quantity", "shipping")
 
 # Measures are whole thousandths of a natural logarithm, so their sums are exact and a score
 # does not depend on how the rows were partitioned.
@@ -33,14 +34,16 @@ def unusual_receipts(
     Each score is a distance in standard deviations on a logarithmic scale, measured against
     the other rows only. Unit price and quantity are compared with all sales of the same product,
     and the receipt gets its worst line's score. Discount, as a share of the items, and shipping
-    are compared with all orders that have one. `score` is the highest of the four, `reason`
-    names it, and from `flag_from` upward the receipt is `flagged`.
+    are compared with all orders that have one. Quantities and shipping charges take few values,
+    so they score no higher than the share of the shop's rows that go as far warrants. `score` is
+    the highest of the four, `reason` names it, and from `flag_from` up the receipt is `flagged`.
     """
     shop = Shop.open(spark, source)
     orders = materialize(_order_measures(shop, settings))
     pending = orders.where("pending")
     usual_order = orders.agg(F.struct(*map(_peers, _ORDER_MEASURES))).scalar()
-    order_scores = pending.withColumn("usual", usual_order).select(
+    judged = _with_rarity(pending, orders, "shipping").withColumn("usual", usual_order)
+    order_scores = judged.select(
         "orders_id", *(_score(name, F.col(f"usual.{name}_peers")) for name in _ORDER_MEASURES)
     )
     names = (*_LINE_MEASURES, *_ORDER_MEASURES)
@@ -81,14 +84,32 @@ def _line_scores(products: DataFrame, pending: DataFrame) -> DataFrame:
         _on_log_scale(F.col("products_quantity")).alias("quantity"),
     )
     usual = materialize(lines.groupBy("products_id").agg(*map(_peers, _LINE_MEASURES)))
+    judged = _with_rarity(OrderFilter.of(pending).restrict_to_batch(lines), lines, "quantity")
     return (
-        lookup(OrderFilter.of(pending).restrict_to_batch(lines), usual, "products_id")
+        lookup(materialize(judged), usual, "products_id")
         .select("orders_id", *(_score(name, F.col(f"{name}_peers")) for name in _LINE_MEASURES))
         .groupBy("orders_id")
         .agg(*(F.max(f"{name}_score").alias(f"{name}_score") for name in _LINE_MEASURES))
     )
 
 
+def _with_rarity(rows: DataFrame, all_rows: DataFrame, measure: str) -> DataFrame:
+    """Add the distance at which a normal tail is as thin as the share of rows that go as far.
+
+    It is null for a value that no other row reaches. The logarithmic scale has some 50,000
+    values, which bounds the window and the broadcast.
+    """
+    sizes = all_rows.groupBy(measure).count().dropna().withColumn("side", F.explode(F.lit([-1, 1])))
+    one_side = Window.partitionBy("side")
+    as_far = F.sum("count").over(one_side.orderBy(F.col("side") * F.col(measure)))
+    rarities = (
+        sizes.withColumn("tail", (as_far - 1) / F.sum("count").over(one_side))
+        .groupBy(measure)
+        .agg(F.sqrt(-2 * F.log(F.min("tail"))).alias("rarity"))
+    )
+    return rows.join(F.broadcast(rarities), measure, "left")
+
+
 def _on_log_scale(value: Column) -> Column:
     """A logarithm that also takes zero and negative values."""
     return F.round(F.signum(value) * F.log1p(F.abs(value)) * _LOG_UNIT).cast("long")
@@ -110,4 +131,7 @@ def _score(measure: str, peers: Column) -> Column:
     mean = (peers["total"] - value) / n_others
     variance = (peers["squares"] - value * value) / n_others - mean * mean
     spread = F.sqrt(variance + _LEAST_SPREAD**2 + _PRIOR_SPREAD**2 / n_others)
-    return or_zero(F.round(F.abs(value - mean) / spread, 3)).alias(f"{measure}_score")
+    distance = or_zero(F.abs(value - mean) / spread)
+    if measure in _FEW_VALUED:
+        distance = F.least(distance, "rarity")
+    return F.round(distance, 3).alias(f"{measure}_score")

@@ -26,7 +26,7 @@ def discount_rows(
 
 def line_sums(spark: SparkSession, source: Source) -> DataFrame:
     """Per order ID: its lines, their gross sum and the line that would take a correction."""
-    return pricing.line_sums(Shop.open(spark, source).products)
+    return pricing.line_sums(Shop.open(spark, source).products.where("orders_id IS NOT NULL"))
 
 
 def order_amounts(

@@ -78,11 +78,16 @@ def approx_looping_orders(
     sent = sent_entries(Shop.open(spark, source).history, settings)
     sent = sent.where(F.col("orders_id").isNotNull()).select("orders_id")
     candidates = sent.freqItems(["orders_id"], 0.5 / one_in).select(
-        F.explode("orders_id_freqItems").alias("orders_id")
+        F.explode("orders_id_freqItems").alias("candidate")
     )
+    # All other orders are counted together under null, which gives the total as well.
     return (
-        sent.join(F.broadcast(candidates), "orders_id", "left_semi")
-        .groupBy("orders_id")
+        sent.join(F.broadcast(candidates), F.col("orders_id") == F.col("candidate"), "left")
+        .groupBy("candidate")
         .agg(F.count("*").alias("n_entries"))
-        .where(F.col("n_entries") * one_in >= sent.select(F.count("*")).scalar())
+        .agg(F.collect_list(F.struct("candidate", "n_entries")), F.sum("n_entries"))
+        .toDF("counts", "total")
+        .select(F.inline("counts"), "total")
+        .where(F.col("candidate").isNotNull() & (F.col("n_entries") * one_in >= F.col("total")))
+        .select(F.col("candidate").alias("orders_id"), "n_entries")
     )

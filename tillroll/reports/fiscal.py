@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT_SUM, MONEY_SUM, or_zero
@@ -22,24 +22,69 @@ def printer_daily_reports(
     """What each printer's daily report should show: its run of numbers and the amounts taken.
 
     A receipt counts even if its order has since been deleted, because the printer counted it.
-    `n_unregistered` is the number of counters within the day's run that the day has no entry for.
+    Of the counters within the day's run, `n_unregistered` have no entry anywhere in the series
+    and `n_misdated` have only entries on other days or without a date.
     """
     shop = Shop.open(spark, source)
-    dated = shop.register.where(F.col("receipts_date_sell").isNotNull())
-    receipts = with_series(dated, "receipts_nr").select(
-        "orders_id", "series", "counter", F.to_date("receipts_date_sell").alias("sale_day")
+    # Numbering a series' distinct counters tells how many of them lie between any two.
+    ranked = (
+        Groups.of(_numbered_receipts(shop), "series")
+        .ordered_by("counter", "orders_id")
+        .with_previous("previous", F.col("counter"))
+        .with_running_count("rank", ~F.col("counter").eqNullSafe(F.col("previous")))
+        .rows()
+    )
+    n_entered = F.max("rank") - F.min("rank") + 1
+    return _daily_totals(
+        ranked,
+        shop,
+        settings,
+        (F.max("counter") - F.min("counter") + 1 - n_entered).alias("n_unregistered"),
+        (n_entered - F.count_distinct("counter")).alias("n_misdated"),
+    )
+
+
+def closing_reconciliation(
+    spark: SparkSession, source: Source, settings: Settings = REPEATABLE
+) -> DataFrame:
+    """Set each printer's own daily report against the register, and name the first difference.
+
+    The report handed in last counts for its day. Series are matched without case or padding, and
+    reports that name no series or day are left out. A figure that is missing differs.
+    """
+    shop = Shop.open(spark, source)
+    series = F.upper(F.trim("series")).alias("series")
+    report = F.struct("closing_id", "first_counter", "last_counter", "n_receipts", "gross")
+    closings = (
+        shop.closings.groupBy(series, F.to_date("closed_at").alias("sale_day"))
+        .agg(F.max(report).alias("closing"))
+        .where("series != '' AND sale_day IS NOT NULL")
+    )
+    receipts = _numbered_receipts(shop).withColumn("series", series)
+    registered = _daily_totals(receipts, shop, settings)
+    closing = F.col("closing")
+
+    def differs(name: str) -> Column:
+        return ~closing[name].eqNullSafe(F.col(name))
+
+    finding = (
+        F.when(closing.isNull(), "no_closing")
+        .when(differs("n_receipts"), "count_differs")
+        .when(differs("first_counter") | differs("last_counter"), "counters_differ")
+        .when(differs("gross"), "gross_differs")
+        .otherwise("agrees")
     )
-    first, last = F.min("counter"), F.max("counter")
     return (
-        price_orders(receipts, shop, settings)
-        .groupBy("series", "sale_day")
-        .agg(
-            F.count("*").alias("n_receipts"),
-            first.alias("first_counter"),
-            last.alias("last_counter"),
-            (last - first + 1 - F.count_distinct("counter")).alias("n_unregistered"),
-            F.sum("total").cast(MONEY_SUM).alias("gross"),
-            F.sum("tender").cast(MONEY_SUM).alias("taken"),
+        closings.join(registered, ["series", "sale_day"], "full")
+        .withColumns({name: or_zero(name) for name in ("n_receipts", "gross")})
+        .select(
+            "series",
+            "sale_day",
+            "closing.closing_id",
+            finding.alias("finding"),
+            closing["n_receipts"].alias("n_printed"),
+            F.col("n_receipts").alias("n_registered"),
+            (closing["gross"] - F.col("gross")).cast(AMOUNT_SUM).alias("gross_gap"),
         )
     )
 
@@ -47,22 +92,22 @@ def printer_daily_reports(
 def receipt_sequence_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """The receipts that cannot follow the one before them in their printer's series.
 
-    One is 'repeated' if it has the same counter, and 'backdated' if it was sold earlier.
+    One is 'repeated' if it has the same counter, with a date or without, and 'backdated' if it was
+    sold before the nearest dated one ahead of it. Of equal counters the undated come last.
     """
-    dated = Shop.open(spark, source).register.where(F.col("receipts_date_sell").isNotNull())
-    receipts = with_series(dated, "receipts_nr").select(
-        "orders_id", "series", "counter", F.col("receipts_date_sell").alias("sold_at")
-    )
-    in_series = ("counter", "sold_at", "orders_id")
+    receipts = _numbered_receipts(Shop.open(spark, source))
+    in_series = ("counter", "undated", "sold_at", "orders_id")
     sold_at, previous = F.col("sold_at"), F.col("previous")
-    finding = F.when(F.col("counter") == previous["counter"], "repeated").when(
-        sold_at < previous["sold_at"], "backdated"
-    )
+    is_repeated = F.col("counter") == previous["counter"]
+    finding = F.when(is_repeated, "repeated").when(sold_at < previous["sold_at"], "backdated")
     return (
-        Groups.of(receipts, "series")
+        Groups.of(receipts.withColumn("undated", sold_at.isNull()), "series")
         .ordered_by(*in_series)
         .with_previous("previous", F.struct(*in_series))
+        .with_running_max("dated", F.when(sold_at.isNotNull(), F.struct(*in_series)))
+        .with_previous("previous_dated", F.col("dated"))
         .rows()
+        .withColumn("previous", F.when(is_repeated, previous).otherwise(F.col("previous_dated")))
         .where(finding.isNotNull())
         .select(
             *receipts.columns,
@@ -102,3 +147,25 @@ def recording_delays(
             F.max(delay).alias("max_delay_days"),
         )
     )
+
+
+def _numbered_receipts(shop: Shop) -> DataFrame:
+    return with_series(shop.register, "receipts_nr").select(
+        "orders_id", "series", "counter", F.col("receipts_date_sell").alias("sold_at")
+    )
+
+
+def _daily_totals(receipts: DataFrame, shop: Shop, settings: Settings, *more: Column) -> DataFrame:
+    """The dated receipts' counters, any `more` aggregates and their amounts, per series and day."""
+    return (
+        price_orders(receipts.where(F.col("sold_at").isNotNull()), shop, settings)
+        .groupBy("series", F.to_date("sold_at").alias("sale_day"))
+        .agg(
+            F.count("*").alias("n_receipts"),
+            F.min("counter").alias("first_counter"),
+            F.max("counter").alias("last_counter"),
+            *more,
+            F.sum("total").cast(MONEY_SUM).alias("gross"),
+            F.sum("tender").cast(MONEY_SUM).alias("taken"),
+        )
+    )

@@ -14,6 +14,7 @@ from tillroll.operators.selection import wants_receipt
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
 from tillroll.sources.store import Replace, Store
+from tillroll.sources.workspace import materialize
 
 STATUS_INTERVALS = "status_intervals"
 
@@ -74,10 +75,9 @@ def daily_backlog(
     enters and takes one off on the day it leaves, so no window is longer than the calendar.
     """
     entries = log_entries(Shop.open(spark, source).history)
-    last_day = entries.select(F.to_date(F.max("at"))).scalar()
     order_days = Window.partitionBy("orders_id").orderBy("day")
     enter_and_leave = as_rows(("status", F.lit(1)), ("status_before", F.lit(-1)))
-    net_entries = (
+    net_entries = materialize(
         entries.groupBy("orders_id", F.to_date("at").alias("day"))
         .agg(F.max(F.struct("at", "status"))["status"].alias("status"))
         .withColumn("status_before", F.lag("status").over(order_days))
@@ -86,6 +86,7 @@ def daily_backlog(
         .groupBy("status", "day")
         .agg(F.sum("change").alias("change"))
     )
+    last_day = net_entries.select(F.max("day")).scalar()
     status_days = Window.partitionBy("status").orderBy("day")
     levels = net_entries.withColumns(
         {

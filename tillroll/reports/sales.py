@@ -18,6 +18,7 @@ from tillroll.operators.selection import wants_receipt
 from tillroll.operators.totals import attach_charge, discount_rows, first_discount
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.shop import Shop, Source
+from tillroll.sources.workspace import materialize
 
 ALL = "all"
 
@@ -120,18 +121,18 @@ def payment_method_mix(
     method = F.col("payment_method")
     booked = tender_type(method, settings)
     meant = tender_type(F.translate(F.trim(method), ascii_uppercase, ascii_lowercase), settings)
-    return (
+    methods = materialize(
         attach_charge(orders, shop.totals)
         .groupBy(method)
         .agg(F.count("*").alias("n_orders"), F.sum("charge").alias("amount"))
-        .select(
-            method,
-            booked.alias("tender_type"),
-            ((booked == "cash") & (meant == "card")).alias("near_miss"),
-            "n_orders",
-            or_zero("amount").cast(AMOUNT_SUM).alias("amount"),
-            (F.col("n_orders") / orders.select(F.count("*")).scalar()).alias("order_share"),
-        )
+    )
+    return methods.select(
+        method,
+        booked.alias("tender_type"),
+        ((booked == "cash") & (meant == "card")).alias("near_miss"),
+        "n_orders",
+        or_zero("amount").cast(AMOUNT_SUM).alias("amount"),
+        (F.col("n_orders") / methods.select(F.sum("n_orders")).scalar()).alias("order_share"),
     )
 
 

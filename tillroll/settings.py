@@ -29,6 +29,7 @@ class Settings:
     ready_status: int = 17
     sent_status: int = 18
     printed_status: int = 19
+    cancelled_status: int = 5
 
     # Payment modules booked as card, matched exactly. Everything else is cash.
     card_methods: tuple[str, ...] = ("przelewy24", "payu", "tpay", "stripe", "card", "blik")
