@@ -11,6 +11,7 @@ from tillroll.settings import PRINTER_DONE, Settings
 
 # Results count in the order they arrived. The printers' own clocks are not to be trusted.
 ARRIVAL = ("payload_id", "pos")
+ARRIVAL_TYPE = "struct<payload_id: bigint, pos: int>"
 
 
 def is_error() -> Column:
@@ -61,6 +62,7 @@ def last_reports(results: DataFrame) -> DataFrame:
     arrival = F.struct(*ARRIVAL)
     return (
         results.where(is_decisive())
+        .fillna(0, ["orders_id"])
         .groupBy("orders_id")
         .agg(
             F.max(F.when(is_error(), arrival)).alias("last_error"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.receipts import ORDER_FIELDS
 from tillroll.operators.requests import with_order_ids
-from tillroll.operators.results import ARRIVAL, last_reports
+from tillroll.operators.results import ARRIVAL, ARRIVAL_TYPE, last_reports
 from tillroll.plans.dispatch import RETRIED_FAILURES, is_waiting, reprint_changes, sent_headers
 from tillroll.plans.results import RESULT_TARGETS, apply_posts, posted_reports
 from tillroll.plans.state import open_state
@@ -23,7 +24,6 @@ from tillroll.sources.workspace import materialize, scratch_scope
 RETRIED_CAUSES = "retried_causes"
 
 _CAUSES = ("request_id", "posted_error", "split_error")
-_ARRIVAL_TYPE = "struct<payload_id: bigint, pos: int>"
 
 
 def resend(store: Store, inbox: Shop, settings: Settings, named_only: bool = False) -> DataFrame:
@@ -68,7 +68,7 @@ def _chosen_orders(state: Version, inbox: Shop, settings: Settings, named_only:
     """The known orders that have a cause for a retry, with their latest causes and `outcome`."""
     shop = state.shop()
     answered = state.read_or_empty(
-        RETRIED_CAUSES, f"orders_id bigint, request_id bigint, posted_error {_ARRIVAL_TYPE}"
+        RETRIED_CAUSES, f"orders_id bigint, request_id bigint, posted_error {ARRIVAL_TYPE}"
     )
     failures = state.read_or_empty(RETRIED_FAILURES, "orders_id bigint, payload_id bigint, pos int")
     facts = [
@@ -79,9 +79,7 @@ def _chosen_orders(state: Version, inbox: Shop, settings: Settings, named_only:
         answered.withColumnsRenamed({cause: f"answered_{cause}" for cause in _CAUSES}),
         failures.select("orders_id", F.struct(*ARRIVAL).alias("answered_split_error")),
     ]
-    known = facts[0]
-    for more in facts[1:]:
-        known = known.unionByName(more, allowMissingColumns=True)
+    known = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
     latest = [F.max(name).alias(name) for name in known.drop("orders_id").columns]
 
     def is_new(cause: str) -> Column:
@@ -103,7 +101,7 @@ def _chosen_orders(state: Version, inbox: Shop, settings: Settings, named_only:
         .join(shop.orders.select(*ORDER_FIELDS, "invoice_dokument"), "orders_id")
         .select(
             *ORDER_FIELDS,
-            *_CAUSES,
+            *(F.greatest(cause, f"answered_{cause}").alias(cause) for cause in _CAUSES),
             F.when(is_named, "request").otherwise("failure").alias("chosen_by"),
             outcome.alias("outcome"),
         )
