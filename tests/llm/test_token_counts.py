@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def both(request, spark):
 
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(TRICKY_TEXTS, min_size=1, max_size=4))
+@example(texts=["\n\n", "0"])
 def test_cutting_a_text_never_changes_its_ids(both, texts):
     vocabulary, tokenizer = both
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

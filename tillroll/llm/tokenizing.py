@@ -54,6 +54,8 @@ class Vocabulary:
         data, bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = _BREAKS[data[:-1]] & self._starts_word[data[1:]]
+        # The next text's first word is no reason to cut before this text's last byte.
+        is_cut[bounds - 1] = False
         is_cut[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
