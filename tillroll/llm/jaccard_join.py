@@ -34,7 +34,7 @@ from tillroll.llm.linking import exact_threshold, similar_components
 from tillroll.llm.parity import segment_digests
 from tillroll.llm.shingles import Words, shingle_set
 from tillroll.llm.spreading import broadcast_if_few, with_totals
-from tillroll.llm.tables import identified_texts
+from tillroll.llm.tables import identified_texts, staged
 from tillroll.operators.groups import Groups
 from tillroll.sources.workspace import materialize
 
@@ -105,11 +105,15 @@ def drop_near_duplicates(
     Rows without an ID stay. Of rows that repeat a kept ID, the one with the longest text stays.
     """
     doc_id, text = column_named(id_column), column_named(text_column)
-    components = jaccard_components(docs, shingle_words, threshold, id_column, text_column)
-    copies = materialize(components.where(doc_id != F.col("component_id")).select(doc_id))
-    kept = docs.join(broadcast_if_few(copies), id_column, "left_anti")
+    texts = docs.select(doc_id.alias("doc_id"), text.alias("text")).where("doc_id IS NOT NULL")
+
+    def copies() -> DataFrame:
+        components = jaccard_components(texts, shingle_words, threshold)
+        return components.where("doc_id != component_id").select("doc_id").toDF(id_column)
+
+    kept = docs.join(broadcast_if_few(staged(docs.sparkSession, copies)), id_column, "left_anti")
     repeated = materialize(
-        docs.select(doc_id).dropna().groupBy(doc_id).count().where("count > 1").select(doc_id)
+        texts.groupBy("doc_id").count().where("count > 1").select("doc_id").toDF(id_column)
     )
     columns = [column_named(name) for name in docs.columns]
     if repeated.isEmpty():
