@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from tillroll.llm.logistic import log_odds, sigmoid
+
 # What is believed of a candidate before any vote. Votes alone cannot identify it.
 PRIOR = 0.2
 
@@ -20,7 +22,7 @@ _RIDGE = 1.0
 
 def posteriors(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """The chance that each row is positive, if labelers err independently of each other."""
-    return _sigmoid(log_odds(PRIOR) + votes @ log_odds(reliabilities))
+    return sigmoid(log_odds(PRIOR) + votes @ log_odds(reliabilities))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -51,18 +53,9 @@ def fit_soft_labels(
     curvature = (features.T * counts) @ features / 4 + _RIDGE * np.eye(len(start))
     inverse, weights = np.linalg.inv(curvature), start.copy()
     for _ in range(_ITERATIONS):
-        errors = counts * (_sigmoid(features @ weights) - labels)
+        errors = counts * (sigmoid(features @ weights) - labels)
         step = inverse @ (errors @ features + _RIDGE * (weights - start))
         weights -= step
         if abs(step).max() < _TOLERANCE:
             break
     return weights
-
-
-def log_odds(chance: np.ndarray | float) -> np.ndarray:
-    """The logarithm of the odds of a chance."""
-    return np.log(chance / (1 - chance))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2

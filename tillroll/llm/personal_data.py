@@ -21,6 +21,7 @@ from tillroll.functions.columns import column_named
 from tillroll.functions.text import or_empty
 from tillroll.llm import label_model
 from tillroll.llm.labelers import KINDS, LABELERS, TRAITS, Kind, traits
+from tillroll.llm.logistic import log_odds
 from tillroll.llm.spans import in_text_order, matches, replace_spans
 
 _CERTAIN = [kind.name for kind in KINDS if kind.certain]
@@ -123,7 +124,7 @@ def _fit(tally: list[tuple[list[int], int]]) -> SpanClassifier:
     counts = np.array([count for _, count in tally], float)
     votes = features[:, : len(LABELERS)]
     reliabilities = label_model.estimate_reliabilities(votes, counts)
-    as_voted = label_model.log_odds(np.r_[label_model.PRIOR, reliabilities])
+    as_voted = log_odds(np.r_[label_model.PRIOR, reliabilities])
     bias, *weights = label_model.fit_soft_labels(
         np.c_[np.ones(len(features)), features],
         label_model.posteriors(votes, reliabilities),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
+from tillroll.llm.logistic import sigmoid
 from tillroll.llm.text_signals import EDGES, signal_levels
 
 _STEPS = 1500
@@ -96,7 +97,7 @@ def estimate_prior(features: np.ndarray, positive: np.ndarray, unlabelled: np.nd
     cut whose ratio has the lowest upper confidence bound.
     """
     p, u = positive / positive.sum(), unlabelled / unlabelled.sum()
-    weights = _descend(features, positive.sum(), lambda z: (p + u) * _sigmoid(z) - p)
+    weights = _descend(features, positive.sum(), lambda z: (p + u) * sigmoid(z) - p)
     best_first = np.argsort(-(features @ weights), kind="stable")
     p_above, u_above = np.cumsum(p[best_first]).clip(1e-12), np.cumsum(u[best_first])
     doubt = np.log(4 / (1 - _PRIOR_CONFIDENCE)) / 2
@@ -113,10 +114,10 @@ def minimise_risk(
     bad = unlabelled / unlabelled.sum() - good
 
     def slope(log_odds: np.ndarray) -> np.ndarray:
-        on_bad = bad * _sigmoid(log_odds)
+        on_bad = bad * sigmoid(log_odds)
         if bad @ np.logaddexp(0, log_odds) < 0:
             return -on_bad
-        return on_bad - good * _sigmoid(-log_odds)
+        return on_bad - good * sigmoid(-log_odds)
 
     return _descend(features, positive.sum(), slope)
 
@@ -133,7 +134,3 @@ def _descend(
         scale += 0.01 * (gradient**2 - scale)
         weights -= rate * momentum / (np.sqrt(scale) + 1e-9)
     return weights
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
