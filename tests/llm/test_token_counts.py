@@ -14,10 +14,10 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows
 from tillroll.llm.queries import document_token_counts
 from tillroll.llm.token_counts import pretoken_pieces, token_counts
-from tillroll.llm.tokenizing import CachingEncoder, Vocabulary
+from tillroll.llm.tokenizing import Vocabulary
 
 BYTE_LEVEL, WORD_ENDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-TRICKY_PARTS = [*" \n\t\r.,'<aZé1 \u0085 　́\x1cΣ€", "  ", "'s", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\r.,'<aZé1\u00a0\u0085\u2003\u3000\u0301\x1cΣ€", "  ", "'s", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=2)).map("".join)
 
 
@@ -41,9 +41,7 @@ def both(request, spark):
 def test_cutting_a_text_never_changes_its_ids(both, texts):
     vocabulary, tokenizer = both
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    encoder = CachingEncoder(vocabulary)
-    encoder.encode(pa.array(texts[:1]))
-    ids, counts = encoder.encode(pa.array(texts))
+    ids, counts = vocabulary.text_ids(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
     pretokens, _ = vocabulary.pretokens(pa.array(texts))
     assert vocabulary.encode(pretokens.dictionary_decode()).flatten().tolist() == sum(expected, [])
@@ -59,8 +57,8 @@ def test_counts_equal_the_librarys_however_the_join_is_divided(spark, both, broa
 
 
 def test_the_job_flags_texts_over_the_limit(spark, small_dir):
-    tokenizer = library(BYTE_LEVEL)
-    counts = [(d["doc_id"], *counted(tokenizer, d["text"])) for d in table_rows(small_dir, "documents")]
+    tokenizer, docs = library(BYTE_LEVEL), table_rows(small_dir, "documents")
+    counts = [(doc["doc_id"], *counted(tokenizer, doc["text"])) for doc in docs]
     expected = [(*row, row[-1] > 1024) for row in counts]
     assert_same_rows(document_token_counts(spark, small_dir), expected)
 

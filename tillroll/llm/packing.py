@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import column_named
 from tillroll.llm.batches import lists, map_texts, offsets_of, ranges, structs
-from tillroll.llm.tokenizing import CachingEncoder, Vocabulary
+from tillroll.llm.tokenizing import Vocabulary
 from tillroll.sources.workspace import materialize
 
 _SLICE_BYTES = 4 << 20
@@ -57,7 +57,7 @@ def tokenized_pieces(
     and their `ids_crc32` as little-endian 32-bit numbers. A null or empty text is `end_id` alone.
     Every row is tokenized, whether its ID is null or repeated.
     """
-    cut = partial(_cut_pieces, CachingEncoder(vocabulary), end_id, max_tokens)
+    cut = partial(_cut_pieces, vocabulary, end_id, max_tokens)
     pieces = map_texts(column_named(text_column), cut, _PIECES, _SLICE_BYTES)
     return docs.select(column_named(id_column).alias("id"), pieces.alias("pieces")).select(
         F.col("id").alias(id_column), F.inline("pieces")
@@ -157,8 +157,8 @@ def _with_pools(rows: DataFrame, n_pools: int, pool_examples: int) -> DataFrame:
     )
 
 
-def _cut_pieces(encoder: CachingEncoder, end_id: int, max_tokens: int, texts: pa.Array) -> pa.Array:
-    ids, counts = encoder.encode(texts)
+def _cut_pieces(vocabulary: Vocabulary, end_id: int, max_tokens: int, texts: pa.Array) -> pa.Array:
+    ids, counts = vocabulary.text_ids(texts)
     ids = np.insert(ids, offsets_of(counts)[1:], end_id).astype("<i4", copy=False)
     n_pieces = counts // max_tokens + 1
     doc_tokens = np.repeat(counts + 1, n_pieces)

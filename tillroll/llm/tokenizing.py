@@ -7,7 +7,8 @@ words' ids laid end to end are exactly the ids that the library gives for the wh
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import byte_table, lists, row_sums, strings, utf8_bytes
+from tillroll.llm.batches import (
+    byte_table,
+    lists,
+    offsets_of,
+    row_sums,
+    strings,
+    text_slices,
+    utf8_bytes,
+)
 
 _BREAKS = byte_table(b" \n")
 _STOPS = byte_table(b".,")
@@ -25,7 +34,8 @@ _LETTERS = byte_table(bytes(byte for byte in range(128) if chr(byte).isalpha()))
 _MAYBE_BLANK = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
 _CACHED_BYTES = 16 << 20
-_WORDS_PER_CALL = 1000
+_BYTES_PER_CALL = 4096
+_ID_LISTS = pa.list_(pa.int32())
 _PROBE = "It's  late.\n\nŻółć, 12.5 and x,y...\t'll\n end.\n"
 
 
@@ -38,7 +48,12 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str):
         file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
-        self._definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+        self._shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [token.content for token in added]
+        # White space before a special token is tokenized as if the text ended there.
+        special_starts = bytes(token.encode()[0] for token in self._specials)
+        self._starts_word = ~byte_table(_MAYBE_BLANK + special_starts)
         probe = "\n\n".join([_PROBE, *self._specials, _PROBE])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         for split in (self.words, self.pretokens):
@@ -46,14 +61,10 @@ class Vocabulary:
             if self.encode(parts.dictionary_decode()).flatten().to_pylist() != whole:
                 raise ValueError(f"{file.name} does not tokenize word by word")
 
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition}
-
     def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All texts' words, each with the space before it, and the number in each text."""
         data, bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _BREAKS[data[:-1]] & self._starts_word[data[1:]]
+        is_cut = np.append(self._space_cuts(data), False)
         # The next text's first word is no reason to cut before this text's last byte.
         is_cut[bounds - 1] = False
         is_cut[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
@@ -67,10 +78,9 @@ class Vocabulary:
         is_plain = pc.match_substring_regex(words.dictionary, r"^ ?\pL+$")
         plain = words.dictionary.filter(is_plain)
         mixed = words.dictionary.filter(pc.invert(is_plain)).to_pylist()
-        split = pa.array(map(self._split, mixed), pa.list_(pa.string()))
+        split = pa.array(self._split(mixed), pa.list_(pa.string()))
         parts = pa.concat_arrays([lists(plain, np.ones(len(plain), int)), split])
-        is_plain = is_plain.to_numpy(zero_copy_only=False)
-        place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        place = _places(is_plain.to_numpy(zero_copy_only=False))
         distinct = parts.flatten().dictionary_encode()
         per_word = pa.ListArray.from_arrays(parts.offsets, distinct.indices)
         indices, counts = _gather(per_word, place[words.indices.to_numpy()], n_words)
@@ -78,67 +88,84 @@ class Vocabulary:
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, from the library."""
-        calls = (
-            words[first : first + _WORDS_PER_CALL].to_pylist()
-            for first in range(0, len(words), _WORDS_PER_CALL)
-        )
-        ids = (
-            encoding.ids
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        )
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _specials(self) -> list[str]:
-        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-
-    @cached_property
-    def _starts_word(self) -> np.ndarray:
-        # White space before a special token is tokenized as if the text ended there.
-        return ~byte_table(_MAYBE_BLANK + bytes(token.encode()[0] for token in self._specials))
-
-    @cached_property
-    def _splitter(self):
-        # The rule applies to normalized text, so with a normalizer a word is not split further.
-        return None if self._tokenizer.normalizer else self._tokenizer.pre_tokenizer
-
-    def _split(self, word: str) -> list[str]:
-        if self._splitter is None or any(token in word for token in self._specials):
-            return [word]
-        return [word[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(word)]
-
-
-class CachingEncoder:
-    """Encodes slices of texts within one task, remembering a bounded number of words."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and the number in each text."""
-        words, n_words = self._vocabulary.words(texts)
-        known = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        data, bounds = utf8_bytes(words)
+        # Words that begin with a cut can follow any other, and the library is faster on one text.
+        is_cut = np.append(self._space_cuts(data), False)
+        chains = is_cut[bounds[:-1]] & (np.diff(bounds) > 1)
+        parts = [
+            *map(self._encode_chained, _calls(words.filter(chains))),
+            *map(self._encode_each, _calls(words.filter(~chains))),
+        ]
+        return pa.chunked_array(parts, _ID_LISTS).combine_chunks().take(_places(chains))
+
+    def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and the number in each. Words are cached, up to a bound."""
+        words, n_words = self.words(texts)
+        cached, ids = self._memory.get("cache") or (words.dictionary[:0], pa.array([], _ID_LISTS))
+        known = pc.index_in(cached, words.dictionary).fill_null(-1).to_numpy()
         place = np.full(len(words.dictionary), -1)
         place[known[known >= 0]] = np.flatnonzero(known >= 0)
         new = words.dictionary.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._vocabulary.encode(new)])
-        if self._words.nbytes + new.nbytes <= _CACHED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        place[place < 0] = len(cached) + np.arange(len(new))
+        ids = pa.concat_arrays([ids, self.encode(new)])
+        if cached.nbytes + new.nbytes <= _CACHED_BYTES:
+            self._memory["cache"] = pa.concat_arrays([cached, new]), ids
         return _gather(ids, place[words.indices.to_numpy()], n_words)
 
+    @property
+    def _memory(self) -> dict:
+        """A process keeps its copy of a broadcast, so what one task puts here serves the next."""
+        return self._shared.value
+
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        if "tokenizer" not in self._memory:
+            # A task has one core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = Tokenizer.from_str(self._memory["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.post_processor = None
+            self._memory["tokenizer"] = tokenizer
+        return self._memory["tokenizer"]
+
+    def _split(self, words: list[str]) -> Iterator[list[str]]:
+        # The rule applies to normalized text, so with a normalizer a word is not split further.
+        splitter = None if self._tokenizer.normalizer else self._tokenizer.pre_tokenizer
+        for word in words:
+            if splitter is None or any(token in word for token in self._specials):
+                yield [word]
+            else:
+                yield [word[start:end] for _, (start, end) in splitter.pre_tokenize_str(word)]
+
+    def _space_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether it is a space or line feed with a word right after it."""
+        is_cut = _BREAKS[data]
+        is_cut[:-1] &= self._starts_word[data[1:]]
+        is_cut[-1:] = False
+        return is_cut
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_chained(self, words: pa.Array) -> pa.Array:
+        text = utf8_bytes(words)[0].tobytes().decode()
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        firsts = np.searchsorted(starts, offsets_of(pc.utf8_length(words).to_numpy()))
+        return lists(np.array(encoding.ids, np.int32), np.diff(firsts))
+
+
+def _calls(words: pa.Array) -> Iterator[pa.Array]:
+    return text_slices(words, _BYTES_PER_CALL)
+
+
+def _places(goes_first: np.ndarray) -> np.ndarray:
+    """Where each item is once the flagged ones have been moved to the front."""
+    behind = goes_first.sum() + np.cumsum(~goes_first)
+    return np.where(goes_first, np.cumsum(goes_first), behind) - 1
+
 
 def _gather(
     per_word: pa.ListArray, words: np.ndarray, n_words: np.ndarray
