@@ -35,7 +35,7 @@ from tillroll.llm.batches import (
 from tillroll.llm.linking import exact_threshold, similar_components
 from tillroll.llm.shingles import Words, shingle_set
 from tillroll.llm.spreading import broadcast_if_few, with_totals
-from tillroll.llm.tables import identified_texts
+from tillroll.llm.tables import identified_texts, staged
 from tillroll.operators.groups import Groups
 from tillroll.sources.workspace import materialize
 
@@ -92,19 +92,7 @@ def remove_shared_passages(
     other. No rows give no rows.
     """
     texts = identified_texts(docs, id_column, text_column)
-    found = map_texts(F.col("text"), partial(_units, matching), _UNITS)
-    units = materialize(
-        texts.select("id", "version", found.alias("units")).select("id", "version", "units.*")
-    )
-    span = F.struct("start", "end", (F.col("id") > F.col("first")).alias("is_copy"))
-    shared = materialize(
-        _paragraph_holders(units, texts, matching)
-        .unionByName(_window_holders(units))
-        .where("first < last")
-        .repartition("id", "version")
-        .groupBy("id", "version")
-        .agg(F.collect_list(span).alias("spans"))
-    )
+    shared = staged(docs.sparkSession, partial(_shared_spans, texts, matching))
     touched = broadcast_if_few(shared.select("id"))
     cleaned = (
         texts.join(touched, "id", "left_semi")
@@ -118,8 +106,27 @@ def remove_shared_passages(
     return cleaned.union(untouched).toDF(id_column, text_column, *cleaned.columns[2:])
 
 
-def _paragraph_holders(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Each paragraph with the `first` and `last` document in its component."""
+def _shared_spans(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Per text that has any: the `spans` that it shares with other documents."""
+    found = map_texts(F.col("text"), partial(_units, matching), _UNITS)
+    units = materialize(
+        texts.select("id", "version", found.alias("units")).select("id", "version", "units.*")
+    )
+    clustered = staged(texts.sparkSession, partial(_paragraph_clusters, units, texts, matching))
+    span = F.struct("start", "end", (F.col("id") > F.col("first")).alias("is_copy"))
+    return (
+        with_totals(clustered, "cluster", "id", first=(F.min, "id"), last=(F.max, "id"))
+        .drop("cluster")
+        .unionByName(_window_holders(units))
+        .where("first < last")
+        .repartition("id", "version")
+        .groupBy("id", "version")
+        .agg(F.collect_list(span).alias("spans"))
+    )
+
+
+def _paragraph_clusters(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """Each paragraph's place and its `cluster`, the component of verified links that it is in."""
     paragraphs = units.select("id", "version", F.inline("paragraphs"))
     banded = Groups.of(paragraphs.select(F.explode("bands").alias("key"), "digest"), "key")
     # Equal paragraphs are one node, so a band that holds nothing else has nothing to verify.
@@ -149,13 +156,9 @@ def _paragraph_holders(units: DataFrame, texts: DataFrame, matching: Matching) -
         )
 
     components = similar_components(collisions, load_sets, exact_threshold(matching.threshold))
-    clustered = materialize(
-        paragraphs.join(components.toDF("digest", "component"), "digest", "left").select(
-            "id", "version", "start", "end", F.coalesce("component", "digest").alias("cluster")
-        )
+    return paragraphs.join(components.toDF("digest", "component"), "digest", "left").select(
+        "id", "version", "start", "end", F.coalesce("component", "digest").alias("cluster")
     )
-    holders = with_totals(clustered, "cluster", "id", first=(F.min, "id"), last=(F.max, "id"))
-    return holders.drop("cluster")
 
 
 def _window_holders(units: DataFrame) -> DataFrame:
