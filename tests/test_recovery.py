@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.by_hand import NOW
+from tests.by_hand import NOW, Books, leading_integer, reports
 from tests.comparing import assert_same_rows
 from tests.shops import entry, line, order, post, read_table, result, total
 from tillroll.plans.changes import merge_order_changes
@@ -14,7 +14,15 @@ from tillroll.plans.resending import retry_unprinted_orders
 from tillroll.plans.salvage import SALVAGED_RESULTS, salvage_printer_results
 from tillroll.plans.state import load_shop_snapshot
 from tillroll.settings import REPEATABLE
-from tillroll.sources.schemas import CONTENT_TABLES, HISTORY, ORDERS, REGISTER
+from tillroll.sources.schemas import (
+    CONTENT_TABLES,
+    HISTORY,
+    ORDERS,
+    PAYLOADS,
+    REGISTER,
+    REQUESTS,
+    RESULTS,
+)
 from tillroll.sources.shop import Shop
 from tillroll.sources.store import Store
 from tillroll.streaming.dispatch import stream_dispatch
@@ -168,3 +176,26 @@ def test_intact_tags_are_salvaged_from_posts_without_results(spark, make_shop, s
         ],
     )
     assert [*store.latest().tables] == [SALVAGED_RESULTS]
+
+
+def test_the_choice_of_orders_to_resend_equals_a_replay(spark, small_dir):
+    books, posts = Books.open(small_dir), read_table(small_dir, PAYLOADS)
+    books.apply(posts)
+    reported = [report._asdict() for report in reports(posts)] + read_table(small_dir, RESULTS)
+    named = {leading_integer(row["order_id"]) for row in read_table(small_dir, REQUESTS)} - {0}
+    failed = {row["orders_id"] for row in reported if row["errorcode"]}
+    printed = {row["orders_id"] for row in reported if row["status"] == 2} | books.register.keys()
+
+    def outcome(row: dict) -> str:
+        if row["orders_id"] in printed:
+            return "printed"
+        is_waiting = (row["orders_status"], row["invoice_dokument"]) == (18, 0)
+        return "retried" if is_waiting else "not_retryable"
+
+    assert_same_rows(
+        retry_unprinted_orders(spark, small_dir).select("orders_id", "chosen_by", "outcome"),
+        [
+            (n, "request" if n in named else "failure", outcome(books.orders[n]))
+            for n in (named | failed) & books.orders.keys()
+        ],
+    )
