@@ -5,18 +5,27 @@ A list per row is held as one flat array of values beside the `counts` of each r
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import or_empty
 
 SLICE_BYTES = 2 << 20
+# Spark's defaults suit numbers, but with texts they take much memory outside the heap: an Arrow
+# batch exists several times over, and each thread of a vectored read keeps a buffer as large as
+# the largest column chunk that it has read.
+TEXT_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def map_texts(
@@ -25,11 +34,18 @@ def map_texts(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Compute one value per text, null read as empty, from a slice of texts at a time."""
+    """Compute one value per text, null read as empty, from a slice of texts at a time.
+
+    The session gets those of TEXT_DEFAULTS that it has not set itself.
+    """
+    conf = SparkSession.active().conf
+    for key, value in TEXT_DEFAULTS.items():
+        conf.set(key, conf.get(key, value))
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, text_slices(batch, slice_bytes))
+            _release_freed_memory()
 
     # Otherwise a filter on the value would be pushed below it and compute it a second time.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(or_empty(text))
@@ -103,3 +119,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak of every earlier stage."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -28,7 +28,6 @@ from tillroll.llm.batches import lists, map_texts, offsets_of, ranges, structs
 from tillroll.llm.tokenizing import Vocabulary
 from tillroll.sources.workspace import materialize
 
-_SLICE_BYTES = 4 << 20
 _PIECES = (
     "array<struct<start: long, length: long, ids: array<int>, ids_crc32: long, doc_tokens: long>>"
 )
@@ -58,7 +57,7 @@ def tokenized_pieces(
     Every row is tokenized, whether its ID is null or repeated.
     """
     cut = partial(_cut_pieces, vocabulary, end_id, max_tokens)
-    pieces = map_texts(column_named(text_column), cut, _PIECES, _SLICE_BYTES)
+    pieces = map_texts(column_named(text_column), cut, _PIECES)
     return docs.select(column_named(id_column).alias("id"), pieces.alias("pieces")).select(
         F.col("id").alias(id_column), F.inline("pieces")
     )

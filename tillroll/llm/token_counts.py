@@ -27,7 +27,7 @@ from tillroll.llm.tokenizing import Vocabulary
 from tillroll.sources.workspace import materialize
 
 # Larger slices repeat fewer pre-tokens from one to the next.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 8 << 20
 _LONGEST_BROADCAST_BYTES = 48
 _FREQUENCIES = "common_tokens long, rare array<struct<pretoken: string, frequency: long>>"
 

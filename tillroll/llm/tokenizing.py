@@ -33,7 +33,8 @@ _LETTERS = byte_table(bytes(byte for byte in range(128) if chr(byte).isalpha()))
 # Control characters, and the first bytes of all Unicode white space beyond ASCII.
 _MAYBE_BLANK = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
-_CACHED_BYTES = 16 << 20
+_CACHED_BYTES = 28 << 20
+_CACHED_CHUNKS = 64
 _BYTES_PER_CALL = 4096
 _ID_LISTS = pa.list_(pa.int32())
 _PROBE = "It's  late.\n\nŻółć, 12.5 and x,y...\t'll\n end.\n"
@@ -101,15 +102,17 @@ class Vocabulary:
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and the number in each. Words are cached, up to a bound."""
         words, n_words = self.words(texts)
-        cached, ids = self._memory.get("cache") or (words.dictionary[:0], pa.array([], _ID_LISTS))
-        known = pc.index_in(cached, words.dictionary).fill_null(-1).to_numpy()
-        place = np.full(len(words.dictionary), -1)
-        place[known[known >= 0]] = np.flatnonzero(known >= 0)
-        new = words.dictionary.filter(place < 0)
-        place[place < 0] = len(cached) + np.arange(len(new))
-        ids = pa.concat_arrays([ids, self.encode(new)])
-        if cached.nbytes + new.nbytes <= _CACHED_BYTES:
-            self._memory["cache"] = pa.concat_arrays([cached, new]), ids
+        none = words.dictionary[:0]
+        cache = self._memory.setdefault("cache", pa.table({"word": none, "ids": self.encode(none)}))
+        known = pc.index_in(cache["word"], words.dictionary)
+        is_new = np.ones(len(words.dictionary), bool)
+        is_new[known.drop_null().to_numpy()] = False
+        new = words.dictionary.filter(is_new)
+        encoded = pa.table({"word": new, "ids": self.encode(new)})
+        if cache.nbytes + encoded.nbytes <= _CACHED_BYTES and len(new):
+            self._memory["cache"] = _appended(cache, encoded)
+        ids = pa.concat_tables([cache.filter(known.is_valid()), encoded])["ids"].combine_chunks()
+        place = np.argsort(np.r_[known.drop_null().to_numpy(), np.flatnonzero(is_new)])
         return _gather(ids, place[words.indices.to_numpy()], n_words)
 
     @property
@@ -157,6 +160,12 @@ class Vocabulary:
         return lists(np.array(encoding.ids, np.int32), np.diff(firsts))
 
 
+def _appended(cache: pa.Table, rows: pa.Table) -> pa.Table:
+    """Add rows without copying the cache, unless it has become a mass of small chunks."""
+    cache = pa.concat_tables([cache, rows])
+    return cache.combine_chunks() if cache["word"].num_chunks > _CACHED_CHUNKS else cache
+
+
 def _calls(words: pa.Array) -> Iterator[pa.Array]:
     return text_slices(words, _BYTES_PER_CALL)
 
