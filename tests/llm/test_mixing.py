@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, with_clashing
 from tillroll.llm.mixing import Marginal, Tempered, calibrate, fit_mixture
-from tillroll.llm.queries import mixed_documents
+from tillroll.llm.queries import balanced_mixture, mixed_documents
 from tillroll.llm.topics import keyword_topic, word_count
 
 TWO_BY_TWO = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
@@ -39,7 +39,7 @@ def test_the_sample_meets_all_marginals_of_a_skewed_corpus(spark):
     marginals = [
         Marginal(F.col("source"), targets["source"]),
         Marginal(F.col("lang"), {"pl": 3, "en": 3, "absent": 4}),
-        Marginal(F.col("topic"), Tempered(0, largest=2)),
+        Marginal(F.col("topic"), Tempered(0)),
     ]
     mixture = fit_mixture(docs, F.col("n_tokens"), marginals, token_share=0.3)
     rows = mixture.draw(docs.withColumn("selected", F.lit("stale")), F.col("doc_id")).collect()
@@ -61,6 +61,31 @@ def test_the_job_tempers_sources_languages_and_topics(spark, medium_dir):
         assert shares(rows, column, lambda row: row.probability) == pytest.approx(target, abs=1e-4)
 
 
+@pytest.mark.parametrize(("n_sources", "n_langs", "n_topics"), [(5000, 1, 1), (1, 250, 50)])
+def test_equal_values_draw_alike_however_many_there_are(spark, n_sources, n_langs, n_topics):
+    docs = spark.range(5000).selectExpr(
+        "id", f"nullif(id % {n_sources}, 7) AS source", f"id % {n_langs} AS lang"
+    )
+    mixture = balanced_mixture(docs, F.lit(100), F.col("id") % n_topics)
+    found = [row.probability for row in mixture.draw(docs, F.col("id")).collect()]
+    assert (len(found), min(found), max(found)) == pytest.approx((5000, 0.6, 0.6))
+
+
+def test_cells_that_do_not_fit_in_memory_get_the_same_rates(spark, monkeypatch, as_if_large):
+    rows = [("a", "x", 400), ("a", "y", 400), (None, "x", 100), (None, "y", 100), ("b", "x", 0)]
+    docs = spark.createDataFrame(rows, "source string, lang string, n int").coalesce(1)
+    marginals = [
+        Marginal(F.col("source"), Tempered(0.5)),
+        Marginal(F.col("lang"), {"x": 3, None: 2}),
+    ]
+    for max_cells in (5, 4):
+        monkeypatch.setattr("tillroll.llm.mixing.MAX_CELLS", max_cells)
+        mixture = fit_mixture(docs, F.col("n"), marginals, token_share=0.3)
+        found = {row[:3]: row.probability for row in mixture.draw(docs, F.col("n")).collect()}
+        assert found == pytest.approx(dict(zip(rows, [0.3, 0.2, 0.6, 0.4, 0])))
+        assert (mixture.expected_tokens, mixture.error) == pytest.approx((300, 0))
+
+
 def test_raking_keeps_the_odds_ratio_of_the_corpus():
     available = np.array([400.0, 100, 100, 100])
     drawn = available * calibrate(available, TWO_BY_TWO, [HALVES, HALVES], budget=60)

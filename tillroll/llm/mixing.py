@@ -4,14 +4,13 @@ Weighting by source alone upsets the languages, and the reverse. Iterative propo
 scales the token totals of the cells, one dimension after another, until all marginals hold. A
 cell's fitted share of its own tokens is the probability with which its documents are drawn.
 
-Spark sums the tokens of all documents per cell, and only those sums are raked. Values beyond a
-dimension's largest are pooled, which bounds the cells and leaves no document out.
+Spark sums the tokens of all documents per cell, and only those sums are raked: in memory if,
+counted, they are at most MAX_CELLS, and otherwise as a table, with the same result.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -22,26 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
+from tillroll.llm.raking import TOLERANCE, ArrayCells, TableCells, fit_rates
+from tillroll.llm.spreading import with_totals
 from tillroll.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 MAX_CELLS = 2_000_000
 
-_SWEEPS = 500
-_TOLERANCE = 1e-6
-_BISECTIONS = 12
+# The most bytes of rates that are sent to every executor, and what a cell takes beside its values.
+_BROADCAST_BYTES = 50 << 20
+_CELL_BYTES = 200
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Target shares in proportion to the corpus's own to this power: 1 keeps them, 0 levels them.
 
-    The `largest` values by tokens get a share each. The others, and null, share one.
+    Every value gets a share of its own, however many there are, and so does null.
     """
 
     exponent: float
-    largest: int = 100
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,10 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted `probabilities` of the cells. `error` is the largest miss of a target share."""
+    """Each `cell` and its probability, as `rates`. `error` is the largest miss of a share."""
 
     cell: Column
-    cells: np.ndarray
-    probabilities: np.ndarray
+    rates: DataFrame
     expected_tokens: float
     error: float
 
@@ -87,9 +86,7 @@ class Mixture:
 
     def _with_probability(self, docs: DataFrame) -> tuple[DataFrame, Column]:
         cell, rate = (f"{name}_{uuid4().hex}" for name in ("cell", "rate"))
-        fitted = pa.table({cell: self.cells, rate: self.probabilities})
-        rates = F.broadcast(docs.sparkSession.createDataFrame(fitted))
-        joined = docs.withColumn(cell, self.cell).join(rates, cell, "left")
+        joined = docs.withColumn(cell, self.cell).join(self.rates.toDF(cell, rate), cell, "left")
         return joined, F.coalesce(rate, F.lit(0.0))
 
 
@@ -101,36 +98,42 @@ def fit_mixture(
     No document is drawn twice, so where some value has too few tokens for that share, the sample
     is the largest that does meet the targets. Targets that contradict each other are approached as
     far as raking gets, with a warning. Null or negative `tokens` count as none, repeated rows count
-    each time, values tied in size go by name, and without tokens nothing is drawn.
+    each time, and without tokens nothing is drawn.
     """
-    values = [marginal.value.cast("string") for marginal in marginals]
-    names = [f"value{n}" for n in range(len(values))]
+    cell = F.array(*map(_value, marginals))
     totals = materialize(
-        docs.select(*values, F.greatest(tokens.cast("long"), F.lit(0)))
-        .toDF(*names, "tokens")
-        .groupBy(*names)
+        docs.select(cell, F.greatest(tokens.cast("long"), F.lit(0)))
+        .toDF("cell", "tokens")
+        .groupBy("cell")
         .agg(F.sum("tokens").alias("tokens"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    named = [_named_values(totals, name, marginal) for name, marginal in zip(names, marginals)]
-    shape = [len(listed) + 1 for listed in named]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"{shape} values per dimension make more than {MAX_CELLS} cells")
-    per_cell = totals.groupBy(_cell_number(map(F.col, names), named).alias("cell")).sum("tokens")
-    cells, available = (column.to_numpy() for column in per_cell.toArrow().sort_by("cell"))
-    if not available.any():
-        return Mixture(_cell_number(values, named), cells, np.zeros(len(cells)), 0.0, 0.0)
-
-    places = np.unravel_index(cells, shape)
-    targets = [
-        _target_shares(marginal, listed, np.bincount(place, available, len(listed) + 1))
-        for marginal, listed, place in zip(marginals, named, places)
-    ]
-    probabilities = calibrate(available, places, targets, token_share * available.sum())
-    drawn = available * probabilities
-    error = _largest_miss(drawn, places, targets, max(drawn.sum(), 1e-300))
-    if error > 100 * _TOLERANCE:
-        logger.warning("the targets contradict each other; a share is missed by %.4f", error)
-    return Mixture(_cell_number(values, named), cells, probabilities, float(drawn.sum()), error)
+    cell_bytes = _CELL_BYTES + 2 * F.octet_length(F.array_join("cell", ""))
+    n_cells, n_bytes, n_tokens = totals.agg(
+        F.count("*"), F.sum(cell_bytes), F.sum("tokens")
+    ).first()
+    if not n_tokens:
+        return Mixture(cell, totals.select("cell", F.lit(0.0)).limit(0), 0.0, 0.0)
+
+    budget = float(token_share * n_tokens)
+    cells = totals
+    for n, marginal in enumerate(marginals):
+        cells = _with_target(cells, n, marginal)
+    table = TableCells(cells.drop("cell"), range(len(marginals)))
+    if n_cells <= MAX_CELLS:
+        ids, arrays = _collected(table)
+        fitted = fit_rates(arrays, budget)
+        by_id = docs.sparkSession.createDataFrame(pa.table({"id": ids, "rate": fitted.rates}))
+    else:
+        fitted = fit_rates(table, budget)
+        by_id = fitted.rows.select("id", fitted.rates.alias("rate"))
+    rates = materialize(totals.join(by_id, "id").select("cell", "rate"))
+
+    drawn = fitted.drawn()
+    error, summed_error = fitted.misses(max(drawn, 1e-300))
+    if summed_error > 100 * TOLERANCE:
+        logger.warning("the targets contradict each other; a share is missed by %.2g", error)
+    return Mixture(cell, F.broadcast(rates) if n_bytes <= _BROADCAST_BYTES else rates, drawn, error)
 
 
 def calibrate(
@@ -140,80 +143,56 @@ def calibrate(
     budget: float,
 ) -> np.ndarray:
     """Each cell's probability, for the most tokens up to `budget` that meet the target shares."""
-    rates = rake(available, places, targets, budget, ceiling=np.inf)
-    highest = rates[available > 0].max()
-    if highest <= 1:
-        return rates.clip(max=1)
-    # Scaling all cells down always works. Letting the others make up for full ones keeps more.
-    fitted = available * rates
-    reachable = [np.bincount(place, fitted) / fitted.sum() for place in places]
-    best, met, missed, tried = (rates / highest).clip(max=1), budget / highest, budget, budget
-    for _ in range(_BISECTIONS):
-        rates = rake(available, places, reachable, tried, ceiling=1.0)
-        if _largest_miss(available * rates, places, reachable, tried) > _TOLERANCE:
-            missed = tried
-        elif tried == budget:
-            return rates
-        else:
-            best, met = rates, tried
-        tried = math.sqrt(met * missed)
-    return best
-
-
-def rake(
-    available: np.ndarray,
-    places: Sequence[np.ndarray],
-    targets: Sequence[np.ndarray],
-    budget: float,
-    ceiling: float,
-) -> np.ndarray:
-    """Iterative proportional fitting of the cells' sampling rates, none above `ceiling`."""
-    weights = np.ones(len(available))
-    for _ in range(_SWEEPS):
-        for place, target in zip(places, targets):
-            drawn = np.bincount(place, available * weights.clip(max=ceiling), len(target))
-            factors = np.divide(budget * target, drawn, out=np.zeros(len(target)), where=drawn > 0)
-            weights = (weights * factors[place]).clip(max=1e100)
-        rates = weights.clip(max=ceiling)
-        if _largest_miss(available * rates, places, targets, budget) <= _TOLERANCE:
-            break
-    return rates
-
-
-def _largest_miss(
-    drawn: np.ndarray, places: Sequence[np.ndarray], targets: Sequence[np.ndarray], total: float
-) -> float:
-    return max(
-        float(abs(np.bincount(place, drawn, len(target)) / total - target).max())
-        for place, target in zip(places, targets)
-    )
-
+    return fit_rates(ArrayCells(available, places, targets), budget).rates
 
-def _named_values(totals: DataFrame, name: str, marginal: Marginal) -> list[str]:
-    if not isinstance(marginal.target, Tempered):
-        return [value for value in marginal.target if value is not None]
-    sizes = totals.dropna(subset=[name]).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    largest = sizes.orderBy(F.desc("tokens"), name).take(marginal.target.largest)
-    return [row[name] for row in largest]
 
-
-def _target_shares(marginal: Marginal, listed: list[str], tokens: np.ndarray) -> np.ndarray:
-    """The share of the pool and then of each listed value."""
+def _value(marginal: Marginal) -> Column:
+    """A row's value as a string, or null if the target has weights and does not name it."""
+    value = marginal.value.cast("string")
     if isinstance(marginal.target, Tempered):
-        weights = tokens.clip(1) ** marginal.target.exponent
+        return value
+    named = F.lit([name for name in marginal.target if name is not None]).cast("array<string>")
+    return F.get(F.array_intersect(F.array(value), named), 0)
+
+
+def _with_target(cells: DataFrame, n: int, marginal: Marginal) -> DataFrame:
+    """Add the target share of each cell's n-th value, and as its place the value's first cell."""
+    place, size = f"place{n}", f"size{n}"
+    # Inside an array, null is a key like any other.
+    keyed = cells.withColumn("value", F.slice("cell", n + 1, 1))
+    totals = {place: (F.min, "id"), size: (F.sum, "tokens")}
+    cells = materialize(with_totals(keyed, "value", "id", **totals).drop("value"))
+    weight = _weight(marginal, F.col("cell")[n], F.col(size))
+    values = cells.where(F.col("id") == F.col(place))
+    share = weight / (values.agg(F.sum(weight)).first()[0] or 1)
+    return cells.withColumn(f"target{n}", share)
+
+
+def _weight(marginal: Marginal, value: Column, size: Column) -> Column:
+    """What a value of `size` tokens weighs in its dimension."""
+    target = marginal.target
+    if isinstance(target, Tempered):
+        weight = size**target.exponent
     else:
-        weights = np.array([marginal.target.get(value, 0.0) for value in (None, *listed)])
-    weights = np.where(tokens > 0, weights, 0.0)
-    return weights / (weights.sum() or 1)
-
-
-def _cell_number(values: Sequence[Column], named: Sequence[list[str]]) -> Column:
-    """A row's place in the table of all combinations. The pool is 0 in each dimension."""
-    number = F.lit(0).cast("long")
-    for value, listed in zip(values, named):
-        place = F.array_position(F.lit(listed).cast("array<string>"), value)
-        number = number * (len(listed) + 1) + F.coalesce(place, F.lit(0))
-    return number
+        named = {name: float(target[name]) for name in target if name is not None}
+        weights = F.map_from_arrays(
+            F.lit(list(named)).cast("array<string>"),
+            F.lit(list(named.values())).cast("array<double>"),
+        )
+        weight = F.coalesce(F.try_element_at(weights, value), F.lit(float(target.get(None, 0))))
+    return F.when(size > 0, weight).otherwise(0.0)
+
+
+def _collected(table: TableCells) -> tuple[np.ndarray, ArrayCells]:
+    """The cells' IDs, and the cells in that order."""
+    columns = [f"{name}{n}" for n in table.dimensions for name in ("place", "target")]
+    rows = table.rows.select("id", "tokens", *columns).toArrow().sort_by("id")
+    places, targets = [], []
+    for n in table.dimensions:
+        _, firsts, place = np.unique(rows[f"place{n}"], return_index=True, return_inverse=True)
+        places.append(place)
+        targets.append(rows[f"target{n}"].to_numpy()[firsts])
+    return rows["id"].to_numpy(), ArrayCells(rows["tokens"].to_numpy(), places, targets)
 
 
 def _uniform(key: Column, seed: int) -> Column:

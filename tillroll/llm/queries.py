@@ -96,9 +96,9 @@ def mixed_documents(spark: SparkSession, corpus: str) -> DataFrame:
 def balanced_mixture(docs: DataFrame, tokens: Column, topic: Column) -> Mixture:
     """Up to 60% of the tokens, with the large sources, languages and topics scaled back."""
     marginals = [
-        Marginal(F.col("source"), Tempered(0.5, largest=500)),
-        Marginal(F.col("lang"), Tempered(0.7, largest=100)),
-        Marginal(topic, Tempered(0.9, largest=30)),
+        Marginal(F.col("source"), Tempered(0.5)),
+        Marginal(F.col("lang"), Tempered(0.7)),
+        Marginal(topic, Tempered(0.9)),
     ]
     return fit_mixture(docs, tokens, marginals, token_share=0.6)
 
