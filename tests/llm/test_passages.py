@@ -51,12 +51,36 @@ def test_passages_inside_other_paragraphs_go_and_all_else_stays(spark):
         if text in copies:
             ((start, end),) = row.removed
             assert row.text == text[:start] + text[end:] and row.removed_chars == end - start
-            assert 40 <= len(text[start:end].split()) <= 51
+            assert len(text[start:end].split()) == 51
             assert any(" ".join(text[start:end].split()) in first for first in firsts)
         else:
             assert (row.text, row.removed, row.removed_chars) == (text, [], 0)
 
 
+def test_runs_go_to_their_ends_whichever_documents_share_them(spark, as_if_large):
+    rng = random.Random(8)
+    sources = [prose(rng, 130) for _ in range(12)]
+    # All excerpts of a source have its words 40 to 90 in common, and each has ends of its own.
+    excerpts = [(n % 12, rng.randint(0, 40), rng.randint(91, 130)) for n in range(72)]
+    texts = []
+    for n, (source, first, end) in enumerate(excerpts):
+        # Words of its own keep a text from matching another as a whole paragraph.
+        own, at = [f"{n}.{k}" for k in range(60)], rng.choice([0, 3, 30, 57, 60])
+        texts.append(" ".join(own[:at] + sources[source][first:end] + own[at:]))
+
+    def shared(n: int, others: list) -> str:
+        source, first, end = excerpts[n]
+        spans = [range(a, b) for other, a, b in others if other == source]
+        return " ".join(sources[source][k] for k in range(first, end) if any(k in s for s in spans))
+
+    expected = []
+    for n, text in enumerate(texts):
+        cut, common = shared(n, excerpts[:n]), shared(n, excerpts[:n] + excerpts[n + 1 :])
+        expected.append((n, text.replace(cut, ""), len(cut), len(common)))
+    found = remove_shared_passages(documents(spark, texts))
+    assert_same_rows(found.drop("removed"), expected)
+
+
 def test_rows_that_repeat_an_id_are_each_cleaned(spark):
     shared = " ".join(prose(random.Random(7), 25))
     rows = [(1, shared), (1, shared), (2, f"own\n{shared}"), (2, f"own\n{shared}"), (2, None)]

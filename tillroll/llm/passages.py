@@ -6,12 +6,12 @@ verified links keeps its paragraphs in one document only.
 
 A passage pasted into the middle of unrelated paragraphs makes none of them similar. Such passages
 are matched word for word, by windows that are winnowed as in Schleimer et al. (2003): every run of
-`run_words` words has a window that is chosen wherever the run occurs.
+`run_words` words has a window that is chosen wherever the run occurs. The windows near the ends of a
+match are then grown word by word and matched again, which finds where the shared run really ends.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import (
@@ -30,20 +30,22 @@ from tillroll.llm.batches import (
     ranges,
     scramble,
     structs,
+    text_slices,
     utf8_bytes,
 )
 from tillroll.llm.linking import exact_threshold, similar_components
 from tillroll.llm.shingles import Words, shingle_set
 from tillroll.llm.spreading import broadcast_if_few, with_totals
 from tillroll.llm.tables import identified_texts, staged
-from tillroll.operators.groups import Groups
+from tillroll.operators.groups import Groups, lookup
 from tillroll.sources.workspace import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
 _UNITS = """
     paragraphs array<struct<start: long, end: long, digest: long, line: long, bands: array<long>>>,
-    windows array<struct<start: long, end: long, digest: long>>
+    windows array<struct<word: long, digest: long>>
 """
+_RUNS = "id long, version long, start long, end long, digest long"
 _CLEANED = f"id long, text string, removed {_SPANS}, removed_chars long, shared_chars long"
 
 
@@ -53,8 +55,7 @@ class Matching:
 
     A paragraph is a line of at least `paragraph_words` words. Two at the `threshold` collide with
     probability `recall`, using at most `n_hashes` MinHash values. Every shared run of `run_words`
-    words is found, though its first and last `run_words - window_words` may stay, and no run
-    shorter than `window_words` is.
+    words is found, from its first word to its last, and no run shorter than `window_words` is.
     """
 
     shingle_words: int = 5
@@ -113,11 +114,12 @@ def _shared_spans(texts: DataFrame, matching: Matching) -> DataFrame:
         texts.select("id", "version", found.alias("units")).select("id", "version", "units.*")
     )
     clustered = staged(texts.sparkSession, partial(_paragraph_clusters, units, texts, matching))
-    span = F.struct("start", "end", (F.col("id") > F.col("first")).alias("is_copy"))
+    runs = staged(texts.sparkSession, partial(_candidate_runs, units, texts, matching))
+    span = F.struct("start", "end", _is_copy().alias("is_copy"))
     return (
         with_totals(clustered, "cluster", "id", first=(F.min, "id"), last=(F.max, "id"))
         .drop("cluster")
-        .unionByName(_window_holders(units))
+        .unionByName(_with_holders(runs).drop("digest"))
         .where("first < last")
         .repartition("id", "version")
         .groupBy("id", "version")
@@ -161,11 +163,81 @@ def _paragraph_clusters(units: DataFrame, texts: DataFrame, matching: Matching)
     )
 
 
-def _window_holders(units: DataFrame) -> DataFrame:
-    """Each window with the `first` and `last` document that has it."""
-    windows = Groups.of(units.select("id", "version", F.inline("windows")), "digest")
-    holders = windows.with_aggregate("first", F.min("id")).with_aggregate("last", F.max("id"))
-    return holders.rows().drop("digest")
+def _candidate_runs(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The place and `digest` of each shared window, and of the longer runs that may be shared."""
+    held = _with_holders(units.select("id", "version", F.inline("windows")))
+    windows = materialize(held.where("first < last"))
+    in_text = Window.partitionBy("id", "version").orderBy("word")
+    reach, overlap = matching.run_words - matching.window_words, matching.window_words - 1
+
+    def is_open(lowest: int, highest: int) -> Column:
+        """Whether no window at these distances covers that side. Only a copy covers for a copy."""
+        if lowest > highest:
+            return F.lit(True)
+        covering = F.max(_is_copy()).over(in_text.rangeBetween(lowest, highest))
+        return F.coalesce(covering < _is_copy(), F.lit(True))
+
+    # A window is grown in all its holders, since the first need not share the longest run.
+    sides = materialize(
+        windows.select("digest", is_open(-overlap, -reach), is_open(reach, overlap))
+        .toDF("digest", "before", "after")
+        .where(F.col("before") | F.col("after"))
+        .groupBy("digest")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    )
+    per_text = materialize(
+        lookup(windows, sides, "digest", "left")
+        .fillna(False, ["before", "after"])
+        .repartition("id", "version")
+        .groupBy("id", "version")
+        .agg(F.collect_set(F.struct("word", "before", "after")).alias("windows"))
+    )
+    return (
+        texts.join(broadcast_if_few(per_text.select("id")), "id", "left_semi")
+        .join(per_text, ["id", "version"])
+        .mapInArrow(partial(_grown, matching), _RUNS)
+    )
+
+
+def _with_holders(runs: DataFrame) -> DataFrame:
+    """Each run of words with the `first` and `last` document that has its `digest`."""
+    equal = Groups.of(runs, "digest")
+    return equal.with_aggregate("first", F.min("id")).with_aggregate("last", F.max("id")).rows()
+
+
+def _is_copy() -> Column:
+    return F.col("id") > F.col("first")
+
+
+def _grown(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window as it is, and longer by one word after another on its open sides."""
+    width, reach = matching.window_words, matching.run_words - matching.window_words
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            rows, batch = batch[: len(texts)], batch[len(texts) :]
+            words = Words.of(texts)
+            owners = owners_of(rows["windows"].value_lengths().to_numpy())
+            word, before, after = map(np.asarray, rows["windows"].flatten().flatten())
+            firsts = words.offsets[owners] + word
+            n_before = before * word.clip(max=reach)
+            n_after = after * (words.offsets[owners + 1] - firsts - width).clip(max=reach)
+            counts = n_before + 1 + n_after
+            steps, window = ranges(-n_before, counts), owners_of(counts)
+            runs = _placed(texts, words, firsts[window] + steps.clip(max=0), width + abs(steps))
+            keys = {name: rows[name].take(owners[window]) for name in ("id", "version")}
+            yield pa.record_batch(keys | runs)
+
+
+def _placed(
+    texts: pa.Array, words: Words, firsts: np.ndarray, n_words: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The `start` and `end` of runs of words, in code points of their text, and their `digest`."""
+    data, bounds = utf8_bytes(texts)
+    text_starts = bounds[np.searchsorted(words.offsets, firsts, side="right") - 1]
+    offsets = np.array([text_starts, words.starts[firsts], words.ends[firsts + n_words - 1]])
+    origin, start, end = offsets - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), offsets)
+    digest = words.digests(firsts, n_words).view(np.int64)
+    return {"start": start - origin, "end": end - origin, "digest": digest}
 
 
 def _units(matching: Matching, texts: pa.Array) -> pa.Array:
@@ -173,18 +245,15 @@ def _units(matching: Matching, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     data, bounds = utf8_bytes(texts)
     line_ends = np.flatnonzero(data == ord("\n"))
-    continuations = np.flatnonzero(data & 0xC0 == 0x80)
 
-    def code_points(offsets: np.ndarray) -> np.ndarray:
-        return offsets - np.searchsorted(continuations, offsets)
+    def located(firsts: np.ndarray, n_words: np.ndarray, **more: pa.Array) -> pa.Array:
+        counts = np.diff(np.searchsorted(firsts, words.offsets))
+        return lists(structs(**_placed(texts, words, firsts, n_words), **more), counts)
 
-    def located(firsts: np.ndarray, n_words: np.ndarray | int, **more: pa.Array) -> pa.Array:
+    def numbered(firsts: np.ndarray, n_words: int) -> pa.Array:
         counts = np.diff(np.searchsorted(firsts, words.offsets))
-        origin = code_points(bounds)[owners_of(counts)]
-        start = code_points(words.starts[firsts]) - origin
-        end = code_points(words.ends[firsts + n_words - 1]) - origin
         digest = words.digests(firsts, n_words).view(np.int64)
-        return lists(structs(start=start, end=end, digest=digest, **more), counts)
+        return lists(structs(word=firsts - words.offsets[owners_of(counts)], digest=digest), counts)
 
     breaks = np.union1d(np.searchsorted(words.starts, line_ends), words.offsets)
     is_paragraph = np.diff(breaks) >= matching.paragraph_words
@@ -194,7 +263,7 @@ def _units(matching: Matching, texts: pa.Array) -> pa.Array:
     bands = _band_keys(*words.shingles(firsts, n_words, matching.shingle_words), matching)
     return structs(
         paragraphs=located(firsts, n_words, line=line, bands=bands),
-        windows=located(_winnowed(words, matching), matching.window_words),
+        windows=numbered(_winnowed(words, matching), matching.window_words),
     )
 
 
@@ -227,9 +296,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in batches:
         texts, removed, removed_chars, shared_chars = [], [], [], []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            text, spans = text.as_py(), spans.as_py() or []
-            cuts = _merged([span for span in spans if span["is_copy"]])
+        starts, ends, is_copy = map(np.asarray, batch["spans"].flatten().flatten())
+        offsets = offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy())
+        for text, own in zip(batch["text"], map(slice, offsets, offsets[1:])):
+            text, spans = text.as_py(), np.column_stack([starts[own], ends[own]])
+            cuts = _merged(spans[is_copy[own]])
             edges = [0, *(edge for cut in cuts for edge in cut), None]
             texts.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append(cuts)
@@ -246,11 +317,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    merged, reach = [], -math.inf
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if start <= reach:
-            start = merged.pop()[0]
-        reach = max(reach, end)
-        merged.append((start, reach))
-    return merged
+def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
+    # With starts and ends each sorted, a gap lies wherever all spans begun so far have ended.
+    starts, ends = np.sort(spans, axis=0).T
+    opens = np.ones(len(spans), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
