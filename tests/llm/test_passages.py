@@ -47,12 +47,16 @@ def test_passages_inside_other_paragraphs_go_and_all_else_stays(spark):
     found = by_id(remove_shared_passages(documents(spark, texts)))
     for n, text in enumerate(texts):
         row = found[n]
-        assert (row.shared_chars > 0) == (text not in clean)
+        is_there_twice = text in ODD_TEXTS and bool(text and text.strip())
+        assert (row.shared_chars > 0) == (text not in clean or is_there_twice)
         if text in copies:
             ((start, end),) = row.removed
             assert row.text == text[:start] + text[end:] and row.removed_chars == end - start
             assert len(text[start:end].split()) == 51
             assert any(" ".join(text[start:end].split()) in first for first in firsts)
+        elif is_there_twice and text in texts[:n]:
+            end = len(text.rstrip(" "))
+            assert (row.text, row.removed, row.removed_chars) == (text[end:], [(0, end)], end)
         else:
             assert (row.text, row.removed, row.removed_chars) == (text, [], 0)
 
@@ -81,6 +85,20 @@ def test_runs_go_to_their_ends_whichever_documents_share_them(spark, as_if_large
     assert_same_rows(found.drop("removed"), expected)
 
 
+def test_copies_of_a_whole_text_go_however_short_it_is(spark):
+    cases = [
+        ("one two three", "one two three"),
+        ("one two three", ""),
+        ("One two\nthree", ""),
+        ("one two three four", "one two three four"),
+        ("menu\nżółw\nmenu", "menu\nżółw\nmenu"),
+        ("menu\nżółw\nmenu", ""),
+        ("menu\nłoś", "menu\nłoś"),
+    ]
+    found = remove_shared_passages(documents(spark, [text for text, _ in cases]))
+    assert_same_rows(found.select("doc_id", "text"), [(n, case[1]) for n, case in enumerate(cases)])
+
+
 def test_rows_that_repeat_an_id_are_each_cleaned(spark):
     shared = " ".join(prose(random.Random(7), 25))
     rows = [(1, shared), (1, shared), (2, f"own\n{shared}"), (2, f"own\n{shared}"), (2, None)]

@@ -2,7 +2,8 @@
 
 Paragraphs are matched by MinHash banding, with bands tuned for recall at the threshold. Those that
 collide are verified by the exact Jaccard similarity of their shingles, and each component of
-verified links keeps its paragraphs in one document only.
+verified links keeps its paragraphs in one document only. Whole texts, however short, are also
+matched word for word, by digest.
 
 A passage pasted into the middle of unrelated paragraphs makes none of them similar. Such passages
 are matched word for word, by windows that are winnowed as in Schleimer et al. (2003): every run of
@@ -43,6 +44,7 @@ from tillroll.sources.workspace import materialize
 _SPANS = "array<struct<start: long, end: long>>"
 _UNITS = """
     paragraphs array<struct<start: long, end: long, digest: long, line: long, bands: array<long>>>,
+    whole array<struct<start: long, end: long, digest: long>>,
     windows array<struct<word: long, digest: long>>
 """
 _RUNS = "id long, version long, start long, end long, digest long"
@@ -55,7 +57,8 @@ class Matching:
 
     A paragraph is a line of at least `paragraph_words` words. Two at the `threshold` collide with
     probability `recall`, using at most `n_hashes` MinHash values. Every shared run of `run_words`
-    words is found, from its first word to its last, and no run shorter than `window_words` is.
+    words is found, from its first word to its last, and no run shorter than `window_words` is,
+    unless it is a paragraph or the whole text in both documents. Whole texts match at any length.
     """
 
     shingle_words: int = 5
@@ -128,7 +131,7 @@ def _shared_spans(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _paragraph_clusters(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Each paragraph's place and its `cluster`, the component of verified links that it is in."""
+    """Each paragraph's and whole text's place and `cluster`, its component of verified links."""
     paragraphs = units.select("id", "version", F.inline("paragraphs"))
     banded = Groups.of(paragraphs.select(F.explode("bands").alias("key"), "digest"), "key")
     # Equal paragraphs are one node, so a band that holds nothing else has nothing to verify.
@@ -158,8 +161,11 @@ def _paragraph_clusters(units: DataFrame, texts: DataFrame, matching: Matching)
         )
 
     components = similar_components(collisions, load_sets, exact_threshold(matching.threshold))
-    return paragraphs.join(components.toDF("digest", "component"), "digest", "left").select(
-        "id", "version", "start", "end", F.coalesce("component", "digest").alias("cluster")
+    return (
+        paragraphs.drop("line", "bands")
+        .unionByName(units.select("id", "version", F.inline("whole")))
+        .join(components.toDF("digest", "component"), "digest", "left")
+        .select("id", "version", "start", "end", F.coalesce("component", "digest").alias("cluster"))
     )
 
 
@@ -241,7 +247,7 @@ def _placed(
 
 
 def _units(matching: Matching, texts: pa.Array) -> pa.Array:
-    """Each text's paragraphs with their band keys, and its winnowed windows."""
+    """Each text's paragraphs with their band keys, its words as a whole, and its windows."""
     words = Words.of(texts)
     data, bounds = utf8_bytes(texts)
     line_ends = np.flatnonzero(data == ord("\n"))
@@ -261,8 +267,10 @@ def _units(matching: Matching, texts: pa.Array) -> pa.Array:
     text_starts = bounds[np.searchsorted(words.offsets, firsts, side="right") - 1]
     line = np.subtract(*np.searchsorted(line_ends, [words.starts[firsts], text_starts]))
     bands = _band_keys(*words.shingles(firsts, n_words, matching.shingle_words), matching)
+    has_words = np.diff(words.offsets) > 0
     return structs(
         paragraphs=located(firsts, n_words, line=line, bands=bands),
+        whole=located(words.offsets[:-1][has_words], np.diff(words.offsets)[has_words]),
         windows=numbered(_winnowed(words, matching), matching.window_words),
     )
 
