@@ -64,6 +64,18 @@ def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     assert embedding_duplicates(embeddings.limit(0)).collect() == []
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    vectors = [*np.eye(4).tolist(), [1.0, 0.1, 0.0, 0.0]]
+    vectors += [[1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [2.0], [3.0], [-1.0], [1.0] * 3, [1.0] * 3]
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": vectors})
+    embeddings = spark.createDataFrame(table).coalesce(2)
+    groups = [[0, 4], [1], [2], [3], [5, 6, 7], [8, 9], [10], [11, 12]]
+    duplicates = materialize(embedding_duplicates(embeddings))
+    expected = [(n, len(group) - 1, group[0], n == group[0]) for group in groups for n in group]
+    assert_same_rows(duplicates, expected)
+    assert measure_recall(embeddings, duplicates.where("vec_id < 5"), query_every=1) == 2 / 12
+
+
 def test_a_code_is_never_further_off_than_its_stated_error():
     vectors = unit(np.random.default_rng(1).normal(size=(2000, 21))).astype(np.float32)
     quantizer = Quantizer.fit(vectors[:1000], n_lists=25, subspace_dims=8)

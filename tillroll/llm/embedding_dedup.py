@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,20 +61,23 @@ def embedding_duplicates(
     One row per ID: `n_links` to other vectors, `component_id`, the smallest ID that it reaches by
     links, and whether it is that one and so `kept`.
 
-    A vector that is null or zero, holds a null or non-finite number, or is not of the commonest
-    length links with nothing. Rows without an ID are ignored, and rows that repeat an ID are one,
-    with the greatest of their usable vectors. No rows give no rows.
+    Vectors are compared with those of their own length, in one index per length. A vector that is
+    null or zero, or holds a null or non-finite number, links with nothing. Rows without an ID are
+    ignored, and rows that repeat an ID are one, with the greatest of their usable vectors. No rows
+    give no rows.
     """
     vectors = materialize(_one_vector_per_id(embeddings, id_column, vector_column))
     digest = F.struct(F.xxhash64("vector"), F.hash("vector"))
-    digests = _comparable(vectors).select("id", digest.alias("digest"), F.lit(1).alias("one"))
+    digests = vectors.dropna().select("id", digest.alias("digest"), F.lit(1).alias("one"))
     classes = materialize(
         with_totals(digests, "digest", "id", point=(F.min, "id"), copies=(F.sum, "one")).select(
             "id", "point", "copies"
         )
     )
     points = materialize(vectors.join(classes.where("id = point").drop("point"), "id"))
-    found = materialize(_search(points, cosine, settings))
+    nothing = points.select("id", "id", "copies").toDF("point", "root", "n_links").limit(0)
+    searches = (_search(alike, cosine, settings) for alike in _by_length(points))
+    found = materialize(reduce(DataFrame.union, searches, nothing))
     degrees = materialize(found.groupBy("point").agg(F.sum("n_links").alias("n_links")))
     roots = connected_components(found.where("point != root").select("point", "root").distinct())
     linked = (
@@ -105,15 +108,15 @@ def measure_recall(
     The vectors whose ID is divisible by `query_every` are compared with all by brute force, one
     broadcast block of about `block_queries` at a time.
     """
-    vectors = _comparable(materialize(_one_vector_per_id(embeddings, id_column, vector_column)))
-    queries = vectors.where(F.col("id") % query_every == 0)
-    n_blocks = math.ceil(queries.count() / block_queries)
     true_links = 0
-    for block in range(n_blocks):
-        chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).toArrow()
-        if len(chosen):
-            count = partial(_count_links, chosen["id"].to_numpy(), _matrix(chosen), cosine)
-            true_links += vectors.mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
+    for alike in _by_length(materialize(_one_vector_per_id(embeddings, id_column, vector_column))):
+        queries = alike.where(F.col("id") % query_every == 0)
+        n_blocks = math.ceil(queries.count() / block_queries)
+        for block in range(n_blocks):
+            chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).toArrow()
+            if len(chosen):
+                count = partial(_count_links, chosen["id"].to_numpy(), _matrix(chosen), cosine)
+                true_links += alike.mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
     asked = duplicates.where(column_named(id_column) % query_every == 0)
     return asked.agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
@@ -131,16 +134,16 @@ def _one_vector_per_id(embeddings: DataFrame, id_column: str, vector_column: str
     )
 
 
-def _comparable(vectors: DataFrame) -> DataFrame:
+def _by_length(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors of each length that more than one of them has."""
     dims = F.array_size("vector")
-    return vectors.where(dims == vectors.agg(F.mode(dims, deterministic=True)).first()[0])
+    lengths = vectors.groupBy(dims.alias("dims")).count().where("dims > 0 AND count > 1")
+    return [vectors.where(dims == length) for length, _ in sorted(lengths.collect())]
 
 
 def _search(points: DataFrame, cosine: float, settings: IndexSettings) -> DataFrame:
     """Per tile and linked `point`: its `n_links` there, and a `root` that they connect it to."""
     n_points = points.count()
-    if not n_points:
-        return points.select("id", "id", "copies").toDF("point", "root", "n_links")
     lot = F.pmod(F.xxhash64("id"), F.lit(2**40))
     drawn = points.where(lot < 2**40 * settings.sample_rows / n_points).withColumn("lot", lot)
     sample = _unit(_matrix(drawn.toArrow().sort_by("lot")))
