@@ -86,6 +86,32 @@ def test_cells_that_do_not_fit_in_memory_get_the_same_rates(spark, monkeypatch,
         assert (mixture.expected_tokens, mixture.error) == pytest.approx((300, 0))
 
 
+@pytest.mark.parametrize("max_cells", [3, 2])
+def test_a_scarce_tempered_value_is_taken_whole_and_the_budget_met(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("tillroll.llm.mixing.MAX_CELLS", max_cells)
+    rows = [("a", "en", 160_000), ("b", "en", 90_000), (None, "en", 100)]
+    docs = spark.createDataFrame(rows, "source string, lang string, n int").coalesce(1)
+    mixture = balanced_mixture(docs, F.col("n"), F.lit("general"))
+    assert mixture.expected_tokens / 250_100 == pytest.approx(0.6)
+    rest = 0.6 * 250_100 - 100
+    drawn = {row.source: row.n * row.probability for row in mixture.draw(docs, docs.n).collect()}
+    assert drawn == pytest.approx({"a": rest * 4 / 7, "b": rest * 3 / 7, None: 100})
+
+
+def test_tempered_targets_that_clash_still_draw_the_budget(spark, caplog):
+    rows = [("a", "en", 9000), ("b", "pl", 3000), ("c", "en", 10), ("c", "de", 1)]
+    docs = spark.createDataFrame(rows, "source string, lang string, n int").coalesce(1)
+    mixture = balanced_mixture(docs, F.col("n"), F.lit("general"))
+    drawn = [row.n * row.probability for row in mixture.draw(docs, docs.n).collect()]
+    assert sum(drawn) / 12_011 == pytest.approx(0.6, 1e-5) and "contradict" in caplog.text
+
+
+def test_given_weights_that_shrink_the_sample_are_reported(spark, caplog):
+    docs = spark.createDataFrame([("a", 990), ("b", 10)], "source string, n int").coalesce(1)
+    fit_mixture(docs, docs.n, [Marginal(docs.source, {"a": 1, "b": 1})], token_share=0.5)
+    assert "only 20 of the 500 tokens" in caplog.text
+
+
 def test_raking_keeps_the_odds_ratio_of_the_corpus():
     available = np.array([400.0, 100, 100, 100])
     drawn = available * calibrate(available, TWO_BY_TWO, [HALVES, HALVES], budget=60)

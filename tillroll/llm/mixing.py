@@ -38,7 +38,8 @@ _CELL_BYTES = 200
 class Tempered:
     """Target shares in proportion to the corpus's own to this power: 1 keeps them, 0 levels them.
 
-    Every value gets a share of its own, however many there are, and so does null.
+    Every value gets a share of its own, however many there are, and so does null. One that has too
+    few tokens for its share is taken whole, and the others make up for it in proportion to theirs.
     """
 
     exponent: float
@@ -95,10 +96,11 @@ def fit_mixture(
 ) -> Mixture:
     """Fit probabilities that draw `token_share` of all tokens and meet every marginal.
 
-    No document is drawn twice, so where some value has too few tokens for that share, the sample
-    is the largest that does meet the targets. Targets that contradict each other are approached as
-    far as raking gets, with a warning. Null or negative `tokens` count as none, repeated rows count
-    each time, and without tokens nothing is drawn.
+    No document is drawn twice. If all targets are `Tempered`, the share of tokens is always drawn.
+    Given weights are binding: where there are too few tokens for them, the sample is the largest
+    that does meet the targets, with a warning. Targets that contradict each other are approached as
+    far as raking gets, also with a warning. Null or negative `tokens` count as none, repeated rows
+    count each time, and without tokens nothing is drawn.
     """
     cell = F.array(*map(_value, marginals))
     totals = materialize(
@@ -112,20 +114,21 @@ def fit_mixture(
     n_cells, n_bytes, n_tokens = totals.agg(
         F.count("*"), F.sum(cell_bytes), F.sum("tokens")
     ).first()
-    if not n_tokens:
+    budget = float(min(token_share, 1) * (n_tokens or 0))
+    if budget <= 0:
         return Mixture(cell, totals.select("cell", F.lit(0.0)).limit(0), 0.0, 0.0)
 
-    budget = float(token_share * n_tokens)
+    may_shrink = not all(isinstance(marginal.target, Tempered) for marginal in marginals)
     cells = totals
     for n, marginal in enumerate(marginals):
-        cells = _with_target(cells, n, marginal)
+        cells = _with_target(cells, n, marginal, budget)
     table = TableCells(cells.drop("cell"), range(len(marginals)))
     if n_cells <= MAX_CELLS:
         ids, arrays = _collected(table)
-        fitted = fit_rates(arrays, budget)
+        fitted = fit_rates(arrays, budget, may_shrink)
         by_id = docs.sparkSession.createDataFrame(pa.table({"id": ids, "rate": fitted.rates}))
     else:
-        fitted = fit_rates(table, budget)
+        fitted = fit_rates(table, budget, may_shrink)
         by_id = fitted.rows.select("id", fitted.rates.alias("rate"))
     rates = materialize(totals.join(by_id, "id").select("cell", "rate"))
 
@@ -133,6 +136,8 @@ def fit_mixture(
     error, summed_error = fitted.misses(max(drawn, 1e-300))
     if summed_error > 100 * TOLERANCE:
         logger.warning("the targets contradict each other; a share is missed by %.2g", error)
+    if drawn < (1 - 100 * TOLERANCE) * budget:
+        logger.warning("the targets allow only %.0f of the %.0f tokens asked for", drawn, budget)
     return Mixture(cell, F.broadcast(rates) if n_bytes <= _BROADCAST_BYTES else rates, drawn, error)
 
 
@@ -155,7 +160,7 @@ def _value(marginal: Marginal) -> Column:
     return F.get(F.array_intersect(F.array(value), named), 0)
 
 
-def _with_target(cells: DataFrame, n: int, marginal: Marginal) -> DataFrame:
+def _with_target(cells: DataFrame, n: int, marginal: Marginal, budget: float) -> DataFrame:
     """Add the target share of each cell's n-th value, and as its place the value's first cell."""
     place, size = f"place{n}", f"size{n}"
     # Inside an array, null is a key like any other.
@@ -164,10 +169,27 @@ def _with_target(cells: DataFrame, n: int, marginal: Marginal) -> DataFrame:
     cells = materialize(with_totals(keyed, "value", "id", **totals).drop("value"))
     weight = _weight(marginal, F.col("cell")[n], F.col(size))
     values = cells.where(F.col("id") == F.col(place))
-    share = weight / (values.agg(F.sum(weight)).first()[0] or 1)
+    if isinstance(marginal.target, Tempered):
+        share = _bounded_share(values, weight, most=F.col(size) / budget)
+    else:
+        share = weight / (values.agg(F.sum(weight)).first()[0] or 1)
     return cells.withColumn(f"target{n}", share)
 
 
+def _bounded_share(values: DataFrame, weight: Column, most: Column) -> Column:
+    """Shares that add up to 1, in proportion to `weight` for all values not held at `most`."""
+    level = 0.0
+    while True:
+        is_full = most <= level * weight
+        taken, open_weight = values.agg(
+            F.sum(F.when(is_full, most).otherwise(0.0)), F.sum(F.when(~is_full, weight))
+        ).first()
+        raised = (1 - taken) / open_weight if open_weight else level
+        if raised <= level * (1 + 1e-12):
+            return F.least(most, level * weight)
+        level = raised
+
+
 def _weight(marginal: Marginal, value: Column, size: Column) -> Column:
     """What a value of `size` tokens weighs in its dimension."""
     target = marginal.target

@@ -94,7 +94,7 @@ def mixed_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def balanced_mixture(docs: DataFrame, tokens: Column, topic: Column) -> Mixture:
-    """Up to 60% of the tokens, with the large sources, languages and topics scaled back."""
+    """60% of the tokens, with the large sources, languages and topics scaled back."""
     marginals = [
         Marginal(F.col("source"), Tempered(0.5)),
         Marginal(F.col("lang"), Tempered(0.7)),

@@ -25,6 +25,8 @@ _SWEEPS = 500
 _SWEEPS_KEPT = 10
 _BISECTIONS = 12
 _HEAVIEST = 1e100
+# A value is taken whole if its target is this share of its tokens, which allows for rounding.
+_WHOLE = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,14 @@ class ArrayCells:
     def rates(self) -> np.ndarray:
         return self.weights.clip(max=self.ceiling)
 
-    def started(self, ceiling: float) -> ArrayCells:
-        """Equal weights, with no rate to go above `ceiling`."""
-        return replace(self, weights=np.ones(len(self.available)), ceiling=ceiling)
+    def started(self, budget: float, ceiling: float) -> ArrayCells:
+        """Equal weights, with no rate to go above `ceiling`. Values taken whole stay at it."""
+        weights = np.ones(len(self.available))
+        if ceiling < math.inf:
+            for place, target in zip(self.places, self.targets):
+                sizes = np.bincount(place, self.available, len(target))
+                weights[(budget * target >= _WHOLE * sizes)[place]] = _HEAVIEST
+        return replace(self, weights=weights, ceiling=ceiling)
 
     def swept(self, budget: float) -> ArrayCells:
         """Scale the weights to the targets of one dimension after another."""
@@ -84,7 +91,7 @@ class ArrayCells:
 
 @dataclass(frozen=True)
 class TableCells:
-    """`ArrayCells` as rows of `id`, `tokens`, and `place<n>` and `target<n>` per dimension."""
+    """Cells as rows of `id`, `tokens` and, per dimension, `place<n>`, `size<n>`, `target<n>`."""
 
     rows: DataFrame
     dimensions: range
@@ -94,8 +101,13 @@ class TableCells:
     def rates(self) -> Column:
         return F.least("weight", F.lit(self.ceiling))
 
-    def started(self, ceiling: float) -> TableCells:
-        return TableCells(self.rows.withColumn("weight", F.lit(1.0)), self.dimensions, ceiling)
+    def started(self, budget: float, ceiling: float) -> TableCells:
+        weight = F.lit(1.0)
+        if ceiling < math.inf:
+            for n in self.dimensions:
+                is_whole = budget * F.col(f"target{n}") >= _WHOLE * F.col(f"size{n}")
+                weight = F.when(is_whole, _HEAVIEST).otherwise(weight)
+        return TableCells(self.rows.withColumn("weight", weight), self.dimensions, ceiling)
 
     def swept(self, budget: float) -> TableCells:
         cells = self
@@ -147,8 +159,11 @@ class TableCells:
 Cells = TypeVar("Cells", ArrayCells, TableCells)
 
 
-def fit_rates(cells: Cells, budget: float) -> Cells:
-    """Rates of at most 1, for the most tokens up to `budget` that meet the target shares."""
+def fit_rates(cells: Cells, budget: float, may_shrink: bool = True) -> Cells:
+    """Rates of at most 1, for the most tokens up to `budget` that meet the target shares.
+
+    Unless the sample `may_shrink`, it takes the whole budget and the shares give way.
+    """
     free, is_met = _rake(cells, budget, ceiling=math.inf)
     highest = free.highest()
     if highest <= 1:
@@ -158,6 +173,8 @@ def fit_rates(cells: Cells, budget: float) -> Cells:
     best, met, missed, tried = free.scaled(1 / highest), budget / highest, budget, budget
     for _ in range(_BISECTIONS):
         fitted, is_met = _rake(reachable, tried, ceiling=1.0)
+        if not may_shrink:
+            return _filled(fitted, budget)
         if not is_met:
             missed = tried
         elif tried == budget:
@@ -168,6 +185,17 @@ def fit_rates(cells: Cells, budget: float) -> Cells:
     return best
 
 
+def _filled(cells: Cells, budget: float) -> Cells:
+    """Scale all rates alike, as far as each can go, until they draw the budget."""
+    factor = 1.0
+    for _ in range(_SWEEPS):
+        drawn = cells.scaled(factor).drawn()
+        if abs(drawn - budget) <= TOLERANCE * budget:
+            break
+        factor = min(factor * budget / drawn, _HEAVIEST)
+    return cells.scaled(factor)
+
+
 def _rake(cells: Cells, budget: float, ceiling: float) -> tuple[Cells, bool]:
     """The cells with rates of at most `ceiling`, and whether those meet the targets."""
     is_met = False
@@ -181,7 +209,7 @@ def _rake(cells: Cells, budget: float, ceiling: float) -> tuple[Cells, bool]:
                 break
         return cells
 
-    cells = cells.started(ceiling)
+    cells = cells.started(budget, ceiling)
     for _ in range(_SWEEPS // _SWEEPS_KEPT):
         cells = cells.after(sweeps)
         if is_met:
