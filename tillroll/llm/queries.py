@@ -9,6 +9,7 @@ from tillroll.functions.columns import computed_once
 from tillroll.llm.embedding_dedup import embedding_duplicates
 from tillroll.llm.jaccard_join import jaccard_components
 from tillroll.llm.labelers import KINDS
+from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.mixing import Marginal, Mixture, Tempered, fit_mixture
 from tillroll.llm.packing import pack, tokenized_pieces
 from tillroll.llm.passages import remove_shared_passages
@@ -117,6 +118,12 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
+def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """The article of each raw web page as plain text, and its length in code points."""
+    texts = extract_main_text(read_table(spark, corpus, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def trusted_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """The IDs that are labelled good and not held out."""
     labels = read_table(spark, corpus, "labels")
