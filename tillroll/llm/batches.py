@@ -53,10 +53,13 @@ def map_texts(
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts, each under `slice_bytes` but for its last text, to bound memory."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
-    for first, end in pairwise([*cuts, len(texts)]):
-        yield texts[first:end]
+    return (texts[part] for part in bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes))
+
+
+def bounded_slices(sizes: np.ndarray, most: int) -> list[slice]:
+    """Runs of items whose sizes, but for the last item's, add up to less than `most`."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // most, prepend=-1))
+    return [slice(first, end) for first, end in pairwise([*cuts.tolist(), len(sizes)])]
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

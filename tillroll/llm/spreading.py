@@ -40,3 +40,8 @@ def with_totals(
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Count a stored column of IDs and, if they are few, let a join on them move no text."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def uncoalesced(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are small but costly, which adaptive execution would give to few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
