@@ -53,6 +53,16 @@ def test_refined_eigenpairs_are_good_to_double_precision(spectrum):
     assert abs(vectors.T @ vectors - np.eye(len(values))).max() < 1e-14
 
 
+def test_gaps_of_every_size_are_resolved():
+    rng = np.random.default_rng(2)
+    for dims in range(2, 66):
+        gaps = 10 ** -rng.uniform(0, 17, dims)
+        matrix, _ = with_spectrum(np.cumsum(gaps) / gaps.sum() if dims % 2 else gaps / gaps.max())
+        values, vectors = eigen.refined_eigenpairs(matrix)
+        assert abs(matrix @ vectors - vectors * values).max() < 1e-14
+        assert abs(vectors.T @ vectors - np.eye(dims)).max() < 1e-14
+
+
 def test_a_step_squares_the_error():
     matrix, axes = with_spectrum(np.arange(1.0, 9))
     _, corrected, _ = eigen.refinement_step(matrix, axes.astype(np.float32).astype(float))

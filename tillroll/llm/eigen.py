@@ -37,9 +37,10 @@ def refined_eigenpairs(matrix: np.ndarray, noise: float | None = None) -> tuple[
         if not error < least_error / 2:
             break
         best, least_error = vectors, error
-        values, vectors = _falling(values, corrected)
+        values, vectors = _falling(values, _orthonormal(corrected))
         for cluster in _clusters(values, _least_gap(values, error)):
             vectors[:, cluster] = _sub_solve(matrix, vectors[:, cluster], values[cluster], noise)
+    best = _orthonormal(best)
     return _falling(unit * (best * (matrix @ best)).sum(axis=0), best)
 
 
@@ -59,6 +60,15 @@ def refinement_step(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray
     return values, vectors + vectors @ correction, error
 
 
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """Undo the skew that a large correction leaves, by Newton-Schulz steps, which square it."""
+    while True:
+        skew = np.eye(len(vectors)) - vectors.T @ vectors
+        vectors = vectors + vectors @ skew / 2
+        if not abs(skew).max() > np.sqrt(EPSILON) / len(vectors):
+            return vectors
+
+
 def _least_gap(values: np.ndarray, error: float) -> float:
     """A step divides rounding errors by the gaps, and the square of that must stay negligible."""
     return max(_SEPARATION * error, np.sqrt(EPSILON) * abs(values).max())
