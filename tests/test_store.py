@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tillroll.sources import store as store_module
 from tillroll.sources.schemas import SchemaError
-from tillroll.sources.store import Append, PublishConflict, Replace, Store, Upsert
+from tillroll.sources.store import Append, Overwrite, PublishConflict, Replace, Store, Upsert
 from tillroll.sources.workspace import materialize, scratch_scope, shared_folder
 
 
@@ -71,6 +71,26 @@ def test_increments_are_folded_without_changing_the_rows(store, rows, monkeypatc
     assert sizes[3:] == [[1, 1, 1], [3, 1], [3, 1, 1], [3, 2, 1], [6, 1]]
 
 
+def test_whole_orders_are_overwritten_deleted_and_folded(spark, store, monkeypatch):
+    def table(labels: dict):
+        pairs = [F.struct(F.lit(n).cast("long"), F.lit(x)) for n in labels for x in labels[n]]
+        rows = F.array(*pairs).cast("array<struct<orders_id: bigint, label: string>>")
+        return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+    monkeypatch.setattr(store_module, "MAX_INCREMENTS", 3)
+    expected = {1: "aa", 2: "ab", 3: "a", None: "a"}
+    publish(store, lines=Replace(table(expected)))
+    for edits in [{1: "b"}, {2: "", None: "cc"}, {1: "", 4: "dd"}, {2: "e", None: ""}, {5: ""}]:
+        ids = table(dict.fromkeys(edits, "x")).select("orders_id")
+        state = publish(store, lines=Overwrite(table(edits), ids))
+        expected |= edits
+        assert_same_rows(state.read("lines"), table(expected))
+        assert_same_rows(state.read_written("lines"), table(edits))
+    assert len(store.unused_folders(keep_versions=1)) == 2 * 3
+    with pytest.raises(ValueError, match="whole orders"):
+        publish(store, lines=Upsert(table({1: "f"})))
+
+
 def test_unused_folders_spare_kept_versions_and_running_batches(spark, store, rows):
     def labels(keep_versions):
         folders = store.unused_folders(keep_versions)

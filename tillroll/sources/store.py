@@ -4,26 +4,29 @@ Files are never modified. A batch writes new folders under `tables/`, then publi
 under `versions/` that lists the folders of every table. Readers follow the last manifest, so
 whatever a stopped batch left behind is never read.
 
-A table is a base folder plus increments, which hold appended rows or newer rows for some keys.
-A batch therefore writes only what it changes, however large the table is.
+A table is a base folder plus increments, which hold appended rows, newer rows for some keys, or all
+the rows of some orders. A batch therefore writes only what it changes, however large the table is.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
+from tillroll.sources.buckets import read_bucketed, write_bucketed
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.shop import Shop
 from tillroll.sources.workspace import no_rows, output_folder
@@ -32,6 +35,9 @@ from tillroll.sources.workspace import no_rows, output_folder
 MAX_INCREMENTS = 16
 
 _MANIFEST = "manifest.json"
+_PUBLISH_ATTEMPTS = 10
+
+Outcome = TypeVar("Outcome")
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,27 @@ class Upsert:
     key: Sequence[str] = ("orders_id",)
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Overwrite:
+    """The `orders`, a column of IDs, now have exactly these rows, which may be none.
+
+    Null among the IDs stands for the rows that belong to no order.
+    """
+
+    rows: DataFrame
+    orders: DataFrame
+
+
+@dataclass(frozen=True)
+class ReplaceBucketed:
+    """These rows, bucketed by order, become the table, with any orders that are kept `apart`."""
+
+    rows: DataFrame
+    n_buckets: int
+    apart: Overwrite | None = None
+
+
+Change = Replace | Append | Upsert | Overwrite | ReplaceBucketed
 
 
 class PublishConflict(RuntimeError):
@@ -72,22 +98,52 @@ class TableFiles:
     # The folders of the increments, oldest first, and how many batches each one holds.
     increments: Mapping[str, int] = field(default_factory=dict)
     key: Sequence[str] = ()
+    # Whether the increments overwrite whole orders, which each then lists in a folder beside it.
+    overwrites: bool = False
+    # The number of buckets that the base is in, if it is.
+    n_buckets: int = 0
+
+    @property
+    def folders(self) -> list[str]:
+        """All the folders that the table is read from."""
+        listings = map(_listing, self.increments) if self.overwrites else ()
+        return [self.base, *self.increments, *listings]
 
     def scan(self, spark: SparkSession, *folders: str) -> DataFrame:
         """The rows in some of the table's folders."""
         return spark.read.schema(StructType.fromJson(self.schema)).parquet(*folders)
 
+    def read_base(self, spark: SparkSession) -> DataFrame:
+        """The rows as they were before any increment."""
+        if not self.n_buckets:
+            return self.scan(spark, self.base)
+        return read_bucketed(spark, self.base, StructType.fromJson(self.schema), self.n_buckets)
+
+    def overwritten(self, spark: SparkSession, *folders: str) -> DataFrame:
+        """The orders that some increments, by default all, overwrite; once for each that does."""
+        listings = map(_listing, folders or self.increments)
+        return spark.read.schema("orders_id bigint").parquet(*listings)
+
     def net_increment(self, spark: SparkSession) -> DataFrame:
         """All increments as one."""
+
+        def layered(read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+            layers = (
+                read(spark, folder).withColumn("_layer", F.lit(layer))
+                for layer, folder in enumerate(self.increments)
+            )
+            return reduce(DataFrame.unionByName, layers)
+
         if not self.key or len(self.increments) == 1:
             return self.scan(spark, *self.increments)
-        layers = (
-            self.scan(spark, folder).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(self.increments)
-        )
+        if self.overwrites:
+            newest = layered(self.overwritten).groupBy("orders_id").agg(F.max("_layer"))
+            is_newest = _is_listed() & (F.col("_layer") == F.col("_newest"))
+            rows = layered(self.scan).join(newest.toDF("_listed", "_newest"), is_newest, "semi")
+            return rows.drop("_layer")
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
         return (
-            reduce(DataFrame.unionByName, layers)
+            layered(self.scan)
             .withColumn("_layer", F.row_number().over(newest_first))
             .where(F.col("_layer") == 1)
             .drop("_layer")
@@ -103,17 +159,20 @@ class TableFiles:
         newest = [kept.popitem(), kept.popitem()]
         while kept and next(reversed(kept.values())) <= sum(size for _, size in newest):
             newest.append(kept.popitem())
-        merged = dict(reversed(newest))
-        rows = replace(self, increments=merged).net_increment(spark)
-        rows.hint("rebalance").write.parquet(folder)
-        return replace(self, increments={**kept, folder: sum(merged.values())})
+        merged = replace(self, increments=dict(reversed(newest)))
+        merged.net_increment(spark).hint("rebalance").write.parquet(folder)
+        if self.overwrites:
+            merged.overwritten(spark).distinct().write.parquet(_listing(folder))
+        return replace(self, increments={**kept, folder: sum(merged.increments.values())})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
-        base = self.scan(spark, self.base)
         if not self.increments:
-            return base
-        if self.key:
+            return self.read_base(spark)
+        base = self.scan(spark, self.base)
+        if self.overwrites:
+            base = base.join(self.overwritten(spark).toDF("_listed"), _is_listed(), "left_anti")
+        elif self.key:
             base = base.join(self.scan(spark, *self.increments), list(self.key), "left_anti")
         return self.net_increment(spark).unionByName(base)
 
@@ -129,7 +188,7 @@ class Version:
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
     # The folder of the rows that this version appended or upserted, by table.
     written: Mapping[str, str] = field(default_factory=dict)
-    # The last sequence number published by each writer that must not repeat itself.
+    # How far each writer that must not repeat itself has come in its sequence.
     progress: Mapping[str, int] = field(default_factory=dict)
 
     def __contains__(self, table: str) -> bool:
@@ -168,8 +227,11 @@ class Version:
     def shop(self, fallback: Shop | None = None) -> Shop:
         """This version as a source for any job, with the tables it lacks from `fallback`."""
         if fallback is None:
-            return Shop(self.read)
-        return Shop(lambda table: self.read(table) if table in self else fallback.table(table))
+            return Shop(self.read, self.__contains__)
+        return Shop(
+            lambda table: self.read(table) if table in self else fallback.table(table),
+            lambda table: table in self or fallback.has(table),
+        )
 
     def has_reached(self, writer: str, sequence: int) -> bool:
         """Whether a writer has published this sequence number or a later one."""
@@ -212,6 +274,13 @@ class Store:
         """Start a batch on top of the latest version."""
         return Batch(self, action)
 
+    def retrying(self, attempt: Callable[[], Outcome]) -> Outcome:
+        """Run something that begins and publishes a batch, anew whenever another writer wins."""
+        for _ in range(_PUBLISH_ATTEMPTS):
+            with suppress(PublishConflict):
+                return attempt()
+        raise PublishConflict(f"other writers to {self.root} leave this one no turn")
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The folders that the last versions don't need, for an operator to archive or remove.
 
@@ -223,7 +292,7 @@ class Store:
             folder
             for number in range(latest, 0, -1)[: max(keep_versions, 1)]
             for table in self.version(number).tables.values()
-            for folder in (table.base, *table.increments)
+            for folder in table.folders
         }
         return [
             folder
@@ -288,23 +357,46 @@ class Batch:
         raise PublishConflict(f"version {self.number} of {store.root} is taken")
 
     def _write_table(self, table: str, change: Change) -> None:
-        current = self._tables.get(table)
         folder = f"{self._store.root}/tables/{table}/{self.number:012d}-{self._id}"
-        if current is None or isinstance(change, Replace):
-            entry = TableFiles(change.rows.schema.jsonValue(), folder)
+        schema = change.rows.schema.jsonValue()
+        if isinstance(change, ReplaceBucketed):
+            write_bucketed(change.rows, folder, change.n_buckets)
+            self._tables[table] = TableFiles(schema, folder, n_buckets=change.n_buckets)
+            if change.apart:
+                self._write_increment(table, change.apart, f"{folder}-apart")
+        elif table not in self._tables or isinstance(change, Replace):
+            change.rows.write.parquet(folder)
+            self._tables[table] = TableFiles(schema, folder)
         else:
-            key = list(change.key) if isinstance(change, Upsert) else []
-            _check_increment(table, current, change.rows, key)
-            if len(current.increments) >= MAX_INCREMENTS:
-                current = current.folded(self._store.spark, f"{folder}-folded")
-            entry = replace(current, increments={**current.increments, folder: 1}, key=key)
-        change.rows.write.parquet(folder)
-        self._tables[table] = entry
-        if not isinstance(change, Replace):
+            self._write_increment(table, change, folder)
+        if not isinstance(change, Replace | ReplaceBucketed):
             self._written[table] = folder
 
+    def _write_increment(self, table: str, change: Change, folder: str) -> None:
+        current, overwrites = self._tables[table], isinstance(change, Overwrite)
+        key = list(change.key) if isinstance(change, Upsert) else ["orders_id"] * overwrites
+        _check_increment(table, current, change.rows, key, overwrites)
+        if len(current.increments) >= MAX_INCREMENTS:
+            current = current.folded(self._store.spark, f"{folder}-folded")
+        change.rows.write.parquet(folder)
+        if overwrites:
+            change.orders.toDF("orders_id").write.parquet(_listing(folder))
+        self._tables[table] = replace(
+            current, increments={**current.increments, folder: 1}, key=key, overwrites=overwrites
+        )
+
+
+def _listing(increment: str) -> str:
+    return f"{increment}-orders"
+
+
+def _is_listed() -> Column:
+    return F.col("orders_id").eqNullSafe(F.col("_listed"))
+
 
-def _check_increment(table: str, current: TableFiles, rows: DataFrame, key: list[str]) -> None:
+def _check_increment(
+    table: str, current: TableFiles, rows: DataFrame, key: list[str], overwrites: bool
+) -> None:
     stored = {
         column.name: column.dataType.simpleString()
         for column in StructType.fromJson(current.schema)
@@ -313,3 +405,5 @@ def _check_increment(table: str, current: TableFiles, rows: DataFrame, key: list
         raise SchemaError(f"{table} has columns {stored}, not {dict(rows.dtypes)}")
     if current.increments and list(current.key) != key:
         raise ValueError(f"{table} is kept by key {list(current.key)}, not {key}")
+    if current.increments and current.overwrites != overwrites:
+        raise ValueError(f"{table} cannot take both single rows and whole orders")
