@@ -71,6 +71,17 @@ def test_order_filter_is_exact_while_small_and_a_superset_beyond(spark, configur
     assert kept == {*wanted, 2, 10}
 
 
+@pytest.mark.parametrize("threshold, most_others", [("10k", 0.01), ("3k", 0.2), ("2k", None)])
+def test_a_bloom_filter_keeps_the_batch_and_few_others(spark, configured, threshold, most_others):
+    rows = spark.range(-100_000, 100_001).toDF("orders_id")
+    is_wanted = F.col("orders_id") % 10 == 0
+    with configured({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = OrderFilter.of(rows.where(is_wanted)).restrict_to_batch(rows)
+    wanted, others = kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert wanted == 20_001
+    assert 0 < others < most_others * 180_000 if most_others else others > 179_000
+
+
 def flood_fill(holdings):
     holders, values = defaultdict(set), defaultdict(set)
     for member, value in holdings:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -10,11 +10,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.bloom import BloomFilter
 from tillroll.operators.ranges import range_cuts
-from tillroll.session import broadcast_threshold
+from tillroll.session import broadcast_threshold, byte_setting
 from tillroll.settings import Settings
 from tillroll.sources.shop import Shop
 
+# The session setting for the most bytes of a batch's Bloom filter. The default is a multiple of the
+# broadcast threshold: about the memory that IDs right at the threshold take as a hash table.
+BLOOM_BYTES_SETTING = "spark.tillroll.bloomFilterBytes"
+
+_BLOOM_THRESHOLDS = 4
 _ID_BYTES = 8
 _PUSHED_RANGES = 8
 _BANDS_PER_DOUBLING = 16
@@ -41,13 +47,15 @@ class OrderFilter:
 
     A batch is usually a sliver of the shop. Its ID ranges are pushed into the scans, where they
     skip row groups, and its IDs are broadcast if, counted, they fit the session's broadcast
-    threshold. A larger batch gets the ranges only, so the caller aggregates first and its own
-    join does the rest.
+    threshold. Of a larger batch a Bloom filter of bounded size is broadcast, and one too large even
+    for that gets the ranges only. The caller's own join does the rest.
     """
 
     ids: DataFrame
     size: int
     ranges: list[tuple[int, int]]
+    # The Bloom filter within each bound asked for so far, so that all tables share one.
+    _blooms: dict[int, BloomFilter | None] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, orders: DataFrame) -> OrderFilter:
@@ -65,10 +73,14 @@ class OrderFilter:
         """Drop rows of other orders as far as that takes no shuffle."""
         in_ranges = (F.col("orders_id").between(low, high) for low, high in self.ranges)
         near = rows.where(reduce(or_, in_ranges, F.lit(False)))
-        if self.size * _ID_BYTES > broadcast_threshold(rows.sparkSession):
-            return near
-        wanted = F.broadcast(self.ids.toDF("wanted_id"))
-        return near.join(wanted, F.col("orders_id") == F.col("wanted_id"), "left_semi")
+        threshold = broadcast_threshold(rows.sparkSession)
+        if self.size * _ID_BYTES <= threshold:
+            wanted = F.broadcast(self.ids.toDF("wanted_id"))
+            return near.join(wanted, F.col("orders_id") == F.col("wanted_id"), "left_semi")
+        room = byte_setting(rows.sparkSession, BLOOM_BYTES_SETTING, _BLOOM_THRESHOLDS * threshold)
+        if room not in self._blooms:
+            self._blooms[room] = BloomFilter.of(self.ids, self.size, room)
+        return bloom.keep(near, "orders_id") if (bloom := self._blooms[room]) else near
 
     def cuts(self, orders_per_range: int) -> list[int]:
         """The IDs that cut the batch into ranges of about so many orders."""

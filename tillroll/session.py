@@ -37,7 +37,15 @@ def is_local(master: str) -> bool:
 
 def broadcast_threshold(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _n_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def byte_setting(spark: SparkSession, key: str, default: int) -> int:
+    """A session setting that is a size, such as '64m'."""
+    return _n_bytes(spark.conf.get(key, str(default)))
+
+
+def _n_bytes(setting: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
