@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,15 +39,25 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
     """Assert the columns, types and rows that the job's SQL gives on the same tables."""
+    assert_matches_sql(actual, definition(name), data_dir)
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """Assert the columns, types and rows that a query gives on the same tables."""
+    expected = sql_result(sql, data_dir)
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
+    assert_same_rows(actual, expected.to_pylist())
+
+
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB answers on the tables of an export."""
     with duckdb.connect() as database:
         for table in COLUMNS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        expected = database.sql(definition(name)).to_arrow_table()
-    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
-    assert_same_rows(actual, expected.to_pylist())
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_books(shop: Shop, books: Books) -> None:

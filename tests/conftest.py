@@ -92,3 +92,9 @@ def configured(spark):
 def as_if_large(configured):
     with configured(AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def few_partitions(configured):
+    with configured({"spark.sql.shuffle.partitions": "2"}):
+        yield

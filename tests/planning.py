@@ -1,9 +1,10 @@
-"""Looking at the physical plans that jobs run."""
+"""Running jobs and looking at their physical plans."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from threading import Lock
@@ -24,6 +25,25 @@ _UNSCALABLE = re.compile(
 _stdout = Lock()
 
 
+def side_by_side(work, names):
+    """Do the work for several jobs at once, since one small job leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+def operators_above(plan: str, source: str) -> list[list[str]]:
+    """For each scan of a source, the operators that its rows pass through, nearest first."""
+    rows, found = plan.splitlines(), []
+    for end in (n for n, row in enumerate(rows) if "FileScan" in row and source in row):
+        above, depth = [], len(rows[end])
+        for row in reversed(rows[: end + 1]):
+            if (indent := len(row) - len(row.lstrip(" :+-"))) < depth:
+                above.append(row[indent:].split()[0])
+                depth = indent
+        found.append(above)
+    return found
+
+
 def physical_plan(rows: DataFrame) -> str:
     with _stdout, redirect_stdout(StringIO()) as printed:
         rows.explain()

@@ -50,6 +50,11 @@ def order(orders_id: int, status: int | None = 17, **columns) -> dict:
     return {"orders_id": orders_id, "orders_status": status, "invoice_dokument": 0, **columns}
 
 
+def feed(*moves: tuple[int, int], first_id: int = 1) -> list[dict]:
+    """Consecutive changes, each given as an order and its status."""
+    return [{"change_id": n, **order(*move)} for n, move in enumerate(moves, first_id)]
+
+
 def line(line_id: int, orders_id: int, net: str | None, rate: str | None = "23", **columns) -> dict:
     return {
         "orders_products_id": line_id,

@@ -1,11 +1,9 @@
 """Every job that SQL can state gives exactly what its SQL gives, by a plan that can scale."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows
-from tests.planning import AS_IF_LARGE, assert_scalable, checked_writes, physical_plan
+from tests.planning import AS_IF_LARGE, assert_scalable, checked_writes, physical_plan, side_by_side
 from tillroll.catalog import JOBS
 from tillroll.definitions import has_definition
 
@@ -16,12 +14,6 @@ def selected(request):
     return [test.callspec.params["name"] for test in tests]
 
 
-def side_by_side(work, names):
-    """Do the work for several jobs at once, since one small job leaves most cores idle."""
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(work, name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def sample_checks(request, spark, medium_dir):
     def check(name):

@@ -80,7 +80,7 @@ def test_the_real_clock_stamps_a_dispatch_without_a_run_time(spark, make_shop, s
     assert start <= logged.date_added <= datetime.now()
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 3, 4])
+@pytest.mark.parametrize("writes_before_stop", [1, 3, 5])
 def test_a_stop_anywhere_ends_like_an_undisturbed_run(
     spark, awkward_dir, state_dir, writes_before_stop
 ):
@@ -92,7 +92,7 @@ def test_a_stop_anywhere_ends_like_an_undisturbed_run(
     books.dispatch()
     state = Store(spark, state_dir).latest()
     assert_same_books(state.shop(fallback=Shop.open(spark, awkward_dir)), books)
-    assert len(list(Path(state_dir).glob("tables/*/*"))) == 4 + writes_before_stop
+    assert len(list(Path(state_dir).glob("tables/*/*"))) == 5 + writes_before_stop
 
 
 def test_a_failure_is_retried_once_and_a_new_failure_again(spark, make_shop, state_dir):

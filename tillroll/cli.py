@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.catalog import JOBS, SECTIONS
 from tillroll.plans.commands import COMMANDS, run_command
 from tillroll.plans.responses import printer_responses
-from tillroll.plans.state import compact, control_totals, load
+from tillroll.plans.state import compact, load_shop_snapshot
 from tillroll.plans.sync import sync_database
 from tillroll.session import build_session
 from tillroll.settings import Settings
@@ -27,6 +27,8 @@ from tillroll.sources.store import Store
 
 _COMMAND_HELP = {
     "refresh": "take in the inbox's new orders and its current lines and totals",
+    "refresh-pending": "take in the inbox's lines and totals of just the orders that are ready",
+    "merge": "bring the stored orders up to date from the inbox's change feed",
     "dispatch": "send every order that is ready to print",
     "results": "apply the printer posts in the inbox",
     "retry": "send the orders again that failed according to the inbox's results",
@@ -78,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     loader = on_state("load", "land an export of the shop as a new version", _load)
     loader.add_argument("--source", required=True, help="the folder of the export")
+    loader.add_argument("--feed-position", type=int, help="the last change that the export holds")
     for name in COMMANDS:
         command = on_state(name, _COMMAND_HELP[name], _command)
         if name != "dispatch":
@@ -125,7 +128,7 @@ def _settings(args: argparse.Namespace, defaults: Settings | None = None) -> Set
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return control_totals(load(Store(spark, args.state), Shop.open(spark, args.source)).shop())
+    return load_shop_snapshot(spark, args.source, args.state, args.feed_position, _settings(args))
 
 
 def _command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

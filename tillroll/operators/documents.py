@@ -2,13 +2,14 @@
 
 A document is one value, which Spark limits to 2 GB. An ordinary order's items are put together in
 the task that numbered them. Those of a hot order are rendered in chunks spread over the cluster,
-and only the finished chunks meet in one task. Everything else, dispatch included, works on the
-flat `receipt_lines` and has no such limit.
+and only the finished chunks meet in one task. Files are written from the chunks, and dispatch works
+on the flat `receipt_lines`, so neither has such a limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,23 @@ _RECEIPT_KEY = ("version", "change_id", "orders_id")
 Merge = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class ReceiptXml:
+    """Receipts by their key: the `short` ones as `xml`, and any `long` ones by `chunk` as `piece`.
+
+    Every piece ends with a whole tag.
+    """
+
+    short: DataFrame
+    long: DataFrame | None = None
+
+    def whole(self) -> DataFrame:
+        """Each receipt's key and one line of `xml`."""
+        if self.long is None:
+            return self.short
+        return self.short.union(_merged(self.long, self.short.columns[:-1], "chunk", _one_text))
+
+
 def nest_items(headers: DataFrame, goods: Groups) -> DataFrame:
     """Replace each header's `shipping` by all its `items` in print order, empty if it has none."""
     fields = ("line_no", *ITEM_FIELDS)
@@ -39,8 +57,8 @@ def nest_items(headers: DataFrame, goods: Groups) -> DataFrame:
     return nested.withColumn("items", items).drop("shipping", "piece")
 
 
-def receipts_xml(headers: Groups, items: Groups, settings: Settings) -> DataFrame:
-    """Each receipt's key and one line of `xml`, from headers and items grouped by one column.
+def receipts_xml(headers: Groups, items: Groups, settings: Settings) -> ReceiptXml:
+    """Render receipts from headers and items that are grouped by one column.
 
     The headers have their `n_items`, and a `shipping` item unless that is among the `items`.
     """
@@ -67,7 +85,7 @@ def receipts_xml(headers: Groups, items: Groups, settings: Settings) -> DataFram
         .select(*receipt_key, F.concat_ws("", start, "piece", end).alias("xml"))
     )
     if items.hot is None:
-        return ordinary
+        return ReceiptXml(ordinary)
     # The tags go on the first and last chunk, so a long receipt is only put together once.
     chunk = or_zero("chunk")
     start, end = F.when(chunk == 0, start), F.when(chunk == _chunk_of(last_line), end)
@@ -77,7 +95,7 @@ def receipts_xml(headers: Groups, items: Groups, settings: Settings) -> DataFram
         .join(_chunks(items, "line_no", item, _one_text), key, "left")
         .withColumn("piece", F.concat_ws("", start, "piece", end))
     )
-    return ordinary.union(_merged(tagged, receipt_key, "chunk", _one_text))
+    return ReceiptXml(ordinary, tagged.select(*receipt_key, "chunk", "piece"))
 
 
 def response_document(receipts: Column) -> Column:

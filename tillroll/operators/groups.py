@@ -49,25 +49,12 @@ class Groups:
     def of(cls, rows: DataFrame, key: str) -> Groups:
         """Group rows by a column; those with a null in it belong to no group and are left out.
 
-        One job samples the key column, so `rows` should be a scan or materialized. At most one key
-        per shuffle partition is taken as hot: any further one holds less than a fair share.
+        One job samples the key column, so `rows` should be a scan or materialized.
         """
-        conf = rows.sparkSession.conf
-        hot_rows = int(conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
         rows = rows.where(F.col(key).isNotNull())
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        hot_sizes = dict(
-            rows.select(key)
-            .sample(fraction, seed=0)
-            .groupBy(key)
-            .agg((F.count("*") / fraction).alias("_size"))
-            .where(F.col("_size") >= hot_rows)
-            .orderBy(F.desc("_size"))
-            .take(partitions)
-        )
-        if not hot_sizes:
+        if not (hot_sizes := hot_key_sizes(rows, key)):
             return cls(key, rows)
+        hot_rows, partitions = _limits(rows)
         tasks = min(partitions, math.ceil(sum(hot_sizes.values()) / hot_rows))
         is_hot = F.col(key).isin(*hot_sizes)
         return cls(
@@ -214,10 +201,35 @@ class Groups:
         return replace(self, regular=regular, hot=hot)
 
 
+def hot_key_sizes(rows: DataFrame, key: str) -> dict:
+    """The hot values of a column, null included, with their rows as estimated from a sample.
+
+    At most one per shuffle partition is taken as hot: any further one holds less than a fair share.
+    """
+    hot_rows, partitions = _limits(rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    return dict(
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .groupBy(key)
+        .agg((F.count("*") / fraction).alias("_size"))
+        .where(F.col("_size") >= hot_rows)
+        .orderBy(F.desc("_size"))
+        .take(partitions)
+    )
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join the rows that have a key to a table with one row per key, however skewed they are."""
     return Groups.of(rows, key).lookup(per_key, how).rows()
 
 
+def _limits(rows: DataFrame) -> tuple[int, int]:
+    """The rows from which a key is hot, and the number of shuffle partitions."""
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    return int(conf.get(HOT_ROWS_SETTING, str(HOT_ROWS))), partitions
+
+
 def _preceding(slices: WindowSpec) -> WindowSpec:
     return slices.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,33 +32,33 @@ def apply_result_status(orders: DataFrame, outcomes: DataFrame, how: str = "left
     )
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order's change with the greatest `change_id`. Copies of a change count once."""
-    last = F.max(F.struct("change_id", *FEED_FIELDS))
-    return changes.groupBy("orders_id").agg(last.alias("last")).select("orders_id", "last.*")
-
+def merge_order_changes(orders: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each `order`, as a struct, after its `last` change, with that `change_id` and the `action`.
 
-def merge_order_changes(orders: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each `order`, as a struct, after its latest change, with that `change_id` and the `action`.
-
-    A change sets all of its fields, nulls included. Orders known only from the feed are
-    inserted with nulls in the other columns.
+    A change sets all of its fields, nulls included, but the status becomes the move's `new_status`,
+    and stays as stored if no change was `set_at` it. Orders known only from the feed are inserted
+    with nulls in the other columns.
     """
-    change = F.struct("change_id", F.struct(*FEED_FIELDS).alias("fields"))
-    changed, fields = F.col("_change").isNotNull(), F.col("_change.fields")
-    action = (
-        F.when(F.col("_known").isNull(), "inserted")
-        .when(changed & ~fields.eqNullSafe(F.struct(*FEED_FIELDS)), "updated")
-        .otherwise("unchanged")
-    )
+    move, is_new = F.col("_move"), F.col("_known").isNull()
+    sets_status = move["set_at"].isNotNull() | is_new
+    fields = {name: move["last"][name] for name in FEED_FIELDS} | {
+        "orders_status": F.when(sets_status, move["new_status"]).otherwise(F.col("orders_status"))
+    }
+    is_same = reduce(and_, (value.eqNullSafe(F.col(name)) for name, value in fields.items()))
+    action = F.when(is_new, "inserted").when(move.isNull() | is_same, "unchanged")
     merged = (
-        F.when(changed, fields[name]).otherwise(F.col(name)).alias(name)
+        F.when(move.isNotNull(), fields[name]).otherwise(F.col(name)).alias(name)
         if name in FEED_FIELDS
         else column_named(name)
         for name in orders.columns
     )
+    moves = moves.select("orders_id", F.struct("last", "set_at", "new_status").alias("_move"))
     return (
         orders.withColumn("_known", F.lit(True))
-        .join(latest.select("orders_id", change.alias("_change")), "orders_id", "full")
-        .select(F.struct(*merged).alias("order"), "_change.change_id", action.alias("action"))
+        .join(moves, "orders_id", "full")
+        .select(
+            F.struct(*merged).alias("order"),
+            "_move.last.change_id",
+            action.otherwise("updated").alias("action"),
+        )
     )

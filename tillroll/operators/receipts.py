@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.documents import nest_items, receipts_xml
+from tillroll.operators.documents import ReceiptXml, nest_items, receipts_xml
 from tillroll.operators.groups import Groups
 from tillroll.operators.history import reprint_steps
 from tillroll.operators.items import product_items, receipt_lines, shipping_item
@@ -52,10 +52,13 @@ class Receipts:
         batch = replace(self.batch, ids=priced.select("orders_id"))
         return replace(self, priced=priced, batch=batch)
 
+    def attempts(self) -> DataFrame:
+        """`priced` with each order's `step`."""
+        return reprint_steps(self.priced, self.tables, self.settings)
+
     def headers(self, *carried: str) -> DataFrame:
         """One row per receipt, with any `carried` columns of `priced` in front."""
-        attempts = reprint_steps(self.priced, self.tables, self.settings)
-        return receipt_headers(attempts, self.settings, *carried)
+        return receipt_headers(self.attempts(), self.settings, *carried)
 
     def lines(self) -> DataFrame:
         """One row per item."""
@@ -65,8 +68,8 @@ class Receipts:
         """One row per receipt, with its `items`."""
         return nest_items(self._shipped_headers(), product_items(self.priced, self.tables.products))
 
-    def xml(self, *carried: str) -> DataFrame:
-        """One (`orders_id`, `xml`) row per receipt."""
+    def xml(self, *carried: str) -> ReceiptXml:
+        """The receipts as XML, by `orders_id`."""
         headers = Groups("orders_id", self._shipped_headers("n_items", *carried))
         goods = product_items(self.priced, self.tables.products)
         return receipts_xml(headers, goods, self.settings)

@@ -1,7 +1,7 @@
 """Catching the orders snapshot up with the shop's change feed.
 
-The merge and the dispatching stream keep one record of the feed between them, so a change takes
-effect once, whichever of the two sees it first.
+The merge, the batch dispatch and the dispatching stream keep one `ledger` between them, so a change
+takes effect once, whichever of them sees it first.
 """
 
 from __future__ import annotations
@@ -10,59 +10,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import orders
-from tillroll.operators.selection import is_eligible
+from tillroll.operators.groups import Groups
+from tillroll.plans import ledger
+from tillroll.plans.ledger import FEED_POSITIONS, SEEN_CHANGES, FeedPlace
 from tillroll.plans.state import open_state
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.schemas import ORDERS
 from tillroll.sources.shop import Shop, Source
-from tillroll.sources.store import Append, Replace, Upsert, Version
+from tillroll.sources.store import Append, Replace, Store, Version
 from tillroll.sources.workspace import materialize
 
-# Per order: the last change applied, and whether it left the order ready to print.
-FEED_POSITIONS = "feed_positions"
-# The IDs of all changes dealt with, which tell a redelivery from a change that comes too late.
-SEEN_CHANGES = "seen_changes"
 
+def merge(store: Store, changes: DataFrame, settings: Settings) -> DataFrame:
+    """Write the next orders snapshot and return each order with its `change_id` and `action`.
 
-def feed_positions(state: Version) -> DataFrame:
-    """Each order's `position` in the change feed."""
-    columns = "orders_id bigint, position struct<change_id: bigint, eligible: boolean>"
-    return state.read_or_empty(FEED_POSITIONS, columns)
-
-
-def merge_order_changes(
-    spark: SparkSession,
-    source: Source,
-    state_dir: str | None = None,
-    settings: Settings = REPEATABLE,
-) -> DataFrame:
-    """Write the next orders snapshot from the change feed, and say what happened to each order.
-
-    A change is merged once. Otherwise an old change to ready would undo the dispatch that
-    followed it, and the order would be printed again. `change_id` is the order's last change,
-    whenever that was applied.
+    A change is merged once, and not at all if the snapshot holds it. An order that has had its
+    receipt is only ready again after a change that made it something else in between. `change_id`
+    is the last change applied to the order, now or earlier.
     """
-    batch = open_state(spark, source, state_dir, attach=[ORDERS]).begin("merge_order_changes")
-    changes = Shop.open(spark, source).changes
-    applied = feed_positions(batch.base).selectExpr("orders_id", "position.change_id AS applied_id")
-    fresh = materialize(
-        orders.latest_changes(changes)
-        .join(applied, "orders_id", "left")
-        .where("applied_id IS NULL OR change_id > applied_id")
-    )
-    merged = orders.merge_order_changes(batch.base.read(ORDERS), fresh)
-    position = F.struct("change_id", is_eligible(settings).eqNullSafe(True).alias("eligible"))
-    ids = changes.select("change_id")
+    batch = store.begin("merge_order_changes")
+    state = batch.base
+    changes = changes.where(FeedPlace.of_store(state).may_lack())
+    moves = materialize(_moves(state, changes, settings))
+    merged = orders.merge_order_changes(state.read(ORDERS), moves)
+    unseen = state.not_yet_in(SEEN_CHANGES, changes.select("change_id"), "change_id")
     batch.write(
         {
             ORDERS: Replace(merged.select("order.*")),
-            FEED_POSITIONS: Upsert(fresh.select("orders_id", position.alias("position"))),
-            SEEN_CHANGES: Append(batch.base.not_yet_in(SEEN_CHANGES, ids, "change_id").distinct()),
+            FEED_POSITIONS: ledger.moved_positions(moves),
+            SEEN_CHANGES: Append(unseen.distinct()),
         }
     ).publish()
     shown = ("orders_id", *orders.FEED_FIELDS)
     return (
         merged.select(*(f"order.{name}" for name in shown), "change_id", "action")
-        .join(applied, "orders_id", "left")
+        .join(ledger.feed_positions(state), "orders_id", "left")
         .select(*shown, F.coalesce("change_id", "applied_id").alias("change_id"), "action")
     )
+
+
+def merge_order_changes(
+    spark: SparkSession,
+    source: Source,
+    state_dir: str | None = None,
+    settings: Settings = REPEATABLE,
+) -> DataFrame:
+    """Write the next orders snapshot from the change feed, and say what happened to each order."""
+    store = open_state(spark, source, state_dir, attach=[ORDERS], settings=settings)
+    return merge(store, Shop.open(spark, source).changes, settings)
+
+
+def _moves(state: Version, changes: DataFrame, settings: Settings) -> DataFrame:
+    """Each order's `last_move` among the changes not yet applied, and its `new_status`."""
+    judged = ledger.judged(changes, settings)
+    # Without positions the join falls away, and with it the need to look for hot orders.
+    has_positions = FEED_POSITIONS in state
+    by_order = Groups.of(judged, "orders_id") if has_positions else Groups("orders_id", judged)
+    fresh = by_order.lookup(ledger.standing(state, settings), "left").where(ledger.is_fresh())
+    change_id, eligible = F.col("change_id"), F.col("eligible")
+    last_break = F.max(F.when(~eligible, change_id))
+    last_answered = F.max(F.when(eligible & (change_id <= F.col("answered_through")), change_id))
+    is_answered = last_answered == F.greatest(last_answered, last_break)
+    moves = fresh.summarize(
+        [],
+        *ledger.last_move(sets_status=~(eligible & F.col("was_sent").eqNullSafe(True))),
+        is_answered.alias("answered"),
+    )
+    is_sent = F.col("answered") | F.col("set_at").isNull()
+    status = F.when(is_sent, settings.sent_status).otherwise(F.col("last.orders_status"))
+    return moves.withColumn("new_status", status)

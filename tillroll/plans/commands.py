@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.history import with_entry_count
+from tillroll.plans.changes import merge
 from tillroll.plans.dispatch import dispatch, retry
 from tillroll.plans.preview import preview
-from tillroll.plans.refresh import refresh
+from tillroll.plans.refresh import refresh, refresh_pending
 from tillroll.plans.resending import resend
 from tillroll.plans.results import RESULT_TARGETS, apply_posts
 from tillroll.plans.state import open_state
@@ -21,6 +22,8 @@ from tillroll.sources.store import Store
 
 COMMANDS: dict[str, Callable[[Store, Shop, Settings], DataFrame]] = {
     "refresh": lambda store, inbox, _: refresh(store, inbox),
+    "refresh-pending": refresh_pending,
+    "merge": lambda store, inbox, settings: merge(store, inbox.changes, settings),
     "dispatch": lambda store, _, settings: dispatch(store, settings),
     "results": lambda store, inbox, settings: apply_posts(store, inbox.payloads, settings),
     "retry": lambda store, inbox, settings: retry(store, inbox.results, settings),
@@ -35,7 +38,7 @@ COMMANDS: dict[str, Callable[[Store, Shop, Settings], DataFrame]] = {
 def run_command(command: str, store: Store, inbox: Shop, settings: Settings) -> DataFrame:
     """Run one command on the latest stored state and return its answer.
 
-    `inbox` holds what comes from outside: a newer export, posts, split results or requests.
+    `inbox` holds what comes from outside: a newer export, changes, posts, results or requests.
     """
     if command not in COMMANDS:
         raise ValueError(f"unknown command {command!r}; choose from {', '.join(COMMANDS)}")

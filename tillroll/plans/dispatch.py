@@ -6,7 +6,9 @@ as sent without its receipt being stored, and never sent twice by two overlappin
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,9 @@ from tillroll.operators.pricing import HEADER_COLUMNS
 from tillroll.operators.receipts import ORDER_FIELDS, Receipts
 from tillroll.operators.results import ARRIVAL, is_decisive, is_error, is_printed, latest_result
 from tillroll.operators.selection import eligible_orders, wants_receipt
+from tillroll.plans.ledger import FEED_POSITIONS, sent_positions
 from tillroll.plans.receipts import WITH_REPRINTS
-from tillroll.plans.state import open_state
+from tillroll.plans.state import by_layout, open_state
 from tillroll.settings import REPEATABLE, Settings
 from tillroll.sources.schemas import HISTORY, ORDERS, PRODUCTS, TOTALS
 from tillroll.sources.shop import Shop, Source
@@ -48,13 +51,26 @@ def handover(headers: DataFrame, lines: DataFrame, version: int) -> dict[str, Ch
     }
 
 
-def dispatch_changes(batch: DataFrame, receipts: Receipts, version: int) -> dict[str, Change]:
-    """Everything that sending these orders changes: receipts, items, statuses and the log."""
-    receipts, settings = receipts.settled(), receipts.settings
+def settled_parts(parts: Sequence[tuple[DataFrame, Shop]], settings: Settings) -> list[Receipts]:
+    """The receipts of orders that are priced from different shops, but for parts without any."""
+    receipts = [Receipts.of(rows, shop, settings) for rows, shop in parts]
+    return [part.settled() for part in receipts if part.batch.size] or receipts[:1]
+
+
+def combined(parts: Sequence[Receipts], rows: Callable[[Receipts], DataFrame]) -> DataFrame:
+    """One kind of rows from all parts."""
+    return reduce(DataFrame.unionByName, map(rows, parts))
+
+
+def dispatch_changes(
+    pending: DataFrame, parts: Sequence[Receipts], state: Version, settings: Settings
+) -> dict[str, Change]:
+    """Everything that sending these orders changes: receipts, items, statuses, log and ledger."""
     return {
-        **handover(receipts.headers("n_items"), receipts.lines(), version),
-        ORDERS: Upsert(orders.mark_dispatched(batch, settings)),
-        HISTORY: Append(history.dispatch_history(batch, settings)),
+        **_handover_of(parts, state),
+        ORDERS: Upsert(orders.mark_dispatched(pending, settings)),
+        HISTORY: Append(history.dispatch_history(pending, settings)),
+        FEED_POSITIONS: Upsert(combined(parts, lambda part: sent_positions(state, part.batch))),
     }
 
 
@@ -64,14 +80,18 @@ def reprint_changes(waiting: DataFrame, state: Version, settings: Settings) -> d
     The orders pass through ready and back to sent within one version, so only their log shows
     the reset and no other dispatch can pick them up.
     """
-    receipts = Receipts.of(waiting, state.shop(), settings).settled()
     reset = history.status_history(waiting, settings.ready_status, settings.retry_comment, settings)
     return {
-        **handover(receipts.headers("n_items"), receipts.lines(), state.number + 1),
+        **_handover_of(settled_parts(by_layout(state, waiting), settings), state),
         HISTORY: Append(reset.unionByName(history.dispatch_history(waiting, settings))),
     }
 
 
+def _handover_of(parts: Sequence[Receipts], state: Version) -> dict[str, Change]:
+    headers = combined(parts, lambda part: part.headers("n_items"))
+    return handover(headers, combined(parts, Receipts.lines), state.number + 1)
+
+
 def sent_headers(published: Version) -> DataFrame:
     """The headers that a version handed over."""
     return published.read_written(SENT_RECEIPTS).select(*HEADER_COLUMNS)
@@ -88,13 +108,12 @@ def dispatch(store: Store, settings: Settings) -> DataFrame:
     With nothing to send, only the orders are read and nothing is published.
     """
     batch = store.begin("dispatch")
-    shop = batch.base.shop()
     with scratch_scope(store.spark):
-        pending = materialize(eligible_orders(shop.orders, settings))
-        receipts = Receipts.of(pending, shop, settings)
-        if not receipts.batch.size:
-            return no_rows(store.spark, receipts.headers().schema)
-        published = batch.write(dispatch_changes(pending, receipts, batch.number)).publish()
+        pending = materialize(eligible_orders(batch.base.read(ORDERS), settings))
+        parts = settled_parts(by_layout(batch.base, pending), settings)
+        if not parts[0].batch.size:
+            return no_rows(store.spark, parts[0].headers().schema)
+        published = batch.write(dispatch_changes(pending, parts, batch.base, settings)).publish()
     return sent_headers(published)
 
 
@@ -132,7 +151,8 @@ def dispatch_receipts(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Build and store the receipt of every order that is ready, and mark the order as sent."""
-    return dispatch(open_state(spark, source, state_dir, attach=DISPATCH_INPUTS), settings)
+    store = open_state(spark, source, state_dir, attach=DISPATCH_INPUTS, settings=settings)
+    return dispatch(store, settings)
 
 
 def retry_failed_prints(
@@ -161,11 +181,10 @@ def resume_dispatch(
     """
     store = open_state(spark, source, state_dir, attach=DISPATCH_INPUTS)
     abandoned = store.begin("dispatch")
-    before = abandoned.base.shop()
-    pending = eligible_orders(before.orders, settings)
+    pending = eligible_orders(abandoned.base.read(ORDERS), settings)
     with scratch_scope(spark):
-        receipts = Receipts.of(pending, before, settings)
-        changes = dispatch_changes(pending, receipts, abandoned.number)
+        parts = settled_parts(by_layout(abandoned.base, pending), settings)
+        changes = dispatch_changes(pending, parts, abandoned.base, settings)
         abandoned.write(dict(islice(changes.items(), writes_before_stop)))
 
     restarted = Store(spark, store.root)

@@ -45,7 +45,7 @@ def export_preview_xml(
     orders = materialize(requested_orders(shop.requests, shop.orders))
     receipts = _first_attempts(orders, shop, settings)
     raw = documents.debug_xml(orders, _numbered_totals(orders, receipts.tables))
-    return receipts.xml("orders_status").join(raw, "orders_id")
+    return receipts.xml("orders_status").whole().join(raw, "orders_id")
 
 
 def totals_breakdown(spark: SparkSession, source: Source) -> DataFrame:

@@ -123,7 +123,10 @@ def export_receipts_xml(
     export_dir: str | None = None,
     receipts_per_file: int = 100_000,
 ) -> DataFrame:
-    """Write all pending receipts to a new folder as printer XML and return what it holds."""
+    """Write all pending receipts to a new folder as printer XML and return what it holds.
+
+    The files may hold receipts of any size. A row of the answer is one value, with its limits.
+    """
     receipts = Receipts.pending(Shop.open(spark, source), settings).settled()
     export_dir = export_dir or output_folder(spark, "receipts-xml")
     write_receipt_files(receipts.xml(), export_dir, receipts.batch.cuts(receipts_per_file))

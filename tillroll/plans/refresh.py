@@ -1,46 +1,112 @@
-"""Taking a newer export's orders, lines and totals into a stored shop."""
+"""Taking new orders and edited lines and totals into a stored shop.
+
+Only the orders whose rows differ are written, and one that has lost all its rows is recorded as
+such. Stored orders, the log, the register and the receipts sent are never touched, so no order is
+sent again.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.state import clustered
+from tillroll.operators.groups import lookup
+from tillroll.operators.selection import OrderFilter, eligible_orders
+from tillroll.plans.ledger import FeedPlace
+from tillroll.plans.state import COVERED_ORDERS, clustered, uncovered
+from tillroll.settings import Settings
 from tillroll.sources.schemas import COLUMNS, CONTENT_TABLES, ORDERS
 from tillroll.sources.shop import Shop
-from tillroll.sources.store import Change, Replace, Store, Upsert
-from tillroll.sources.workspace import materialize
+from tillroll.sources.store import Append, Change, Overwrite, Store, Upsert
+from tillroll.sources.workspace import materialize, scratch_scope
 
 
 def refresh(store: Store, export: Shop) -> DataFrame:
     """Insert the new orders and make all lines and totals the export's, as one version.
 
-    Stored orders, the log, the register and the receipts sent are not touched, so no order is
-    sent again. Returns each stored order's `action`: inserted, updated or unchanged. Only a table
-    that differs is written, and if none does, nothing is published.
+    Returns each stored order's `action`: inserted, updated or unchanged. If nothing differs,
+    nothing is published.
     """
     batch = store.begin("refresh")
-    stored = batch.base.shop()
+    state, stored = batch.base, batch.base.shop()
     new_orders = export.orders.join(stored.orders, "orders_id", "left_anti")
     differences = materialize(
-        _differing_contents(stored, export).union(new_orders.select("orders_id", F.lit(ORDERS)))
+        _differing_contents(stored, export)
+        .union(new_orders.select("orders_id", F.lit(ORDERS)))
+        .union(uncovered(state, export.orders).select("orders_id", F.lit(COVERED_ORDERS)))
     )
-    changes: dict[str, Change] = {
-        table: Upsert(new_orders) if table == ORDERS else Replace(clustered(export.table(table)))
-        for (table,) in differences.select("table").distinct().collect()
-    }
-    state = batch.write(changes).publish() if changes else batch.base
+    if tables := _tables_in(differences):
+        with scratch_scope(store.spark):
+            changes, place = _overwrites(export, differences, tables), FeedPlace.of_store(state)
+            changes[COVERED_ORDERS] = Append(uncovered(state, _orders_in(differences)))
+            if ORDERS in tables:
+                changes[ORDERS] = Upsert(new_orders)
+                place = replace(place, latest=max(place.latest, FeedPlace.of_export(export).latest))
+            state = batch.write(changes).publish(place.as_progress())
     action = F.when(F.some(F.col("table") == ORDERS), "inserted").otherwise("updated")
+    actions = differences.where(F.col("table") != COVERED_ORDERS).groupBy("orders_id")
     return (
         state.read(ORDERS)
         .select("orders_id")
-        .join(differences.groupBy("orders_id").agg(action.alias("action")), "orders_id", "left")
+        .join(actions.agg(action.alias("action")), "orders_id", "left")
         .fillna("unchanged", ["action"])
     )
 
 
+def take_edits(store: Store, orders: DataFrame, edited: Shop) -> DataFrame:
+    """Give some orders exactly the lines and totals that they have in `edited`, as one version.
+
+    Rows that are missing there are deleted. Other orders' rows are neither compared nor written, so
+    `edited` may be a whole export or only the edits. Returns the `orders_id` of those that changed;
+    if none did, nothing is published. A stream may be running on the store meanwhile.
+    """
+    named = OrderFilter.of(materialize(_orders_in(orders)))
+    edited = named.narrow(edited)
+
+    def attempt() -> DataFrame:
+        batch = store.begin("edit")
+        differences = _differing_contents(named.narrow(batch.base.shop()), edited)
+        differences = materialize(differences.join(named.ids, "orders_id", "left_semi"))
+        with scratch_scope(store.spark):
+            changes = _overwrites(edited, differences, _tables_in(differences))
+            newly_covered = uncovered(batch.base, named.ids, named)
+            if changes or not newly_covered.isEmpty():
+                batch.write({**changes, COVERED_ORDERS: Append(newly_covered)}).publish()
+        return _orders_in(differences)
+
+    return store.retrying(attempt)
+
+
+def refresh_pending(store: Store, export: Shop, settings: Settings) -> DataFrame:
+    """`take_edits` for just the orders that the next dispatch will price."""
+    return take_edits(store, eligible_orders(store.latest().read(ORDERS), settings), export)
+
+
+def _overwrites(export: Shop, differences: DataFrame, tables: dict[str, bool]) -> dict[str, Change]:
+    """For each content table that differs, the export's rows of just the orders that do."""
+    changes = {}
+    for table in tables.keys() & CONTENT_TABLES:
+        ids = differences.where(F.col("table") == table).select("orders_id")
+        near = OrderFilter.of(ids).restrict_to_batch(export.table(table))
+        rows = lookup(near, ids, "orders_id", "left_semi")
+        if tables[table]:
+            rows = rows.unionByName(export.table(table).where("orders_id IS NULL"))
+        changes[table] = Overwrite(clustered(materialize(rows)), ids)
+    return changes
+
+
+def _tables_in(differences: DataFrame) -> dict[str, bool]:
+    """The tables that differ, and for each whether its rows without an order do."""
+    return dict(differences.groupBy("table").agg(F.some(F.isnull("orders_id"))).collect())
+
+
+def _orders_in(rows: DataFrame) -> DataFrame:
+    return rows.select("orders_id").dropna().distinct()
+
+
 def _differing_contents(stored: Shop, export: Shop) -> DataFrame:
     """Each order ID, null too, and `table` where the rows differ, counting repeats.
 

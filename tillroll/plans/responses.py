@@ -50,6 +50,7 @@ def printer_responses(
     page = F.when(F.col("part") == 0, F.col("first_id")).otherwise(F.min("place"))
     return (
         receipts_xml(headers, items, settings)
+        .whole()
         .withColumns({"first_id": place - F.pmod(place, page_ids), "place": place})
         .withColumn("part", F.floor(F.sum(F.octet_length("xml")).over(so_far) / page_bytes))
         .groupBy("version", "first_id", "part")

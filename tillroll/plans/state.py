@@ -9,19 +9,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT_SUM, or_zero
-from tillroll.sources.schemas import PRODUCTS, SHOP_TABLES, TOTALS
+from tillroll.operators.groups import hot_key_sizes
+from tillroll.operators.selection import OrderFilter
+from tillroll.plans.ledger import FEED_POSITIONS, FeedPlace, reconciled_orders
+from tillroll.settings import REPEATABLE, Settings
+from tillroll.sources.schemas import CONTENT_TABLES, ORDERS, PRODUCTS, SHOP_TABLES, TOTALS
 from tillroll.sources.shop import Shop, Source, table_path
-from tillroll.sources.store import Replace, Store, Version
+from tillroll.sources.store import (
+    Append,
+    Change,
+    Overwrite,
+    Replace,
+    ReplaceBucketed,
+    Store,
+    Version,
+)
 
 LOAD = "load"
+# The orders whose lines and totals the store has been given, even if that was none.
+COVERED_ORDERS = "covered_orders"
+# The session setting for the number of buckets that lines and totals are stored in. The default
+# is the number of shuffle partitions, and 0 stores them in ranges of orders like the other tables.
+BUCKETS_SETTING = "spark.tillroll.orderBuckets"
 
 _CONTROL_AMOUNTS = {PRODUCTS: "final_price", TOTALS: "value"}
 
 
-def load(store: Store, shop: Shop, tables: Sequence[str] = SHOP_TABLES) -> Version:
-    """Copy tables into the store, unchanged but `clustered`, as one new version."""
-    copies = {name: Replace(clustered(shop.table(name))) for name in tables}
-    return store.begin(LOAD).write(copies).publish()
+def load(
+    store: Store,
+    shop: Shop,
+    feed_position: int | None = None,
+    settings: Settings = REPEATABLE,
+    tables: Sequence[str] = SHOP_TABLES,
+) -> Version:
+    """Copy the orders and other tables into the store as one new version, `laid_out` for dispatch.
+
+    `feed_position` is the ID of the last change that the snapshot holds. The merge and the stream
+    then start right after it. Loading over a store that is in use sends no order again.
+    """
+    batch = store.begin(LOAD)
+    changes = _snapshot_changes(batch.base, shop.orders, settings)
+    stored = shop.with_tables(shop_orders=changes[ORDERS].rows)
+    changes |= {name: laid_out(name, stored.table(name)) for name in {ORDERS, *tables}}
+    place = FeedPlace.of_export(shop, feed_position)
+    if FEED_POSITIONS in batch.base:
+        place = place.spanning(FeedPlace.of_store(batch.base))
+    return batch.write(changes).publish(place.as_progress())
 
 
 def open_state(
@@ -31,6 +64,7 @@ def open_state(
     *,
     copy: Sequence[str] = (),
     attach: Sequence[str] = (),
+    settings: Settings = REPEATABLE,
 ) -> Store:
     """Open a store, and take those of the named tables that it lacks from the source.
 
@@ -42,39 +76,95 @@ def open_state(
     lacking = [name for name in (*copy, *attach) if name not in batch.base]
     if not lacking:
         return store
-    in_place = [name for name in lacking if name in attach and not isinstance(source, Shop)]
+    changes: dict[str, Change] = {name: Replace(shop.table(name)) for name in lacking}
+    in_place = set() if isinstance(source, Shop) else changes.keys() & attach
+    if FEED_POSITIONS in batch.base or COVERED_ORDERS in batch.base:
+        in_place.discard(ORDERS)
     for name in in_place:
-        batch.attach(name, table_path(source, name), shop.table(name).schema)
-    batch.write({name: Replace(shop.table(name)) for name in lacking if name not in in_place})
-    batch.publish()
+        batch.attach(name, table_path(source, name), changes.pop(name).rows.schema)
+    if ORDERS in in_place:
+        batch.attach(COVERED_ORDERS, table_path(source, ORDERS), shop.orders[["orders_id"]].schema)
+    elif ORDERS in lacking:
+        changes |= _snapshot_changes(batch.base, shop.orders, settings)
+    # Nobody comes back to the store of a trial run with a feed.
+    place = FeedPlace.of_export(shop).as_progress() if state_dir and ORDERS in lacking else {}
+    batch.write(changes).publish(place)
     return store
 
 
 def compact(store: Store) -> Version:
     """Rewrite the tables that have increments or still lie in an export, without changing a row.
 
-    Reads then need no merge, and the rows are `clustered`.
+    Reads then need no merge, and the rows are `laid_out`.
     """
     batch = store.begin("compact")
     untidy = [
         name
         for name, table in batch.base.tables.items()
-        if table.increments or not table.base.startswith(f"{store.root}/tables/")
+        if not all(folder.startswith(table.base) for folder in table.increments)
+        or not table.base.startswith(f"{store.root}/tables/")
     ]
-    batch.write({name: Replace(clustered(batch.base.read(name))) for name in untidy})
+    batch.write({name: laid_out(name, batch.base.read(name)) for name in untidy})
     return batch.publish()
 
 
+def uncovered(state: Version, orders: DataFrame, batch: OrderFilter | None = None) -> DataFrame:
+    """Those of the orders, a `batch` if given, that no load, refresh or edit has spoken for."""
+    covered = state.read_or_empty(COVERED_ORDERS, "orders_id bigint")
+    return orders.join(batch.restrict_to_batch(covered) if batch else covered, "orders_id", "anti")
+
+
+def by_layout(state: Version, orders: DataFrame) -> list[tuple[DataFrame, Shop]]:
+    """Split orders into parts, each with the cheapest view of the store that is right for it.
+
+    Merging a table with its increments loses its buckets. So the orders that no increment touches,
+    nearly all, get the buckets alone, and only the edited and the very large ones get the merge.
+    """
+    contents = {name: state.tables[name] for name in CONTENT_TABLES if name in state}
+    changed = [table for table in contents.values() if table.increments]
+    if not changed or not all(table.n_buckets and table.overwrites for table in changed):
+        return [(orders, state.shop())]
+    moved = reduce(DataFrame.union, (table.overwritten(state.spark) for table in changed))
+    bases = {name: table.read_base(state.spark) for name, table in contents.items()}
+    return [
+        (orders.join(moved, "orders_id", "left_anti"), state.shop().with_tables(**bases)),
+        (orders.join(moved, "orders_id", "left_semi"), state.shop()),
+    ]
+
+
 def control_totals(shop: Shop) -> DataFrame:
     """Row counts and amount sums of the five shop tables, to compare one copy with another."""
     return reduce(DataFrame.unionByName, (_control_row(shop, name) for name in SHOP_TABLES))
 
 
 def load_shop_snapshot(
-    spark: SparkSession, source: Source, state_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    state_dir: str | None = None,
+    feed_position: int | None = None,
+    settings: Settings = REPEATABLE,
 ) -> DataFrame:
     """Land the five shop tables as one new version and return its control totals as stored."""
-    return control_totals(load(Store(spark, state_dir), Shop.open(spark, source)).shop())
+    store, shop = Store(spark, state_dir), Shop.open(spark, source)
+    return control_totals(load(store, shop, feed_position, settings).shop())
+
+
+def laid_out(table: str, rows: DataFrame) -> Change:
+    """Rows as a whole table: lines and totals in buckets by order, and any others `clustered`.
+
+    A bucket is one task's work, so an order with a large share of the rows is kept apart.
+    """
+    spark = rows.sparkSession
+    n_buckets = int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+    if table not in CONTENT_TABLES or not n_buckets:
+        return Replace(clustered(rows))
+    if not (hot := hot_key_sizes(rows, "orders_id")):
+        return ReplaceBucketed(rows, n_buckets)
+    order_id = F.col("orders_id")
+    is_hot = F.when(order_id.isNull(), None in hot).otherwise(order_id.isin(*hot.keys() - {None}))
+    ids = spark.range(1, numPartitions=1).select(F.explode(F.lit([*hot]).cast("array<bigint>")))
+    apart = Overwrite(clustered(rows.where(is_hot)), ids)
+    return ReplaceBucketed(rows.where(~is_hot), n_buckets, apart)
 
 
 def clustered(rows: DataFrame) -> DataFrame:
@@ -90,6 +180,16 @@ def clustered(rows: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_changes(state: Version, orders: DataFrame, settings: Settings) -> dict[str, Change]:
+    """Store a snapshot's orders. It also speaks for the stored orders that it no longer has."""
+    named = orders.select("orders_id")
+    if ORDERS in state:
+        named = named.union(state.read(ORDERS).select("orders_id")).distinct()
+    if FEED_POSITIONS in state:
+        orders = reconciled_orders(state, orders, settings)
+    return {ORDERS: Replace(orders), COVERED_ORDERS: Append(uncovered(state, named))}
+
+
 def _control_row(shop: Shop, table: str) -> DataFrame:
     amount = _CONTROL_AMOUNTS.get(table)
     return shop.table(table).agg(

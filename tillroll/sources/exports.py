@@ -7,13 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.documents import ReceiptXml
 from tillroll.operators.ranges import range_number
 
+# A generated row ID counts a partition's rows in its low bits.
+_ROWS_PER_PARTITION = 1 << 33
 
-def write_receipt_files(receipts: DataFrame, folder: str, cuts: Sequence[int]) -> None:
-    """Write (`orders_id`, `xml`) rows to a new folder in order, ending a file at each cut."""
-    files = receipts.repartitionById(len(cuts) + 1, range_number(F.col("orders_id"), cuts))
-    files.sortWithinPartitions("orders_id").select("xml").write.text(folder, lineSep="\n")
+
+def write_receipt_files(receipts: ReceiptXml, folder: str, cuts: Sequence[int]) -> None:
+    """Write receipts to a new folder by `orders_id`, ending a file at each cut.
+
+    A long receipt is never put together. Its chunks go through the sort, which can spill, and
+    straight into the file. In such an export the line feeds part the lines rather than end them.
+    """
+
+    def in_file_order(rows: DataFrame, *within_order: str) -> DataFrame:
+        files = rows.repartitionById(len(cuts) + 1, range_number(F.col("orders_id"), cuts))
+        return files.sortWithinPartitions("orders_id", *within_order)
+
+    if receipts.long is None:
+        in_file_order(receipts.short).select("xml").write.text(folder, lineSep="\n")
+        return
+    pieces = receipts.long.union(receipts.short.select("orders_id", F.lit(0), "xml"))
+    is_first_row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    line_feed = F.when(is_first_row, "").when(F.col("chunk") > 0, "").otherwise("\n")
+    # The text writer puts something after every row, so that is made the row's own last character.
+    open_ended = F.left("piece", F.length("piece") - 1)
+    lines = in_file_order(pieces, "chunk").select(F.concat(line_feed, open_ended))
+    lines.write.text(folder, lineSep=">")
 
 
 def read_receipt_files(spark: SparkSession, folder: str) -> DataFrame:

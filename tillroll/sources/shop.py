@@ -68,21 +68,36 @@ class Shop:
     requests = _table(schemas.REQUESTS)
     closings = _table(schemas.CLOSINGS)
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
-        """`read` opens a table by name; `Shop(spark.table)` works on a catalog."""
-        self.table = cache(read)
+    def __init__(
+        self, read: Callable[[str], DataFrame], has: Callable[[str], bool] = lambda _: False
+    ) -> None:
+        """`read` opens a table by name; `Shop(spark.table)` works on a catalog.
+
+        `has` says whether a table that a job could do without is known to be there.
+        """
+        self.table, self.has = cache(read), has
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Shop:
         """The shop exported to a folder. A `Shop` is returned as it is."""
         if isinstance(source, Shop):
             return source
-        return cls(lambda table: scan_shop_table(spark, source, table))
+        return cls(
+            lambda table: scan_shop_table(spark, source, table),
+            lambda table: files.exists(spark, table_path(source, table)),
+        )
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Shop:
         """A shop made of DataFrames, given under their table names."""
-        return cls(lambda table: schemas.checked(table, tables[table]))
+        return cls(lambda table: schemas.checked(table, tables[table]), tables.__contains__)
+
+    def with_tables(self, **tables: DataFrame) -> Shop:
+        """This shop with some of its tables replaced."""
+        return Shop(
+            lambda table: tables[table] if table in tables else self.table(table),
+            lambda table: table in tables or self.has(table),
+        )
 
 
 Source = str | Shop

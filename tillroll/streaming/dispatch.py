@@ -3,54 +3,65 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import Groups, lookup
-from tillroll.operators.history import dispatch_history, reprint_steps
-from tillroll.operators.items import receipt_lines
-from tillroll.operators.orders import (
-    FEED_FIELDS,
-    latest_changes,
-    mark_dispatched,
-    merge_order_changes,
-)
-from tillroll.operators.pricing import price_orders, receipt_headers
-from tillroll.operators.selection import OrderFilter, eligible_orders, is_eligible
-from tillroll.plans.changes import FEED_POSITIONS, SEEN_CHANGES, feed_positions
-from tillroll.plans.dispatch import SENT_RECEIPTS, handover
+from tillroll.operators.history import dispatch_history
+from tillroll.operators.orders import FEED_FIELDS, merge_order_changes
+from tillroll.operators.pricing import receipt_headers
+from tillroll.operators.receipts import ORDER_FIELDS, Receipts
+from tillroll.operators.selection import OrderFilter
+from tillroll.plans import ledger
+from tillroll.plans.dispatch import SENT_RECEIPTS, combined, handover, settled_parts
+from tillroll.plans.ledger import AFTER_ALL, FEED_POSITIONS, SEEN_CHANGES, FeedPlace
 from tillroll.plans.receipts import WITH_REPRINTS
-from tillroll.plans.state import open_state
+from tillroll.plans.state import by_layout, open_state, uncovered
 from tillroll.settings import Settings
 from tillroll.sources import files
 from tillroll.sources.schemas import CHANGES, CONTENT_TABLES, HISTORY, ORDERS
-from tillroll.sources.shop import Shop, scan_shop_table, stream_shop_table, table_path
+from tillroll.sources.shop import Shop, stream_shop_table, table_path
 from tillroll.sources.store import Append, Change, Upsert, Version
 from tillroll.sources.workspace import materialize
+from tillroll.streaming.pacing import STEP_IDS, in_steps
 from tillroll.streaming.publishing import Feed
 
 logger = logging.getLogger(__name__)
 
-# The changes that first arrived after a later change of their order, for an operator to review.
+# For an operator to review: the changes that first arrived after a later change of their order,
+# and those taken to be answered by a receipt from a snapshot whose place in the feed is unknown.
 LATE_CHANGES = "late_changes"
+ASSUMED_SENT = "assumed_sent"
 
+_WARNINGS = {
+    LATE_CHANGES: "%d changes came after their successors; see %s",
+    ASSUMED_SENT: "%d changes are taken to be older than their order's batch receipt; see %s",
+}
 
-def dispatch_feed(changes: DataFrame, settings: Settings, data_dir: str | None = None) -> Feed:
-    """Dispatch from a stream of order changes.
 
-    Within a batch the changes may come in any order, and one may be delivered again at any time.
-    A receipt cannot be taken back, so a change that arrives in a later batch than its successor
-    is not applied: it goes to LATE_CHANGES, with a warning.
+def dispatch_feed(
+    changes: DataFrame, settings: Settings, data_dir: str | None = None, step_ids: int = STEP_IDS
+) -> Feed:
+    """Dispatch from a stream of order changes, publishing at most `step_ids` of them at a time.
 
-    Orders are priced from the stored lines and totals, and those that have none there yet from
-    the export in `data_dir`. If the store holds the orders table, that is kept current too, so a
-    batch dispatch will not send the same orders.
+    Within a micro-batch the changes may come in any order, and one may be delivered again at any
+    time. A receipt cannot be taken back, so a change that arrives in a later micro-batch than its
+    successor is not applied: it goes to LATE_CHANGES, with a warning. Changes that the stored
+    snapshot holds, or that a batch dispatch has answered, send nothing (see `ledger`).
+
+    Orders are priced from the lines and totals stored at the time. Only one that the store has
+    never been told about is priced from the export in `data_dir`. If the store holds the orders
+    table, that is kept current too, so a batch dispatch will not send the same orders.
     """
-    eligible = is_eligible(settings).eqNullSafe(True).alias("eligible")
-    judged = changes.select("change_id", "orders_id", *FEED_FIELDS, eligible)
-    return Feed("dispatch", judged, partial(_dispatch_changes, settings, data_dir))
+    return Feed(
+        "dispatch",
+        ledger.judged(changes, settings),
+        partial(_dispatch_changes, settings, data_dir),
+        partial(in_steps, "change_id", step_ids, unseen_changes),
+    )
 
 
 def stream_dispatch(
@@ -59,16 +70,18 @@ def stream_dispatch(
     settings: Settings = WITH_REPRINTS,
     state_dir: str | None = None,
     every: str | None = None,
+    step_ids: int = STEP_IDS,
 ) -> DataFrame:
     """Dispatch from the change feed and return one receipt per change that caused one.
 
-    Each batch takes all the files that wait, because their age says nothing about their IDs.
+    Each micro-batch takes all the files that wait, and works them off by ranges of `change_id`.
     """
-    orders = [ORDERS] if files.exists(spark, table_path(data_dir, ORDERS)) else []
-    store = open_state(spark, data_dir, state_dir, attach=[*orders, *CONTENT_TABLES, HISTORY])
+    orders = [ORDERS] if Shop.open(spark, data_dir).has(ORDERS) else []
+    tables = [*orders, *CONTENT_TABLES, HISTORY]
+    store = open_state(spark, data_dir, state_dir, attach=tables, settings=settings)
     changes = stream_shop_table(spark, data_dir, CHANGES, paced=False)
     return (
-        dispatch_feed(changes, settings, data_dir)
+        dispatch_feed(changes, settings, data_dir, step_ids)
         .run(store, every)
         .read(SENT_RECEIPTS)
         .where(F.col("change_id").isNotNull())
@@ -76,95 +89,127 @@ def stream_dispatch(
     )
 
 
+def unseen_changes(state: Version, changes: DataFrame) -> DataFrame:
+    """The changes that are neither in the stored snapshot nor dealt with since."""
+    ahead = changes.where(FeedPlace.of_store(state).may_lack())
+    return state.not_yet_in(SEEN_CHANGES, ahead, "change_id")
+
+
+@dataclass(frozen=True)
+class FeedStep:
+    """The unseen `changes` of a `batch` of orders, each with what it means after its predecessor.
+
+    A change is `fresh` unless a later one has been applied. It `enters` ready if it is the first
+    of a run of eligible ones, and then `dispatches` unless a batch receipt has answered it.
+    `attempt` counts the order's dispatches in this step so far.
+    """
+
+    state: Version
+    settings: Settings
+    batch: OrderFilter
+    changes: DataFrame
+
+    @classmethod
+    def of(cls, state: Version, judged: DataFrame, settings: Settings) -> FeedStep:
+        """Place `ledger.judged` changes after what a version knows."""
+        unseen = materialize(unseen_changes(state, judged), state.spark)
+        batch = OrderFilter.of(unseen.select("orders_id").distinct())
+        change_id, is_fresh = F.col("change_id"), F.col("fresh")
+        is_ready = is_fresh & F.col("eligible")
+        # A copy sorts right behind its original, so it never enters.
+        enters = is_ready & ~F.coalesce("was_ready", "was_sent", F.lit(False))
+        is_answered = (change_id == F.col("first_ready")) & (change_id <= F.col("answered_through"))
+        flags = {"enters": enters, "dispatches": enters & ~is_answered.eqNullSafe(True)}
+        changes = (
+            Groups.of(unseen, "orders_id")
+            .lookup(ledger.standing(state, settings, batch), "left")
+            .transform(lambda rows: rows.withColumn("fresh", ledger.is_fresh()))
+            .with_aggregate("first_ready", F.min(F.when(is_ready, change_id)))
+            .ordered_by("change_id")
+            .with_previous("was_ready", F.when(is_fresh, F.col("eligible")))
+            .transform(lambda rows: rows.withColumns(flags))
+            .with_running_count("attempt", F.col("dispatches"))
+            .rows()
+            .drop("first_ready", "was_ready", "was_sent")
+        )
+        return cls(state, settings, batch, materialize(changes))
+
+    def causes(self) -> DataFrame:
+        """The changes that dispatch, each with the `earlier` attempts of its order in this step."""
+        earlier = (F.col("attempt") - 1).alias("earlier")
+        return self.changes.where("dispatches").select("change_id", *ORDER_FIELDS, earlier)
+
+    def moves(self) -> DataFrame:
+        """Each order's `ledger.last_move` and `new_status`. One left ready has been sent by now."""
+        last_move = ledger.last_move(sets_status=F.col("enters") | ~F.col("eligible"))
+        status = F.when(F.col("last.eligible"), self.settings.sent_status)
+        moves = self.changes.where("fresh").groupBy("orders_id").agg(*last_move)
+        return moves.withColumn("new_status", status.otherwise(F.col("last.orders_status")))
+
+    def receipts(self, causes: DataFrame, data_dir: str | None) -> dict[str, Change]:
+        """A header per cause, and the items once per order however often this step sends it."""
+        orders = self.changes.where("dispatches AND attempt = 1").select(*ORDER_FIELDS)
+        parts = settled_parts(_pricing_parts(self, orders, data_dir), self.settings)
+        sent = lookup(causes, combined(parts, Receipts.attempts).drop(*FEED_FIELDS), "orders_id")
+        if self.settings.allow_reprint:
+            sent = sent.withColumn("step", F.col("step") + F.col("earlier"))
+        headers = receipt_headers(sent, self.settings, "change_id", "n_items")
+        return handover(headers, combined(parts, Receipts.lines), self.state.number + 1)
+
+    def records(self) -> dict[str, Change]:
+        """The changes to the ledger, and to the tables for review if they get any rows."""
+        records = {
+            FEED_POSITIONS: ledger.moved_positions(self.moves()),
+            SEEN_CHANGES: Append(self.changes.select("change_id")),
+        }
+        if FEED_POSITIONS not in self.state:
+            return records
+        is_assumed = F.expr("enters AND NOT dispatches") & (F.col("answered_through") == AFTER_ALL)
+        table = F.when(~F.col("fresh"), LATE_CHANGES).when(is_assumed, ASSUMED_SENT)
+        shown = ("change_id", "orders_id", *FEED_FIELDS, "applied_id")
+        doubts = self.changes.select(*shown, table.alias("table")).dropna(subset="table").distinct()
+        for name, n_changes in doubts.groupBy("table").count().collect():
+            logger.warning(_WARNINGS[name], n_changes, name)
+            records[name] = Append(doubts.where(F.col("table") == name).select(*shown))
+        return records
+
+
 def _dispatch_changes(
     settings: Settings, data_dir: str | None, state: Version, rows: DataFrame
 ) -> dict[str, Change]:
-    settings = settings.pinned()
-    unseen = materialize(state.not_yet_in(SEEN_CHANGES, rows, "change_id"), state.spark)
-    batch = OrderFilter.of(unseen.select("orders_id").distinct())
-    placed = Groups.of(unseen, "orders_id").lookup(_standing(state, batch, settings), "left")
-    fresh = placed.where(F.expr("applied_id IS NULL OR change_id > applied_id"))
-    causes = materialize(_becoming_eligible(fresh))
-    position = F.max(F.struct("change_id", "eligible")).alias("position")
+    step = FeedStep.of(state, rows, settings.pinned())
     changes = {
-        **handover(*_receipts(causes, state, data_dir, settings), state.number + 1),
-        HISTORY: Append(dispatch_history(causes, settings)),
-        FEED_POSITIONS: Upsert(fresh.summarize([], position)),
-        SEEN_CHANGES: Append(unseen.select("change_id")),
+        **step.receipts(step.causes(), data_dir),
+        **step.records(),
+        HISTORY: Append(dispatch_history(step.causes(), step.settings)),
     }
     if ORDERS in state:
-        orders = batch.restrict_to_batch(state.read(ORDERS))
-        changes[ORDERS] = Upsert(_changed_orders(orders, fresh.rows(), settings))
-    late = placed.rows().where("change_id < applied_id").drop("was_sent").distinct()
-    if FEED_POSITIONS in state and (n_late := late.count()):
-        logger.warning("%d changes came after their successors; see %s", n_late, LATE_CHANGES)
-        changes[LATE_CHANGES] = Append(late)
+        merged = merge_order_changes(step.batch.restrict_to_batch(state.read(ORDERS)), step.moves())
+        changes[ORDERS] = Upsert(merged.where("change_id IS NOT NULL").select("order.*"))
     return changes
 
 
-def _standing(state: Version, batch: OrderFilter, settings: Settings) -> DataFrame:
-    """Per order: the last change applied, and whether the order `was_sent` as that left it.
+def _pricing_parts(
+    step: FeedStep, orders: DataFrame, data_dir: str | None
+) -> list[tuple[DataFrame, Shop]]:
+    """The orders `by_layout`, but with the export for those that the store knows nothing of.
 
-    One that a merge made ready has not been sent until a dispatch has taken it.
+    An order without stored rows is not unknown if a load, refresh or edit has covered it.
     """
-    standing = batch.restrict_to_batch(feed_positions(state)).selectExpr(
-        "orders_id", "position.change_id AS applied_id", "position.eligible AS was_sent"
-    )
-    if ORDERS not in state or FEED_POSITIONS not in state:
-        return standing
-    waiting = eligible_orders(batch.restrict_to_batch(state.read(ORDERS)), settings)
-    return standing.join(
-        waiting.selectExpr("orders_id", "true AS waiting"), "orders_id", "left"
-    ).selectExpr("orders_id", "applied_id", "was_sent AND waiting IS NULL AS was_sent")
-
-
-def _becoming_eligible(fresh: Groups) -> DataFrame:
-    """The changes that cause a dispatch, each numbered as its order's `attempt` in this batch.
-
-    A copy within the batch sorts right behind its original, so it never starts a dispatch.
-    """
-    was_eligible = F.coalesce("previous_eligible", "was_sent", F.lit(False))
-    return (
-        fresh.ordered_by("change_id")
-        .with_previous("previous_eligible", F.col("eligible"))
-        .where(F.col("eligible") & ~was_eligible)
-        .numbered("attempt")
-        .rows()
-        .select("change_id", "orders_id", "attempt", "customers_nip", "payment_method")
-    )
-
-
-def _receipts(
-    causes: DataFrame, state: Version, data_dir: str | None, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """A header per cause, and the items once per order however often the batch sends it."""
-    orders = causes.where(F.col("attempt") == 1).select("orders_id")
-    shop = Shop(partial(_rows_for_pricing, state, data_dir, OrderFilter.of(orders)))
-    priced = materialize(reprint_steps(price_orders(orders, shop, settings), shop, settings))
-    sent = lookup(causes, priced, "orders_id")
-    if settings.allow_reprint:
-        sent = sent.withColumn("step", F.col("step") + F.col("attempt") - 1)
-    headers = receipt_headers(sent, settings, "change_id", "n_items")
-    return headers, receipt_lines(priced, shop.products, settings)
-
-
-def _rows_for_pricing(
-    state: Version, data_dir: str | None, batch: OrderFilter, table: str
-) -> DataFrame:
-    """A batch's stored rows, and the export's lines or totals of orders that have none stored."""
-    spark, stored = state.spark, batch.restrict_to_batch(state.read(table))
-    if data_dir is None or table not in CONTENT_TABLES:
-        return stored
-    path = files.qualified(spark, table_path(data_dir, table))
-    if path == state.tables[table].base or not files.exists(spark, path):
-        return stored
-    exported = batch.restrict_to_batch(scan_shop_table(spark, data_dir, table))
-    known = stored.selectExpr("orders_id", "true AS known").distinct()
-    new = lookup(exported, known, "orders_id", "left").where("known IS NULL").drop("known")
-    return stored.unionByName(materialize(new))
-
-
-def _changed_orders(orders: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:
-    """The orders after their last change. One that is left ready has been sent by now."""
-    merged = merge_order_changes(orders, latest_changes(changes))
-    return mark_dispatched(merged.where("change_id IS NOT NULL").select("order.*"), settings)
+    state = step.state
+    export = Shop.open(state.spark, data_dir) if data_dir else Shop.of()
+
+    def may_have_more(table: str) -> bool:
+        path = table_path(data_dir, table)
+        return export.has(table) and files.qualified(state.spark, path) != state.tables[table].base
+
+    exported = {name: export.table(name) for name in CONTENT_TABLES if may_have_more(name)}
+    if not exported:
+        return by_layout(state, orders)
+    unknown = uncovered(state, orders, step.batch)
+    for table in CONTENT_TABLES:
+        with_rows = step.batch.restrict_to_batch(state.read(table)).select("orders_id").distinct()
+        unknown = unknown.join(with_rows, "orders_id", "left_anti")
+    unknown = materialize(unknown)
+    known = orders.join(unknown, "orders_id", "left_anti")
+    return [*by_layout(state, known), (unknown, state.shop().with_tables(**exported))]

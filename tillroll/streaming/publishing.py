@@ -1,19 +1,20 @@
-"""The sink of every stream: each micro-batch becomes one version of a store, exactly once.
+"""The sink of every stream: each micro-batch is published to a store, exactly once.
 
 No stream here has a watermark, because a printer's word counts however late it comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.store import Change, PublishConflict, Store, Upsert, Version
+from tillroll.sources.store import Change, Store, Upsert, Version
 from tillroll.sources.workspace import no_rows, scratch_scope
 
 # State that grows with the orders belongs on disk. These apply unless the session says otherwise.
@@ -24,17 +25,21 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PUBLISH_ATTEMPTS = 10
 _starting = Lock()
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, and what each of its micro-batches changes given the state before it."""
+    """A stream, and what each of its micro-batches changes given the state before it.
+
+    A feed may divide a micro-batch into `steps`, each published as a version of its own. A stop can
+    then come between two of them, so its `changes` have to skip the rows that a state has seen.
+    """
 
     name: str
     stream: DataFrame
     changes: Callable[[Version, DataFrame], Mapping[str, Change]]
+    steps: Callable[[Version, DataFrame], Iterable[DataFrame]] = lambda _, rows: [rows]
 
     @classmethod
     def upserting(cls, table: str, aggregates: DataFrame, *key: str) -> Feed:
@@ -75,14 +80,22 @@ class Feed:
             # A replay. It still has to be computed, or Spark would not save the stream's state.
             rows.write.format("noop").mode("append").save()
             return
-        # If another writer gets in first, the changes are worked out again on top of its version.
-        for _ in range(_PUBLISH_ATTEMPTS):
+        with scratch_scope(store.spark):
+            for step, following in pairwise(chain(self.steps(store.latest(), rows), [None])):
+                self._publish_step(store, step, query_id, number, is_last=following is None)
+
+    def _publish_step(
+        self, store: Store, rows: DataFrame, query_id: str, number: int, is_last: bool
+    ) -> None:
+        def attempt() -> None:
             batch = store.begin(self.name)
-            with scratch_scope(store.spark), suppress(PublishConflict):
+            with scratch_scope(store.spark):
                 if not batch.base.has_reached(query_id, number):
-                    batch.write(self.changes(batch.base, rows)).publish({query_id: number})
-                return
-        raise PublishConflict(f"other writers to {store.root} leave {self.name} no turn")
+                    progress = {query_id: number} if is_last else {}
+                    batch.write(self.changes(batch.base, rows)).publish(progress)
+
+        # If another writer gets in first, the changes are worked out again on top of its version.
+        store.retrying(attempt)
 
 
 @contextmanager
