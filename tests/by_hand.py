@@ -12,6 +12,7 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 
 from tests.shops import read_table
+from tillroll.sources.schemas import COLUMNS, ORDERS
 
 NOW = datetime(2024, 2, 1)
 
@@ -104,6 +105,27 @@ class Books:
                 comment = f"Wydrukowano paragon fiskalny. Numer: {report.nodoc}"
                 self._move(report.orders_id, 19, comment)
 
+    def run_live(self, changes: list[dict], payloads: list[dict]) -> list[tuple[int, int, int]]:
+        """Apply both feeds in one sequence; return the change, order and step of each dispatch."""
+        events = {(row["change_id"], 0): row for row in changes}
+        events |= {(row["payload_id"], 1): row for row in payloads}
+        ready, sent = set(), []
+        for (_, is_post), row in sorted(events.items()):
+            if is_post:
+                self.apply([row])
+                continue
+            n = row["orders_id"]
+            is_eligible = (row["orders_status"], row["invoice_dokument"]) == (17, 0)
+            order = self.orders.setdefault(n, dict.fromkeys(COLUMNS[ORDERS]))
+            kept = {"orders_status": order["orders_status"]} if is_eligible else {}
+            order.update({name: row[name] for name in row.keys() & order.keys()}, **kept)
+            if is_eligible and n not in ready:
+                step = sum(logged[:2] == (n, 18) for logged in self.history)
+                sent.append((row["change_id"], n, step))
+                self._move(n, 18, "Wysłano do drukarki fiskalnej")
+            ready = ready | {n} if is_eligible else ready - {n}
+        return sent
+
     def history_counts(self) -> Counter:
         return Counter(row[0] for row in self.history)
 

@@ -35,6 +35,7 @@ from tillroll.reports import (
 )
 from tillroll.streaming import bursts, matching, monitors, overdue, takings
 from tillroll.streaming.dispatch import stream_dispatch
+from tillroll.streaming.live import run_live_shop
 from tillroll.streaming.results import stream_results
 
 Job = Callable[..., DataFrame]
@@ -151,6 +152,7 @@ SECTIONS: dict[str, list[Job]] = {
     "Streams": [
         stream_dispatch,
         stream_results,
+        run_live_shop,
         monitors.stream_order_status,
         monitors.stream_payload_health,
         monitors.stream_error_rates,
