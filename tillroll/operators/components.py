@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows
-from tillroll.operators.groups import Groups, lookup
+from tillroll.operators.groups import Groups, lookup, salted_lookup
 from tillroll.sources.workspace import materialize
 
 # Arrow batches collapsed at a time. This bounds a task's memory whatever its partition holds.
@@ -73,18 +73,24 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each ID's larger neighbours to the smallest ID around it."""
-    around = Groups.of(_both_ways(links), "node").with_aggregate("smallest", F.min("neighbour"))
-    moved = around.rows().where("neighbour > node").select("neighbour", F.least("node", "smallest"))
+    around = _with_smallest(_both_ways(links), "node", "neighbour")
+    moved = around.where("neighbour > node").select("neighbour", F.least("node", "smallest"))
     return materialize(moved.toDF("high", "low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each ID and its smaller neighbours to the smallest of them."""
-    around = Groups.of(links, "high").with_aggregate("smallest", F.min("low")).rows()
+    around = _with_smallest(links, "high", "low")
     mover = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return materialize(around.select(mover, "smallest").toDF("high", "low").distinct())
 
 
+def _with_smallest(links: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """Add each node's `smallest` neighbour. The centre of a star is never brought together."""
+    smallest = links.groupBy(node).agg(F.min(neighbour).alias("smallest"))
+    return salted_lookup(links, smallest, node, neighbour)
+
+
 def _collapse(links: DataFrame) -> DataFrame:
     """Replace the links within each range of IDs by links to the smallest ID they reach."""
 

@@ -32,6 +32,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 _CARRY = "_carry"
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -97,11 +98,17 @@ class Groups:
 
     def with_aggregate(self, name: str, aggregate: Column) -> Groups:
         """Add an aggregate over the whole group to each of its rows."""
-        whole_group = aggregate.over(Window.partitionBy(self.key))
-        added = replace(self, regular=self.regular.withColumn(name, whole_group))
+        return self.with_aggregates(**{name: aggregate})
+
+    def with_aggregates(self, **aggregates: Column) -> Groups:
+        """Add several aggregates over the whole group, by name, in one pass."""
+        whole_group = Window.partitionBy(self.key)
+        windowed = {name: aggregate.over(whole_group) for name, aggregate in aggregates.items()}
+        added = replace(self, regular=self.regular.withColumns(windowed))
         if self.hot is None:
             return added
-        per_hot_key = self.hot.groupBy(self.key).agg(aggregate.alias(name))
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        per_hot_key = self.hot.groupBy(self.key).agg(*named)
         return replace(added, hot=self.hot.join(F.broadcast(per_hot_key), self.key))
 
     def ordered_by(self, *order: str) -> Groups:
@@ -224,6 +231,18 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") ->
     return Groups.of(rows, key).lookup(per_key, how).rows()
 
 
+def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner `lookup` that needs no sample and no broadcast, for wide rows and inner loops.
+
+    Every key's rows are salted by another column, and its partner is copied once for each salt that
+    occurs. `rows` is read twice.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_limits(rows)[1])))
+    salts = salted.groupBy(key).agg(F.collect_set(_SALT).alias(_SALT))
+    copies = per_key.join(salts, key).withColumn(_SALT, F.explode(_SALT))
+    return salted.join(copies, [key, _SALT]).drop(_SALT)
+
+
 def _limits(rows: DataFrame) -> tuple[int, int]:
     """The rows from which a key is hot, and the number of shuffle partitions."""
     conf = rows.sparkSession.conf

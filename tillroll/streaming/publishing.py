@@ -5,15 +5,15 @@ No stream here has a watermark, because a printer's word counts however late it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import session_defaults
 from tillroll.sources.store import Change, Store, Upsert, Version
 from tillroll.sources.workspace import no_rows, scratch_scope
 
@@ -49,7 +49,8 @@ class Feed:
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, at an interval such as '1 minute' or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _starting, _session_defaults(self.stream.sparkSession, STATE_DEFAULTS):
+        # A stream takes its copy of the settings when it starts.
+        with _starting, session_defaults(self.stream.sparkSession, STATE_DEFAULTS):
             return (
                 self.stream.writeStream.outputMode("update")
                 .foreachBatch(lambda rows, number: self._publish(store, rows, number))
@@ -96,16 +97,3 @@ class Feed:
 
         # If another writer gets in first, the changes are worked out again on top of its version.
         store.retrying(attempt)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts, which is when it takes its copy of them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
