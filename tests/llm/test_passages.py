@@ -1,34 +1,121 @@
 import random
+import re
+from collections import defaultdict
+from itertools import accumulate, combinations, groupby
 
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, shingles, similar_groups
-from tillroll.llm.passages import Matching, remove_shared_passages, tune_bands
-
-
-def test_paragraphs_go_as_a_comparison_of_all_pairs_has_it(spark, as_if_large):
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    shingles,
+    smallest_reached,
+    table_rows,
+)
+from tillroll.llm.passage_units import Matching, tune_bands
+from tillroll.llm.passages import remove_shared_passages, shared_passages
+from tillroll.llm.queries import documents_without_repeats
+
+WORD = re.compile(r"[^ \t-\r]+")
+
+
+def plain_parts(text: str) -> tuple[list[range], list[range]]:
+    """A text's paragraphs, and its lines and itself, as ranges of its words."""
+    sizes = [size for line in text.split("\n") if (size := len(WORD.findall(line)))]
+    lines = [range(end - size, end) for size, end in zip(sizes, accumulate(sizes))]
+    paragraphs = []
+    for is_long, run in groupby(lines, lambda line: len(line) >= 20):
+        run = list(run)
+        paragraphs += run if is_long else [range(run[0].start, run[-1].stop)]
+    return paragraphs, lines + [range(sum(sizes))] * bool(sizes)
+
+
+def plain_matches(texts: dict[int, str]) -> dict[int, list[tuple[range, bool]]]:
+    """What each document shares and if it is a copy, from all runs and all overlapping pairs."""
+    holders, sets = defaultdict(list), {}
+    for n, text in texts.items():
+        words, (paragraphs, others) = tuple(text.encode().lower().split()), plain_parts(text)
+        for part in paragraphs + others:
+            key = b" ".join(words[part.start : part.stop]).decode()
+            holders[key].append((n, part))
+            sets |= {key: shingles(key, 5)} if part in paragraphs else {}
+        for first in range(len(words) - 50):
+            holders[words[first : first + 51]].append((n, range(first, first + 51)))
+    with_shingle = defaultdict(list)
+    for key, members in sets.items():
+        for shingle in members:
+            with_shingle[shingle].append(key)
+    pairs = {pair for keys in with_shingle.values() for pair in combinations(keys, 2)}
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    for key, root in smallest_reached(sets, links).items():
+        if key != root:
+            holders[root] += holders.pop(key)
+    matches = defaultdict(list)
+    for places in holders.values():
+        if len(ids := {n for n, _ in places}) > 1:
+            for n, part in places:
+                matches[n].append((part, n > min(ids)))
+    return matches
+
+
+def plainly_cleaned(texts: dict[int, str]) -> list[tuple]:
+    def runs_of(numbers: set[int]) -> list[list[int]]:
+        runs = groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0])
+        return [[number for _, number in run] for _, run in runs]
+
+    def chars(parts: list[range]) -> set[int]:
+        return {at for part in parts for at in range(words[part[0]][0], words[part[-1]][1])}
+
+    rows, matches = [], plain_matches(texts)
+    for n, text in texts.items():
+        words = [word.span() for word in WORD.finditer(text)]
+        copies = [part for part, is_copy in matches[n] if is_copy]
+        doomed = {word for part in copies for word in part}
+        if 2 * len(doomed) <= len(words):
+            doomed = {word for run in runs_of(doomed) if len(run) >= 20 for word in run}
+        gone = chars([part for part in copies if part[0] in doomed])
+        left = "".join(char for at, char in enumerate(text) if at not in gone)
+        spans = [(run[0], run[-1] + 1) for run in runs_of(gone)]
+        rows.append((n, left, spans, len(gone), len(chars([part for part, _ in matches[n]]))))
+    return rows
+
+
+def test_edited_lines_go_as_a_comparison_of_everything_has_it(spark, as_if_large):
     rng = random.Random(5)
-    originals = [prose(rng, rng.randint(15, 120)) for _ in range(25)]
-    docs = [
-        [" ".join(edited(rng, rng.choice(originals), rng.randint(0, 3))) for _ in range(4)]
+    originals = [prose(rng, rng.randint(15, 120) // rng.choice([1, 1, 5])) for _ in range(40)]
+    texts = [
+        "\n".join(" ".join(edited(rng, rng.choice(originals), rng.randint(0, 3))) for _ in range(6))
         for _ in range(70)
     ]
-    sets = {
-        (doc, line): shingles(paragraph, 5)
-        for doc, paragraphs in enumerate(docs)
-        for line, paragraph in enumerate(paragraphs)
-        if len(paragraph.split()) >= 20
-    }
-    gone = {place for place, first in similar_groups(sets, 80).items() if first[0] < place[0]}
-    expected = [
-        (doc, "\n".join("" if (doc, n) in gone else line for n, line in enumerate(paragraphs)))
-        for doc, paragraphs in enumerate(docs)
-    ]
-    paragraphs_only = Matching(run_words=10_000)
-    found = remove_shared_passages(documents(spark, map("\n".join, docs)), paragraphs_only)
-    assert len(gone) > len(sets) - len(set(sets.values())) > 0
-    assert_same_rows(found.select("doc_id", "text"), expected)
+    expected = plainly_cleaned(dict(enumerate(texts)))
+    assert sum(0 < removed < shared for *_, removed, shared in expected) > 20
+    assert_same_rows(remove_shared_passages(documents(spark, texts)), expected)
+
+
+def test_the_sample_corpus_is_cleaned_as_a_comparison_of_everything_has_it(spark, small_dir):
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(small_dir, "documents")}
+    assert_same_rows(documents_without_repeats(spark, small_dir), plainly_cleaned(texts))
+
+
+def test_a_copy_in_short_lines_goes_and_a_lone_short_line_is_only_reported(spark):
+    def in_lines(changed: range) -> str:
+        words = [f"own{changed.step}" if n in changed else word for n, word in enumerate(original)]
+        return "\n".join(" ".join(words[first : first + 12]) for first in range(0, 720, 12))
+
+    rng = random.Random(9)
+    original = prose(rng, 720)
+    quoting = f"{' '.join(prose(rng, 30))}\n{' '.join(original[:12])}"
+    texts = [in_lines(range(0)), in_lines(range(5, 720, 90)), in_lines(range(6, 720, 36)), quoting]
+    found = by_id(remove_shared_passages(documents(spark, texts)))
+    assert (found[0].text, found[1].text, found[3].text) == (texts[0], "", quoting)
+    # Twenty edits take the second copy below the threshold, so its edited lines are its own.
+    assert found[2].text.split() == " ".join(texts[2].split("\n")[::3]).split()
+    reported = shared_passages(documents(spark, texts)).where("doc_id = 3")
+    assert_same_rows(reported, [(3, 30, 12, True)])
 
 
 def test_passages_inside_other_paragraphs_go_and_all_else_stays(spark):

@@ -2,81 +2,44 @@
 
 Paragraphs are matched by MinHash banding, with bands tuned for recall at the threshold. Those that
 collide are verified by the exact Jaccard similarity of their shingles, and each component of
-verified links keeps its paragraphs in one document only. Whole texts, however short, are also
-matched word for word, by digest.
-
-A passage pasted into the middle of unrelated paragraphs makes none of them similar. Such passages
-are matched word for word, by windows that are winnowed as in Schleimer et al. (2003): every run of
-`run_words` words has a window that is chosen wherever the run occurs. The windows near the ends of a
-match are then grown word by word and matched again, which finds where the shared run really ends.
+verified links keeps its paragraphs in one document only. Lines and whole texts, however short, are
+also matched word for word, by digest.
+
+A passage pasted into the middle of unrelated paragraphs makes none of them similar, so long runs of
+words are matched too, exactly but without a row for each. Equal runs have the same smallest window,
+as in the winnowing of Schleimer et al. (2003), and consecutive runs that have the same one form a
+*stretch*. Most stretches share their window with nothing, and most others are equal as a whole.
+Only where different stretches have one window, at the ends of a passage, are single runs compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import (
-    lists,
-    map_texts,
-    offsets_of,
-    owners_of,
-    ranges,
-    scramble,
-    structs,
-    text_slices,
-    utf8_bytes,
-)
+from tillroll.llm.batches import map_texts, text_slices
 from tillroll.llm.linking import exact_threshold, similar_components
-from tillroll.llm.shingles import Words, shingle_set
+from tillroll.llm.passage_units import (
+    CLEANED,
+    UNITS,
+    Matching,
+    cut_copies,
+    runs_at,
+    shingle_sets_at,
+    units_of,
+)
 from tillroll.llm.spreading import broadcast_if_few, with_totals
 from tillroll.llm.tables import identified_texts, staged
 from tillroll.operators.groups import Groups, lookup
 from tillroll.sources.workspace import materialize
 
-_SPANS = "array<struct<start: long, end: long>>"
-_UNITS = """
-    paragraphs array<struct<start: long, end: long, digest: long, line: long, bands: array<long>>>,
-    whole array<struct<start: long, end: long, digest: long>>,
-    windows array<struct<word: long, digest: long>>
-"""
-_RUNS = "id long, version long, start long, end long, digest long"
-_CLEANED = f"id long, text string, removed {_SPANS}, removed_chars long, shared_chars long"
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a shared passage.
-
-    A paragraph is a line of at least `paragraph_words` words. Two at the `threshold` collide with
-    probability `recall`, using at most `n_hashes` MinHash values. Every shared run of `run_words`
-    words is found, from its first word to its last, and no run shorter than `window_words` is,
-    unless it is a paragraph or the whole text in both documents. Whole texts match at any length.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    paragraph_words: int = 20
-    recall: float = 0.999
-    n_hashes: int = 64
-    run_words: int = 51
-    window_words: int = 40
-
-
-def tune_bands(threshold: float, recall: float, n_hashes: int) -> tuple[int, int]:
-    """The number of bands and the most rows per band that reach the recall at the threshold."""
-    for rows in range(n_hashes, 0, -1):
-        for bands in range(1, n_hashes // rows + 1):
-            if 1 - (1 - threshold**rows) ** bands >= recall:
-                return bands, rows
-    raise ValueError(f"{n_hashes} hashes cannot reach a recall of {recall} at {threshold}")
+_TEXT = ["id", "version"]
+_PLACE = [*_TEXT, "word", "n_words"]
+_RUNS = "id long, version long, word int, digest long, last long"
 
 
 def remove_shared_passages(
@@ -88,56 +51,55 @@ def remove_shared_passages(
     """Cut each shared passage out of all documents but the one with the smallest ID.
 
     One row per input row: its ID, the text that is left, the spans `removed` in code points with
-    the end exclusive, `removed_chars`, and `shared_chars`, which also counts the shared passages
-    that stay here. What a document only repeats within itself is left alone.
+    the end exclusive, `removed_chars`, and `shared_chars`, which also counts what is shared but
+    stays: first occurrences and lone short lines. What a document only repeats within itself is
+    left alone.
 
     A null text stays null and an empty one empty. Texts of any length are taken whole. Rows
     without an ID are ignored. Rows that repeat an ID are each cleaned, and share nothing with each
     other. No rows give no rows.
     """
     texts = identified_texts(docs, id_column, text_column)
-    shared = staged(docs.sparkSession, partial(_shared_spans, texts, matching))
-    touched = broadcast_if_few(shared.select("id"))
-    cleaned = (
-        texts.join(touched, "id", "left_semi")
-        .join(shared, ["id", "version"], "left")
-        .select("id", "text", "spans")
-        .mapInArrow(_cut_out, _CLEANED)
-    )
-    untouched = texts.join(touched, "id", "left_anti").select(
-        "id", "text", F.array().cast(_SPANS), F.lit(0), F.lit(0)
-    )
-    return cleaned.union(untouched).toDF(id_column, text_column, *cleaned.columns[2:])
+    placed = texts.join(_by_text(_matches(texts, matching)), _TEXT, "left")
+    cleaned = _in_slices(placed, partial(cut_copies, matching), CLEANED)
+    return cleaned.toDF(id_column, text_column, *cleaned.columns[2:])
 
 
-def _shared_spans(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Per text that has any: the `spans` that it shares with other documents."""
-    found = map_texts(F.col("text"), partial(_units, matching), _UNITS)
-    units = materialize(
-        texts.select("id", "version", found.alias("units")).select("id", "version", "units.*")
-    )
-    clustered = staged(texts.sparkSession, partial(_paragraph_clusters, units, texts, matching))
-    runs = staged(texts.sparkSession, partial(_candidate_runs, units, texts, matching))
-    span = F.struct("start", "end", _is_copy().alias("is_copy"))
-    return (
-        with_totals(clustered, "cluster", "id", first=(F.min, "id"), last=(F.max, "id"))
-        .drop("cluster")
-        .unionByName(_with_holders(runs).drop("digest"))
-        .where("first < last")
-        .repartition("id", "version")
-        .groupBy("id", "version")
-        .agg(F.collect_list(span).alias("spans"))
-    )
+def shared_passages(
+    docs: DataFrame,
+    matching: Matching = Matching(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """All the matches behind `remove_shared_passages`, also those too short to be cut.
 
+    Each has its document's ID, its first `word` from 0, its `n_words`, and whether it `is_copy` of
+    something in an earlier document. Matches may overlap.
+    """
+    matches = _matches(identified_texts(docs, id_column, text_column), matching)
+    return matches.drop("version").withColumnRenamed("id", id_column)
+
+
+def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The stored place of everything that a text shares with another document."""
+    spark = texts.sparkSession
+
+    def both_kinds() -> DataFrame:
+        found = map_texts(F.col("text"), partial(units_of, matching), UNITS).alias("units")
+        units = materialize(texts.select(*_TEXT, found).select(*_TEXT, "units.*"))
+        paragraphs = staged(spark, partial(_shared_paragraphs, units, texts, matching))
+        return paragraphs.union(_shared_runs(units, texts, matching))
+
+    return staged(spark, both_kinds)
 
-def _paragraph_clusters(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Each paragraph's and whole text's place and `cluster`, its component of verified links."""
-    paragraphs = units.select("id", "version", F.inline("paragraphs"))
+
+def _shared_paragraphs(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The paragraphs, lines and texts whose component of verified links spans documents."""
+    paragraphs = units.select(*_TEXT, F.inline("paragraphs"))
     banded = Groups.of(paragraphs.select(F.explode("bands").alias("key"), "digest"), "key")
     # Equal paragraphs are one node, so a band that holds nothing else has nothing to verify.
     collisions = materialize(
-        banded.with_aggregate("least", F.min("digest"))
-        .with_aggregate("most", F.max("digest"))
+        banded.with_aggregates(least=F.min("digest"), most=F.max("digest"))
         .rows()
         .where("least < most")
         .select("key", F.col("digest").alias("id"))
@@ -145,189 +107,71 @@ def _paragraph_clusters(units: DataFrame, texts: DataFrame, matching: Matching)
     )
 
     def load_sets(digests: DataFrame) -> DataFrame:
-        places = materialize(
-            paragraphs.join(digests.toDF("digest"), "digest", "left_semi")
+        places = (
+            lookup(paragraphs, digests.toDF("digest"), "digest", "left_semi")
             .groupBy("digest")
-            .agg(F.min(F.struct("id", "version", "line")).alias("place"))
-            .select("digest", "place.*")
-        )
-        return (
-            texts.join(broadcast_if_few(places.select("id")), "id", "left_semi")
-            .select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .join(places, ["id", "version", "line"])
-            .dropDuplicates(["id", "version", "line"])
-            .select("digest", shingle_set(F.col("text"), matching.shingle_words))
-            .toDF("id", "shingles")
+            .agg(F.min(F.struct(*_PLACE)).alias("place"))
+            .select("place.*", "digest")
         )
+        sets = partial(shingle_sets_at, matching)
+        return _in_slices(_texts_at(places, texts), sets, "id long, shingles array<long>")
 
     components = similar_components(collisions, load_sets, exact_threshold(matching.threshold))
-    return (
-        paragraphs.drop("line", "bands")
-        .unionByName(units.select("id", "version", F.inline("whole")))
-        .join(components.toDF("digest", "component"), "digest", "left")
-        .select("id", "version", "start", "end", F.coalesce("component", "digest").alias("cluster"))
+    nodes = paragraphs.drop("bands").union(units.select(*_TEXT, F.inline("verbatim")))
+    clustered = materialize(
+        lookup(nodes, components.toDF("digest", "component"), "digest", "left").select(
+            *_PLACE, F.coalesce("component", "digest").alias("cluster")
+        )
     )
+    return _shared(with_totals(clustered, "cluster", "id", first=(F.min, "id"), last=(F.max, "id")))
 
 
-def _candidate_runs(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The place and `digest` of each shared window, and of the longer runs that may be shared."""
-    held = _with_holders(units.select("id", "version", F.inline("windows")))
-    windows = materialize(held.where("first < last"))
-    in_text = Window.partitionBy("id", "version").orderBy("word")
-    reach, overlap = matching.run_words - matching.window_words, matching.window_words - 1
-
-    def is_open(lowest: int, highest: int) -> Column:
-        """Whether no window at these distances covers that side. Only a copy covers for a copy."""
-        if lowest > highest:
-            return F.lit(True)
-        covering = F.max(_is_copy()).over(in_text.rangeBetween(lowest, highest))
-        return F.coalesce(covering < _is_copy(), F.lit(True))
-
-    # A window is grown in all its holders, since the first need not share the longest run.
-    sides = materialize(
-        windows.select("digest", is_open(-overlap, -reach), is_open(reach, overlap))
-        .toDF("digest", "before", "after")
-        .where(F.col("before") | F.col("after"))
-        .groupBy("digest")
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    )
-    per_text = materialize(
-        lookup(windows, sides, "digest", "left")
-        .fillna(False, ["before", "after"])
-        .repartition("id", "version")
-        .groupBy("id", "version")
-        .agg(F.collect_set(F.struct("word", "before", "after")).alias("windows"))
-    )
-    return (
-        texts.join(broadcast_if_few(per_text.select("id")), "id", "left_semi")
-        .join(per_text, ["id", "version"])
-        .mapInArrow(partial(_grown, matching), _RUNS)
+def _shared_runs(units: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The shared stretches, and the shared runs of those that are first of their kind."""
+    by_window = Groups.of(units.select(*_TEXT, F.inline("stretches")), "window").with_aggregates(
+        first=F.min("id"), last=F.max("id"), least=F.min("digest"), most=F.max("digest")
     )
+    candidates = by_window.rows().where("first < last")
+    candidates = materialize(candidates.selectExpr(*_PLACE, "digest", "least < most AS disputed"))
+    stretches = materialize(_with_holders(candidates, F.col("id")))
+    # A later holder loses the whole stretch anyway, so the first one speaks for all.
+    disputed = stretches.where("disputed AND id = first").select(*_PLACE, "last")
+    runs = materialize(_in_slices(_texts_at(disputed, texts), partial(runs_at, matching), _RUNS))
+    runs = _with_holders(runs.withColumnRenamed("last", "holder"), F.col("holder"))
+    return _shared(stretches).union(_shared(runs.withColumn("n_words", F.lit(matching.run_words))))
 
 
-def _with_holders(runs: DataFrame) -> DataFrame:
-    """Each run of words with the `first` and `last` document that has its `digest`."""
-    equal = Groups.of(runs, "digest")
-    return equal.with_aggregate("first", F.min("id")).with_aggregate("last", F.max("id")).rows()
-
-
-def _is_copy() -> Column:
-    return F.col("id") > F.col("first")
-
-
-def _grown(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window as it is, and longer by one word after another on its open sides."""
-    width, reach = matching.window_words, matching.run_words - matching.window_words
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            rows, batch = batch[: len(texts)], batch[len(texts) :]
-            words = Words.of(texts)
-            owners = owners_of(rows["windows"].value_lengths().to_numpy())
-            word, before, after = map(np.asarray, rows["windows"].flatten().flatten())
-            firsts = words.offsets[owners] + word
-            n_before = before * word.clip(max=reach)
-            n_after = after * (words.offsets[owners + 1] - firsts - width).clip(max=reach)
-            counts = n_before + 1 + n_after
-            steps, window = ranges(-n_before, counts), owners_of(counts)
-            runs = _placed(texts, words, firsts[window] + steps.clip(max=0), width + abs(steps))
-            keys = {name: rows[name].take(owners[window]) for name in ("id", "version")}
-            yield pa.record_batch(keys | runs)
-
-
-def _placed(
-    texts: pa.Array, words: Words, firsts: np.ndarray, n_words: np.ndarray
-) -> dict[str, np.ndarray]:
-    """The `start` and `end` of runs of words, in code points of their text, and their `digest`."""
-    data, bounds = utf8_bytes(texts)
-    text_starts = bounds[np.searchsorted(words.offsets, firsts, side="right") - 1]
-    offsets = np.array([text_starts, words.starts[firsts], words.ends[firsts + n_words - 1]])
-    origin, start, end = offsets - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), offsets)
-    digest = words.digests(firsts, n_words).view(np.int64)
-    return {"start": start - origin, "end": end - origin, "digest": digest}
-
-
-def _units(matching: Matching, texts: pa.Array) -> pa.Array:
-    """Each text's paragraphs with their band keys, its words as a whole, and its windows."""
-    words = Words.of(texts)
-    data, bounds = utf8_bytes(texts)
-    line_ends = np.flatnonzero(data == ord("\n"))
-
-    def located(firsts: np.ndarray, n_words: np.ndarray, **more: pa.Array) -> pa.Array:
-        counts = np.diff(np.searchsorted(firsts, words.offsets))
-        return lists(structs(**_placed(texts, words, firsts, n_words), **more), counts)
-
-    def numbered(firsts: np.ndarray, n_words: int) -> pa.Array:
-        counts = np.diff(np.searchsorted(firsts, words.offsets))
-        digest = words.digests(firsts, n_words).view(np.int64)
-        return lists(structs(word=firsts - words.offsets[owners_of(counts)], digest=digest), counts)
-
-    breaks = np.union1d(np.searchsorted(words.starts, line_ends), words.offsets)
-    is_paragraph = np.diff(breaks) >= matching.paragraph_words
-    firsts, n_words = breaks[:-1][is_paragraph], np.diff(breaks)[is_paragraph]
-    text_starts = bounds[np.searchsorted(words.offsets, firsts, side="right") - 1]
-    line = np.subtract(*np.searchsorted(line_ends, [words.starts[firsts], text_starts]))
-    bands = _band_keys(*words.shingles(firsts, n_words, matching.shingle_words), matching)
-    has_words = np.diff(words.offsets) > 0
-    return structs(
-        paragraphs=located(firsts, n_words, line=line, bands=bands),
-        whole=located(words.offsets[:-1][has_words], np.diff(words.offsets)[has_words]),
-        windows=numbered(_winnowed(words, matching), matching.window_words),
-    )
+def _with_holders(rows: DataFrame, holder: Column) -> DataFrame:
+    """Add the `first` document and the `last` holder that have each row's `digest`."""
+    return Groups.of(rows, "digest").with_aggregates(first=F.min("id"), last=F.max(holder)).rows()
 
 
-def _band_keys(shingles: np.ndarray, counts: np.ndarray, matching: Matching) -> pa.Array:
-    """For each set, one hash per band of its MinHash signature."""
-    n_bands, n_rows = tune_bands(matching.threshold, matching.recall, matching.n_hashes)
-    # Multiplying well-mixed hashes by an odd number permutes them.
-    permutations = (scramble(np.arange(n_bands * n_rows)) | 1).reshape(n_bands, n_rows)
-    firsts = offsets_of(counts)[:-1]
-    keys = np.zeros((n_bands, len(counts)), np.uint64)
-    for key, multipliers in zip(keys, permutations):
-        for multiplier in multipliers:
-            key[:] = scramble(key ^ np.minimum.reduceat(shingles * multiplier, firsts))
-    return lists(keys.T.ravel().view(np.int64), np.full(len(counts), n_bands))
-
-
-def _winnowed(words: Words, matching: Matching) -> np.ndarray:
-    """The first words of the windows that have the smallest hash within some run."""
-    runs = ranges(words.offsets[:-1], (np.diff(words.offsets) - matching.run_words + 1).clip(0))
-    if not len(runs):
-        return runs
-    n_windows = len(words.starts) - matching.window_words + 1
-    hashes = words.digests(np.arange(n_windows), matching.window_words)
-    per_run = sliding_window_view(hashes, matching.run_words - matching.window_words + 1)
-    chosen = runs + per_run.argmin(axis=1)[runs]
-    return chosen[np.diff(chosen, prepend=-1) > 0]
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for batch in batches:
-        texts, removed, removed_chars, shared_chars = [], [], [], []
-        starts, ends, is_copy = map(np.asarray, batch["spans"].flatten().flatten())
-        offsets = offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy())
-        for text, own in zip(batch["text"], map(slice, offsets, offsets[1:])):
-            text, spans = text.as_py(), np.column_stack([starts[own], ends[own]])
-            cuts = _merged(spans[is_copy[own]])
-            edges = [0, *(edge for cut in cuts for edge in cut), None]
-            texts.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append(cuts)
-            removed_chars.append(sum(end - start for start, end in cuts))
-            shared_chars.append(sum(end - start for start, end in _merged(spans)))
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "text": pa.array(texts, batch["text"].type),
-                "removed": pa.array(removed, span_type),
-                "removed_chars": pa.array(removed_chars, pa.int64()),
-                "shared_chars": pa.array(shared_chars, pa.int64()),
-            }
-        )
+def _shared(held: DataFrame) -> DataFrame:
+    return held.where("first < last").selectExpr(*_PLACE, "id > first AS is_copy")
+
+
+def _by_text(places: DataFrame) -> DataFrame:
+    """Each text's `places`, of which it has a few per word at most."""
+    place = F.struct(*places.drop(*_TEXT).columns)
+    return places.repartition(*_TEXT).groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
+
+
+def _texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that have `places`, each once and with them."""
+    wanted = materialize(_by_text(places))
+    holders = texts.join(broadcast_if_few(wanted.select("id")), "id", "left_semi")
+    return holders.dropDuplicates(_TEXT).join(wanted, _TEXT)
+
+
+def _in_slices(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Map rows that have a `text`, a bounded amount of text at a time."""
 
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"].fill_null("")):
+                yield kernel(batch[: len(texts)])
+                batch = batch[len(texts) :]
 
-def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
-    # With starts and ends each sorted, a gap lies wherever all spans begun so far have ended.
-    starts, ends = np.sort(spans, axis=0).T
-    opens = np.ones(len(spans), bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
+    return rows.mapInArrow(over_slices, schema)

@@ -78,7 +78,13 @@ class Words:
 
     def shingle_sets(self, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles, and their counts."""
-        hashes, counts = self.shingles(self.offsets[:-1], np.diff(self.offsets), shingle_words)
+        return self.distinct_shingles(self.offsets[:-1], np.diff(self.offsets), shingle_words)
+
+    def distinct_shingles(
+        self, firsts: np.ndarray, n_words: np.ndarray, shingle_words: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles within each run of words, and their counts."""
+        hashes, counts = self.shingles(firsts, n_words, shingle_words)
         offsets = offsets_of(counts)
         for first, end in pairwise(offsets.tolist()):
             hashes[first:end].sort()

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
+from tillroll.session import session_defaults
 from tillroll.sources import files
 from tillroll.sources.workspace import scratch_folder, scratch_scope
 
 # Parquet writers start a new row group at about this size.
 _ROW_GROUP_BYTES = 128 << 20
 _LEAST_BYTES_PER_TASK = 1 << 20
+# Spark otherwise keeps a finished query's shuffle files until its plan is garbage collected.
+_TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,8 +41,8 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 
 
 def staged(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Store a step's result as a scratch table, and remove those that it made along the way."""
-    with scratch_folder(spark) as folder, scratch_scope(spark):
+    """Store a step's result as a scratch table, and free the disk that it took along the way."""
+    with scratch_folder(spark) as folder, scratch_scope(spark), session_defaults(spark, _TIDY):
         rows = step()
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
