@@ -60,8 +60,8 @@ def jaccard_components(
     of exactly the threshold counts.
 
     A text that is null or has no words has no shingles and links with nothing. Texts of any
-    length are taken whole. Rows without an ID are ignored. Rows that repeat an ID are one
-    document, with the text that has the most shingles. No rows give no rows.
+    length are taken whole. IDs must be whole numbers, and rows without one are ignored. Rows that
+    repeat an ID are one document, with the text that has the most shingles. No rows give no rows.
     """
     exact = exact_threshold(threshold)
     texts = identified_texts(docs, id_column, text_column)
@@ -102,7 +102,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest ID of each of `jaccard_components`, with all columns.
 
-    Rows without an ID stay. Of rows that repeat a kept ID, the one with the longest text stays.
+    IDs must be whole numbers; hash any others into a column of their own. Rows without an ID stay.
+    Of rows that repeat a kept ID, the one with the longest text stays.
     """
     doc_id, text = column_named(id_column), column_named(text_column)
     texts = docs.select(doc_id.alias("doc_id"), text.alias("text")).where("doc_id IS NOT NULL")

@@ -26,6 +26,7 @@ from tillroll.llm.batches import offsets_of
 from tillroll.llm.parity import bit_sketches, hamming_distances
 from tillroll.llm.spreading import with_totals
 from tillroll.operators.components import connected_components
+from tillroll.operators.groups import salted_lookup
 from tillroll.sources.workspace import materialize
 
 # A block holds about this many shingles, and about this many sets at most.
@@ -85,11 +86,14 @@ def _anchor_trees(anchors: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     """
     size = F.size("shingles").cast("long")
     load = F.least(F.greatest(size, F.lit(BLOCK_SHINGLES // BLOCK_SETS)), F.lit(BLOCK_SHINGLES))
-    common = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
+    common = F.array_size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
     is_linked = _reaches(common, size + F.size("anchor_shingles"), threshold)
+    # A whole group of near copies can have one anchor.
+    followers = anchors.where("id != anchor")
+    anchor_sets = salted_lookup(followers, sets.toDF("anchor", "anchor_shingles"), "anchor", "id")
     nodes = materialize(
         anchors.join(sets, "id")
-        .join(sets.toDF("anchor", "anchor_shingles"), "anchor")
+        .join(anchor_sets.drop("anchor"), "id", "left")
         .select(
             "id",
             "anchor",

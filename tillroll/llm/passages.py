@@ -55,9 +55,9 @@ def remove_shared_passages(
     stays: first occurrences and lone short lines. What a document only repeats within itself is
     left alone.
 
-    A null text stays null and an empty one empty. Texts of any length are taken whole. Rows
-    without an ID are ignored. Rows that repeat an ID are each cleaned, and share nothing with each
-    other. No rows give no rows.
+    A null text stays null and an empty one empty. Texts of any length are taken whole. IDs must be
+    whole numbers, and rows without one are ignored. Rows that repeat an ID are each cleaned, and
+    share nothing with each other. No rows give no rows.
     """
     texts = identified_texts(docs, id_column, text_column)
     placed = texts.join(_by_text(_matches(texts, matching)), _TEXT, "left")
