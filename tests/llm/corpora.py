@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use while they work, and one that needs quoting.
-CLASHING = ("id", "key", "version", "size", "count", "levels", "tokens", "row", "odd.`name")
+CLASHING = (*"id key version size count levels tokens row digest slot".split(), "odd.`name")
 
 ODD_TEXTS = [
     None,

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, with_clashing
+from tests.llm.corpora import table_rows, with_clashing
+from tests.llm.test_token_counts import WORD_ENDS, library
 from tillroll.llm.mixing import Marginal, Tempered, calibrate, fit_mixture
 from tillroll.llm.queries import balanced_mixture, mixed_documents
-from tillroll.llm.topics import keyword_topic, word_count
 
 TWO_BY_TWO = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
 HALVES = np.array([0.5, 0.5])
@@ -55,6 +55,10 @@ def test_the_sample_meets_all_marginals_of_a_skewed_corpus(spark):
 
 def test_the_job_tempers_sources_languages_and_topics(spark, medium_dir):
     rows = mixed_documents(spark, medium_dir).collect()
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(medium_dir, "documents")}
+    encoded = library(WORD_ENDS).encode_batch([texts[row.doc_id] for row in rows], False, False)
+    assert [row.n_tokens for row in rows] == [len(encoding) for encoding in encoded]
+    assert max(shares(rows, "topic", lambda _: 1).values()) < 0.5
     for column, exponent in [("source", 0.5), ("lang", 0.7), ("topic", 0.9)]:
         weights = {v: share**exponent for v, share in shares(rows, column, lambda _: 1).items()}
         target = {value: weight / sum(weights.values()) for value, weight in weights.items()}
@@ -144,14 +148,20 @@ def test_empty_corpora_and_contradictory_targets_have_a_result(spark, rows, prob
     assert [*found, mixture.error] == pytest.approx([*probabilities, error])
 
 
-def test_topics_and_words_come_from_the_whole_text(spark):
-    cases = {
-        None: ("general", 0),
-        " ": ("general", 0),
-        "tokens are not a keyword": ("general", 5),
-        "Price, license.": ("legal", 2),
-        "license " + "x " * 200_000 + "API server": ("software", 200_003),
-    }
-    text = F.col("text")
-    described = documents(spark, cases).select(keyword_topic(text), word_count(text))
-    assert described.collect() == list(cases.values())
+def test_the_rates_equal_a_plain_raking_loop(spark):
+    rng = np.random.default_rng(0)
+    tokens = rng.integers(1, 1000, (4, 3, 5)) * np.array([1, 2, 4, 30])[:, None, None]
+    rows = [(*cell, int(tokens[cell])) for cell in np.ndindex(tokens.shape)]
+    docs = spark.createDataFrame(rows, "source int, lang int, topic int, n long").coalesce(2)
+    exponents = {"source": 0.5, "lang": 0.7, "topic": 0}
+    marginals = [Marginal(F.col(name), Tempered(power)) for name, power in exponents.items()]
+    drawn = fit_mixture(docs, F.col("n"), marginals, token_share=0.1).draw(docs, F.col("n"))
+
+    fitted = tokens.astype(float)
+    for _ in range(100):
+        for axis, power in enumerate(exponents.values()):
+            others = tuple({0, 1, 2} - {axis})
+            target = tokens.sum(others, keepdims=True) ** power
+            fitted *= 0.1 * tokens.sum() * target / target.sum() / fitted.sum(others, keepdims=True)
+    found = [row.probability for row in sorted(drawn.collect())]
+    assert found == pytest.approx((fitted / tokens).ravel(), rel=1e-4)

@@ -1,4 +1,7 @@
+import random
+import re
 import shutil
+import string
 import zlib
 
 import numpy as np
@@ -7,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, table_rows
-from tillroll.llm.quality import estimate_prior, fit_quality, keep_good, measure, minimise_risk
-from tillroll.llm.queries import quality_scores
+from tillroll.llm.quality import estimate_prior, fit_quality, keep_good, minimise_risk
+from tillroll.llm.queries import quality_scores, trusted_documents
+from tillroll.llm.tables import read_table
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -42,6 +47,43 @@ def test_neither_held_out_nor_negative_labels_affect_a_score(spark, scores, medi
     assert by_id(quality_scores(spark, str(tmp_path))) == scores
 
 
+def test_random_letters_and_shuffled_words_score_below_their_originals(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    model, _ = fit_quality(docs, trusted_documents(spark, medium_dir))
+    good = {row["doc_id"] for row in table_rows(medium_dir, "labels") if row["quality"]}
+    texts = [row.text for row in docs.collect() if row.doc_id in good and is_held_out(row.doc_id)]
+    # Good texts, corrupted for the test.
+    rng = random.Random(1)
+    garbled = [re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), t) for t in texts]
+    shuffled = [" ".join(rng.sample(text.split(), len(text.split()))) for text in texts]
+    scored = documents(spark, texts + garbled + shuffled).select(model.score(F.col("text")))
+    original, *corrupted = np.reshape(scored.collect(), (3, -1))
+    assert all((scores < original).mean() > 0.95 for scores in corrupted)
+
+    # Where the corpus has such pages, unlabelled like the rest, they are rejected.
+    junk = documents(spark, [(None, text) for text in garbled + shuffled])
+    corpus = docs.unionByName(junk, allowMissingColumns=True)
+    found = fit_quality(corpus, trusted_documents(spark, medium_dir))[1].collect()
+    assert np.mean([row.score < 0.3 for row in found if row.doc_id is None]) > 0.9
+    assert np.mean([row.score >= 0.3 for row in found if row.doc_id in good]) > 0.98
+
+
+def test_the_fit_on_counts_minimises_the_risk_taken_document_by_document():
+    rng = np.random.default_rng(0)
+    features = np.array([[1, a, b, c] for a, b, c in np.ndindex(2, 2, 2)], np.float32)
+    good, bad = rng.dirichlet(np.full(8, 3), 2)
+    trusted, corpus = rng.choice(8, 30_000, p=good), rng.choice(8, 90_000, p=0.6 * good + 0.4 * bad)
+
+    def risk(weights: np.ndarray) -> float:
+        def loss(docs: np.ndarray, label: int) -> float:
+            return np.log1p(np.exp(-label * features[docs] @ weights)).mean()
+
+        return 0.6 * loss(trusted, 1) + max(0, loss(corpus, -1) - 0.6 * loss(trusted, -1))
+
+    weights = minimise_risk(features, np.bincount(trusted), np.bincount(corpus), 0.6).astype(float)
+    assert all(risk(weights) < risk(weights + step) for step in rng.normal(0, 0.05, (30, 4)))
+
+
 @pytest.mark.parametrize("prior", [0.2, 0.7])
 def test_the_prior_and_the_posteriors_of_a_known_mixture_are_recovered(prior):
     features = np.array([[1, 0, 0], [1, 1, 0], [1, 1, 1]], np.float32)
@@ -64,8 +106,9 @@ def test_odd_rows_are_scored_and_a_text_counts_to_its_end(spark, medium_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(medium_dir, "documents")]
     trusted = spark.createDataFrame([(n,) for n in [*good, *good, None, -1]], "doc_id long")
     odd = [(None, text) for text in ODD_TEXTS]
-    model = fit_quality(measure(documents(spark, rows + odd)), trusted)
-    found = measure(documents(spark, odd)).select(model.score(F.col("levels"))).collect()
+    model, scores = fit_quality(documents(spark, rows + odd), trusted, fluency_rows=200)
+    found = documents(spark, odd).select(model.score(F.col("text"))).collect()
+    assert_same_rows(scores.where("doc_id IS NULL").select("score"), found)
     assert found[0] == found[1] and all(0 <= score <= 1 for (score,) in found)
 
     clean = next(text for n, text in rows if n in good and len(text) > 2000)
@@ -76,5 +119,5 @@ def test_odd_rows_are_scored_and_a_text_counts_to_its_end(spark, medium_dir):
 
 @pytest.mark.parametrize("texts", [[], ["nothing is trusted"]])
 def test_without_trusted_documents_everything_scores_one_half(spark, texts):
-    model = fit_quality(measure(documents(spark, texts)), documents(spark, []))
-    assert measure(documents(spark, ["a"])).select(model.score(F.col("levels"))).first()[0] == 0.5
+    model, _ = fit_quality(documents(spark, texts), documents(spark, []))
+    assert documents(spark, ["a"]).select(model.score(F.col("text"))).first()[0] == 0.5

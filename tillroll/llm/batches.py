@@ -13,19 +13,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import or_empty
 
 SLICE_BYTES = 2 << 20
-# Spark's defaults suit numbers, but with texts they take much memory outside the heap: an Arrow
-# batch exists several times over, and each thread of a vectored read keeps a buffer as large as
-# the largest column chunk that it has read.
-TEXT_DEFAULTS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    "parquet.hadoop.vectored.io.enabled": "false",
-}
 
 
 def map_texts(
@@ -34,13 +27,7 @@ def map_texts(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Compute one value per text, null read as empty, from a slice of texts at a time.
-
-    The session gets those of TEXT_DEFAULTS that it has not set itself.
-    """
-    conf = SparkSession.active().conf
-    for key, value in TEXT_DEFAULTS.items():
-        conf.set(key, conf.get(key, value))
+    """Compute one value per text, null read as empty, from a slice of texts at a time."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -64,7 +51,7 @@ def bounded_slices(sizes: np.ndarray, most: int) -> list[slice]:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that delimit the texts."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import pairwise
@@ -103,20 +104,28 @@ def pack(
     )
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
-    """Join the `ids` of packed examples into padded `input_ids`, with their `segment_lengths`."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
-    ids = F.flatten("segments")
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, limits: Limits = Limits(), origin: Sequence[str] = ()
+) -> DataFrame:
+    """Join the `ids` of packed examples into padded `input_ids`, with their `segment_lengths`.
+
+    If `origin` names columns of the examples, `origins` lists their values segment by segment.
+    """
+    kept = [F.struct(*map(column_named, origin)).alias("origins")] if origin else []
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids", *kept)))
+    ids = F.flatten("segments.ids")
+    padded = F.concat(ids, F.array_repeat(F.lit(pad_id), limits.tokens - F.size(ids)))
     return (
         packed.where("sequence_id IS NOT NULL")
+        .repartition("sequence_id")
         .groupBy("sequence_id")
         .agg(in_order.alias("segments"))
         .select(
             "sequence_id",
-            F.concat(ids, F.array_repeat(F.lit(pad_id), limits.tokens - F.size(ids))),
-            F.transform("segments", lambda segment: F.size(segment)),
+            padded.alias("input_ids"),
+            F.transform("segments.ids", lambda segment: F.size(segment)).alias("segment_lengths"),
+            *["segments.origins"] * len(kept),
         )
-        .toDF("sequence_id", "input_ids", "segment_lengths")
     )
 
 

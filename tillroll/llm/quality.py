@@ -6,8 +6,9 @@ negative, which a model would exploit, so it is held at zero as in Kiryo et al.,
 Learning with Non-Negative Risk Estimator" (2017). The prior comes from the best-bin estimator of
 Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-Spark counts the documents per distinct signal vector. The risk depends on nothing else, so every
-document takes part in the fit and no sample is drawn.
+A text's signals are its surface statistics and its `Fluency`, which is learnt from a bounded number
+of trusted texts. Spark counts the documents per distinct signal vector. The risk depends on nothing
+else, so every document takes part in minimising it.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
+from tillroll.functions.text import or_empty
+from tillroll.llm.fluency import Fluency
 from tillroll.llm.logistic import sigmoid
 from tillroll.llm.text_signals import EDGES, signal_levels
+from tillroll.sources.workspace import materialize, scratch_scope
 
 _STEPS = 1500
 _LEARNING_RATE = 0.1
@@ -34,30 +38,53 @@ _PRIOR_CONFIDENCE = 0.9
 class QualityModel:
     """The estimated share of good documents, and the log-odds that each signal's level adds."""
 
+    fluency: Fluency
     prior: float
     bias: float
     weights: tuple[tuple[float, ...], ...]
 
-    def score(self, levels: Column) -> Column:
+    def score(self, text: Column) -> Column:
+        """The probability that a text, read whole and null as empty, is good."""
+        return self.score_of_levels(signal_levels(text, self.fluency))
+
+    def score_of_levels(self, levels: Column) -> Column:
         """The probability that a document with these `signal_levels` is good."""
         table = F.array(*(F.lit(list(signal)) for signal in self.weights))
         terms = F.zip_with(table, levels, lambda signal, level: F.get(signal, level))
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.bias), lambda a, b: a + b)))
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each row's `doc_id` and the `levels` of its whole text, which is all that a score sees."""
-    levels = signal_levels(column_named(text_column))
-    return docs.select(column_named(id_column).alias("doc_id"), levels.alias("levels"))
-
+def fit_quality(
+    docs: DataFrame,
+    trusted: DataFrame,
+    fluency_rows: int = 10_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> tuple[QualityModel, DataFrame]:
+    """Learn from all documents and the `doc_id` of those known to be good; measure each once.
 
-def fit_quality(measured: DataFrame, trusted: DataFrame) -> QualityModel:
-    """Learn from all `measure`d documents and the `doc_id` of those known to be good.
+    Returns the model and, per row, its `doc_id`, its `score` and a `digest`, the xxhash64 of its ID
+    and text. Fluency is learnt from at most `fluency_rows` trusted IDs, chosen by hash.
 
     Null, repeated and unknown trusted IDs are ignored, and a repeated document counts each time.
     Without any trusted document nothing can be learnt, and everything scores one half.
     """
-    is_trusted = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    texts = docs.select(column_named(id_column), column_named(text_column)).toDF("doc_id", "text")
+    present = texts.select("doc_id").distinct()
+    trusted = materialize(present.join(trusted.select("doc_id").distinct(), "doc_id"))
+    models = F.broadcast(trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fluency_rows))
+    with scratch_scope(docs.sparkSession):
+        fluency = Fluency.fit(materialize(texts.join(models, "doc_id").select(or_empty("text"))))
+    levels = signal_levels(F.col("text"), fluency).alias("levels")
+    digest = F.xxhash64("doc_id", "text").alias("digest")
+    measured = materialize(texts.select("doc_id", digest, levels))
+    model = _fit_weights(measured, trusted, fluency)
+    score = model.score_of_levels(F.col("levels")).alias("score")
+    return model, measured.select("doc_id", score, "digest")
+
+
+def _fit_weights(measured: DataFrame, trusted: DataFrame, fluency: Fluency) -> QualityModel:
+    is_trusted = trusted.withColumn("trusted", F.lit(True))
     cells = (
         measured.join(is_trusted, "doc_id", "left")
         .groupBy("levels")
@@ -79,14 +106,14 @@ def fit_quality(measured: DataFrame, trusted: DataFrame) -> QualityModel:
         weights = minimise_risk(features, positive, unlabelled, prior)
     steps = np.split(weights[1:], np.cumsum([len(edges) for edges in EDGES.values()])[:-1])
     per_level = tuple((0.0, *np.cumsum(signal).tolist()) for signal in steps)
-    return QualityModel(prior, float(weights[0]), per_level)
+    return QualityModel(fluency, prior, float(weights[0]), per_level)
 
 
 def keep_good(
     docs: DataFrame, model: QualityModel, least_score: float, text_column: str = "text"
 ) -> DataFrame:
     """The rows whose text scores at least so much, with all columns. A null text is empty."""
-    return docs.where(model.score(signal_levels(column_named(text_column))) >= least_score)
+    return docs.where(model.score(column_named(text_column)) >= least_score)
 
 
 def estimate_prior(features: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> float:

@@ -6,27 +6,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
+from tillroll.llm.batches import map_texts
 from tillroll.llm.embedding_dedup import embedding_duplicates
 from tillroll.llm.jaccard_join import jaccard_components
 from tillroll.llm.labelers import KINDS
 from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.mixing import Marginal, Mixture, Tempered, fit_mixture
-from tillroll.llm.packing import pack, tokenized_pieces
+from tillroll.llm.packing import assemble_sequences, pack, tokenized_pieces
 from tillroll.llm.passages import remove_shared_passages
 from tillroll.llm.personal_data import fit_span_classifiers, personal_spans
-from tillroll.llm.quality import fit_quality, measure
-from tillroll.llm.tables import read_table
+from tillroll.llm.quality import fit_quality
+from tillroll.llm.tables import read_table, tune_for_texts
 from tillroll.llm.token_counts import token_counts
 from tillroll.llm.tokenizing import Vocabulary
-from tillroll.llm.topics import keyword_topic, word_count
-from tillroll.sources.workspace import materialize
+from tillroll.llm.topics import with_topics
 
 LEAST_QUALITY = 0.3
+# The vocabulary that mixtures are measured and sequences written in, and what ends a document.
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+
+def read_texts(spark: SparkSession, corpus: str, table: str = "documents") -> DataFrame:
+    """Start a job on texts: `tune_for_texts`, and read their table."""
+    tune_for_texts(spark)
+    return read_table(spark, corpus, table)
 
 
 def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_texts(spark, corpus)
     return jaccard_components(docs, shingle_words=3, threshold=0.9)
 
 
@@ -34,18 +43,18 @@ def document_token_counts(
     spark: SparkSession, corpus: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model's context."""
-    counts = token_counts(read_table(spark, corpus, "documents"), Vocabulary(spark, tokenizer))
+    counts = token_counts(read_texts(spark, corpus), Vocabulary(spark, tokenizer))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def documents_without_repeats(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document without the paragraphs and passages that an earlier one has too."""
-    return remove_shared_passages(read_table(spark, corpus, "documents"))
+    return remove_shared_passages(read_texts(spark, corpus))
 
 
 def personal_data_report(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's personal data as kind:start:end, with counts and a digest of the certain."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_texts(spark, corpus)
     found = personal_spans(F.col("text"), fit_span_classifiers(docs))
     certain = [kind.name for kind in KINDS if kind.certain]
 
@@ -66,30 +75,29 @@ def personal_data_report(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, corpus, "documents"))
+    """Where each piece of each document lies in the training sequences, without its ids."""
+    return _packed(_pieces(read_texts(spark, corpus)).drop("ids"))
 
 
-def packing_plan(
-    docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id: int = 2
-) -> DataFrame:
-    """Pack documents by their pieces' lengths and checksums, leaving the ids behind."""
-    pieces = tokenized_pieces(docs, Vocabulary(docs.sparkSession, tokenizer), end_id).drop("ids")
-    # A segment's first token has nothing before it to be predicted from.
-    return pack(pieces, tokens=F.col("length"), loss_tokens=F.col("length") - 1)
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents as padded `input_ids`, with the length, `doc_id` and `start` of each segment.
+
+    The padding is the end token too. It begins where the segments end.
+    """
+    packed = _packed(_pieces(docs).select("doc_id", "start", "length", "ids"))
+    return assemble_sequences(packed, pad_id=END_ID, origin=["doc_id", "start"])
 
 
 def mixed_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's probability of entering the balanced mixture, and whether it does."""
-    described = materialize(
-        read_table(spark, corpus, "documents").select(
-            "doc_id",
-            "source",
-            "lang",
-            keyword_topic(F.col("text")).alias("topic"),
-            word_count(F.col("text")).alias("n_tokens"),
-        )
-    )
+    return mixture_draw(read_texts(spark, corpus).select("doc_id", "source", "lang", "text"))
+
+
+def mixture_draw(docs: DataFrame) -> DataFrame:
+    """Replace each text by its `n_tokens` and learnt `topic`, and draw the `balanced_mixture`."""
+    vocabulary = Vocabulary(docs.sparkSession, TRAINING_TOKENIZER)
+    counted = docs.withColumn("n_tokens", map_texts(F.col("text"), vocabulary.text_lengths, "long"))
+    described = with_topics(counted, language=F.col("lang"))
     mixture = balanced_mixture(described, F.col("n_tokens"), F.col("topic"))
     return mixture.draw(described, F.col("doc_id"))
 
@@ -111,16 +119,14 @@ def duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's chance of being good. The labels of the `held_out` fifth are never used."""
-    measured = materialize(measure(read_table(spark, corpus, "documents")))
-    model = fit_quality(measured, trusted_documents(spark, corpus))
-    return measured.select(
-        "doc_id", _is_held_out().alias("held_out"), model.score(F.col("levels")).alias("score")
-    ).withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+    _, scores = fit_quality(read_texts(spark, corpus), trusted_documents(spark, corpus))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
     """The article of each raw web page as plain text, and its length in code points."""
-    texts = extract_main_text(read_table(spark, corpus, "pages"))
+    texts = extract_main_text(read_texts(spark, corpus, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -130,5 +136,14 @@ def trusted_documents(spark: SparkSession, corpus: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return tokenized_pieces(docs, Vocabulary(docs.sparkSession, TRAINING_TOKENIZER), END_ID)
+
+
+def _packed(pieces: DataFrame) -> DataFrame:
+    # A segment's first token has nothing before it to be predicted from.
+    return pack(pieces, tokens=F.col("length"), loss_tokens=F.col("length") - 1)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,32 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is not in a stored column, with all their columns."""
+    name = f"unwanted_{uuid4().hex}"
+    return rows.join(broadcast_if_few(unwanted.toDF(name)), key == F.col(name), "left_anti")
+
+
 def uncoalesced(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows that are small but costly, which adaptive execution would give to few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def summed_arrays(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Sum an array per batch of rows: within each task, and then entry by entry in a shuffle.
+
+    Only the sum is collected, however many tasks there are.
+    """
+
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(term, filter(len, batches)), np.zeros(shape))
+        entry = np.flatnonzero(total)
+        yield pa.record_batch({"entry": entry, "part": total.ravel()[entry]})
+
+    parts = rows.mapInArrow(task_sum, "entry long, part double")
+    sums = parts.groupBy("entry").agg(F.sum("part")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    return total

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,22 @@ _ROW_GROUP_BYTES = 128 << 20
 _LEAST_BYTES_PER_TASK = 1 << 20
 # Spark otherwise keeps a finished query's shuffle files until its plan is garbage collected.
 _TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's defaults suit numbers, but with texts they take much memory outside the heap: an Arrow
+# batch exists several times over, and each thread of a vectored read keeps a buffer as large as
+# the largest column chunk that it has read.
+TEXT_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def tune_for_texts(spark: SparkSession) -> None:
+    """Give the session those of TEXT_DEFAULTS that it has not set itself, from now on.
+
+    The jobs call this, since their results are computed after they return. No operator does.
+    """
+    for key, value in TEXT_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,9 +57,12 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
     ).where("id IS NOT NULL")
 
 
-def staged(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Store a step's result as a scratch table, and free the disk that it took along the way."""
-    with scratch_folder(spark) as folder, scratch_scope(spark), session_defaults(spark, _TIDY):
+def staged(
+    spark: SparkSession, step: Callable[[], DataFrame], lasting_folder: str | None = None
+) -> DataFrame:
+    """Store a step's result, by default as scratch, and free the disk that it took on the way."""
+    target = nullcontext(lasting_folder) if lasting_folder else scratch_folder(spark)
+    with target as folder, scratch_scope(spark), session_defaults(spark, _TIDY):
         rows = step()
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

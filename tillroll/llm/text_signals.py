@@ -7,12 +7,14 @@ has a bounded number of distinct signal vectors: the product of the numbers of l
 from __future__ import annotations
 
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from tillroll.llm.batches import byte_table, lists, map_texts, row_sums, utf8_bytes
+from tillroll.llm.fluency import SLICE_BYTES, Fluency
 from tillroll.llm.shingles import Words
 
 EDGES = {
@@ -25,6 +27,9 @@ EDGES = {
     "repeated_trigram_share": (0.05, 0.2, 0.45, 0.8),
     "bytes_per_word": (3.2, 7.5, 12),
     "sentence_ends_per_word": (0.005, 0.03, 0.3),
+    # In bits of surprise beyond what is usual in trusted texts.
+    "odd_spelling": (0.75, 1.5, 3),
+    "odd_word_order": (0.25, 0.5),
 }
 
 _SYMBOLS = byte_table(string.punctuation.encode())
@@ -36,12 +41,12 @@ _SENTENCE_ENDS = byte_table(b".?")
 _SHORT_WORD_BYTES = 3
 
 
-def signal_levels(text: Column) -> Column:
+def signal_levels(text: Column, fluency: Fluency) -> Column:
     """The level of every signal, in the order of EDGES. All are 0 for a null or empty text."""
-    return map_texts(text, _levels, "array<tinyint>")
+    return map_texts(text, partial(_levels, fluency), "array<tinyint>", SLICE_BYTES)
 
 
-def _levels(texts: pa.Array) -> pa.Array:
+def _levels(fluency: Fluency, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     data, bounds = utf8_bytes(texts)
     n_words, lengths = np.diff(words.offsets), words.ends - words.starts
@@ -68,5 +73,6 @@ def _levels(texts: pa.Array) -> pa.Array:
         "bytes_per_word": ratio(n_bytes, n_words),
         "sentence_ends_per_word": share_of_words(_SENTENCE_ENDS[data[words.ends - 1]]),
     }
+    signals["odd_spelling"], signals["odd_word_order"] = fluency.oddness(texts, words)
     levels = [np.digitize(signals[name], edges) for name, edges in EDGES.items()]
     return lists(np.array(levels, np.int8).T.ravel(), np.full(len(texts), len(EDGES)))

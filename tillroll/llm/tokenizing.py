@@ -100,7 +100,19 @@ class Vocabulary:
         return pa.chunked_array(parts, _ID_LISTS).combine_chunks().take(_places(chains))
 
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and the number in each. Words are cached, up to a bound."""
+        """All texts' ids end to end, and the number in each."""
+        return _gather(*self._word_ids(texts))
+
+    def text_lengths(self, texts: pa.Array) -> pa.Array:
+        """The number of ids in each text."""
+        ids, words, n_words = self._word_ids(texts)
+        return pa.array(row_sums(ids.value_lengths().to_numpy()[words], n_words), pa.int64())
+
+    def _word_ids(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of the distinct words, which of them each word is, and the words per text.
+
+        Words are cached, up to a bound.
+        """
         words, n_words = self.words(texts)
         none = words.dictionary[:0]
         cache = self._memory.setdefault("cache", pa.table({"word": none, "ids": self.encode(none)}))
@@ -113,7 +125,7 @@ class Vocabulary:
             self._memory["cache"] = _appended(cache, encoded)
         ids = pa.concat_tables([cache.filter(known.is_valid()), encoded])["ids"].combine_chunks()
         place = np.argsort(np.r_[known.drop_null().to_numpy(), np.flatnonzero(is_new)])
-        return _gather(ids, place[words.indices.to_numpy()], n_words)
+        return ids, place[words.indices.to_numpy()], n_words
 
     @property
     def _memory(self) -> dict:

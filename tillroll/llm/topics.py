@@ -1,54 +1,193 @@
-"""Cheap descriptions of a whole text to mix a corpus by, where it brings none of its own."""
+"""Topics for a corpus that brings none, learnt by clustering TF-IDF vectors.
+
+The texts are read once, for the counts of their hashed words. Spark sums the document frequencies
+over all of them, and each TF-IDF vector is folded into a few hundred dimensions with random signs
+(Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009). Spherical k-means
+then runs over all the vectors; only its starting centres come from a bounded sample.
+
+Languages differ far more than topics do, so each language's mean vector is taken off first.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.columns import column_named
+from tillroll.llm.batches import map_texts, offsets_of, owners_of, scramble, utf8_bytes
+from tillroll.llm.shingles import Words
+from tillroll.llm.spreading import summed_arrays
+from tillroll.llm.tables import staged
+from tillroll.sources.workspace import materialize
+
+_TERMS = 1 << 16
+_DIMENSIONS = 256
+# Languages are hashed to so many slots, and two that meet there share a mean.
+_LANGUAGE_SLOTS = 1024
+_TERM_COUNT = np.dtype([("term", "<u2"), ("count", "u1")])
+_STARTS = 8
+_SAMPLE_PASSES = 15
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """How topics are learnt.
+
+    The starting centres are the best of a few runs on `sample_rows`. The passes over all documents
+    end when one raises their mean cosine by less than the share `least_gain`, or at `most_passes`.
+    """
+
+    n_topics: int = 8
+    sample_rows: int = 4096
+    least_gain: float = 0.01
+    most_passes: int = 10
+
+
+def with_topics(
+    docs: DataFrame,
+    language: Column,
+    clustering: Clustering = Clustering(),
+    text_column: str = "text",
+) -> DataFrame:
+    """Replace each row's text by its `topic`, a number from 0, and store the result.
+
+    All rows and other columns stay, but one named `topic` is replaced. A text counts to its end,
+    and one that is null or has no words has a null topic. A repeated row counts each time, null is
+    a language like any other, ties go to the lower topic, and no rows give no rows.
+    """
+    others = docs.drop(text_column, "topic").columns
+    slot = F.pmod(F.xxhash64(language), F.lit(_LANGUAGE_SLOTS))
+    terms = map_texts(column_named(text_column), _count_terms, "binary")
+
+    def weighted() -> DataFrame:
+        # Parquet stores no struct without fields.
+        row = F.struct(*map(column_named, others), F.lit(0).alias("topic"))
+        counted = materialize(docs.select(row, slot, terms).toDF("row", "slot", "terms"))
+        counts = summed_arrays(counted.select("terms"), _document_frequencies, (_TERMS + 1,))
+        rarity = np.log((2 + counts[-1]) / (1 + counts[:-1]))
+        fold = F.arrow_udf(lambda terms: _folded(rarity, terms), "binary")
+        return counted.select("row", "slot", fold("terms").alias("vector"))
+
+    def labelled() -> DataFrame:
+        rows = staged(docs.sparkSession, weighted)
+        vectors = rows.select("slot", "vector").dropna()
+        sums = summed_arrays(vectors, _language_sums, (_LANGUAGE_SLOTS, _DIMENSIONS + 1))
+        means = (sums[:, :-1] / sums[:, -1:].clip(1)).astype(np.float32)
+        centres = _fit_centres(vectors, means, clustering)
+        nearest = F.arrow_udf(lambda slot, vector: _topics(means, centres, slot, vector), "int")
+        topic = nearest("slot", "vector")
+        return rows.select(F.col("row").withField("topic", topic).alias("row")).select("row.*")
+
+    return staged(docs.sparkSession, labelled)
+
+
+def _fit_centres(vectors: DataFrame, means: np.ndarray, clustering: Clustering) -> np.ndarray:
+    # Copies are drawn once, or a mass of them could fill the sample.
+    lots = vectors.select(F.xxhash64("slot", "vector").alias("lot")).distinct()
+    drawn = F.broadcast(lots.orderBy("lot").limit(clustering.sample_rows))
+    sample = vectors.withColumn("lot", F.xxhash64("slot", "vector")).join(drawn, "lot", "semi")
+    sample = sample.distinct().toArrow().sort_by("lot").combine_chunks()
+    if not len(sample):
+        return np.zeros((1, _DIMENSIONS), np.float32)
+    points = _centred(means, sample["slot"].chunk(0), sample["vector"].chunk(0))
+    runs = (_sample_centres(points, clustering.n_topics, seed) for seed in range(_STARTS))
+    centres, fit = max(runs, key=lambda centres: (points @ centres.T).max(axis=1).sum()), 0.0
+    for _ in range(clustering.most_passes):
+        sums = summed_arrays(vectors, partial(_batch_sums, means, centres), centres.shape)
+        centres, earlier, fit = _unit(sums), fit, np.linalg.norm(sums, axis=1).sum()
+        if fit <= (1 + clustering.least_gain) * earlier:
+            break
+    return centres
+
+
+def _sample_centres(points: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Spherical k-means from a k-means++ start."""
+    rng, centres, apart = np.random.default_rng(seed), [], np.ones(len(points))
+    for _ in range(count):
+        centres.append(points[rng.choice(len(points), p=apart / apart.sum())])
+        apart = np.minimum(apart, 1 - points @ centres[-1]).clip(1e-9)
+    centres = np.array(centres)
+    for _ in range(_SAMPLE_PASSES):
+        centres = _unit(_member_sums(centres, points))
+    return centres
+
+
+def _batch_sums(means: np.ndarray, centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return _member_sums(centres, _centred(means, *batch.columns))
+
+
+def _member_sums(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.eye(len(centres), dtype=np.float32)[(points @ centres.T).argmax(axis=1)].T @ points
+
+
+def _count_terms(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    terms = (words.digests(np.arange(len(words.starts)), 1) % _TERMS).astype(np.int64)
+    owners = owners_of(np.diff(words.offsets))
+    pairs, counts = np.unique(owners * _TERMS + terms, return_counts=True)
+    entries = np.rec.fromarrays([pairs % _TERMS, counts.clip(max=255)], _TERM_COUNT)
+    return _as_binary(entries, np.bincount(pairs // _TERMS, minlength=len(texts)))
+
+
+def _document_frequencies(batch: pa.RecordBatch) -> np.ndarray:
+    """The documents that have each term, and last those in all."""
+    entries, _ = _from_binary(batch[0], _TERM_COUNT)
+    return np.append(np.bincount(entries["term"], minlength=_TERMS), len(batch))
+
+
+def _folded(rarity: np.ndarray, terms: pa.Array) -> pa.Array:
+    """Each text's TF-IDF direction, with a byte per dimension; null without terms."""
+    entries, counts = _from_binary(terms, _TERM_COUNT)
+    signed = rarity * np.where(scramble(np.arange(_TERMS)) & 1, 1, -1)
+    weights = (1 + np.log(entries["count"], dtype=np.float32)) * signed[entries["term"]]
+    cells = owners_of(counts) * _DIMENSIONS + entries["term"] % _DIMENSIONS
+    vectors = np.bincount(cells, weights, len(terms) * _DIMENSIONS).reshape(-1, _DIMENSIONS)
+    vectors = vectors * (127 / abs(vectors).max(axis=1, keepdims=True).clip(1e-30))
+    packed = _as_binary(vectors.round().astype(np.int8), np.full(len(terms), _DIMENSIONS))
+    return packed.take(pa.array(np.arange(len(terms)), mask=counts == 0))
+
+
+def _language_sums(batch: pa.RecordBatch) -> np.ndarray:
+    """Per slot: the sum of its unit vectors, and last their number."""
+    slots, points = batch["slot"].to_numpy(), _directions(batch["vector"])
+    sums = np.zeros((_LANGUAGE_SLOTS, _DIMENSIONS + 1))
+    for slot, count in zip(*np.unique(slots, return_counts=True)):
+        sums[slot] = [*points[slots == slot].sum(axis=0, dtype=float), count]
+    return sums
 
-from tillroll.llm.batches import map_texts, utf8_bytes
-from tillroll.llm.shingles import word_spans
 
-# Words that point to a topic, in lower case.
-TOPIC_KEYWORDS = {
-    "legal": ("copyright", "licence", "license", "licensed", "patent", "rights", "warranty"),
-    "software": ("api", "compiler", "database", "function", "import", "server", "token"),
-    "commerce": ("cart", "checkout", "discount", "invoice", "price", "receipt", "shipping"),
-    "science": ("equation", "experiment", "hypothesis", "molecule", "protein", "theorem"),
-}
-NO_TOPIC = "general"
+def _topics(means: np.ndarray, centres: np.ndarray, slots: pa.Array, vectors: pa.Array) -> pa.Array:
+    has_words, topics = np.asarray(vectors.is_valid()), np.zeros(len(vectors), np.int32)
+    points = _centred(means, slots.filter(has_words), vectors.drop_null())
+    topics[has_words] = (points @ centres.T).argmax(axis=1)
+    return pa.array(topics, mask=~has_words)
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """The topic whose keywords a text uses most, the first of tied ones, or else NO_TOPIC."""
-    names = pa.array([NO_TOPIC, *keywords])
-    patterns = [_any_of(words) for words in keywords.values()]
-    any_keyword = _any_of([word for words in keywords.values() for word in words])
+def _centred(means: np.ndarray, slots: pa.Array, vectors: pa.Array) -> np.ndarray:
+    return _unit(_directions(vectors) - means[slots.to_numpy()])
 
-    def topics(texts: pa.Array) -> pa.Array:
-        texts = pc.ascii_lower(texts)
-        has_any = pc.match_substring_regex(texts, any_keyword)
-        uses = [pc.count_substring_regex(texts.filter(has_any), pattern) for pattern in patterns]
-        chosen = np.zeros(len(texts), int)
-        chosen[has_any.to_numpy(zero_copy_only=False)] = 1 + np.array(uses).argmax(axis=0)
-        return names.take(chosen)
 
-    return map_texts(text, topics, "string")
+def _directions(vectors: pa.Array) -> np.ndarray:
+    return _unit(_from_binary(vectors, np.dtype(np.int8))[0].reshape(-1, _DIMENSIONS))
 
 
-def word_count(text: Column) -> Column:
-    """The number of tokens between white space; 0 for a null text."""
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-6)
 
-    def counts(texts: pa.Array) -> pa.Array:
-        data, bounds = utf8_bytes(texts)
-        return pa.array(np.diff(np.searchsorted(word_spans(data, bounds)[0], bounds)))
 
-    return map_texts(text, counts, "long")
+def _as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A list per row as one binary value, which Spark moves much faster than an array."""
+    offsets = (offsets_of(counts) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
-def _any_of(words: Sequence[str]) -> str:
-    return rf"\b(?:{'|'.join(map(re.escape, words))})\b"
+def _from_binary(rows: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = utf8_bytes(rows)
+    return data.view(kind), np.diff(bounds) // kind.itemsize

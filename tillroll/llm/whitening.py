@@ -9,7 +9,7 @@ eigenvectors are found in single precision and refined to double (`eigen.py`).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import column_named
 from tillroll.llm.batches import offsets_of
 from tillroll.llm.eigen import EPSILON, refined_eigenpairs
+from tillroll.llm.spreading import summed_arrays
 
 
 @dataclass(frozen=True)
@@ -133,20 +134,7 @@ def _centred_moments(
 def _summed(
     vectors: DataFrame, term: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Sum an array per batch of rows: within each task, and then entry by entry in a shuffle."""
-
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in filter(len, batches):
-            total += term(_matrix(batch[0], len(batch[0][0])))
-        entry = np.flatnonzero(total)
-        yield pa.record_batch({"entry": entry, "part": total.ravel()[entry]})
-
-    parts = vectors.mapInArrow(task_sum, "entry long, part double")
-    sums = parts.groupBy("entry").agg(F.sum("part")).toArrow()
-    total = np.zeros(shape)
-    total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return total
+    return summed_arrays(vectors, lambda batch: term(_matrix(batch[0], len(batch[0][0]))), shape)
 
 
 def _fits(vector: Column, dims: int) -> Column:
