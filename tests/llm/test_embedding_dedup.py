@@ -2,14 +2,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import by_id, smallest_reached, with_clashing
+from tests.llm.corpora import by_id, smallest_reached, table_rows, with_clashing
 from tillroll.llm.embedding_dedup import IndexSettings, embedding_duplicates, measure_recall
 from tillroll.llm.quantizer import Quantizer
+from tillroll.llm.queries import duplicate_embeddings
 from tillroll.sources.workspace import materialize
 
-SMALL_TILES = IndexSettings(sample_rows=1500, list_rows=40, tile_members=64, tile_queries=256)
+SMALL_TILES = IndexSettings(
+    sample_rows=1500, list_rows=40, shard_values=4000, tile_members=64, tile_queries=256
+)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,6 +49,21 @@ def test_links_near_the_threshold_are_true_and_nearly_all_found(spark, as_if_lar
     assert recall == n_links[::10].sum() / is_link[::10].sum()
 
 
+def test_the_job_finds_links_planted_in_the_sample_table(spark, large_dir, tmp_path):
+    rng = np.random.default_rng(3)
+    given = unit(np.array([row["embedding"] for row in table_rows(large_dir, "embeddings")]))
+    vectors = np.vstack([given, turned(rng, given, np.full(len(given), 0.9001))]).astype(np.float32)
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    found = by_id(duplicate_embeddings(spark, str(tmp_path)))
+    directions = unit(vectors.astype(float))
+    true_links = (directions @ directions.T >= 0.9).sum(axis=1) - 1
+    n_links = np.array([found[n].n_links for n in range(len(vectors))])
+    assert (n_links <= true_links).all() and n_links.sum() >= 0.93 * true_links.sum() >= len(given)
+    for n, row in found.items():
+        assert row.component_id == (n % len(given) if row.n_links else n)
+
+
 def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     alone = [None, [], [0.0] * 4, [0.0] * 4, [1.0, None, 0.0, 0.0], [1.0, 0.0]]
     alone += [[odd, 0.0, 0.0, 0.0] for odd in (math.nan, math.nan, math.inf, -math.inf, -1.0)]

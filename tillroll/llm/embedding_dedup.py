@@ -5,8 +5,9 @@ the codes pick the candidates, and the exact cosine decides. A candidate is only
 is too far even after allowing for its own coding error, so the codes lose no link; only a list
 that goes unprobed can, and the number of probes is calibrated for that.
 
-A list is searched in tiles of bounded size. A tile returns counts and a spanning forest rather
-than its pairs, so a large group of near copies makes many even tasks and few rows.
+Neighbouring lists form a shard, and a vector goes once to each shard that it probes, however many
+lists it probes there. A list is searched in tiles of bounded size. A tile returns counts and a
+spanning forest rather than its pairs, so a crowd of near copies makes even tasks and few rows.
 """
 
 from __future__ import annotations
@@ -15,22 +16,25 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
 from tillroll.llm.batches import lists
 from tillroll.llm.quantizer import Quantizer
-from tillroll.llm.spreading import with_totals
+from tillroll.llm.spreading import broadcast_if_few, with_totals
 from tillroll.operators.components import connected_components
 from tillroll.sources.workspace import materialize
 
 # Covers the single-precision rounding of the look-up tables.
 _ROUNDING_SLACK = 1e-2
 _NO_ID = np.iinfo(np.int64).max
+_NO_LINKS = pa.table(dict.fromkeys(["point", "root", "n_links"], np.zeros(0, np.int64)))
 
 
 @dataclass(frozen=True)
@@ -38,13 +42,16 @@ class IndexSettings:
     """How the index is built. It is fitted on about `sample_rows` vectors and holds them all.
 
     `recall` is the share of pairs right at the threshold that the probes are to find; closer
-    pairs are found more often.
+    pairs are found more often. A shard holds about `shard_values` numbers, and there are at least
+    `least_shards`.
     """
 
     recall: float = 0.97
     sample_rows: int = 32_768
     list_rows: int = 512
     subspace_dims: int = 8
+    shard_values: int = 1 << 22
+    least_shards: int = 6
     tile_members: int = 1024
     tile_queries: int = 2048
 
@@ -62,9 +69,9 @@ def embedding_duplicates(
     links, and whether it is that one and so `kept`.
 
     Vectors are compared with those of their own length, in one index per length. A vector that is
-    null or zero, or holds a null or non-finite number, links with nothing. Rows without an ID are
-    ignored, and rows that repeat an ID are one, with the greatest of their usable vectors. No rows
-    give no rows.
+    null or zero, or holds a null or non-finite number, links with nothing. IDs must be whole
+    numbers. Rows without one are ignored, and rows that repeat one are one, with the greatest of
+    their usable vectors. No rows give no rows.
     """
     vectors = materialize(_one_vector_per_id(embeddings, id_column, vector_column))
     digest = F.struct(F.xxhash64("vector"), F.hash("vector"))
@@ -153,35 +160,47 @@ def _search(points: DataFrame, cosine: float, settings: IndexSettings) -> DataFr
 
     schema = f"{points.schema.toDDL()}, probes array<long>, codes array<tinyint>, error float"
     index = materialize(points.mapInArrow(partial(_index, quantizer, n_probes), schema))
-    probing = index.select("*", F.posexplode("probes").alias("rank", "list"))
+    shard_rows = math.ceil(settings.shard_values / sample.shape[1])
+    n_shards = max(math.ceil(n_points / shard_rows), settings.least_shards)
+
+    def shard_of(list_id: Column) -> Column:
+        # Consecutive lists have their first centroid in common.
+        return F.floor(list_id * n_shards / quantizer.n_lists)
+
+    def n_slices(most_rows: int) -> Column:
+        return F.ceil(F.count("*") / most_rows)
+
+    home, shards = F.slice("probes", 1, 1), F.array_distinct(F.transform("probes", shard_of))
+    members = index.withColumn("probes", home).withColumn("shard", shards[0])
+    queries = index.select(*points.columns, "probes", F.explode(shards).alias("shard")).withColumn(
+        "probes", F.filter("probes", lambda list_id: shard_of(list_id) == F.col("shard"))
+    )
+    # A crowded shard, or one that is asked much, takes several tasks.
     slices = materialize(
-        probing.groupBy("list")
-        .agg(
-            F.ceil(F.count_if(F.col("rank") == 0) / settings.tile_members).alias("member_slice"),
-            F.ceil(F.count("*") / settings.tile_queries).alias("query_slice"),
-        )
-        .where("member_slice > 0")
+        members.groupBy("shard")
+        .agg(n_slices(2 * shard_rows).alias("member_slice"))
+        .join(queries.groupBy("shard").agg(n_slices(4 * shard_rows).alias("query_slice")), "shard")
     )
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def sliced(rows: DataFrame, own: str, other: str):
         """Put each row in one slice of its own side, once for every slice of the other side."""
+        task = ("shard", "member_slice", "query_slice")
         return (
-            rows.join(slices, "list")
+            rows.join(broadcast_if_few(slices), "shard")
             .withColumn(own, F.pmod(F.hash("id"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .toDF("list", *rows.drop("list").columns, "member_slice", "query_slice")
-            .groupBy("list", "member_slice", "query_slice")
+            .toDF("shard", *rows.drop("shard").columns, *task[1:])
+            .groupBy(*task)
         )
 
-    def search_tile(members: pa.Table, queries: pa.Table) -> pa.Table:
-        return _search_tile(quantizer, cosine, members, queries)
+    def search_shard(members: pa.Table, queries: pa.Table) -> pa.Table:
+        tiles = _tiles(members, queries, settings)
+        return pa.concat_tables([_NO_LINKS, *(_search_tile(quantizer, cosine, *t) for t in tiles)])
 
-    members = index.withColumn("list", F.col("probes")[0]).drop("probes")
-    queries = probing.select("list", *points.columns)
     return (
-        tiled(members, "member_slice", "query_slice")
-        .cogroup(tiled(queries, "query_slice", "member_slice"))
-        .applyInArrow(search_tile, "point long, root long, n_links long")
+        sliced(members, "member_slice", "query_slice")
+        .cogroup(sliced(queries, "query_slice", "member_slice"))
+        .applyInArrow(search_shard, "point long, root long, n_links long")
     )
 
 
@@ -202,14 +221,31 @@ def _index(
         )
 
 
+def _tiles(
+    members: pa.Table, queries: pa.Table, settings: IndexSettings
+) -> Iterator[tuple[int, pa.Table, pa.Table]]:
+    """Each list of a shard, with blocks of its members and of the queries that probe it."""
+
+    def blocks_by_list(rows: pa.Table, size: int) -> dict[int, list[np.ndarray]]:
+        list_ids = pc.list_flatten(rows["probes"]).to_numpy()
+        order = np.argsort(list_ids, kind="stable")
+        distinct, firsts = np.unique(list_ids[order], return_index=True)
+        holders = np.split(pc.list_parent_indices(rows["probes"]).to_numpy()[order], firsts[1:])
+        return {n: np.split(own, range(size, len(own), size)) for n, own in zip(distinct, holders)}
+
+    members, queries = members.combine_chunks(), queries.combine_chunks()
+    asking = blocks_by_list(queries, settings.tile_queries)
+    for list_id, blocks in blocks_by_list(members, settings.tile_members).items():
+        for own, others in product(blocks, asking.get(list_id, [])):
+            yield list_id, members.take(own), queries.take(others)
+
+
 def _search_tile(
-    quantizer: Quantizer, cosine: float, members: pa.Table, queries: pa.Table
+    quantizer: Quantizer, cosine: float, list_id: int, members: pa.Table, queries: pa.Table
 ) -> pa.Table:
-    if not len(members) or not len(queries):
-        return pa.table(dict.fromkeys(["point", "root", "n_links"], np.zeros(0, np.int64)))
     codes = members["codes"].combine_chunks().flatten().to_numpy().view(np.uint8)
     estimates = quantizer.distances(
-        _unit(_matrix(queries)), members["list"][0].as_py(), codes.reshape(len(members), -1)
+        _unit(_matrix(queries)), list_id, codes.reshape(len(members), -1)
     )
     reach = math.sqrt(2 - 2 * cosine) + members["error"].to_numpy() + _ROUNDING_SLACK
     # A pair is only looked for by its smaller ID, so no link is counted twice.
