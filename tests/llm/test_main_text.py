@@ -67,6 +67,7 @@ def test_the_article_comes_back_from_any_layout(layout):
         ('<p title="a > b">seen<span hidden>no</span><p style="display: none">no', "seen"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<P>a<!-->b<svg/>c<SCRIPT>no</script >d&#" + "9" * 5000 + ";<!-- no", "abcd\ufffd"),
+        ('<div class="page with-sidebar"><p class=tag-ads>seen<p class=top-ads>no', "seen"),
         ("<p>same<p>same", "same\nsame"),
         ("\ufeffplain text, 1 < 2", "plain text, 1 < 2"),
         ("<title>Only</title><nav>Home</nav><div class=ad>Buy, now</div><footer>c</footer>", ""),

@@ -60,6 +60,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Python refuses to read a number of thousands of digits, and none this long is a character.
 _LONG_REFERENCE = re.compile("&#[0-9]{100,}")
+# Classes that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -184,7 +186,7 @@ def _scope(tag: str, node: int) -> str | tuple[str, int]:
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
     labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(labels))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", labels)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
