@@ -20,6 +20,7 @@ def test_planted_topics_are_recovered_across_languages(spark):
     texts[0] = f"{languages[0][0]} " * 100_000 + " ".join(subjects[0])
     clustering = Clustering(n_topics=5, sample_rows=200)
     found = by_id(with_topics(documents(spark, texts), F.col("doc_id") % 3, clustering))
+    assert [found[n].n_tokens for n in (0, 1)] == [100_060, 200]
     pairs = Counter((n % 5, row.topic) for n, row in found.items())
     assert len(pairs) == len({topic for _, topic in pairs}) == 5
 
@@ -33,7 +34,7 @@ def test_odd_rows_stay_and_the_session_is_left_as_it_was(spark, configured):
         settings = spark.conf.getAll
         found = with_topics(docs, F.lit(None)).collect()
         assert spark.conf.getAll == settings
-    assert Counter(row[:-1] for row in found) == Counter((n, *CLASHING) for n, _ in rows)
+    assert Counter(row[:-2] for row in found) == Counter((n, *CLASHING) for n, _ in rows)
     assert {row.doc_id for row in found if row.topic is None} == {0, 1, 2}
     assert len({row.topic for row in found if row.doc_id in (3, None)}) == 1
     assert with_topics(docs.limit(0), F.lit(None)).collect() == []

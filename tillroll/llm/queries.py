@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import computed_once
-from tillroll.llm.batches import map_texts
 from tillroll.llm.embedding_dedup import embedding_duplicates
 from tillroll.llm.jaccard_join import jaccard_components
 from tillroll.llm.labelers import KINDS
@@ -96,8 +95,7 @@ def mixed_documents(spark: SparkSession, corpus: str) -> DataFrame:
 def mixture_draw(docs: DataFrame) -> DataFrame:
     """Replace each text by its `n_tokens` and learnt `topic`, and draw the `balanced_mixture`."""
     vocabulary = Vocabulary(docs.sparkSession, TRAINING_TOKENIZER)
-    counted = docs.withColumn("n_tokens", map_texts(F.col("text"), vocabulary.text_lengths, "long"))
-    described = with_topics(counted, language=F.col("lang"))
+    described = with_topics(docs, language=F.col("lang"), tokens=vocabulary.text_ids)
     mixture = balanced_mixture(described, F.col("n_tokens"), F.col("topic"))
     return mixture.draw(described, F.col("doc_id"))
 

@@ -27,8 +27,6 @@ from tillroll.llm.batches import (
     utf8_bytes,
 )
 
-_BREAKS = byte_table(b" \n")
-_STOPS = byte_table(b".,")
 _LETTERS = byte_table(bytes(byte for byte in range(128) if chr(byte).isalpha()))
 # Control characters, and the first bytes of all Unicode white space beyond ASCII.
 _MAYBE_BLANK = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
@@ -68,7 +66,8 @@ class Vocabulary:
         is_cut = np.append(self._space_cuts(data), False)
         # The next text's first word is no reason to cut before this text's last byte.
         is_cut[bounds - 1] = False
-        is_cut[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
+        before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[before_stops[_LETTERS[data[before_stops]]] + 1] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return strings(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
@@ -100,19 +99,7 @@ class Vocabulary:
         return pa.chunked_array(parts, _ID_LISTS).combine_chunks().take(_places(chains))
 
     def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and the number in each."""
-        return _gather(*self._word_ids(texts))
-
-    def text_lengths(self, texts: pa.Array) -> pa.Array:
-        """The number of ids in each text."""
-        ids, words, n_words = self._word_ids(texts)
-        return pa.array(row_sums(ids.value_lengths().to_numpy()[words], n_words), pa.int64())
-
-    def _word_ids(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        """The ids of the distinct words, which of them each word is, and the words per text.
-
-        Words are cached, up to a bound.
-        """
+        """All texts' ids end to end, and the number in each. Words are cached, up to a bound."""
         words, n_words = self.words(texts)
         none = words.dictionary[:0]
         cache = self._memory.setdefault("cache", pa.table({"word": none, "ids": self.encode(none)}))
@@ -125,7 +112,7 @@ class Vocabulary:
             self._memory["cache"] = _appended(cache, encoded)
         ids = pa.concat_tables([cache.filter(known.is_valid()), encoded])["ids"].combine_chunks()
         place = np.argsort(np.r_[known.drop_null().to_numpy(), np.flatnonzero(is_new)])
-        return ids, place[words.indices.to_numpy()], n_words
+        return _gather(ids, place[words.indices.to_numpy()], n_words)
 
     @property
     def _memory(self) -> dict:
@@ -155,9 +142,10 @@ class Vocabulary:
 
     def _space_cuts(self, data: np.ndarray) -> np.ndarray:
         """For each byte, whether it is a space or line feed with a word right after it."""
-        is_cut = _BREAKS[data]
-        is_cut[:-1] &= self._starts_word[data[1:]]
+        is_cut = (data == ord(" ")) | (data == ord("\n"))
         is_cut[-1:] = False
+        breaks = np.flatnonzero(is_cut)
+        is_cut[breaks] = self._starts_word[data[breaks + 1]]
         return is_cut
 
     def _encode_each(self, words: pa.Array) -> pa.Array:

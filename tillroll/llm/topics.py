@@ -1,6 +1,6 @@
 """Topics for a corpus that brings none, learnt by clustering TF-IDF vectors.
 
-The texts are read once, for the counts of their hashed words. Spark sums the document frequencies
+The texts are read once, for the counts of their hashed tokens. Spark sums the document frequencies
 over all of them, and each TF-IDF vector is folded into a few hundred dimensions with random signs
 (Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009). Spherical k-means
 then runs over all the vectors; only its starting centres come from a bounded sample.
@@ -10,6 +10,7 @@ Languages differ far more than topics do, so each language's mean vector is take
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column_named
-from tillroll.llm.batches import map_texts, offsets_of, owners_of, scramble, utf8_bytes
+from tillroll.llm.batches import map_texts, offsets_of, owners_of, scramble, structs, utf8_bytes
 from tillroll.llm.shingles import Words
 from tillroll.llm.spreading import summed_arrays
 from tillroll.llm.tables import staged
@@ -30,9 +31,13 @@ _DIMENSIONS = 256
 # Languages are hashed to so many slots, and two that meet there share a mean.
 _LANGUAGE_SLOTS = 1024
 _TERM_COUNT = np.dtype([("term", "<u2"), ("count", "u1")])
+_COUNTED = "n_tokens long, entries binary"
 _STARTS = 8
 _SAMPLE_PASSES = 15
 
+# Gives a number for each token of some texts, end to end, and the count of tokens in each text.
+Tokens = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -48,30 +53,40 @@ class Clustering:
     most_passes: int = 10
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words end to end, and the number in each text."""
+    words = Words.of(texts)
+    return words.digests(np.arange(len(words.starts)), 1), np.diff(words.offsets)
+
+
 def with_topics(
     docs: DataFrame,
     language: Column,
     clustering: Clustering = Clustering(),
+    tokens: Tokens = hashed_words,
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace each row's text by its `topic`, a number from 0, and store the result.
+    """Replace each row's text by its `n_tokens` and `topic`, a number from 0, and store the result.
+
+    The `tokens` are white-space words, or a model's own if given `Vocabulary.text_ids`.
 
-    All rows and other columns stay, but one named `topic` is replaced. A text counts to its end,
-    and one that is null or has no words has a null topic. A repeated row counts each time, null is
-    a language like any other, ties go to the lower topic, and no rows give no rows.
+    All rows and other columns stay, but any of those two names are replaced. A text counts to its
+    end, and one that is null or has no tokens has a null topic. A repeated row counts each time,
+    null is a language like any other, ties go to the lower topic, and no rows give no rows.
     """
-    others = docs.drop(text_column, "topic").columns
+    others = docs.drop(text_column, "n_tokens", "topic").columns
     slot = F.pmod(F.xxhash64(language), F.lit(_LANGUAGE_SLOTS))
-    terms = map_texts(column_named(text_column), _count_terms, "binary")
+    terms = map_texts(column_named(text_column), partial(_count_terms, tokens), _COUNTED)
 
     def weighted() -> DataFrame:
         # Parquet stores no struct without fields.
-        row = F.struct(*map(column_named, others), F.lit(0).alias("topic"))
+        row = F.struct(*map(column_named, others), F.lit(0).alias("n_tokens"))
         counted = materialize(docs.select(row, slot, terms).toDF("row", "slot", "terms"))
-        counts = summed_arrays(counted.select("terms"), _document_frequencies, (_TERMS + 1,))
+        counts = summed_arrays(counted[["terms.entries"]], _document_frequencies, (_TERMS + 1,))
         rarity = np.log((2 + counts[-1]) / (1 + counts[:-1]))
         fold = F.arrow_udf(lambda terms: _folded(rarity, terms), "binary")
-        return counted.select("row", "slot", fold("terms").alias("vector"))
+        row = F.col("row").withField("n_tokens", F.col("terms.n_tokens")).alias("row")
+        return counted.select(row, "slot", fold("terms.entries").alias("vector"))
 
     def labelled() -> DataFrame:
         rows = staged(docs.sparkSession, weighted)
@@ -125,13 +140,13 @@ def _member_sums(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.eye(len(centres), dtype=np.float32)[(points @ centres.T).argmax(axis=1)].T @ points
 
 
-def _count_terms(texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    terms = (words.digests(np.arange(len(words.starts)), 1) % _TERMS).astype(np.int64)
-    owners = owners_of(np.diff(words.offsets))
-    pairs, counts = np.unique(owners * _TERMS + terms, return_counts=True)
+def _count_terms(tokens: Tokens, texts: pa.Array) -> pa.Array:
+    numbers, n_tokens = tokens(texts)
+    terms = (numbers % _TERMS).astype(np.int64)
+    pairs, counts = np.unique(owners_of(n_tokens) * _TERMS + terms, return_counts=True)
     entries = np.rec.fromarrays([pairs % _TERMS, counts.clip(max=255)], _TERM_COUNT)
-    return _as_binary(entries, np.bincount(pairs // _TERMS, minlength=len(texts)))
+    entries = _as_binary(entries, np.bincount(pairs // _TERMS, minlength=len(texts)))
+    return structs(n_tokens=n_tokens.astype(np.int64), entries=entries)
 
 
 def _document_frequencies(batch: pa.RecordBatch) -> np.ndarray:
