@@ -180,12 +180,14 @@ def test_merging_keeps_other_columns_and_is_idempotent(spark, awkward_dir, state
 
 
 def test_an_old_change_does_not_undo_a_dispatch(spark, make_shop, state_dir):
-    def merge_and_dispatch(*change_ids):
-        shop = make_shop(order_changes=[{"change_id": n, **order(7)} for n in change_ids])
+    def merge_and_dispatch(change_ids):
+        changes = [{"change_id": n, **order(7, 18 if n == 4 else 17)} for n in change_ids]
+        shop = make_shop(order_changes=changes)
         merge_order_changes(spark, shop, state_dir)
         return dispatch_receipts(spark, shop, state_dir=state_dir).count()
 
-    assert [merge_and_dispatch(2), merge_and_dispatch(1, 2), merge_and_dispatch(2, 3)] == [1, 0, 1]
+    # As in the stream, change 3 only leaves the order ready. Changes 4 and 5 are a reset.
+    assert [*map(merge_and_dispatch, [[2], [1, 2], [2, 3], [3, 4, 5]])] == [1, 0, 0, 1]
 
 
 def test_undeclared_order_columns_survive_the_cycle(spark, awkward_dir, state_dir):
