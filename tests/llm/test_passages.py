@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     smallest_reached,
     table_rows,
 )
-from tillroll.llm.passage_units import Matching, tune_bands
+from tillroll.llm.passage_units import tune_bands
 from tillroll.llm.passages import remove_shared_passages, shared_passages
 from tillroll.llm.queries import documents_without_repeats
 
