@@ -38,9 +38,10 @@ _CONTROL_AMOUNTS = {PRODUCTS: "final_price", TOTALS: "value"}
 def load(
     store: Store,
     shop: Shop,
+    tables: Sequence[str] = SHOP_TABLES,
+    *,
     feed_position: int | None = None,
     settings: Settings = REPEATABLE,
-    tables: Sequence[str] = SHOP_TABLES,
 ) -> Version:
     """Copy the orders and other tables into the store as one new version, `laid_out` for dispatch.
 
@@ -146,7 +147,7 @@ def load_shop_snapshot(
 ) -> DataFrame:
     """Land the five shop tables as one new version and return its control totals as stored."""
     store, shop = Store(spark, state_dir), Shop.open(spark, source)
-    return control_totals(load(store, shop, feed_position, settings).shop())
+    return control_totals(load(store, shop, feed_position=feed_position, settings=settings).shop())
 
 
 def laid_out(table: str, rows: DataFrame) -> Change:
