@@ -32,6 +32,13 @@ LAYOUTS = {
     "in sections": "<article><h1>{0}</h1><section>{1}</section><section>{2}</section></article>",
     "inside a form": """<form><div><ul>{links}</ul></div><div><h1>{0}</h1>{1}{2}<form><p>{x}
         <textarea>{x}</textarea></form></div></form>""",
+    "under a header of its own": """<div class=main-header><h1>{x}</h1></div><div><div
+        class=post-header><h1>{0}</h1><p>by someone</div><div class=post-body>{1}{2}</div></div>""",
+    "under the main header": "<header><h1>{x}</header><main><header><h1>{0}</header>{1}{2}</main>",
+    "by role": """<div class=sidebar-layout><div role=main><h2>{0}</h2>{1}{2}</div>
+        <div role=complementary><p>{x}</div></div>""",
+    "open to comments": """<div class="post comments-open"><h2>{0}</h2>{1}{2}</div>
+        <div class="comments comments-open"><p>{x}{x}{x}<p>{x}{x}{x}</div>""",
     "cut off": "<nav><ul>{links}</ul></nav><div><div><h1>{0}</h2>{1}</span>{2}<div clas",
 }
 
@@ -68,6 +75,8 @@ def test_the_article_comes_back_from_any_layout(layout):
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<P>a<!-->b<svg/>c<SCRIPT>no</script >d&#" + "9" * 5000 + ";<!-- no", "abcd\ufffd"),
         ('<div class="page with-sidebar"><p class=tag-ads>seen<p class=top-ads>no', "seen"),
+        ("<h2 id=how-to-share>Sharing</h2><p>So.<h2 id=comments>no</h2>", "Sharing\nSo."),
+        ("<h2 class=section-header>One</h2><h2 class=ad-header>no</h2><p>So.", "One\nSo."),
         ("<p>same<p>same", "same\nsame"),
         ("\ufeffplain text, 1 < 2", "plain text, 1 < 2"),
         ("<title>Only</title><nav>Home</nav><div class=ad>Buy, now</div><footer>c</footer>", ""),

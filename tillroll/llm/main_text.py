@@ -29,8 +29,9 @@ from tillroll.llm.page_tree import (
     parse_page,
 )
 
-# Tags, and words of a class, ID or role, by which authors mark their article.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Tags, and words of a class, ID or role, by which authors mark their article or the area it is in.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Latin, Arabic, ideographic and full-width commas.
 _COMMAS = ",،、，"
 _SENTENCE_ENDS = tuple(".!?。！？")
@@ -143,7 +144,7 @@ def _outside_furniture(nodes: list[Node], blocks: list[Block]) -> list[Block]:
         if (node.tag in FURNITURE_TAGS or node.names & FURNITURE_WORDS)
         and not (mains[n] or (headlines[n] and 2 * prose[n] > prose[0] and not _is_header(node)))
     }
-    in_article = _within(nodes, {n for n, node in enumerate(nodes) if node.tag == "article"})
+    in_article = _within(nodes, {n for n, node in enumerate(nodes) if _has_own_header(node)})
     own_headers = {n for n in furniture if in_article[n] and _is_header(nodes[n])}
     dropped, in_own_header = _within(nodes, furniture - own_headers), _within(nodes, own_headers)
     return [
@@ -191,7 +192,13 @@ def _fitting_siblings(
         and 4 * block.link_chars < len(block.text)
     )
     last = max([container, *fitting])
-    return fitting | {n for n in siblings if nodes[n].tag in HEADINGS and n < last}
+    headings = (n for n in siblings if nodes[n].tag in HEADINGS or _is_header(nodes[n]))
+    return fitting | {n for n in headings if n < last}
+
+
+def _has_own_header(node: Node) -> bool:
+    """Whether a header within this node heads an article rather than the site."""
+    return node.tag in ("article", "main") or bool(node.names & _ARTICLE_WORDS)
 
 
 def _is_header(node: Node) -> bool:

@@ -60,8 +60,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Python refuses to read a number of thousands of digits, and none this long is a character.
 _LONG_REFERENCE = re.compile("&#[0-9]{100,}")
-# Classes that say what an element has or is about, not what it is.
-_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
+# Classes that say what an element has, allows or is about, not what it is.
+_QUALIFIER = re.compile(
+    r"\b(?:category|has|no|tag|with|without)[-_]\S+"
+    r"|(?<!\S)\S+[-_](?:closed|disabled|enabled|open)(?!\S)"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -165,12 +168,12 @@ class _TreeBuilder:
                 self.close(inner)
         elif tag == "a":
             self.close("a")
-        names, outer = _names(attributes), self._open[-1]
+        names, outer = _names(tag, attributes), self._open[-1]
         node, is_unseen = outer.node, outer.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         if is_block:
             self.end_block()
             node = len(self.nodes)
-            self.nodes.append(Node(outer.node, tag, names))
+            self.nodes.append(Node(outer.node, _acting_tag(tag, attributes), names))
         elif names & FURNITURE_WORDS and not self._n_open["pre"]:
             is_unseen = True
         is_link = tag == "a" and "href" in attributes
@@ -184,9 +187,26 @@ def _scope(tag: str, node: int) -> str | tuple[str, int]:
     return tag if tag in PARAGRAPHS or tag in CONTAINERS or tag in _UNSEEN else (tag, node)
 
 
-def _names(attributes: dict[str, str]) -> frozenset[str]:
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", labels)))
+def _acting_tag(tag: str, attributes: dict[str, str]) -> str:
+    """A plain container with the role of `main` or `article` counts as that element."""
+    role = attributes.get("role")
+    return role if role in ("article", "main") and tag in ("div", "section") else tag
+
+
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is.
+
+    A heading's ID of several words is its text made into an anchor, and a heading that is called a
+    header heads a section.
+    """
+    anchor, *labels = (attributes.get(name, "") for name in ("id", "class", "role"))
+    if tag not in HEADINGS:
+        return _words(*labels, anchor)
+    return _words(*labels, anchor if len(_words(anchor)) == 1 else "") - {"header"}
+
+
+def _words(*labels: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(labels)))))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
