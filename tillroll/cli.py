@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import JOBS, SECTIONS
 from tillroll.plans.commands import COMMANDS, run_command
+from tillroll.plans.polling import poll_database
 from tillroll.plans.responses import printer_responses
 from tillroll.plans.state import compact, load_shop_snapshot
 from tillroll.plans.sync import sync_database
@@ -89,9 +91,13 @@ def _parser() -> argparse.ArgumentParser:
     responses.add_argument("--after", type=int, default=0, help="the last version already served")
     tidy = on_state("compact", "rewrite changed tables and list the folders left unused", _compact)
     tidy.add_argument("--keep", type=int, default=10, help="versions that must stay readable")
-    sync = on_state("sync", "run the print cycle against the live database", _sync)
-    sync.add_argument("--database", type=Path, required=True, help="a TOML file: url, properties")
-    sync.add_argument("--inbox", help="a folder with printer posts to apply")
+    for name, help_text, cycle in [
+        ("sync", "run the print cycle against the live database", sync_database),
+        ("poll", "like sync, but read only the orders that are ready or reported", poll_database),
+    ]:
+        live = on_state(name, help_text, partial(_on_database, cycle))
+        live.add_argument("--database", type=Path, required=True, help="TOML: url, properties")
+        live.add_argument("--inbox", help="a folder with printer posts to apply")
 
     commands.add_parser("jobs", help="list the jobs that `run` offers")
     run = commands.add_parser("run", help="run a report, model, stream or step", parents=[common])
@@ -147,10 +153,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(unused, "unused_folder string")
 
 
-def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _on_database(cycle, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = ShopDatabase(**tomllib.loads(args.database.read_text()))
     posts = Shop.open(spark, args.inbox).payloads if args.inbox else None
-    return sync_database(Store(spark, args.state), database, _settings(args), posts)
+    return cycle(Store(spark, args.state), database, _settings(args), posts)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
