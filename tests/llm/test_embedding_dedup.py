@@ -83,6 +83,12 @@ def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     assert embedding_duplicates(embeddings.limit(0)).collect() == []
 
 
+def test_a_mass_of_copies_shares_the_links_of_one(spark, as_if_large):
+    rows = list(enumerate([[1.0, 0.1], *[[1.0, 0.0]] * 60, [0.0, 1.0]]))
+    found = embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert_same_rows(found, [*((n, 60, 0, n == 0) for n in range(61)), (61, 0, 61, True)])
+
+
 def test_vectors_of_every_length_link_among_themselves(spark):
     vectors = [*np.eye(4).tolist(), [1.0, 0.1, 0.0, 0.0]]
     vectors += [[1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [2.0], [3.0], [-1.0], [1.0] * 3, [1.0] * 3]

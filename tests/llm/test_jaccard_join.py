@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, shingles, similar_groups
+from tests.planning import physical_plan
 from tillroll.definitions import definition
 from tillroll.llm import linking
 from tillroll.llm.jaccard_join import drop_near_duplicates, jaccard_components, sketch_texts
@@ -49,6 +50,16 @@ def test_components_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, n_
     assert_same_rows(found, [(n, len(sets[n]), components[n], classes[n]) for n in sets])
 
 
+def test_a_mass_of_copies_learns_its_component_without_being_brought_together(spark, as_if_large):
+    rng = random.Random(5)
+    original = prose(rng, 200)
+    near, others = [edited(rng, original, 1) for _ in range(40)], [prose(rng, 50) for _ in range(9)]
+    texts = [" ".join(words) for words in (*near, *[original] * 60, *others)]
+    found = jaccard_components(documents(spark, texts)).select("doc_id", "component_id")
+    assert "BroadcastHashJoin" in physical_plan(found)
+    assert_same_rows(found, [(n, 0 if n < 100 else n) for n in range(len(texts))])
+
+
 def test_the_job_equals_its_sql(spark, small_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")

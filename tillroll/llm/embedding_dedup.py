@@ -29,6 +29,7 @@ from tillroll.llm.batches import lists
 from tillroll.llm.quantizer import Quantizer
 from tillroll.llm.spreading import broadcast_if_few, with_totals
 from tillroll.operators.components import connected_components
+from tillroll.operators.groups import lookup
 from tillroll.sources.workspace import materialize
 
 # Covers the single-precision rounding of the look-up tables.
@@ -88,7 +89,7 @@ def embedding_duplicates(
     degrees = materialize(found.groupBy("point").agg(F.sum("n_links").alias("n_links")))
     roots = connected_components(found.where("point != root").select("point", "root").distinct())
     linked = (
-        classes.join(degrees.join(roots.toDF("point", "root"), "point", "left"), "point", "left")
+        lookup(classes, degrees.join(roots.toDF("point", "root"), "point", "left"), "point", "left")
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
         .withColumn("root", F.coalesce("root", "point"))
     )

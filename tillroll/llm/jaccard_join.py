@@ -36,6 +36,7 @@ from tillroll.llm.shingles import Words, shingle_set
 from tillroll.llm.spreading import broadcast_if_few, with_totals
 from tillroll.llm.tables import identified_texts, staged
 from tillroll.operators.groups import Groups
+from tillroll.operators.groups import lookup
 from tillroll.sources.workspace import materialize
 
 # The low bits of a join key hold its size band.
@@ -85,7 +86,7 @@ def jaccard_components(
         similar_components(_rare_segments(sketches, representatives), load_sets, exact)
     )
     named = with_totals(linked, "component", "id", smallest=(F.min, "id"))
-    return classes.join(named.withColumnRenamed("id", "class_id"), "class_id", "left").select(
+    return lookup(classes, named.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("smallest", "class_id").alias("component_id"),

@@ -26,7 +26,7 @@ from tillroll.llm.batches import offsets_of
 from tillroll.llm.parity import bit_sketches, hamming_distances
 from tillroll.llm.spreading import with_totals
 from tillroll.operators.components import connected_components
-from tillroll.operators.groups import salted_lookup
+from tillroll.operators.groups import lookup, salted_lookup
 from tillroll.sources.workspace import materialize
 
 # A block holds about this many shingles, and about this many sets at most.
@@ -61,7 +61,7 @@ def similar_components(
     sets = materialize(load_sets(anchors.select("id")))
     nodes = _anchor_trees(anchors, sets, threshold)
     merged = connected_components(_links_between_trees(buckets, nodes, sets, threshold))
-    return nodes.join(merged.toDF("tree", "component"), "tree", "left").select(
+    return lookup(nodes, merged.toDF("tree", "component"), "tree", "left").select(
         "id", F.coalesce("component", "tree").alias("component")
     )
 
@@ -103,11 +103,11 @@ def _anchor_trees(anchors: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     )
     # Anchors come earlier in the order, so there is no cycle. Each pass halves every path.
     while True:
-        above = nodes.join(nodes.select("id", "tree").toDF("tree", "higher"), "tree")
+        above = lookup(nodes, nodes.select("id", "tree").toDF("tree", "higher"), "tree")
         if above.where("higher != tree").isEmpty():
             break
         nodes = materialize(above.drop("tree").withColumnRenamed("higher", "tree"))
-    pooled = nodes.join(nodes.select("id", "tree").toDF("anchor", "hub"), "anchor").withColumn(
+    pooled = lookup(nodes, nodes.select("id", "tree").toDF("anchor", "hub"), "anchor").withColumn(
         "pool", F.struct("hub", (F.col("tree") == F.col("hub")).alias("inside"))
     )
     loaded = with_totals(materialize(pooled), "pool", "id", total=(F.sum, "load"))
