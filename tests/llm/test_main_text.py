@@ -88,6 +88,29 @@ def test_markup_and_white_space(page, text):
     assert extracted(page) == text
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article id=cookie-recipes><h2>Cookie recipes</h2><p>Bake.", "Cookie recipes\nBake."),
+        (
+            "<main><div id=setup><h2>Setup</h2><p>One.</div>"
+            "<div id=how_to_share><h2>How to share?</h2><p>Two.</div>"
+            "<div id=comments><h2>Comments</h2><p>No.</div>",
+            "Setup\nOne.\nHow to share?\nTwo.",
+        ),
+        (
+            "<section id=guide><h2>Guide</h2><p>One.<section id=the-menu><h3>The menu</h3><p>Two.",
+            "Guide\nOne.\nThe menu\nTwo.",
+        ),
+        ("<main><p>One.<div id=leave-a-reply><h3>Leave a reply</h3><p>No.", "One."),
+        ("<main><p>One.<article id=share-it class=promo><h3>Share it</h3><p>No.", "One."),
+        ("<main><p>One.<article id=comment-12><h3>Comment 12</h3><p>No.", "One."),
+    ],
+)
+def test_an_id_made_from_a_title_does_not_make_a_section_furniture(page, text):
+    assert extracted(page) == text
+
+
 def test_commas_count_links_discount_and_the_first_of_a_tie_wins():
     def page(*texts: str) -> str:
         return "".join(f"<div><div><p>{text}</div><h6>.</h6></div>" for text in texts)

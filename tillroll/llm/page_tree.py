@@ -66,6 +66,7 @@ _QUALIFIER = re.compile(
     r"|(?<!\S)\S+[-_](?:closed|disabled|enabled|open)(?!\S)"
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TITLE_WORD = re.compile(r"[^\W\d_]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -108,6 +109,7 @@ def parse_page(html: str) -> tuple[list[Node], list[Block]]:
             tree.open(markup["tag"].lower(), markup["rest"])
     tree.add_text(html[position:])
     tree.end_block()
+    tree.forget_title_anchors()
     return tree.nodes, tree.blocks
 
 
@@ -117,6 +119,8 @@ class _TreeBuilder:
         self._open = [_Open("body", 0, False, False)]
         # Counts of the open elements: blocks by tag, and inline ones by tag and node.
         self._n_open = Counter()
+        # The attributes of the nodes that have an ID.
+        self._anchored: dict[int, dict[str, str]] = {}
         self._parts, self._link_chars, self._n_links, self._after_break = [], 0, 0, False
 
     def open(self, tag: str, rest: str) -> None:
@@ -152,6 +156,26 @@ class _TreeBuilder:
             self.blocks.append(Block(self._open[-1].node, text, self._link_chars, self._n_links))
         self._parts, self._link_chars, self._n_links = [], 0, 0
 
+    def forget_title_anchors(self) -> None:
+        """An ID that only repeats a title of several words does not say what its container is.
+
+        "Leave a reply" is titled that way too, so the container must be an article, or lie in or
+        beside a section that is titled alike and is no furniture.
+        """
+        titles = {}
+        for block in self.blocks:
+            heading = self.nodes[block.node]
+            if heading.tag in HEADINGS and heading.parent in self._anchored:
+                title = _TITLE_WORD.findall(block.text.lower())
+                if title == _TITLE_WORD.findall(self._anchored[heading.parent]["id"].lower()):
+                    titles[heading.parent] = title
+        sections = {n for n in titles if not self.nodes[n].names & FURNITURE_WORDS}
+        outlined = sections | {self.nodes[n].parent for n in sections}
+        for n, title in titles.items():
+            node = self.nodes[n]
+            if len(title) > 1 and (node.tag == "article" or node.parent in outlined):
+                node.names = _names(node.tag, self._anchored[n] | {"id": ""})
+
     def _separate(self, tag: str) -> None:
         """One line break is white space. Two in a row, or a rule, start a new block."""
         if tag in ("br", "hr") and not self._open[-1].is_unseen:
@@ -174,6 +198,8 @@ class _TreeBuilder:
             self.end_block()
             node = len(self.nodes)
             self.nodes.append(Node(outer.node, _acting_tag(tag, attributes), names))
+            if attributes.get("id"):
+                self._anchored[node] = attributes
         elif names & FURNITURE_WORDS and not self._n_open["pre"]:
             is_unseen = True
         is_link = tag == "a" and "href" in attributes
