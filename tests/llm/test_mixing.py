@@ -9,6 +9,7 @@ from tests.llm.corpora import table_rows, with_clashing
 from tests.llm.test_token_counts import WORD_ENDS, library
 from tillroll.llm.mixing import Marginal, Tempered, calibrate, fit_mixture
 from tillroll.llm.queries import balanced_mixture, mixed_documents
+from tillroll.llm.raking import ArrayCells, TableCells, fit_rates
 
 TWO_BY_TWO = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
 HALVES = np.array([0.5, 0.5])
@@ -165,3 +166,44 @@ def test_the_rates_equal_a_plain_raking_loop(spark):
             fitted *= 0.1 * tokens.sum() * target / target.sum() / fitted.sum(others, keepdims=True)
     found = [row.probability for row in sorted(drawn.collect())]
     assert found == pytest.approx((fitted / tokens).ravel(), rel=1e-4)
+
+
+def one_language_per_source(seed: int) -> ArrayCells:
+    """Cells whose tempered targets for sources and for languages cannot both be met."""
+    rng = np.random.default_rng(seed)
+    source, topic = np.divmod(np.arange(160), 4)
+    available = rng.lognormal(8, 1.5, 40)[source] * rng.uniform(0.2, 1, 160)
+    places = [source, np.minimum(source % 8, 2), topic]
+    weights = [np.bincount(p, available) ** power for p, power in zip(places, (0.5, 0.7, 0.9))]
+    return ArrayCells(available, places, [weight / weight.sum() for weight in weights])
+
+
+@pytest.mark.parametrize("may_shrink", [False, True])
+@pytest.mark.parametrize("token_share", [1e-7, 0.02, 0.6])
+def test_ending_a_stalled_rake_changes_no_rate(monkeypatch, token_share, may_shrink):
+    def rates(cells: ArrayCells) -> np.ndarray:
+        return fit_rates(cells, token_share * cells.available.sum(), may_shrink).rates
+
+    tables = [one_language_per_source(seed) for seed in range(4)]
+    ended_early = [rates(cells) for cells in tables]
+    monkeypatch.setattr("tillroll.llm.raking._STALLED", 0)
+    for cells, found in zip(tables, ended_early):
+        assert found == pytest.approx(rates(cells), abs=1e-6 * token_share)
+
+
+def test_contradictory_targets_take_few_sweeps(monkeypatch):
+    budgets, swept = [], ArrayCells.swept
+    monkeypatch.setattr(ArrayCells, "swept", lambda cells, b: budgets.append(b) or swept(cells, b))
+    cells = one_language_per_source(0)
+    budget = 0.02 * cells.available.sum()
+    assert fit_rates(cells, budget).misses(budget)[1] > 0.01
+    assert len(budgets) <= 30
+
+
+def test_drift_sees_weights_above_the_ceiling_and_tiny_ones_in_memory_and_in_spark(spark):
+    rows = [(8.0, 8.0, 4.0), (9.0, 4.0, 8.0), (7.0, 1e-90, 1e-10), (5.0, 0.5, 0.5), (3.0, 0.0, 0.0)]
+    tokens, earlier, weights = map(np.array, zip(*rows))
+    table = spark.createDataFrame(rows, "tokens double, earlier double, weight double")
+    in_memory = ArrayCells(tokens, [], [], weights, 1.0, earlier)
+    found = [cells.drift(4) for cells in (in_memory, TableCells(table, range(0), 1.0))]
+    assert found == pytest.approx([8 * (1 - 4 / 16) + 7] * 2)

@@ -2,6 +2,9 @@
 
 A cell is one combination of values, with its tokens. The search is written once, and runs on
 `ArrayCells` in memory or on `TableCells` in Spark, which take the same steps.
+
+Targets often contradict each other, as when every source has one language. Sweeps then go round in
+a cycle, and raking ends as soon as the remaining ones would no longer move any tokens.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ _SWEEPS = 500
 _SWEEPS_KEPT = 10
 _BISECTIONS = 12
 _HEAVIEST = 1e100
+# Raking has stalled if all the sweeps left would move less than this share of the budget.
+_STALLED = TOLERANCE / 100
 # A value is taken whole if its target is this share of its tokens, which allows for rounding.
 _WHOLE = 1 - 1e-9
 
@@ -38,6 +43,7 @@ class ArrayCells:
     targets: Sequence[np.ndarray]
     weights: np.ndarray | None = None
     ceiling: float = math.inf
+    earlier: np.ndarray | None = None
 
     @property
     def rates(self) -> np.ndarray:
@@ -62,8 +68,20 @@ class ArrayCells:
         return cells
 
     def after(self, steps: Callable[[ArrayCells], ArrayCells]) -> ArrayCells:
-        """The result of some sweeps, with nothing kept of what lay between."""
-        return steps(self)
+        """The result of some sweeps and the weights before them, but nothing that lay between."""
+        return steps(replace(self, earlier=self.weights))
+
+    def drift(self, repeats: int) -> float:
+        """The tokens that would move if each weight repeated its last change so many times.
+
+        This follows weights and not rates, so it sees a cell that is still above the ceiling but
+        on its way down, and one that is still too small to matter but growing.
+        """
+        ones = np.ones(len(self.weights))
+        with np.errstate(over="ignore"):
+            change = np.divide(self.weights, self.earlier, out=ones, where=self.earlier > 0)
+            ahead = (self.weights * change**repeats).clip(max=min(self.ceiling, _HEAVIEST))
+        return float((self.available * abs(ahead - self.rates)).sum())
 
     def scaled(self, factor: float) -> ArrayCells:
         """All rates times a factor, as probabilities."""
@@ -119,7 +137,13 @@ class TableCells:
         return cells
 
     def after(self, steps: Callable[[TableCells], TableCells]) -> TableCells:
-        return replace(self, rows=staged(self.rows.sparkSession, lambda: steps(self).rows))
+        start = replace(self, rows=self.rows.withColumn("earlier", F.col("weight")))
+        return replace(self, rows=staged(self.rows.sparkSession, lambda: steps(start).rows))
+
+    def drift(self, repeats: int) -> float:
+        change = F.coalesce(F.try_divide("weight", "earlier"), F.lit(1.0))
+        ahead = F.least(F.col("weight") * change**repeats, F.lit(min(self.ceiling, _HEAVIEST)))
+        return self.rows.agg(F.sum(F.col("tokens") * F.abs(ahead - self.rates))).first()[0]
 
     def scaled(self, factor: float) -> TableCells:
         return TableCells(self.rows.withColumn("weight", self.rates * factor), self.dimensions, 1.0)
@@ -210,8 +234,8 @@ def _rake(cells: Cells, budget: float, ceiling: float) -> tuple[Cells, bool]:
         return cells
 
     cells = cells.started(budget, ceiling)
-    for _ in range(_SWEEPS // _SWEEPS_KEPT):
+    for left in reversed(range(_SWEEPS // _SWEEPS_KEPT)):
         cells = cells.after(sweeps)
-        if is_met:
+        if is_met or cells.drift(left) < _STALLED * budget:
             break
     return cells, is_met
