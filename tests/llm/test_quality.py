@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, table_rows
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table_rows
+from tillroll.llm import spreading
+from tillroll.llm.fluency import Fluency, count_grams
 from tillroll.llm.quality import estimate_prior, fit_quality, keep_good, minimise_risk
 from tillroll.llm.queries import quality_scores, trusted_documents
+from tillroll.llm.shingles import Words
 from tillroll.llm.tables import read_table
 
 
@@ -68,6 +71,34 @@ def test_random_letters_and_shuffled_words_score_below_their_originals(spark, me
     assert np.mean([row.score >= 0.3 for row in found if row.doc_id in good]) > 0.98
 
 
+@pytest.mark.parametrize("broadcast_ids", [spreading.BROADCAST_IDS, 0])
+def test_the_n_grams_of_every_trusted_text_are_counted(
+    spark, as_if_large, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(spreading, "BROADCAST_IDS", broadcast_ids)
+    # Texts made up for the test.
+    rng = random.Random(2)
+    rows = [(n, " ".join(prose(rng, 4))) for n in range(13_000)]
+    good = [*rows[:12_000], rows[0], (1, "another text of one ID"), (2, None)]
+    docs = documents(spark, [*good, *rows[12_000:], (None, "a text without an ID")])
+    trusted = documents(spark, [(n, None) for n in [*range(12_000), 5, -1, None]])
+    model, _ = fit_quality(docs, trusted)
+    texts = [text or "" for _, text in good]
+    trigrams, _, junctions, _, _ = model.fluency.counts
+    assert trigrams.sum() == sum(len(text.encode()[2:]) for text in texts)
+    assert junctions.sum() == sum(len(text.split()[1:]) for text in texts)
+    assert np.array_equal(np.concatenate(model.fluency.counts), count_grams(pa.array(texts)))
+
+
+def test_the_usual_surprise_is_the_mean_taken_text_by_text(spark):
+    # Texts made up for the test.
+    rng = random.Random(3)
+    texts = [" ".join(prose(rng, rng.randrange(60))) for _ in range(300)] + ODD_TEXTS[1:]
+    fluency = Fluency.fit(documents(spark, texts).select("text"))
+    bits, sizes = fluency._surprise(pa.array(texts), Words.of(pa.array(texts))).sum(axis=2)
+    assert fluency.usual == pytest.approx(bits / sizes, abs=1e-6)
+
+
 def test_the_fit_on_counts_minimises_the_risk_taken_document_by_document():
     rng = np.random.default_rng(0)
     features = np.array([[1, a, b, c] for a, b, c in np.ndindex(2, 2, 2)], np.float32)

@@ -30,6 +30,8 @@ _SIZES = (1 << _BITS, 1 << 16, 1 << 16, 1 << 8, 1 << 8)
 # A text counts as having so many more words of an average kind, which steadies short ones.
 _AVERAGE_WORDS = 30
 _BYTES_PER_WORD = 6
+# Every context is counted once more, in equal parts for all the bytes that could follow it.
+_UNSEEN = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -41,20 +43,21 @@ class Fluency:
 
     @classmethod
     def fit(cls, texts: DataFrame) -> Fluency:
-        """Count the n-grams of a stored column of texts that are not null, reading it twice."""
+        """Count the n-grams of a column of texts that are not null, reading it once.
 
-        def over_slices(kernel):
-            return lambda batch: sum(map(kernel, text_slices(batch[0], SLICE_BYTES)))
+        Only the summed counts are collected, and their size does not depend on the texts.
+        """
 
-        counts = summed_arrays(texts, over_slices(count_grams), (2 * sum(_SIZES),))
-        uncentred = cls.of_counts(counts)
-        sums, sizes = summed_arrays(texts, over_slices(uncentred.totals), (2, 2))
-        return cls(uncentred.counts, tuple(sums / sizes.clip(1)))
+        def count_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(map(count_grams, text_slices(batch[0], SLICE_BYTES)))
+
+        return cls.of_counts(summed_arrays(texts, count_batch, (2 * sum(_SIZES),)))
 
     @classmethod
     def of_counts(cls, counts: np.ndarray) -> Fluency:
         """From the sum of `count_grams`."""
-        return cls(tuple(np.split(counts.astype(np.float32), 2 * np.cumsum(_SIZES)[:-1])))
+        kinds = np.split(counts.astype(np.float64), 2 * np.cumsum(_SIZES)[:-1])
+        return cls(tuple(n.astype(np.float32) for n in kinds), _usual_surprise(kinds))
 
     def oddness(self, texts: pa.Array, words: Words) -> np.ndarray:
         """For spelling and for word order: by how many bits each text is odder than usual."""
@@ -62,15 +65,11 @@ class Fluency:
         padding = np.array([[_AVERAGE_WORDS * _BYTES_PER_WORD], [_AVERAGE_WORDS]])
         return (sums - np.array(self.usual)[:, None] * sizes) / (sizes + padding)
 
-    def totals(self, texts: pa.Array) -> np.ndarray:
-        """The bits of surprise in some texts, and what they are counted over, of either kind."""
-        return self._surprise(texts, Words.of(texts)).sum(axis=2)
-
     def _surprise(self, texts: pa.Array, words: Words) -> np.ndarray:
         sizes, grams = _grams(texts, words)
         trigram, context, junction, left, right = (n[at ^ 1] for n, at in zip(self.counts, grams))
         by_chance = left * right / max(self.counts[-1].sum() / 2, 1)
-        bits = map(np.log2, [(context + 1) / (trigram + 1 / 256), (by_chance + 1) / (junction + 1)])
+        bits = map(np.log2, [(context + 1) / (trigram + _UNSEEN), (by_chance + 1) / (junction + 1)])
         sums = [np.bincount(owners_of(n), each, len(texts)) for n, each in zip(sizes, bits)]
         return np.array([sums, sizes])
 
@@ -81,6 +80,21 @@ def count_grams(texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.bincount(at, minlength=2 * size) for at, size in zip(grams, _SIZES)])
 
 
+def _usual_surprise(counts: list[np.ndarray]) -> tuple[float, float]:
+    """The mean bits of surprise per trigram and per junction in the texts that were counted.
+
+    Each half's counts say how often the other half's are looked up, so no text is read again.
+    """
+    own = [n.reshape(-1, 2) for n in counts]
+    n_trigram, n_context, n_junction, _, _ = own
+    trigram, context, junction, left, right = (n[:, ::-1] for n in own)
+    by_chance = (left[:, None] * right).reshape(-1, 2) / max(right.sum() / 2, 1)
+    spelling = (n_context * np.log2(context + 1)).sum()
+    spelling -= (n_trigram * np.log2(trigram + _UNSEEN)).sum()
+    order = (n_junction * np.log2((by_chance + 1) / (junction + 1))).sum()
+    return spelling / max(n_trigram.sum(), 1), order / max(n_junction.sum(), 1)
+
+
 def _grams(texts: pa.Array, words: Words) -> tuple[list[np.ndarray], Iterator[np.ndarray]]:
     """Each text's number of trigrams and of junctions, and their places in the tables of _SIZES."""
     data, bounds = utf8_bytes(texts)

@@ -6,9 +6,9 @@ negative, which a model would exploit, so it is held at zero as in Kiryo et al.,
 Learning with Non-Negative Risk Estimator" (2017). The prior comes from the best-bin estimator of
 Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-A text's signals are its surface statistics and its `Fluency`, which is learnt from a bounded number
-of trusted texts. Spark counts the documents per distinct signal vector. The risk depends on nothing
-else, so every document takes part in minimising it.
+A text's signals are its surface statistics and its `Fluency`, which is learnt from all trusted
+texts. Spark counts the documents per distinct signal vector. The risk depends on nothing else, so
+every document takes part in minimising it.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from tillroll.functions.columns import column_named
 from tillroll.functions.text import or_empty
 from tillroll.llm.fluency import Fluency
 from tillroll.llm.logistic import sigmoid
+from tillroll.llm.spreading import broadcast_if_few
 from tillroll.llm.text_signals import EDGES, signal_levels
-from tillroll.sources.workspace import materialize, scratch_scope
+from tillroll.sources.workspace import materialize
 
 _STEPS = 1500
 _LEARNING_RATE = 0.1
@@ -57,14 +58,15 @@ class QualityModel:
 def fit_quality(
     docs: DataFrame,
     trusted: DataFrame,
-    fluency_rows: int = 10_000,
+    fluency_rows: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> tuple[QualityModel, DataFrame]:
     """Learn from all documents and the `doc_id` of those known to be good; measure each once.
 
     Returns the model and, per row, its `doc_id`, its `score` and a `digest`, the xxhash64 of its ID
-    and text. Fluency is learnt from at most `fluency_rows` trusted IDs, chosen by hash.
+    and text. Fluency is learnt from every trusted text, unless the caller asks for only
+    `fluency_rows` of their IDs, which are then chosen by hash.
 
     Null, repeated and unknown trusted IDs are ignored, and a repeated document counts each time.
     Without any trusted document nothing can be learnt, and everything scores one half.
@@ -72,9 +74,10 @@ def fit_quality(
     texts = docs.select(column_named(id_column), column_named(text_column)).toDF("doc_id", "text")
     present = texts.select("doc_id").distinct()
     trusted = materialize(present.join(trusted.select("doc_id").distinct(), "doc_id"))
-    models = F.broadcast(trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fluency_rows))
-    with scratch_scope(docs.sparkSession):
-        fluency = Fluency.fit(materialize(texts.join(models, "doc_id").select(or_empty("text"))))
+    counted = trusted
+    if fluency_rows is not None:
+        counted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fluency_rows)
+    fluency = Fluency.fit(texts.join(broadcast_if_few(counted), "doc_id").select(or_empty("text")))
     levels = signal_levels(F.col("text"), fluency).alias("levels")
     digest = F.xxhash64("doc_id", "text").alias("digest")
     measured = materialize(texts.select("doc_id", digest, levels))
